@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from petrilake.audits import files, lines, spellings, tables
-from petrilake.sources.landing import LandingFolder, LineTable, restored_folder
+from petrilake.sources.landing import LandingFolder, LineTable, reading_small_files, restored_folder
 from petrilake.sources.tables import Layer, read_table, read_tables
 
 
@@ -18,7 +18,8 @@ def landing_file_inventory(
 ) -> DataFrame:
     """Catalogue the landing folder: each file's family, name attributes and amount of data."""
     findings = Layer.at(spark, output, "audits")
-    with restored_folder(read_table(spark, data_dir, "landing_lines")) as landing:
+    landed = read_table(spark, data_dir, "landing_lines")
+    with restored_folder(landed) as landing, reading_small_files(spark):
         findings.overwrite("landing_inventory", files.file_inventory(LandingFolder(spark, landing)))
     return findings.read("landing_inventory")
 

@@ -17,7 +17,7 @@ from petrilake.operators.parsing import data_lines, parse_cells, unstack_section
 from petrilake.session import side_by_side
 from petrilake.sources import families
 from petrilake.sources.families import Family
-from petrilake.sources.landing import FILE_ORDER, Landing, LandingFolder
+from petrilake.sources.landing import FILE_ORDER, Landing, LandingFolder, reading_small_files
 from petrilake.sources.tables import Layer
 
 # Each silver table and the family of files that it is loaded from.
@@ -104,5 +104,6 @@ def load_silver(
         except Exception as cause:
             raise LoadFailed(table) from cause
 
-    side_by_side(spark, load, tables)
+    with reading_small_files(spark):
+        side_by_side(spark, load, tables)
     return silver

@@ -14,8 +14,6 @@ Result = TypeVar("Result")
 
 # Results never depend on these settings; they only suit the workload.
 RECOMMENDED_SETTINGS = {
-    # Exports are a few kilobytes each. At the default of 4 MB a task would read only 32 of them.
-    "spark.sql.files.openCostInBytes": "256k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",

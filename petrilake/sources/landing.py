@@ -17,26 +17,15 @@ from pyspark.sql import functions as F
 from petrilake.functions.names import file_name
 from petrilake.operators.ordered import Ordering, integer_block, running_sums
 from petrilake.sources.families import Family
-from petrilake.sources.raw_files import write_text_files
+from petrilake.sources.raw_files import COLON, GUARD, VOLUME_FOLDER, write_text_files
 from petrilake.sources.storage import Folder
 from petrilake.sources.workspace import checkpoint, temporary_folder
 
 # How the result of ``ordered_lines`` is ordered.
 FILE_ORDER = Ordering(group=("file_path",), block="block", order="position")
 
-# A long file is restored in volumes, so that no task has to write all of it:
-# ``a/b.csv`` continues in ``a/~volume-1/b.csv``, ``a/~volume-2/b.csv`` and so on.
-_VOLUME_FOLDER = "~volume-"
-_VOLUME = rf"(?<=/){_VOLUME_FOLDER}(-?[0-9]+)/(?=[^/]*\z)"
-
-# Restored paths are made harmless with two private-use characters, which reading takes out again.
-# One stands in for the colon, which Hadoop paths cannot hold. The other guards names that would
-# leave the folder, be hidden from Spark, pass for a volume or be taken for a compressed file.
-_COLON, _GUARD = "\uf03a", "\uf000"
-_NEEDS_GUARD = (
-    rf"(?<![^/])(?=[._/]|{_VOLUME_FOLDER}|\z)"
-    r"|(?<=\.(?i:gz|gzip|bz2|zst|zstd|lz4|snappy|deflate|_COPYING_))(?![^/])"
-)
+_VOLUME = rf"(?<=/){VOLUME_FOLDER}(-?[0-9]+)/(?=[^/]*\z)"
+_OPEN_COST_SETTING = "spark.sql.files.openCostInBytes"
 
 
 class LineTable:
@@ -109,34 +98,35 @@ class LandingFolder:
         root = rf"\A[^/]*+(?://[^/]*+)?(?:/[^/]*+){{{self._root.count('/')}}}/"
         encoded = F.regexp_replace("_metadata.file_path", f"{root}|{_VOLUME}", "")
         stored = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-        return F.replace(F.replace(stored, F.lit(_GUARD)), F.lit(_COLON), F.lit(":"))
+        return F.replace(F.replace(stored, F.lit(GUARD)), F.lit(COLON), F.lit(":"))
 
 
 Landing = LandingFolder | LineTable
 
 
+@contextmanager
+def reading_small_files(spark: SparkSession) -> Iterator[None]:
+    """Let a task read up to a thousand small exports, where Spark's default would allow 32.
+
+    That also keeps the written tables from falling into tiny files. A session's own setting wins.
+    """
+    if spark.conf.get(_OPEN_COST_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_OPEN_COST_SETTING, "128k")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_OPEN_COST_SETTING)
+
+
 def restore_folder(lines: DataFrame, location: str) -> None:
     """Write the rows of a :class:`LineTable` back out as text files, into an empty folder."""
     folder = Folder(lines.sparkSession, location)
     if folder.names():
         raise FileExistsError(f"{location} is not empty; landed files are never overwritten")
     folder.create()
-
-    guarded = F.regexp_replace("file_path", _NEEDS_GUARD, _GUARD)
-    path, volume, text = F.col("path"), F.col("volume"), F.col("line_text")
-    volume_folder = F.concat(F.lit(_VOLUME_FOLDER), volume, F.lit("/"))
-    continued = F.regexp_replace(path, r"(?<![^/])(?=[^/]*\z)", volume_folder)
-    pieces = lines.withColumns(
-        {
-            "path": F.replace(guarded, F.lit(":"), F.lit(_COLON)),
-            "volume": integer_block(F.col("line_no")),
-        }
-    ).select(
-        F.when(volume == 0, path).otherwise(continued).alias("target"),
-        F.col("line_no").alias("position"),
-        F.concat(text, F.lit("\n")).cast("binary").alias("content"),
-    )
-    write_text_files(pieces, location)
+    write_text_files(lines.withColumn("volume", integer_block(F.col("line_no"))), location)
 
 
 @contextmanager

@@ -10,6 +10,7 @@ import codecs
 import hashlib
 import itertools
 import posixpath
+import re
 import sys
 import uuid
 from collections.abc import Iterable, Iterator
@@ -19,6 +20,7 @@ import pyarrow.compute as pc
 from pyarrow.fs import FileSystem, FileType, LocalFileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from petrilake.schemas import LONG, TEXT, schema
 from petrilake.sources.storage import Folder
@@ -26,6 +28,18 @@ from petrilake.sources.storage import Folder
 # Tasks receive this module's code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A long text file is written in volumes, so that no task has to write all of it:
+# ``a/b.csv`` continues in ``a/~volume-1/b.csv``, ``a/~volume-2/b.csv`` and so on.
+VOLUME_FOLDER = "~volume-"
+
+# Paths come from the data, so they are made harmless with two private-use characters that reading
+# takes out again. One stands in for the colon, which Hadoop paths cannot hold. The other encloses
+# names that would leave the folder, be hidden from Spark, or pass for a volume or compressed file.
+COLON, GUARD = "\uf03a", "\uf000"
+_NEEDS_GUARD = re.compile(
+    rf"\A([._]|{VOLUME_FOLDER}|\Z)|\.(gz|gzip|bz2|zst|zstd|lz4|snappy|deflate|_COPYING_)\Z", re.I
+)
+
 
 def _open(location: str) -> tuple[FileSystem, str]:
     scheme, _, rest = location.partition(":")
@@ -44,22 +58,34 @@ def _put(files: FileSystem, path: str, chunks: Iterable[bytes]) -> None:
     files.move(draft, path)
 
 
+def _storable(path: str, volume: int) -> str:
+    """Where one volume of the file at ``path`` is stored, below the folder that it is written to."""
+    names = [
+        f"{GUARD}{name}{GUARD}" if _NEEDS_GUARD.search(name) else name
+        for name in path.replace(":", COLON).split("/")
+    ]
+    if volume:
+        names.insert(-1, f"{VOLUME_FOLDER}{volume}")
+    return "/".join(names)
+
+
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
-    """The joined content of each run of rows that share a target."""
+    """The target and joined content of each run of rows that share a path and volume."""
     for batch in batches:
-        runs = pc.run_end_encode(batch["target"])
-        offsets = pa.concat_arrays([pa.array([0], pa.int32()), runs.run_ends])
-        pieces = pa.ListArray.from_arrays(offsets, batch["content"])
-        joined = pc.binary_join(pieces, pa.scalar(b"", batch["content"].type))
-        yield from zip(runs.values.to_pylist(), joined.to_pylist())
+        paths, volumes, content = batch.columns
+        changes = pc.or_(pc.not_equal(paths[1:], paths[:-1]), pc.not_equal(volumes[1:], volumes[:-1]))
+        starts = [0, *pc.add(pc.indices_nonzero(changes), 1).to_pylist()]
+        runs = pa.ListArray.from_arrays([*starts, len(batch)], content)
+        for start, joined in zip(starts, pc.binary_join(runs, pa.scalar(b"", content.type))):
+            yield _storable(paths[start].as_py(), volumes[start].as_py()), joined.as_py()
 
 
-def write_text_files(pieces: DataFrame, folder: str) -> None:
-    """Write one file per ``target``, holding its rows' UTF-8 ``content`` in ``position`` order.
+def write_text_files(lines: DataFrame, folder: str) -> None:
+    """Write a file per ``file_path`` and ``volume``, with its ``line_text`` in ``line_no`` order.
 
-    Text readers drop one leading byte order mark, so content that starts with one gets a second.
+    Text readers drop one leading byte order mark, so text that starts with one gets a second.
     """
-    location = Folder(pieces.sparkSession, folder).location
+    location = Folder(lines.sparkSession, folder).location
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = _open(location)
@@ -70,9 +96,10 @@ def write_text_files(pieces: DataFrame, folder: str) -> None:
             _put(files, f"{root}/{target}", itertools.chain([mark + first], chunks))
         return iter(())
 
-    ordered = pieces.repartition("target").sortWithinPartitions("target", "position")
-    written = ordered.select("target", "content").mapInArrow(write, schema(target=TEXT))
-    written.write.format("noop").mode("append").save()
+    file = ["file_path", "volume"]
+    content = F.concat("line_text", F.lit("\n")).cast("binary")
+    ordered = lines.repartition(*file).sortWithinPartitions(*file, "line_no").select(*file, content)
+    ordered.mapInArrow(write, schema(file_path=TEXT)).write.format("noop").mode("append").save()
 
 
 def write_once(rows: DataFrame, folder: str) -> DataFrame:
