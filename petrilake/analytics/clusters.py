@@ -68,7 +68,8 @@ def peer_groups(features: DataFrame, unsettled_share: float = 0.01) -> DataFrame
     """
     points = checkpoint(features)
     diligence, volume = points.agg(F.avg("diligence"), F.avg("volume")).first()
-    cluster = (F.col("diligence") > diligence).cast("int") * 2 + (F.col("volume") > volume).cast("int")
+    diligent, busy = F.col("diligence") > diligence, F.col("volume") > volume
+    cluster = diligent.cast("int") * 2 + busy.cast("int")
     clusters = _describe(points, cluster, cluster)
     while clusters:
         unused = set(range(_CLUSTERS)) - {each.id for each in clusters}

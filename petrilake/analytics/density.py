@@ -20,8 +20,8 @@ _ROUNDING_ALLOWANCE = 1 + 1e-9
 
 
 def _densities(coverage: DataFrame, window: ReportingWindow) -> DataFrame:
-    rows = coverage.where(window.covers()).select(*_GROUP, finite("bcis_per_million").alias("value"))
-    return rows.where(F.col("value").isNotNull())
+    rows = coverage.select(*_GROUP, finite("bcis_per_million").alias("value"))
+    return rows.where(window.covers() & F.col("value").isNotNull())
 
 
 def five_numbers(

@@ -69,7 +69,8 @@ def backtest_gap_risk(
     cases = checkpoint(_cases(coverage, window, policy))
     same_state = Window.partitionBy("was_gap")
     state_risk = (F.sum("gaps").over(same_state) + 0.5) / (F.sum("cases").over(same_state) + 1)
-    profile_risk = (F.col("gaps") + _PRIOR_CASES * F.col("state_risk")) / (F.col("cases") + _PRIOR_CASES)
+    prior_gaps = F.col("state_risk") * _PRIOR_CASES
+    profile_risk = (F.col("gaps") + prior_gaps) / (F.col("cases") + _PRIOR_CASES)
     profiles = (
         cases.where(F.col("report_year") < window.last)
         .groupBy(_PROFILE)

@@ -42,7 +42,7 @@ def blind_spots(
         return F.max(F.when(F.col("state") == state, F.col("report_year")))
 
     latest = F.max("report_year")
-    failing = F.when(last_year("silent") == latest, "silent").when(last_year("weak") == latest, "weak")
+    failing = F.coalesce(*(F.when(last_year(bad) == latest, bad) for bad in ("silent", "weak")))
     areas = listed.groupBy("area_name").agg(
         latest.alias("latest_year"),
         failing.alias("latest_state"),
@@ -67,9 +67,8 @@ def missing_cells(coverage: DataFrame, window: ReportingWindow = DEFAULT_WINDOW)
     def cell(year: int) -> grids.Record:
         most = F.max(F.when(in_year(year), F.col("total_isolates")))
         absent = F.count_if(in_year(year)) == 0
-        return {
-            "missing_kind": F.when(absent, "absent").when(most.isNull(), "blank").when(most <= 0, "zero")
-        }
+        verdict = F.when(absent, "absent").when(most.isNull(), "blank").when(most <= 0, "zero")
+        return {"missing_kind": verdict}
 
     cells = every_year(grids.stack(expected, reported), [area, kind], window, cell)
     return cells.where(F.col("missing_kind").isNotNull())

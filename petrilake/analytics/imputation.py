@@ -5,32 +5,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from petrilake.analytics.trends import SERIES, series_points
+from petrilake.analytics.trends import SERIES, series_rows
 from petrilake.functions.arithmetic import clamp, or_zero, ratio
+from petrilake.operators.grids import in_year, named, records
 from petrilake.policy import DEFAULT_WINDOW, ReportingWindow
 
 # The estimate when no other year holds any rate: the middle of the scale.
 _UNINFORMED = 50.0
 
 
-def _leave_each_year_out(points: DataFrame, window: ReportingWindow) -> DataFrame:
-    """One row per series and year: its own rate, and statistics of the series' other years."""
-    held_out = F.explode(F.sequence(F.lit(window.first), F.lit(window.last))).alias("held_out")
-    distance = F.col("report_year") - F.col("held_out")
-    other = F.when(distance != 0, F.col("observed"))
+def _leave_each_year_out(resistance: DataFrame, window: ReportingWindow) -> DataFrame:
+    """One row per series and year: its own rate, and statistics of the series' other years.
+
+    A series is aggregated once, into one row with a column per year. In the statistics, x is
+    another year's distance from the row's own and y is that year's rate.
+    """
+
+    def over_other_years(term: str) -> str:
+        terms = (
+            f"if(report_year != {year} AND y{year} IS NOT NULL, "
+            f"{term.format(x=f'({year} - report_year)', y=f'y{year}')}, 0)"
+            for year in window.years
+        )
+        return f"({' + '.join(terms)})"
+
+    means = {
+        f"y{year}": F.avg(F.when(in_year(year), F.col("rate_median"))) for year in window.years
+    }
+    own = records({"report_year": year, "observed": F.col(f"y{year}")} for year in window.years)
     return (
-        points.select("*", held_out)
-        .groupBy(*SERIES, "held_out")
-        .agg(
-            F.max(F.when(distance == 0, F.col("observed"))).alias("observed"),
-            F.count(other).alias("others"),
-            F.avg(other).alias("level"),
-            F.regr_avgx(other, distance).alias("distance"),
-            F.regr_sxx(other, distance).alias("sxx"),
-            F.regr_sxy(other, distance).alias("sxy"),
-            F.regr_syy(other, distance).alias("syy"),
+        series_rows(resistance, window)
+        .groupBy(SERIES)
+        .agg(*named(means))
+        .select("*", F.inline(own))
+        .selectExpr("*", over_other_years("1") + " AS others")
+        .selectExpr(
+            "*",
+            f"try_divide({over_other_years('{y}')}, others) AS level",
+            f"try_divide({over_other_years('{x}')}, others) AS distance",
+        )
+        .selectExpr(
+            "*",
+            over_other_years("pow({x} - distance, 2)") + " AS sxx",
+            over_other_years("({x} - distance) * ({y} - level)") + " AS sxy",
+            over_other_years("pow({y} - level, 2)") + " AS syy",
         )
-        .withColumnRenamed("held_out", "report_year")
     )
 
 
@@ -41,7 +60,7 @@ def impute_years(resistance: DataFrame, window: ReportingWindow = DEFAULT_WINDOW
     ``observed`` shows its true error. It takes the series' own level, drawn towards the overall
     mean as far as noise within series warrants, and moves it along the slope common to all series.
     """
-    cells = _leave_each_year_out(series_points(resistance, window), window)
+    cells = _leave_each_year_out(resistance, window)
     noise = or_zero(ratio(F.sum("syy"), F.sum(F.greatest(F.col("others") - 1, F.lit(0)))))
     signal = F.var_pop("level") - noise * F.avg(ratio(F.lit(1), "others"))
     one_row_per_year = cells.groupBy("report_year").agg(

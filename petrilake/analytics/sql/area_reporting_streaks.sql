@@ -1,7 +1,8 @@
 WITH runs AS (
     SELECT *,
         report_year
-            - row_number() OVER (PARTITION BY area_name, raw_infection_type ORDER BY report_year) AS run
+            - row_number()
+                OVER (PARTITION BY area_name, raw_infection_type ORDER BY report_year) AS run
     FROM (${reported_volumes})
 )
 SELECT area_name, raw_infection_type, min(report_year) AS first_year, max(report_year) AS last_year,

@@ -3,7 +3,8 @@ WITH means AS (
     FROM (${resistance_rows}) GROUP BY ALL
 ), rises AS (
     SELECT later.report_year, pathogen_name, antibiotic_name,
-        earlier.rate AS previous_avg, later.rate AS resistance_avg, later.rate - earlier.rate AS rise
+        earlier.rate AS previous_avg, later.rate AS resistance_avg,
+            later.rate - earlier.rate AS rise
     FROM means AS earlier JOIN means AS later USING (pathogen_name, antibiotic_name)
     WHERE earlier.report_year = later.report_year - 1
 )

@@ -4,7 +4,8 @@ WITH states AS (
     FROM (${area_years})
     WHERE area_name IS NOT NULL
 ), moves AS (
-    SELECT later.report_year, earlier.state AS from_state, later.state AS to_state, count(*) AS areas
+    SELECT later.report_year, earlier.state AS from_state, later.state AS to_state,
+        count(*) AS areas
     FROM states AS earlier JOIN states AS later
         ON earlier.area_name = later.area_name AND earlier.report_year = later.report_year - 1
     GROUP BY ALL

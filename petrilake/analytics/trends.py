@@ -17,6 +17,7 @@ from petrilake.operators.ordered import Ordering, float_block, running_sums
 from petrilake.policy import DEFAULT_WINDOW, ReportingWindow
 from petrilake.reports.inputs import resistance_rows
 from petrilake.reports.resistance import yearly_change
+from petrilake.sources.workspace import checkpoint
 
 SERIES = ["specimen", "pathogen_name", "antibiotic_name"]
 
@@ -80,7 +81,8 @@ def sample_size_bias(resistance: DataFrame, window: ReportingWindow = DEFAULT_WI
         .groupBy(*group, rate)
         .agg(F.count("*").alias("rows"), F.sum("total_bcis_ast").alias("weight"))
     )
-    summed = running_sums(histogram, Ordering(group, float_block(rate), rate), mass=F.col("weight"))
+    ascending = Ordering(group, float_block(rate), rate)
+    summed = running_sums(checkpoint(histogram), ascending, mass=F.col("weight"))
 
     def mean_by(weight: str) -> Column:
         return F.sum(F.col(weight) * rate.cast("double")) / F.sum(weight)
@@ -96,7 +98,7 @@ def sample_size_bias(resistance: DataFrame, window: ReportingWindow = DEFAULT_WI
 def linear_forecast(
     resistance: DataFrame, window: ReportingWindow = DEFAULT_WINDOW, fewest_years: int = 3
 ) -> DataFrame:
-    """A least-squares line through each series' yearly means, projected one year past the window."""
+    """A least-squares line through each series' yearly means, projected one year ahead."""
     next_year = window.last + 1
     years_ahead = F.col("report_year") - next_year
     slope = F.regr_slope("observed", years_ahead)
@@ -112,7 +114,9 @@ def linear_forecast(
     )
 
 
-def _solve_year_effects(overlap: np.ndarray, excess: Sequence[float], base: int) -> dict[int, float]:
+def _solve_year_effects(
+    overlap: np.ndarray, excess: Sequence[float], base: int
+) -> dict[int, float]:
     """The effects of the years connected to ``base``, by index, from the reduced equations."""
     connected = [base]
     for year in connected:
@@ -123,7 +127,9 @@ def _solve_year_effects(overlap: np.ndarray, excess: Sequence[float], base: int)
     return {base: 0.0, **dict(zip(free, effects))}
 
 
-def mix_adjusted_years(resistance: DataFrame, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def mix_adjusted_years(
+    resistance: DataFrame, window: ReportingWindow = DEFAULT_WINDOW
+) -> DataFrame:
     """Yearly resistance with the effect of a changing mix of series taken out.
 
     Every rate is fitted, by least squares, as its series' level plus its year's effect. The levels

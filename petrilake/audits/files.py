@@ -2,62 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from petrilake.functions import names, text
 from petrilake.operators.grids import stack
 from petrilake.operators.joins import keep_keys, pinned, with_group_summary
 from petrilake.operators.ordered import running_sums
+from petrilake.operators.parsing import file_order
 from petrilake.plans.silver import parse_coverage
 from petrilake.schemas import COVERAGE_FIGURES
-from petrilake.sources.deliveries import drop_lines, drops_of, latest_drops
-from petrilake.sources.families import MAPS, OTHER, family_of, per_family
-from petrilake.sources.landing import FILE_ORDER, Landing, LineTable
+from petrilake.sources.deliveries import drop_lines, latest_drops
+from petrilake.sources.families import MAPS, OTHER, files_of, with_family
 
 
-def with_family(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("family", family_of(names.file_name("file_path")))
-
-
-def header_token() -> Column:
-    return per_family(lambda family: family.header_token)
-
-
-def file_inventory(landing: Landing) -> DataFrame:
+def file_inventory(lines: DataFrame) -> DataFrame:
     """Per file: the load that takes it, what its name says, and how many lines hold data."""
-    is_data = text.is_data_line(F.col("line_text"), header_token())
+    is_data = text.is_data_line(F.col("line_text"), F.col("header_token"))
     files = (
-        with_family(landing.lines())
+        with_family(lines)
         .groupBy("file_path", "family")
         .agg(F.count("*").alias("line_count"), F.count_if(is_data).alias("data_lines"))
     )
     name = names.file_name("file_path")
     return files.select(
         "file_path",
-        "family",
+        F.coalesce("family", F.lit(OTHER)).alias("family"),
         names.name_year(name).alias("name_year"),
         F.nullif(names.name_specimen(name), F.lit("")).alias("name_category"),
         "line_count",
-        F.when(F.col("family") != OTHER, F.col("data_lines")).alias("data_lines"),
+        F.when(F.col("family").isNotNull(), F.col("data_lines")).alias("data_lines"),
     )
 
 
-def file_fingerprints(landing: Landing) -> DataFrame:
+def file_fingerprints(lines: DataFrame) -> DataFrame:
     """A 128-bit fingerprint of each file's sequence of lines, whatever their numbers.
 
     Each line is hashed together with its rank in the file, and the hashes are combined in any
     order, so no task needs a whole file. It tells accidental copies apart; it is no signature.
     """
     lanes = {"high": 1, "low": 2}
-    hashed = (
-        landing.ordered_lines()
-        .withColumns({lane: F.xxhash64(F.lit(seed), "line_text") for lane, seed in lanes.items()})
-        .drop("line_text")
-    )
+    hashes = {lane: F.xxhash64(F.lit(seed), "line_text") for lane, seed in lanes.items()}
+    hashed = lines.withColumns(hashes).drop("line_text")
     combined = [F.bit_xor(F.xxhash64("rank", lane)) for lane in lanes]
     return (
-        running_sums(hashed, FILE_ORDER, rank=F.lit(1))
+        running_sums(hashed, file_order(), rank=F.lit(1))
         .groupBy("file_path")
         .agg(
             F.count("*").alias("line_count"),
@@ -79,16 +68,19 @@ def header_verdicts(lines: DataFrame) -> DataFrame:
     The loads read cells by position, so a ``reordered`` header means figures in the wrong columns.
     """
     line, header, usual = F.col("line_text"), F.col("clean_header"), F.col("usual")
-    loaded = with_family(lines).where(F.col("family") != OTHER)
-    normalised = F.lower(F.regexp_replace(F.min_by(line, "line_no"), "[^A-Za-z0-9,]", ""))
+    may_be_header = line.contains(F.col("header_token")) & ~text.is_preamble(line)
+    first = F.min_by(line, F.when(line.isNotNull(), F.col("line_no")))
     headers = (
-        loaded.where(line.contains(header_token()) & ~text.is_preamble(line))
+        with_family(lines)
+        .where(F.col("family").isNotNull())
+        .groupBy("file_path", "family", F.when(may_be_header, line).alias("line_text"))
+        .agg(F.min("line_no").alias("line_no"))
         .groupBy("file_path", "family")
-        .agg(normalised.alias("clean_header"))
+        .agg(F.lower(F.regexp_replace(first, "[^A-Za-z0-9,]", "")).alias("clean_header"))
     )
     one_row_per_family = (
         headers.groupBy("family", "clean_header")
-        .agg((-F.count("*")).alias("rarity"))
+        .agg((-F.count(header)).alias("rarity"))
         .groupBy("family")
         .agg(F.min(F.struct("rarity", "clean_header"))["clean_header"].alias("usual"))
     )
@@ -99,13 +91,8 @@ def header_verdicts(lines: DataFrame) -> DataFrame:
         .when(same_names, "reordered")
         .otherwise("different")
     )
-    return (
-        loaded.select("file_path", "family")
-        .distinct()
-        .join(headers, ["file_path", "family"], "left")
-        .join(F.broadcast(one_row_per_family), "family", "left")
-        .select("file_path", "family", "clean_header", verdict.alias("verdict"))
-    )
+    compared = headers.join(F.broadcast(one_row_per_family), "family", "left")
+    return compared.select(*headers.columns, verdict.alias("verdict"))
 
 
 def coverage_changes(lines: DataFrame, drops: DataFrame) -> DataFrame:
@@ -113,8 +100,8 @@ def coverage_changes(lines: DataFrame, drops: DataFrame) -> DataFrame:
 
     Old and new rows are compared as multisets of parsed figures, so order and quoting don't count.
     """
-    delivered = drops_of(drops, MAPS)
-    old = keep_keys(LineTable(lines).lines(MAPS), pinned(delivered.select("file_path").distinct()))
+    delivered = files_of(drops, MAPS)
+    old = keep_keys(files_of(lines, MAPS), pinned(delivered.select("file_path").distinct()))
     new = drop_lines(latest_drops(delivered))
     is_new = F.col("is_new")
     both = stack(old.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True)))

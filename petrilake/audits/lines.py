@@ -5,16 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from petrilake.audits.files import header_token, with_family
 from petrilake.functions import names, text
+from petrilake.operators.grids import Record, computed_once
 from petrilake.operators.parsing import data_lines, is_title, number_sections, parse_cells
 from petrilake.schemas import INT, TEXT
-from petrilake.sources.families import INDICATORS, MAPS, OTHER, Family, per_family
-from petrilake.sources.landing import FILE_ORDER, LineTable
+from petrilake.sources.families import FAMILIES, INDICATORS, MAPS, Family, files_of, with_family
 
 # The ways in which an export says on purpose that it has no number.
 _NO_VALUE = {"empty": "", "na": "NA", "dash": "-"}
 
+# A number cell that is beyond doubt: too short to overflow, or empty on purpose.
+_PLAIN_NUMBER = r"(?:[0-9]{1,9}+(?:\.[0-9]*+)?+|NA|-)?+"
+
 QUARANTINED, ACCEPTED = "quarantined_lines", "accepted_lines"
 
 
@@ -33,19 +35,37 @@ def _number(cell: Column, is_int: Column) -> Column:
     return F.when(is_int, text.to_int(cell).cast("double")).otherwise(text.to_float(cell))
 
 
-def _split_lines(lines: DataFrame) -> DataFrame:
-    """The lines of all six families in one scan, each with its ``cells`` as its load sees them."""
+def _layout(family: Family) -> Record:
+    return {
+        "width": len(family.layout),
+        "number_fields": _number_fields(family),
+        "quoted_numbers": family.quoted_numbers,
+    }
+
+
+def _loaded_lines(lines: DataFrame) -> DataFrame:
+    """The lines of all six families in one scan, each also as the ``record`` its load splits."""
     line = F.col("line_text")
-    unquotes = per_family(lambda family: family.quoted_numbers)
-    cells = text.split_cells(F.when(unquotes, text.strip_quotes(line)).otherwise(line))
-    return with_family(lines).where(F.col("family") != OTHER).withColumn("cells", cells)
+    record = F.when(F.col("quoted_numbers"), text.strip_quotes(line)).otherwise(line)
+    loaded = with_family(lines, _layout).where(F.col("family").isNotNull())
+    return loaded.withColumn("record", record)
 
 
 def _record_lines(lines: DataFrame) -> DataFrame:
     """The lines that become silver rows."""
     heads_a_section = (F.col("family") == INDICATORS.name) & is_title()
-    is_data = text.is_data_line(F.col("line_text"), header_token())
-    return _split_lines(lines).where(is_data & ~heads_a_section)
+    is_data = text.is_data_line(F.col("line_text"), F.col("header_token"))
+    return _loaded_lines(lines).where(is_data & ~heads_a_section)
+
+
+def _is_plain_record() -> Column:
+    """Whether a record has its layout's width and only plain numbers, as nearly all do."""
+
+    def matches(family: Family) -> Column:
+        cells = ("[^,]*+" if field.dataType == TEXT else _PLAIN_NUMBER for field in family.layout)
+        return F.col("record").rlike(rf"\A{','.join(cells)}\z")
+
+    return names.recode(F.col("family"), {each.name: matches(each) for each in FAMILIES}, None)
 
 
 def line_outcomes(lines: DataFrame) -> DataFrame:
@@ -58,15 +78,15 @@ def line_outcomes(lines: DataFrame) -> DataFrame:
     outcome = (
         F.when(text.is_blank(line), "blank")
         .when(text.is_preamble(line), "preamble")
-        .when(line.contains(header_token()), "header")
+        .when(line.contains(F.col("header_token")), "header")
         .otherwise("kept")
     )
-    last_place = per_family(lambda family: len(family.layout) - 1)
-    ends_in_int = per_family(lambda family: family.layout[-1].dataType == INT)
+    last_cell = F.split_part("record", F.lit(","), "width")
+    ends_in_int = F.element_at("number_fields", -1)["is_int"]
     data_like = _number(F.col("last_cell"), ends_in_int).isNotNull()
     return (
-        _split_lines(lines)
-        .withColumns({"outcome": outcome, "last_cell": F.get("cells", last_place)})
+        _loaded_lines(lines)
+        .withColumns({"outcome": outcome, "last_cell": last_cell})
         .groupBy("family", "outcome")
         .agg(
             F.count("*").alias("line_count"),
@@ -84,18 +104,21 @@ def check_lines(lines: DataFrame) -> DataFrame:
         deliberate = text.strip_space(cell).isin(*_NO_VALUE.values())
         return _number(cell, field["is_int"]).isNull() & ~deliberate
 
-    family, width = F.col("family"), per_family(lambda family: len(family.layout))
-    year = F.when(family == MAPS.name, names.name_year(names.file_name("file_path"))).otherwise(
-        text.to_int(F.get("cells", 0))
+    family, record, width = F.col("family"), F.col("record"), F.col("width")
+    year = F.when(family == MAPS.name, names.name_year(F.col("file_name"))).otherwise(
+        text.to_int(F.substring_index(record, ",", 1))
     )
     fault = (
-        F.when(F.size("cells") < width, "too_few_cells")
-        .when(F.size("cells") > width, "too_many_cells")
-        .when(F.exists(per_family(_number_fields), is_unreadable), "bad_number")
+        F.when(F.array_size("cells") < width, "too_few_cells")
+        .when(F.array_size("cells") > width, "too_many_cells")
+        .when(F.col("cells").isNotNull() & F.exists("number_fields", is_unreadable), "bad_number")
         .when((family != INDICATORS.name) & year.isNull(), "no_year")
     )
-    return _record_lines(lines).select(
-        "file_path", "line_no", "family", fault.alias("fault"), "line_text"
+    # Only the doubtful records are taken apart cell by cell.
+    return (
+        _record_lines(lines)
+        .withColumn("cells", F.when(~_is_plain_record(), text.split_cells(record)))
+        .select("file_path", "line_no", "family", fault.alias("fault"), "line_text")
     )
 
 
@@ -120,7 +143,8 @@ def cell_profile(lines: DataFrame) -> DataFrame:
     cell, value = F.col("cell"), F.col("value")
     cells = (
         _record_lines(lines)
-        .select("family", "cells", F.inline(per_family(_number_fields)))
+        .transform(computed_once, {"cells": text.split_cells(F.col("record"))})
+        .select("family", "cells", F.inline("number_fields"))
         .withColumn("cell", F.get("cells", F.col("place")))
         .withColumn("value", _number(cell, F.col("is_int")))
         .withColumn("rejected", F.when(value.isNull(), text.strip_space(cell)))
@@ -138,9 +162,9 @@ def cell_profile(lines: DataFrame) -> DataFrame:
 
 def section_index(lines: DataFrame) -> DataFrame:
     """One row per section of the indicator reports; data above the first title is section 0."""
-    kept = data_lines(LineTable(lines).ordered_lines(INDICATORS), INDICATORS)
+    kept = data_lines(files_of(lines, INDICATORS), INDICATORS)
     return (
-        parse_cells(number_sections(kept, FILE_ORDER), INDICATORS)
+        parse_cells(number_sections(kept), INDICATORS)
         .groupBy("file_path", "section_no")
         .agg(
             F.max(F.when(is_title(), F.col("line_text"))).alias("title"),

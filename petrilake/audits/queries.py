@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from petrilake.audits import files, lines, spellings, tables
-from petrilake.sources.landing import LandingFolder, LineTable, reading_small_files, restored_folder
+from petrilake.session import SMALL_FILES, preferring
+from petrilake.sources.landing import LandingFolder, restored_folder
 from petrilake.sources.tables import Layer, read_table, read_tables
 
 
@@ -19,16 +20,19 @@ def landing_file_inventory(
     """Catalogue the landing folder: each file's family, name attributes and amount of data."""
     findings = Layer.at(spark, output, "audits")
     landed = read_table(spark, data_dir, "landing_lines")
-    with restored_folder(landed) as landing, reading_small_files(spark):
-        findings.overwrite("landing_inventory", files.file_inventory(LandingFolder(spark, landing)))
+    with restored_folder(landed) as landing, preferring(spark, SMALL_FILES):
+        scanned = LandingFolder(spark, landing).lines()
+        findings.overwrite("landing_inventory", files.file_inventory(scanned))
     return findings.read("landing_inventory")
 
 
-def duplicate_file_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def duplicate_file_audit(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store a manifest of fingerprints of the landed files, and find those saved twice."""
     findings = Layer.at(spark, output, "audits")
-    landing = LineTable(read_table(spark, data_dir, "landing_lines"))
-    findings.overwrite("landing_manifest", files.file_fingerprints(landing))
+    landed = read_table(spark, data_dir, "landing_lines")
+    findings.overwrite("landing_manifest", files.file_fingerprints(landed))
     return files.with_copies(findings.read("landing_manifest"))
 
 
@@ -76,6 +80,11 @@ def area_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return spellings.spelling_groups(read_table(spark, data_dir, "coverage_maps"))
 
 
+def false_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the critical gaps that exist only because an area is spelled in several ways."""
+    return spellings.false_gaps(read_table(spark, data_dir, "coverage_maps"))
+
+
 def repeated_grain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find resistance rows that share a grain and so weigh more than once in averages."""
     return tables.repeated_grains(read_table(spark, data_dir, "pathogen_antibiotic_coverage"))

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from petrilake.functions.names import count_escapes, decode_escapes
 from petrilake.operators.components import connected_components
-from petrilake.operators.joins import with_group_summary
+from petrilake.operators.joins import lookup, pinned, with_group_summary
 from petrilake.operators.near_matches import one_edit_links
+from petrilake.policy import DEFAULT_POLICY, DEFAULT_WINDOW, ReliabilityPolicy, ReportingWindow
+from petrilake.reports.coverage import gap_map
 from petrilake.sources.workspace import checkpoint
 
 
@@ -22,7 +24,7 @@ def _area_names(coverage: DataFrame) -> DataFrame:
 def decoded_names(coverage: DataFrame) -> DataFrame:
     """Each area name with its escapes decoded, and how many spellings then fall together."""
     name = F.col("area_name")
-    decoded = _area_names(coverage).withColumn("decoded_name", decode_escapes(name))
+    decoded = checkpoint(_area_names(coverage).withColumn("decoded_name", decode_escapes(name)))
     counted = with_group_summary(decoded, ["decoded_name"], [F.count("*").alias("spellings")], name)
     return counted.select(
         name, "decoded_name", count_escapes(name).alias("escape_count"), "row_count", "spellings"
@@ -53,3 +55,26 @@ def spelling_groups(coverage: DataFrame, shortest_fuzzy: int = 8) -> DataFrame:
     return with_group_summary(grouped, ["root"], summary, "id").select(
         "area_name", "canonical_name", "group_size"
     )
+
+
+def false_gaps(
+    coverage: DataFrame,
+    window: ReportingWindow = DEFAULT_WINDOW,
+    policy: ReliabilityPolicy = DEFAULT_POLICY,
+) -> DataFrame:
+    """The gaps on the map that vanish when all spellings of the area are counted together.
+
+    Each comes with the area's canonical name and the measures of the pooled rows.
+    """
+    groups = pinned(spelling_groups(coverage).where("group_size > 1").drop("group_size"))
+    split = checkpoint(lookup(coverage, groups, ["area_name"]).where("canonical_name IS NOT NULL"))
+    pooled = (
+        gap_map(split.withColumn("area_name", F.col("canonical_name")), window, policy)
+        .where("NOT is_gap")
+        .withColumnRenamed("area_name", "canonical_name")
+        .drop("gap_colour")
+    )
+    flagged = gap_map(split, window, policy).where("is_gap").select("area_name", "report_year")
+    named = lookup(flagged, groups, ["area_name"])
+    compared = lookup(named, pinned(pooled), ["canonical_name", "report_year"])
+    return compared.where("NOT is_gap").drop("is_gap")

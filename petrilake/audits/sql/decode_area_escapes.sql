@@ -1,5 +1,6 @@
 WITH names AS (
-    SELECT area_name, count(*) AS row_count FROM coverage_maps WHERE area_name IS NOT NULL GROUP BY ALL
+    SELECT area_name, count(*) AS row_count FROM coverage_maps
+    WHERE area_name IS NOT NULL GROUP BY ALL
 ), split AS (
     SELECT *, [
         {'text': p, 'code': TRY_CAST('0x' || regexp_extract(p, '^<U\+(.{4})>$', 1) AS INTEGER)}
@@ -9,7 +10,8 @@ WITH names AS (
 ), decoded AS (
     SELECT area_name,
         array_to_string([
-            if(p.code > 0 AND p.code NOT BETWEEN 55296 AND 57343, chr(p.code), p.text) FOR p IN pieces
+            if(p.code > 0 AND p.code NOT BETWEEN 55296 AND 57343, chr(p.code), p.text)
+                FOR p IN pieces
         ], '') AS decoded_name,
         len([p FOR p IN pieces IF p.code > 0 AND p.code NOT BETWEEN 55296 AND 57343])::INTEGER
             AS escape_count,

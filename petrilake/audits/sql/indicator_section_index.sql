@@ -1,6 +1,7 @@
 WITH numbered AS (
     SELECT *, NOT contains(line_text, ',') AS is_title,
-        count(*) FILTER (NOT contains(line_text, ',')) OVER (PARTITION BY file_path ORDER BY line_no)
+        count(*) FILTER (NOT contains(line_text, ','))
+            OVER (PARTITION BY file_path ORDER BY line_no)
             AS section_no
     FROM (${classified_lines})
     WHERE family = 'indicators' AND outcome = 'kept'

@@ -14,12 +14,14 @@ WITH stats_tables AS (
     FROM stats_tables
 ), comparisons (table_name, rule_name, results) AS (
     SELECT table_name,
-        unnest(['counts_not_negative', 'tested_within_total', 'rates_in_range', 'quartiles_ordered']),
+        unnest(['counts_not_negative', 'tested_within_total', 'rates_in_range',
+            'quartiles_ordered']),
         unnest([
             [n >= 0 FOR n IN [ctas_reported, ctas_ast_80, total_bcis, total_bcis_ast]],
             [total_bcis_ast <= total_bcis, ctas_ast_80 <= ctas_reported],
             [r BETWEEN 0 AND 100 FOR r IN [rate_min, rate_q1, rate_median, rate_q3, rate_max]],
-            [rate_min <= rate_q1, rate_q1 <= rate_median, rate_median <= rate_q3, rate_q3 <= rate_max]
+            [rate_min <= rate_q1, rate_q1 <= rate_median, rate_median <= rate_q3,
+                rate_q3 <= rate_max]
         ])
     FROM stats
     UNION ALL

@@ -75,7 +75,7 @@ def rule_violations(
 
 
 def repeated_grains(resistance: DataFrame) -> DataFrame:
-    """Resistance rows that share a grain. ``versions`` is 1 for plain repeats, more for conflicts."""
+    """Resistance rows that share a grain. ``versions`` is above 1 where their figures conflict."""
     grain = ["report_year", "specimen", "pathogen_name", "antibiotic_name"]
     return (
         finite_floats(resistance)

@@ -42,7 +42,9 @@ def name_specimen(name: Column) -> Column:
     return F.regexp_extract(name, r"-([A-Z]+)\.csv", 1)
 
 
-def recode(code: Column, labels: Mapping[str, Column | str], default: Column | str | None) -> Column:
+def recode(
+    code: Column, labels: Mapping[str, Column | str], default: Column | str | None
+) -> Column:
     """The label of a code, or ``default`` for any other code."""
     return F.coalesce(
         *(F.when(code == known, label) for known, label in labels.items()), F.lit(default)
@@ -69,4 +71,5 @@ def decode_escapes(name: Column) -> Column:
         return F.when(piece.rlike(_ESCAPE), character).otherwise(piece)
 
     pieces = F.regexp_extract_all(name, F.lit(f"{_ESCAPE}|[^<]++|<"), 0)
-    return F.array_join(F.transform(pieces, decode), "")
+    decoded = F.array_join(F.transform(pieces, decode), "")
+    return F.when(name.contains("<U+"), decoded).otherwise(name)

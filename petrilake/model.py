@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column
@@ -74,3 +74,9 @@ RESISTANCE_FACT = Fact(
 CAPACITY_FACT = Fact("fact_system_capacity", "cta_reporting_status")
 INDICATOR_FACT = Fact("fact_current_indicators", "system_indicators")
 FACTS = (COVERAGE_FACT, PATHOGEN_FACT, RESISTANCE_FACT, CAPACITY_FACT, INDICATOR_FACT)
+YEARLY_FACTS = tuple(fact for fact in FACTS if fact.is_yearly)
+
+
+def dimensions_of(facts: Iterable[Fact]) -> list[Dimension]:
+    """The dimensions that key any of the facts, each once."""
+    return list(dict.fromkeys(each for fact in facts for each in fact.lookups.values()))

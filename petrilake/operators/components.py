@@ -33,8 +33,7 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     joiner = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
-    relinked = _with_least_neighbour(links).select(joiner.alias("node"), F.col("least").alias("other"))
-    return relinked.distinct()
+    return _with_least_neighbour(links).select(joiner, "least").toDF("node", "other").distinct()
 
 
 def _is_settled(links: DataFrame) -> bool:

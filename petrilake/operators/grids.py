@@ -34,6 +34,15 @@ def records(rows: Iterable[Record]) -> Column:
     return F.array(*(F.struct(*named(row)) for row in rows))
 
 
+def computed_once(rows: DataFrame, columns: Record) -> DataFrame:
+    """Add columns that are computed once per input row.
+
+    Catalyst copies the expression behind a plain column into each filter that uses it, and puts
+    it off until after rows are exploded. It does neither to the output of a generator.
+    """
+    return rows.select("*", F.inline(records([columns])))
+
+
 def stack(*tables: DataFrame) -> DataFrame:
     """All rows of all tables, with null in the columns that a table lacks."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

@@ -56,7 +56,8 @@ def pinned(rows: DataFrame) -> Sized:
     return measured(checkpoint(rows))
 
 
-def _left_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+def left_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A plain left join in which null matches null."""
     theirs = {name: f"_their_{name}" for name in on}
     same = [F.col(name).eqNullSafe(F.col(other)) for name, other in theirs.items()]
     return rows.join(table.withColumnsRenamed(theirs), same, "left").drop(*theirs.values())
@@ -73,20 +74,20 @@ def lookup(
     defaults to the rows themselves and affects only the balance, never the result.
     """
     if table.fits_broadcast:
-        return _left_join(rows, F.broadcast(table.rows), on)
+        return left_join(rows, F.broadcast(table.rows), on)
 
     values = [name for name in table.rows.columns if name not in on]
     entries = table.rows.select(*on, F.struct(*values).alias("_entry"))
     counts = (rows if usage is None else usage).groupBy(*on).agg(F.count("*").alias("_uses"))
     frequent = counts.orderBy(F.desc("_uses"), *on).limit(_HOT_KEYS)
-    hot = checkpoint(_left_join(frequent, entries, on).withColumnRenamed("_entry", "_hot_entry"))
+    hot = checkpoint(left_join(frequent, entries, on).withColumnRenamed("_entry", "_hot_entry"))
 
     def route(lane: Column) -> Column:
         return F.struct(*on, lane.alias("_lane")).alias("_route")
 
     # A row's input partition is the same on every attempt, so a retry routes it the same way.
     lane = F.when(F.col("_uses").isNull(), -1).otherwise(F.spark_partition_id())
-    routed = _left_join(rows, F.broadcast(hot), on).select("*", route(lane))
+    routed = left_join(rows, F.broadcast(hot), on).select("*", route(lane))
     joined = routed.join(entries.select(route(F.lit(-1)), "_entry"), "_route", "left")
     entry = F.coalesce("_hot_entry", "_entry")
     return joined.select(*rows.columns, *(entry[name].alias(name) for name in values))

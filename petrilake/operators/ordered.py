@@ -92,7 +92,8 @@ def forward_fill(
 
     Rows before their group's first such value get the ``opening`` of the group's first row.
     """
-    keyed = _keyed(rows.withColumn(name, value), ordering)
+    # The summary needs the same columns as the window, so both read one shuffle of one scan.
+    keyed = _keyed(rows, ordering).repartition(_KEY).withColumn(name, value)
     order = F.col(ordering.order) if isinstance(ordering.order, str) else ordering.order
     blocks = keyed.groupBy(_KEY).agg(
         F.min_by(opening, order).alias("opening"),
@@ -104,4 +105,5 @@ def forward_fill(
     )
     local = keyed.withColumn(name, F.last(name, ignorenulls=True).over(_rows_so_far(ordering)))
     filled = local.join(blocks.select(_KEY, carried.alias("_carried")), _KEY)
-    return _unkeyed(filled.withColumn(name, F.coalesce(name, "_carried")).drop("_carried"), ordering)
+    filled = filled.withColumn(name, F.coalesce(name, "_carried")).drop("_carried")
+    return _unkeyed(filled, ordering)

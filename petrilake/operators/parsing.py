@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from petrilake.functions import text
-from petrilake.operators.ordered import Ordering, forward_fill, running_sums
+from petrilake.operators.ordered import Ordering, forward_fill, integer_block, running_sums
 from petrilake.schemas import FLOAT, INT, TEXT
 from petrilake.sources.families import Family
 
@@ -62,22 +62,27 @@ def parse_csv(lines: DataFrame, family: Family) -> DataFrame:
     )
 
 
+def file_order() -> Ordering:
+    """The physical order of each file's lines."""
+    return Ordering(("file_path",), integer_block(F.col("line_no")), "line_no")
+
+
 def is_title() -> Column:
     """Whether a line of a stacked report is a section title, which unlike data has no comma."""
     return ~F.col("line_text").contains(",")
 
 
-def unstack_sections(lines: DataFrame, ordering: Ordering, title: str) -> DataFrame:
+def unstack_sections(lines: DataFrame, title: str) -> DataFrame:
     """The entries of stacked reports, each with the nearest earlier title in column ``title``.
 
     Entries above a report's first title are filed under the text of its first line.
     """
     line = F.col("line_text")
-    filled = forward_fill(lines, ordering, title, F.when(is_title(), line), opening=line)
+    filled = forward_fill(lines, file_order(), title, F.when(is_title(), line), opening=line)
     return filled.where(~is_title())
 
 
-def number_sections(lines: DataFrame, ordering: Ordering) -> DataFrame:
+def number_sections(lines: DataFrame) -> DataFrame:
     """Add ``section_no``: the number of titles in the report up to and including the line."""
-    numbered = running_sums(lines, ordering, section_no=is_title().cast("int"))
+    numbered = running_sums(lines, file_order(), section_no=is_title().cast("int"))
     return numbered.drop("section_no_total")

@@ -1,41 +1,85 @@
-"""The raw archive: every delivery kept byte for byte, so that any load can be audited or replayed."""
+"""The raw archive: every delivery kept byte for byte, so that loads can be audited and replayed."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petrilake.sources.raw_files import write_once
+from petrilake.session import SMALL_FILES, preferring
+from petrilake.sources.deliveries import drop_lines, latest_drops
+from petrilake.sources.landing import LineTable
+from petrilake.sources.raw_files import scan_folder, write_once
+from petrilake.sources.storage import Folder
 from petrilake.sources.tables import Layer
+from petrilake.sources.workspace import checkpoint
 
 _MANIFEST = "archive_manifest"
 _FILES_PER_FOLDER = 1000
 
 
-def archived_name() -> Column:
-    """Where a delivery lies below the archive. Its id, not its path, names it, so none collide."""
-    return F.expr(f"concat('files/', drop_id div {_FILES_PER_FOLDER}, '/', drop_id, '.raw')")
+def _unless_damaged(intact: Column, value: str) -> Column:
+    complaint = F.format_string("the archive holds other bytes for delivery %d", "drop_id")
+    return F.when(intact, F.col(value)).otherwise(F.raise_error(complaint))
 
 
-def archive_drops(drops: DataFrame, archive: Layer) -> DataFrame:
-    """Store the deliveries that the archive lacks, and return its whole manifest.
+class Archive:
+    """One raw file per delivery under a location, and a manifest of their sizes and checksums.
 
-    A stored file is never written again. Each is read back, and enters the manifest only if its
-    checksum is that of the delivered text.
+    A file is named by its delivery's id, not its path, so a re-send never overwrites anything.
     """
-    if archive.has(_MANIFEST):
-        drops = drops.join(archive.read(_MANIFEST), "drop_id", "left_anti")
-        if drops.isEmpty():
-            return archive.read(_MANIFEST)
-
-    content = F.col("file_text").cast("binary")
-    files = drops.withColumns(
-        {"target": archived_name(), "content": content, "delivered": F.sha2(content, 256)}
-    ).drop("file_text")
-    complaint = F.format_string("the archive holds other bytes for delivery %d", "drop_id")
-    verified = F.when(F.col("checksum") == F.col("delivered"), F.col("checksum"))
-    stored = write_once(files, archive.location)
-    archive.append(
-        _MANIFEST, stored.withColumn("checksum", verified.otherwise(F.raise_error(complaint)))
-    )
-    return archive.read(_MANIFEST)
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self._tables = Layer(spark, location)
+        self._files = Folder(spark, f"{location}/files")
+
+    def manifest(self) -> DataFrame:
+        return self._tables.read(_MANIFEST)
+
+    def add(self, drops: DataFrame) -> None:
+        """Store the deliveries that the archive lacks. A stored file is never written again.
+
+        Each file is read back, and enters the manifest only if its checksum is that of the
+        delivered text.
+        """
+        if self._tables.has(_MANIFEST):
+            drops = drops.join(self.manifest(), "drop_id", "left_anti")
+            if drops.isEmpty():
+                return
+        self._files.create()
+        content = F.col("file_text").cast("binary")
+        files = drops.withColumns(
+            {
+                "target": F.expr(f"concat(drop_id div {_FILES_PER_FOLDER}, '/', drop_id, '.raw')"),
+                "content": content,
+                "delivered": F.sha2(content, 256),
+            }
+        )
+        stored = write_once(files.drop("file_text"), self._files)
+        checksum = _unless_damaged(F.col("checksum") == F.col("delivered"), "checksum")
+        self._tables.append(_MANIFEST, stored.withColumn("checksum", checksum))
+
+    def damaged(self) -> DataFrame:
+        """The manifest entries whose file has been altered or lost."""
+        return self._with_content(self.manifest()).where("NOT intact").drop("content", "intact")
+
+    def replay(self, landed_by: str | None = None) -> LineTable:
+        """The landing zone that the deliveries made up at a moment, by default now.
+
+        This fails, and loads nothing, if a file that it needs has been altered or lost.
+        """
+        entries = self.manifest()
+        if landed_by:
+            entries = entries.where(F.col("landed_at") <= F.to_timestamp_ntz(F.lit(landed_by)))
+        text = _unless_damaged(F.col("intact"), "content").cast("string").alias("file_text")
+        files = self._with_content(latest_drops(entries)).select("file_path", text)
+        with preferring(files.sparkSession, SMALL_FILES):
+            return LineTable(drop_lines(checkpoint(files)))
+
+    def _with_content(self, entries: DataFrame) -> DataFrame:
+        drop_id = F.substring_index("_metadata.file_name", ".", 1).try_cast("bigint")
+        files = scan_folder(self._tables.spark, self._files, "binaryFile")
+        stored = entries.join(files.select(drop_id.alias("drop_id"), "content"), "drop_id", "left")
+        # Spark lists no empty files.
+        content = F.coalesce("content", F.lit(b""))
+        intact = F.sha2(content, 256) == F.col("checksum")
+        return stored.withColumns({"content": content, "intact": intact})

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petrilake.functions.arithmetic import finite_floats
-from petrilake.model import FACTS, Dimension, Fact
+from petrilake.model import FACTS, YEARLY_FACTS, Dimension, Fact, dimensions_of
 from petrilake.operators.grids import years
 from petrilake.operators.joins import Sized, lookup
 from petrilake.operators.keys import number_members
@@ -50,34 +50,44 @@ def build_fact(
     return finite_floats(keyed.select(*fact.columns))
 
 
-def write_dimensions(silver: Layer, gold: Layer, dimensions: Iterable[Dimension]) -> Dimensions:
-    """Overwrite dimensions. Members are renumbered, so stored facts must be rebuilt with them."""
+def build_dimensions(silver: Layer, facts: Iterable[Fact]) -> Dimensions:
+    """The dimensions that key the facts."""
+    needed = dimensions_of(facts)
 
-    def write(dimension: Dimension) -> tuple[Dimension, Sized]:
-        numbered = build_dimension(silver.read(dimension.source), dimension)
-        gold.overwrite(dimension.table, numbered.rows)
-        return dimension, numbered
+    def build(dimension: Dimension) -> Sized:
+        return build_dimension(silver.read(dimension.source), dimension)
 
-    return dict(side_by_side(silver.spark, write, dimensions))
+    return dict(zip(needed, side_by_side(silver.spark, build, needed)))
 
 
-def write_facts(silver: Layer, gold: Layer, facts: Sequence[Fact], window: ReportingWindow) -> None:
-    """Overwrite facts together with the dimensions that key them. Facts are stored by year."""
-    needed = {dimension for fact in facts for dimension in fact.lookups.values()}
-    dimensions = write_dimensions(silver, gold, needed)
+def star_tables(
+    silver: Layer, facts: Sequence[Fact], window: ReportingWindow = DEFAULT_WINDOW
+) -> dict[str, DataFrame]:
+    """Facts and the dimensions that key them, by table name.
 
-    def write(fact: Fact) -> None:
-        rows = build_fact(silver.read(fact.source), fact, dimensions, window)
-        gold.overwrite(fact.table, rows, partition_by=["report_year"] if fact.is_yearly else [])
+    Members are numbered afresh, so these tables must be stored together.
+    """
+    dimensions = build_dimensions(silver, facts)
+    keyed = {
+        fact.table: build_fact(silver.read(fact.source), fact, dimensions, window) for fact in facts
+    }
+    return keyed | {dimension.table: numbered.rows for dimension, numbered in dimensions.items()}
 
-    side_by_side(silver.spark, write, facts)
+
+def write_gold(gold: Layer, tables: Mapping[str, DataFrame]) -> None:
+    """Overwrite gold tables side by side. Facts are stored by year, so that one can be replaced."""
+    yearly = {fact.table for fact in YEARLY_FACTS}
+
+    def write(name: str) -> None:
+        gold.overwrite(name, tables[name], partition_by=["report_year"] if name in yearly else [])
+
+    side_by_side(gold.spark, write, tables)
 
 
 def load_gold(
     spark: SparkSession, silver: str, location: str, window: ReportingWindow = DEFAULT_WINDOW
 ) -> Layer:
     """Overwrite the whole star schema at ``location`` from the tables at ``silver``."""
-    gold = Layer(spark, location)
-    write_facts(Layer(spark, silver), gold, FACTS, window)
-    gold.overwrite("dim_year", years(spark, window))
+    gold, tables = Layer(spark, location), star_tables(Layer(spark, silver), FACTS, window)
+    write_gold(gold, tables | {"dim_year": years(spark, window)})
     return gold

@@ -7,41 +7,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from petrilake.functions.arithmetic import finite_floats
-from petrilake.model import FACTS, Dimension, Fact
+from petrilake.model import YEARLY_FACTS, Dimension, Fact, dimensions_of
 from petrilake.operators.grids import years
-from petrilake.operators.joins import Sized, measured
+from petrilake.operators.joins import Sized, keep_keys, measured
 from petrilake.operators.keys import number_members
 from petrilake.plans.gold import build_fact, members
 from petrilake.plans.silver import parse_coverage
 from petrilake.policy import ReportingWindow
 from petrilake.schemas import SILVER, TEXT
 from petrilake.session import side_by_side
-from petrilake.sources.deliveries import drop_lines, drops_of
-from petrilake.sources.families import MAPS
+from petrilake.sources.deliveries import drop_lines
+from petrilake.sources.families import MAPS, files_of
 from petrilake.sources.tables import Layer
 from petrilake.sources.versioned import KeyedTable
 from petrilake.sources.workspace import checkpoint
 
 COVERAGE_KEY = ["report_year", "raw_infection_type", "area_name"]
-YEARLY_FACTS = tuple(fact for fact in FACTS if fact.is_yearly)
 
 
 def delivered_coverage(drops: DataFrame) -> DataFrame:
     """The coverage records of all deliveries, superseded ones included."""
-    return parse_coverage(drop_lines(drops_of(drops, MAPS)))
+    return parse_coverage(drop_lines(files_of(drops, MAPS)))
 
 
 class MergedCoverage:
     """A coverage table that deliveries are merged into by year, infection type and area.
 
     ``merge_action`` tells how each row got there: ``kept`` from the table as first stored,
-    ``updated`` by a merge, or ``inserted`` by one. A file holds one year and infection type, so
-    the table is bucketed by those and a small delivery rewrites little of it.
+    ``updated`` by a merge, or ``inserted`` by one. A network reports only its own few areas,
+    so the table is bucketed by area and one network's release rewrites little of it.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         schema = StructType([*SILVER["coverage_maps"], StructField("merge_action", TEXT)])
-        self._table = KeyedTable(spark, location, schema, bucket_by=COVERAGE_KEY[:2])
+        self._table = KeyedTable(spark, location, schema, bucket_by=["area_name"])
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -57,11 +56,11 @@ class MergedCoverage:
         winners = checkpoint(
             dated.groupBy(COVERAGE_KEY).agg(last_line).select(*COVERAGE_KEY, "last.*")
         )
-        stored_keys = self._table.read_around(winners).select(COVERAGE_KEY).distinct()
-        changes = winners.join(
-            stored_keys.withColumn("merge_action", F.lit("updated")), COVERAGE_KEY, "left"
-        ).fillna({"merge_action": "inserted"})
-        self._table.replace(winners.select(COVERAGE_KEY), changes)
+        keys = measured(winners.select(COVERAGE_KEY))
+        stored_keys = keep_keys(self._table.read_around(winners).select(COVERAGE_KEY), keys)
+        updated = stored_keys.distinct().withColumn("merge_action", F.lit("updated"))
+        changes = winners.join(updated, COVERAGE_KEY, "left").fillna({"merge_action": "inserted"})
+        self._table.replace(keys.rows, changes)
 
 
 def extend_dimension(gold: Layer, dimension: Dimension, rows: DataFrame) -> Sized:
@@ -84,15 +83,14 @@ def load_year(
 ) -> None:
     """Replace one year of the stored facts, leaving the files of all other years untouched.
 
-    New members are added to the dimensions first. Loading a year again doubles nothing.
+    The year's new members are added to the dimensions first. Loading a year again doubles nothing.
     """
+    spark, only, needed = gold.spark, ReportingWindow(year, year), dimensions_of(facts)
 
-    def extend(dimension: Dimension) -> tuple[Dimension, Sized]:
-        return dimension, extend_dimension(gold, dimension, silver.read(dimension.source))
+    def extend(dimension: Dimension) -> Sized:
+        return extend_dimension(gold, dimension, silver.read(dimension.source).where(only.covers()))
 
-    spark, only = gold.spark, ReportingWindow(year, year)
-    needed = {dimension for fact in facts for dimension in fact.lookups.values()}
-    dimensions = dict(side_by_side(spark, extend, needed))
+    dimensions = dict(zip(needed, side_by_side(spark, extend, needed)))
 
     def replace(fact: Fact) -> None:
         rows = build_fact(silver.read(fact.source), fact, dimensions, only)

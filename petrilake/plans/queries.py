@@ -10,46 +10,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petrilake import model
-from petrilake.plans.archive import archive_drops
-from petrilake.plans.gold import load_gold, write_dimensions, write_facts
+from petrilake.plans.archive import Archive
+from petrilake.plans.gold import build_dimension, load_gold, star_tables, write_gold
 from petrilake.plans.incremental import (
     MergedCoverage,
     delivered_coverage,
     extend_dimension,
     load_year,
 )
+from petrilake.plans.integrity import integrity_findings
 from petrilake.plans.refresh import Lakehouse, rehearse_restart
 from petrilake.plans.reshaping import melt_capacity, parse_quoted
 from petrilake.plans.silver import SILVER_FAMILIES, load_silver
 from petrilake.plans.totals import control_totals
 from petrilake.policy import DEFAULT_WINDOW, ReportingWindow
-from petrilake.reports.releases import headline_measures, yearly_summary
+from petrilake.reports.releases import headline_measures, restatements, yearly_summary
 from petrilake.schemas import GOLD, SILVER
-from petrilake.sources.deliveries import apply_drops, drop_lines
-from petrilake.sources.families import MAPS
-from petrilake.sources.landing import LineTable, restored_folder
+from petrilake.sources.deliveries import drop_lines
+from petrilake.sources.families import MAPS, files_of
+from petrilake.sources.landing import LineTable, WithDeliveries, restored_folder
 from petrilake.sources.tables import Layer, read_table, read_tables
 from petrilake.sources.workspace import new_location
 
 
 def _silver_table(spark: SparkSession, data_dir: str, output: str | None, table: str) -> DataFrame:
-    lines = LineTable(read_table(spark, data_dir, "landing_lines")).lines(SILVER_FAMILIES[table])
-    with restored_folder(lines) as landing:
-        silver = load_silver(spark, landing, output or new_location(spark, "silver"), [table])
-    return silver.read(table)
+    family, location = SILVER_FAMILIES[table], output or new_location(spark, "silver")
+    with restored_folder(files_of(read_table(spark, data_dir, "landing_lines"), family)) as landing:
+        return load_silver(spark, landing, location, {table: family}).read(table)
 
 
 def _dimension(
     spark: SparkSession, data_dir: str, output: str | None, dimension: model.Dimension
 ) -> DataFrame:
-    gold = Layer.at(spark, output, "gold")
-    write_dimensions(Layer(spark, data_dir), gold, [dimension])
+    gold, rows = Layer.at(spark, output, "gold"), read_table(spark, data_dir, dimension.source)
+    gold.overwrite(dimension.table, build_dimension(rows, dimension).rows)
     return gold.read(dimension.table)
 
 
 def _fact(spark: SparkSession, data_dir: str, output: str | None, fact: model.Fact) -> DataFrame:
     gold = Layer.at(spark, output, "gold")
-    write_facts(Layer(spark, data_dir), gold, [fact], DEFAULT_WINDOW)
+    write_gold(gold, star_tables(Layer(spark, data_dir), [fact]))
     return gold.read(fact.table)
 
 
@@ -57,8 +57,17 @@ def bronze_landing_archive(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Archive every delivery unaltered, and list each stored file's size and checksum."""
-    drops = read_table(spark, data_dir, "export_drops")
-    return archive_drops(drops, Layer.at(spark, output, "archive")).drop("landed_at")
+    archive = Archive(spark, output or new_location(spark, "archive"))
+    archive.add(read_table(spark, data_dir, "export_drops"))
+    return archive.manifest().drop("landed_at")
+
+
+def archive_replay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Archive the deliveries, rebuild silver from the verified raw files, and total it up."""
+    location = output or new_location(spark, "replay")
+    archive = Archive(spark, f"{location}/archive")
+    archive.add(read_table(spark, data_dir, "export_drops"))
+    return control_totals(load_silver(spark, archive.replay(), f"{location}/silver"), SILVER)
 
 
 def ordered_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,6 +193,14 @@ def silver_to_gold_load(
     return control_totals(gold, GOLD).drop("text_chars")
 
 
+def star_schema_integrity(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Build the star schema, and check its keys and row counts against the silver tables."""
+    gold = load_gold(spark, data_dir, output or new_location(spark, "gold"))
+    return integrity_findings(Layer(spark, data_dir), gold, DEFAULT_WINDOW)
+
+
 def lakehouse_full_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -206,9 +223,17 @@ def new_release_rebuild(
     """Apply a release's new and revised files, rebuild with a wider window and sum up each year."""
     lines, drops = read_tables(spark, data_dir, "landing_lines", "export_drops")
     lakehouse = Lakehouse(spark, output or new_location(spark, "lakehouse"))
-    with restored_folder(apply_drops(lines, drops)) as landing:
-        gold = lakehouse.refresh(landing, window)
-    return yearly_summary(gold)
+    return yearly_summary(lakehouse.refresh(WithDeliveries(LineTable(lines), drops), window))
+
+
+def release_restatements(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Publish a release before and after the deliveries, and show how the headlines move."""
+    lines, drops = read_tables(spark, data_dir, "landing_lines", "export_drops")
+    lakehouse = Lakehouse(spark, output or new_location(spark, "lakehouse"))
+    earlier = lakehouse.refresh(LineTable(lines))
+    return restatements(earlier, lakehouse.refresh(WithDeliveries(LineTable(lines), drops)))
 
 
 def refresh_restart_after_failure(
@@ -217,8 +242,8 @@ def refresh_restart_after_failure(
     """Rehearse a refresh that stops midway, showing that gold stays readable until the restart."""
     lines, drops = read_tables(spark, data_dir, "landing_lines", "export_drops")
     lakehouse = Lakehouse(spark, output or new_location(spark, "lakehouse"))
-    with restored_folder(lines) as before, restored_folder(apply_drops(lines, drops)) as after:
-        return rehearse_restart(lakehouse, before, after)
+    landed = LineTable(lines)
+    return rehearse_restart(lakehouse, landed, WithDeliveries(landed, drops))
 
 
 def coverage_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -235,7 +260,8 @@ def dim_geography_stable_keys(
 ) -> DataFrame:
     """Store the area dimension, then add the delivered areas without renumbering it."""
     tables, gold, areas = Layer(spark, data_dir), Layer.at(spark, output, "gold"), model.GEOGRAPHY
-    existing = write_dimensions(tables, gold, [areas])[areas]
+    existing = build_dimension(tables.read(areas.source), areas)
+    gold.overwrite(areas.table, existing.rows)
     extended = extend_dimension(gold, areas, delivered_coverage(tables.read("export_drops")))
     return extended.rows.withColumn("is_new", F.col(areas.key) > existing.count)
 
@@ -248,7 +274,7 @@ def fact_new_year_load(
 ) -> DataFrame:
     """Store the resistance fact, load one more year twice, and report control totals per year."""
     silver, gold = Layer(spark, data_dir), Layer.at(spark, output, "gold")
-    write_facts(silver, gold, [model.RESISTANCE_FACT], DEFAULT_WINDOW)
+    write_gold(gold, star_tables(silver, [model.RESISTANCE_FACT]))
     for _ in range(2):
         load_year(silver, gold, year, (model.RESISTANCE_FACT,))
     return (

@@ -10,8 +10,7 @@ from petrilake.functions.names import file_name
 from petrilake.operators.joins import with_group_summary
 from petrilake.operators.ordered import integer_block
 from petrilake.operators.parsing import data_lines, parse_csv
-from petrilake.sources.families import Family
-from petrilake.sources.landing import LineTable
+from petrilake.sources.families import Family, files_of
 
 CAPACITY_FILE = "Capacity by year_All.csv"
 CAPACITY_HEADER_CELL = "Area"
@@ -19,7 +18,7 @@ CAPACITY_HEADER_CELL = "Area"
 
 def parse_quoted(lines: DataFrame, family: Family) -> DataFrame:
     """A family's data lines read as proper CSV, each with its file and line number."""
-    return parse_csv(data_lines(LineTable(lines).lines(family), family), family).drop("line_text")
+    return parse_csv(data_lines(files_of(lines, family), family), family).drop("line_text")
 
 
 def melt_capacity(lines: DataFrame) -> DataFrame:

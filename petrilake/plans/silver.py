@@ -6,18 +6,18 @@ line order. The parsers keep whatever other columns the lines have, such as thei
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petrilake.functions import names
-from petrilake.operators.ordered import Ordering
 from petrilake.operators.parsing import data_lines, parse_cells, unstack_sections
-from petrilake.session import side_by_side
+from petrilake.session import SMALL_FILES, preferring, side_by_side
 from petrilake.sources import families
 from petrilake.sources.families import Family
-from petrilake.sources.landing import FILE_ORDER, Landing, LandingFolder, reading_small_files
+from petrilake.sources.landing import Landing, as_landing
 from petrilake.sources.tables import Layer
 
 # Each silver table and the family of files that it is loaded from.
@@ -65,45 +65,56 @@ def parse_macro(lines: DataFrame) -> DataFrame:
     return parse_records(lines, families.MACRO).withColumn("infection_type", label)
 
 
-def parse_indicators(lines: DataFrame, ordering: Ordering = FILE_ORDER) -> DataFrame:
+def parse_indicators(lines: DataFrame) -> DataFrame:
     """The entries of stacked indicator reports, each named after its section."""
-    entries = unstack_sections(data_lines(lines, families.INDICATORS), ordering, "indicator_name")
+    entries = unstack_sections(data_lines(lines, families.INDICATORS), "indicator_name")
     return parse_cells(entries, families.INDICATORS)
 
 
 def cleanse(landing: Landing, family: Family) -> DataFrame:
     """The records of all landed files of one family."""
-    if family is families.INDICATORS:
-        return parse_indicators(landing.ordered_lines(family))
-    lines = landing.lines(family)
-    if family is families.MAPS:
-        return parse_coverage(lines)
-    return parse_macro(lines) if family is families.MACRO else parse_records(lines, family)
+    match family.name:
+        case families.INDICATORS.name:
+            return parse_indicators(landing.numbered_lines(family))
+        case families.MAPS.name:
+            return parse_coverage(landing.lines(family))
+        case families.MACRO.name:
+            return parse_macro(landing.lines(family))
+    return parse_records(landing.lines(family), family)
+
+
+def with_patterns(patterns: Mapping[str, str]) -> dict[str, Family]:
+    """:data:`SILVER_FAMILIES` for a portal that gives some tables' files other names."""
+    if unknown := patterns.keys() - SILVER_FAMILIES.keys():
+        raise ValueError(f"no silver table is called {', '.join(sorted(unknown))}")
+    return SILVER_FAMILIES | {
+        table: replace(SILVER_FAMILIES[table], pattern=pattern)
+        for table, pattern in patterns.items()
+    }
 
 
 def load_silver(
     spark: SparkSession,
     landing: Landing | str,
     location: str,
-    tables: Iterable[str] = tuple(SILVER_FAMILIES),
+    tables: Mapping[str, Family] = SILVER_FAMILIES,
     before_table: Callable[[str], None] | None = None,
 ) -> Layer:
-    """Overwrite the silver tables at ``location`` from a landing folder or line table.
+    """Overwrite the silver ``tables`` at ``location`` from a landing zone or folder.
 
     ``before_table`` is told each table's name before work on it starts, and may raise to stop it.
     Raises :class:`LoadFailed` unless every table was written.
     """
-    source = LandingFolder(spark, landing) if isinstance(landing, str) else landing
-    silver = Layer(spark, location)
+    source, silver = as_landing(spark, landing), Layer(spark, location)
 
     def load(table: str) -> None:
         try:
             if before_table:
                 before_table(table)
-            silver.overwrite(table, cleanse(source, SILVER_FAMILIES[table]))
+            silver.overwrite(table, cleanse(source, tables[table]))
         except Exception as cause:
             raise LoadFailed(table) from cause
 
-    with reading_small_files(spark):
+    with preferring(spark, SMALL_FILES):
         side_by_side(spark, load, tables)
     return silver

@@ -11,6 +11,7 @@ WITH winners AS (
 SELECT *, 'updated' AS merge_action
 FROM winners SEMI JOIN stored USING (report_year, raw_infection_type, area_name)
 UNION ALL
-SELECT *, 'inserted' FROM winners ANTI JOIN stored USING (report_year, raw_infection_type, area_name)
+SELECT *, 'inserted' FROM winners
+ANTI JOIN stored USING (report_year, raw_infection_type, area_name)
 UNION ALL
 SELECT *, 'kept' FROM stored ANTI JOIN winners USING (report_year, raw_infection_type, area_name)

@@ -2,7 +2,8 @@ WITH updated AS (${updated_landing})
 FROM (
     WITH landing_lines AS (FROM updated), ${silver_layer},
     coverage AS (
-        SELECT report_year, count(*) AS n, count(DISTINCT geography_id) AS areas, ${coverage_measures}
+        SELECT report_year, count(*) AS n, count(DISTINCT geography_id) AS areas,
+            ${coverage_measures}
         FROM (${keyed_coverage}) GROUP BY ALL
     ), pathogens AS (
         SELECT report_year, count(*) AS n FROM (${keyed_pathogens}) GROUP BY ALL

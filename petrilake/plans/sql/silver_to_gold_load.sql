@@ -8,9 +8,11 @@ WITH tables AS (
     FROM system_indicators
     UNION ALL SELECT 'dim_year', [report_year], [], [] FROM (${reporting_years})
     UNION ALL SELECT 'dim_geography', [geography_id], [], [area_name] FROM (${dim_geography})
-    UNION ALL SELECT 'dim_infection', [infection_id], [], [raw_infection_type] FROM (${dim_infection})
+    UNION ALL SELECT 'dim_infection', [infection_id], [], [raw_infection_type]
+    FROM (${dim_infection})
     UNION ALL SELECT 'dim_pathogen', [pathogen_id], [], [pathogen_name] FROM (${dim_pathogen})
-    UNION ALL SELECT 'dim_antibiotic', [antibiotic_id], [], [antibiotic_name] FROM (${dim_antibiotic})
+    UNION ALL SELECT 'dim_antibiotic', [antibiotic_id], [], [antibiotic_name]
+    FROM (${dim_antibiotic})
     UNION ALL
     SELECT 'fact_country_coverage',
         [report_year, geography_id, infection_id, total_isolates, isolates_with_ast],

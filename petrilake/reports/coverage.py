@@ -32,7 +32,9 @@ def area_years(coverage: DataFrame, window: ReportingWindow = DEFAULT_WINDOW) ->
     return every_year(rows, ["area_name"], window, lambda year: coverage_measures(in_year(year)))
 
 
-def completeness_by_area(coverage: DataFrame, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def completeness_by_area(
+    coverage: DataFrame, window: ReportingWindow = DEFAULT_WINDOW
+) -> DataFrame:
     """Tested isolates over all isolates, per year and area, with both sums for diagnosis."""
     return (
         coverage_rows(coverage, window)

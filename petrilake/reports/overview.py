@@ -50,8 +50,9 @@ def overview(
             "previous_avg": measures.resistance_avg(in_year(last_year - 1)),
         },
     )
-    changes = periods.withColumn("yoy_change", measures.yoy_change("resistance_avg", "previous_avg"))
-    return with_strict_trend(changes.drop("previous_avg"), indicators, policy)
+    change = measures.yoy_change("resistance_avg", "previous_avg")
+    compared = periods.withColumn("yoy_change", change).drop("previous_avg")
+    return with_strict_trend(compared, indicators, policy)
 
 
 def _blank_unknown(rows: DataFrame, known: Sized) -> DataFrame:

@@ -66,7 +66,7 @@ def yearly_change(
 def heatmap(
     resistance: DataFrame, key_drugs: Sequence[str], window: ReportingWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """Mean resistance per pathogen, with a column per key drug, one for the rest and one for all."""
+    """Mean resistance per pathogen: a column per key drug, one for the rest and one for all."""
     drug = F.col("antibiotic_name")
     scopes = {name.lower(): drug == name for name in key_drugs}
     scopes |= {"other_antibiotics": ~drug.isin(list(key_drugs)), "all_antibiotics": None}

@@ -9,7 +9,8 @@ grid AS (
         AND grid.report_year = used.report_year
     GROUP BY ALL
 ), shifted AS (
-    SELECT *, lag(resistance_avg) OVER (PARTITION BY pathogen_name ORDER BY report_year) AS previous_avg
+    SELECT *, lag(resistance_avg)
+        OVER (PARTITION BY pathogen_name ORDER BY report_year) AS previous_avg
     FROM means
 )
 SELECT *, ${change} AS yoy_change FROM shifted

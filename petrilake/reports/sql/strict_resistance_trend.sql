@@ -6,7 +6,8 @@ WITH grid AS (
     FROM (${resistance_rows}) LEFT JOIN (${dim_infection}) ON specimen = raw_infection_type
     GROUP BY ALL
 ), coverage AS (
-    SELECT raw_infection_type, report_year, ${coverage_measures} FROM (${coverage_rows}) GROUP BY ALL
+    SELECT raw_infection_type, report_year, ${coverage_measures}
+    FROM (${coverage_rows}) GROUP BY ALL
 ), scored AS (
     SELECT specimen, grid.report_year, resistance_avg, ${score} AS reliability_score
     FROM grid

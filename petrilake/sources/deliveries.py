@@ -1,19 +1,11 @@
-"""Deliveries: whole files, as rows of ``drop_id``, ``file_path``, ``landed_at`` and ``file_text``."""
+"""Deliveries: whole files, with ``drop_id``, ``file_path``, ``landed_at`` and ``file_text``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from petrilake.functions.names import file_name
 from petrilake.functions.text import split_lines
-from petrilake.operators.joins import drop_keys, pinned
-from petrilake.sources.families import Family
-
-
-def drops_of(drops: DataFrame, family: Family) -> DataFrame:
-    """The deliveries of one family's files."""
-    return drops.where(family.matches(file_name("file_path")))
 
 
 def latest_drops(drops: DataFrame) -> DataFrame:
@@ -21,7 +13,8 @@ def latest_drops(drops: DataFrame) -> DataFrame:
 
     Every task first picks its own latest, so a file sent over and over is not shuffled each time.
     """
-    latest = F.max(F.struct("landed_at", "drop_id", "file_text")).alias("latest")
+    carried = drops.drop("file_path", "landed_at", "drop_id").columns
+    latest = F.max(F.struct("landed_at", "drop_id", *carried)).alias("latest")
     return drops.groupBy("file_path").agg(latest).select("file_path", "latest.*")
 
 
@@ -30,9 +23,3 @@ def drop_lines(drops: DataFrame) -> DataFrame:
     carried = [name for name in drops.columns if name != "file_text"]
     lines = F.posexplode(split_lines(F.col("file_text"))).alias("line_no", "line_text")
     return drops.select(*carried, lines).withColumn("line_no", F.col("line_no").cast("bigint") + 1)
-
-
-def apply_drops(lines: DataFrame, drops: DataFrame) -> DataFrame:
-    """A line table in which each path's latest delivery replaces or adds that whole file."""
-    untouched = drop_keys(lines, pinned(drops.select("file_path").distinct()))
-    return untouched.unionByName(drop_lines(latest_drops(drops)).select(*lines.columns))

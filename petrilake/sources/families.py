@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from petrilake.functions.names import recode
+from petrilake.functions.names import file_name
+from petrilake.operators.grids import Record, records
 from petrilake.schemas import COVERAGE_FIGURES, INDICATOR_ENTRY, INT, SILVER, STATS, TEXT, schema
 
 
@@ -24,10 +25,11 @@ class Family:
     # Whether a number is still read when it stands in quotes.
     quoted_numbers: bool = True
 
-    def matches(self, file_name: Column) -> Column:
+    def matches(self, name: Column) -> Column:
+        """Whether a file so named belongs to the family."""
         if self.pattern.endswith("*"):
-            return file_name.startswith(self.pattern[:-1])
-        return file_name == self.pattern
+            return name.startswith(self.pattern[:-1])
+        return name == self.pattern
 
 
 MAPS = Family(
@@ -68,12 +70,24 @@ FAMILIES = (MAPS, MACRO, ANTIBIOTICS, PATHOGENS, INDICATORS, REPORTING)
 OTHER = "other"
 
 
-def family_of(file_name: Column) -> Column:
-    """The name of the family that a file name belongs to."""
-    known = (F.when(family.matches(file_name), family.name) for family in FAMILIES)
-    return F.coalesce(*known, F.lit(OTHER))
+def files_of(rows: DataFrame, family: Family | None) -> DataFrame:
+    """The lines or deliveries whose ``file_path`` belongs to the family, or else all of them."""
+    if family is None:
+        return rows
+    # The first test is implied by the second, but Parquet can use it to skip whole row groups.
+    mentions_it = F.col("file_path").contains(family.pattern.removesuffix("*"))
+    return rows.where(mentions_it & family.matches(file_name("file_path")))
 
 
-def per_family(value: Callable[[Family], Column | str | int | bool]) -> Column:
-    """``value`` of the family named in the row's ``family`` column; null for other files."""
-    return recode(F.col("family"), {family.name: value(family) for family in FAMILIES}, None)
+def with_family(lines: DataFrame, traits: Callable[[Family], Record] = lambda _: {}) -> DataFrame:
+    """Add ``file_name``, and the ``family``, ``header_token`` and ``traits`` that it implies.
+
+    This lets one scan treat every line by its own family's rules. Other files get nulls.
+    """
+
+    def described(family: Family) -> Column:
+        record = {"family": family.name, "header_token": family.header_token, **traits(family)}
+        return F.when(family.matches(F.col("file_name")), records([record]))
+
+    named = lines.withColumn("file_name", file_name("file_path"))
+    return named.select("*", F.inline_outer(F.coalesce(*map(described, FAMILIES))))

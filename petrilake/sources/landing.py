@@ -2,122 +2,143 @@
 
 Networks deliver to a folder. Listing and opening many millions of small files is slow anywhere,
 so a folder can be packed into a line table, and a line table restored to a folder for a replay.
-Every load takes either form.
+Every load takes either form, with or without later deliveries laid over it.
 """
 
 from __future__ import annotations
 
-import re
+from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petrilake.functions.names import file_name
-from petrilake.operators.ordered import Ordering, integer_block, running_sums
-from petrilake.sources.families import Family
-from petrilake.sources.raw_files import COLON, GUARD, VOLUME_FOLDER, write_text_files
+from petrilake.operators.grids import computed_once
+from petrilake.operators.joins import drop_keys, pinned
+from petrilake.operators.ordered import Ordering, running_sums
+from petrilake.sources import raw_files
+from petrilake.sources.deliveries import drop_lines, latest_drops
+from petrilake.sources.families import Family, files_of
 from petrilake.sources.storage import Folder
 from petrilake.sources.workspace import checkpoint, temporary_folder
 
-# How the result of ``ordered_lines`` is ordered.
-FILE_ORDER = Ordering(group=("file_path",), block="block", order="position")
 
-_VOLUME = rf"(?<=/){VOLUME_FOLDER}(-?[0-9]+)/(?=[^/]*\z)"
-_OPEN_COST_SETTING = "spark.sql.files.openCostInBytes"
+class Landing(ABC):
+    """The landed files as lines of text."""
 
+    @abstractmethod
+    def numbered_lines(self, family: Family | None = None) -> DataFrame:
+        """``file_path``, ``line_no`` and ``line_text`` of a family's files, or of all files."""
 
-class LineTable:
+    def lines(self, family: Family | None = None) -> DataFrame:
+        """The same lines without their numbers, which can take a shuffle to work out."""
+        return self.numbered_lines(family).drop("line_no")
+
+
+class LineTable(Landing):
     """A landing zone held as rows of ``file_path``, ``line_no`` and ``line_text``."""
 
     def __init__(self, rows: DataFrame) -> None:
         self._rows = rows
 
-    def lines(self, family: Family | None = None) -> DataFrame:
-        """The lines of a family's files, or of all files."""
-        if family is None:
-            return self._rows
-        return self._rows.where(family.matches(file_name("file_path")))
+    def numbered_lines(self, family: Family | None = None) -> DataFrame:
+        return files_of(self._rows, family)
 
-    def ordered_lines(self, family: Family | None = None) -> DataFrame:
-        """The same lines with the columns of :data:`FILE_ORDER`."""
-        position = F.col("line_no")
-        return self.lines(family).withColumns(
-            {"block": integer_block(position), "position": position}
-        )
 
-
-class LandingFolder:
+class LandingFolder(Landing):
     """A landing zone held as text files at any depth under a folder, which is only ever read.
 
-    The folder is listed once, when the object is made. Asking for a family prunes that listing
-    by file name, so the other files are never opened.
+    The folder is listed when the object is made. Asking for a family prunes that listing by file
+    name, so the other files are never opened.
+
+    A file of up to ``whole_file_bytes`` is read in one piece, which costs a fraction of opening a
+    line reader on it and numbers its lines for free. Larger and compressed files go through
+    Spark's line reader, which shares a large file among many tasks.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, whole_file_bytes: int = 8 << 20) -> None:
+        self._folder = Folder(spark, location)
+        is_long = (F.col("_metadata.file_size") > whole_file_bytes) | raw_files.is_compressed()
+        self._files = raw_files.scan_folder(spark, self._folder, "binaryFile")
+        self._short, self._long = self._files.where(~is_long), None
+        if not self._files.where(is_long).isEmpty():
+            self._long = raw_files.scan_folder(spark, self._folder, "text").where(is_long)
+
+    def signature(self) -> str:
+        """A text that changes when a file is added, rewritten or removed. No file is opened."""
+        listing = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        return self._files.agg(F.concat_ws("-", F.count("*"), F.hex(listing))).first()[0]
+
+    def lines(self, family: Family | None = None) -> DataFrame:
+        short = self._short_lines(family).drop("line_no")
+        if self._long is None:
+            return short
+        return short.unionByName(self._long_lines(family).select(short.columns))
+
+    def numbered_lines(self, family: Family | None = None) -> DataFrame:
+        short = self._short_lines(family)
+        if self._long is None:
+            return short
+        # A task reads a byte range of a long file, in physical order. How Spark cuts the ranges
+        # depends on the size of the cluster at that moment, so a checkpoint keeps them fixed.
+        ranges = self._long_lines(family).withColumn("position", F.monotonically_increasing_id())
+        in_volume = Ordering(("file_path", "lines_before"), "first_byte", "position")
+        long = running_sums(checkpoint(ranges), in_volume, line_no=F.lit(1))
+        return short.unionByName(_across_volumes(long))
+
+    def _short_lines(self, family: Family | None) -> DataFrame:
+        files = computed_once(_listed(self._short, family), self._origin())
+        text = F.col("content").cast("string").alias("file_text")
+        return _across_volumes(drop_lines(files.select("file_path", "lines_before", text)))
+
+    def _long_lines(self, family: Family | None) -> DataFrame:
+        line = {"first_byte": F.col("_metadata.file_block_start"), "line_text": F.col("value")}
+        return _listed(self._long, family).withColumns(self._origin() | line).drop("value")
+
+    def _origin(self) -> dict[str, Column]:
+        uri = F.col("_metadata.file_path")
+        return {
+            "file_path": raw_files.original_path(uri, self._folder),
+            "lines_before": raw_files.lines_before(uri),
+        }
+
+
+def _listed(scan: DataFrame, family: Family | None) -> DataFrame:
+    if family is None:
+        return scan
+    return scan.where(family.matches(raw_files.percent_decoded(F.col("_metadata.file_name"))))
+
+
+def _across_volumes(lines: DataFrame) -> DataFrame:
+    line_no = (F.col("lines_before") + F.col("line_no")).alias("line_no")
+    return lines.select("file_path", line_no, "line_text")
+
+
+class WithDeliveries(Landing):
+    """A landing zone in which each path's latest delivery replaces or adds that whole file.
+
+    The landed files themselves stay as they are.
     """
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
-        self._root = Folder(spark, location).path.rstrip("/")
-        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
-        self._scan = spark.read.text(literal, recursiveFileLookup=True)
+    def __init__(self, landed: Landing, drops: DataFrame) -> None:
+        self._landed, self._drops = landed, drops
+        self._delivered_paths = pinned(drops.select("file_path").distinct())
 
     def lines(self, family: Family | None = None) -> DataFrame:
-        """``file_path`` and ``line_text`` of a family's files, or of all files."""
-        return self._read(family)
-
-    def ordered_lines(self, family: Family | None = None) -> DataFrame:
-        """The same lines with the columns of :data:`FILE_ORDER`.
-
-        A large file is read by many tasks. A block is the byte range that one of them reads, and
-        within it lines arrive in physical order. How Spark cuts the ranges depends on the size of
-        the cluster at that moment, so the result is checkpointed to keep them fixed.
-        """
-        volume = F.nullif(F.regexp_extract("_metadata.file_path", _VOLUME, 1), F.lit(""))
-        block = F.struct(
-            F.coalesce(volume.cast("bigint"), F.lit(0)).alias("volume"),
-            F.col("_metadata.file_block_start").alias("first_byte"),
-        )
-        position = F.monotonically_increasing_id()
-        return checkpoint(self._read(family, block.alias("block"), position.alias("position")))
-
-    def pack(self) -> DataFrame:
-        """The whole folder as the rows of a :class:`LineTable`, numbered from 1 in each file."""
-        numbered = running_sums(self.ordered_lines(), FILE_ORDER, line_no=F.lit(1))
-        return numbered.select("file_path", "line_no", "line_text")
-
-    def _read(self, family: Family | None, *extra: Column) -> DataFrame:
-        scan = self._scan
-        if family is not None:
-            name = F.replace(F.col("_metadata.file_name"), F.lit("%20"), F.lit(" "))
-            scan = scan.where(family.matches(name))
-        return scan.select(
-            self._file_path().alias("file_path"), F.col("value").alias("line_text"), *extra
-        )
-
-    def _file_path(self) -> Column:
-        """The path below the folder, verbatim. Spark reports it as a percent-encoded URI."""
-        root = rf"\A[^/]*+(?://[^/]*+)?(?:/[^/]*+){{{self._root.count('/')}}}/"
-        encoded = F.regexp_replace("_metadata.file_path", f"{root}|{_VOLUME}", "")
-        stored = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-        return F.replace(F.replace(stored, F.lit(GUARD)), F.lit(COLON), F.lit(":"))
-
-
-Landing = LandingFolder | LineTable
+        return self._overlaid(self._landed.lines(family), family)
 
+    def numbered_lines(self, family: Family | None = None) -> DataFrame:
+        return self._overlaid(self._landed.numbered_lines(family), family)
 
-@contextmanager
-def reading_small_files(spark: SparkSession) -> Iterator[None]:
-    """Let a task read up to a thousand small exports, where Spark's default would allow 32.
+    def _overlaid(self, lines: DataFrame, family: Family | None) -> DataFrame:
+        delivered = drop_lines(latest_drops(files_of(self._drops, family)))
+        return drop_keys(lines, self._delivered_paths).unionByName(delivered.select(lines.columns))
 
-    That also keeps the written tables from falling into tiny files. A session's own setting wins.
-    """
-    if spark.conf.get(_OPEN_COST_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(_OPEN_COST_SETTING, "128k")
-    try:
-        yield
-    finally:
-        spark.conf.unset(_OPEN_COST_SETTING)
+
+def as_landing(spark: SparkSession, landing: Landing | str) -> Landing:
+    """The landing zone itself, or the folder at a location."""
+    return LandingFolder(spark, landing) if isinstance(landing, str) else landing
 
 
 def restore_folder(lines: DataFrame, location: str) -> None:
@@ -126,7 +147,7 @@ def restore_folder(lines: DataFrame, location: str) -> None:
     if folder.names():
         raise FileExistsError(f"{location} is not empty; landed files are never overwritten")
     folder.create()
-    write_text_files(lines.withColumn("volume", integer_block(F.col("line_no"))), location)
+    raw_files.write_text_files(lines, folder)
 
 
 @contextmanager

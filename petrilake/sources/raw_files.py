@@ -1,6 +1,6 @@
-"""Writing files with exact names and bytes from inside tasks, which Spark's own writers cannot do.
+"""Raw files with exact names and bytes, which Spark's own writers cannot produce.
 
-Each file is written under a hidden name and then moved into place, so a lost or repeated task
+Tasks write each file under a hidden name and then move it into place, so a lost or repeated task
 never leaves half a file behind.
 """
 
@@ -19,10 +19,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem, FileType, LocalFileSystem
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petrilake.schemas import LONG, TEXT, schema
+from petrilake.session import preferring
 from petrilake.sources.storage import Folder
 
 # Tasks receive this module's code with the job, so executors need not have the package installed.
@@ -30,15 +31,50 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A long text file is written in volumes, so that no task has to write all of it:
 # ``a/b.csv`` continues in ``a/~volume-1/b.csv``, ``a/~volume-2/b.csv`` and so on.
-VOLUME_FOLDER = "~volume-"
+_VOLUME_FOLDER = "~volume-"
+_VOLUME = rf"(?<=/){_VOLUME_FOLDER}([0-9]+)/(?=[^/]*\z)"
+_LINES_PER_VOLUME = 65_536
+
+# The endings by which Spark's line reader takes a file for compressed.
+_COMPRESSED = r"(?i:\.(gz|gzip|bz2|zst|zstd|lz4|snappy|deflate)$)"
 
 # Paths come from the data, so they are made harmless with two private-use characters that reading
 # takes out again. One stands in for the colon, which Hadoop paths cannot hold. The other encloses
 # names that would leave the folder, be hidden from Spark, or pass for a volume or compressed file.
-COLON, GUARD = "\uf03a", "\uf000"
-_NEEDS_GUARD = re.compile(
-    rf"\A([._]|{VOLUME_FOLDER}|\Z)|\.(gz|gzip|bz2|zst|zstd|lz4|snappy|deflate|_COPYING_)\Z", re.I
-)
+_COLON, _GUARD = "\uf03a", "\uf000"
+_NEEDS_GUARD = re.compile(rf"^([._]|{_VOLUME_FOLDER}|$)|\._COPYING_$|{_COMPRESSED}")
+
+
+def scan_folder(spark: SparkSession, folder: Folder, reader: str) -> DataFrame:
+    """The files at any depth under a folder, listed by a task per core instead of per subfolder."""
+    if not folder.exists():
+        raise FileNotFoundError(f"there is no folder at {folder.location}")
+    cores = str(spark.sparkContext.defaultParallelism)
+    with preferring(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
+        return spark.read.load(folder.literal, format=reader, recursiveFileLookup=True)
+
+
+def is_compressed() -> Column:
+    """Whether the file that a scanned row comes from is a compressed one."""
+    return F.col("_metadata.file_name").rlike(_COMPRESSED)
+
+
+def percent_decoded(uri: Column) -> Column:
+    """A piece of a URI as plain text. Unlike in a web form, a plus sign stands for itself."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def original_path(uri: Column, folder: Folder) -> Column:
+    """The verbatim path below ``folder`` of the file, or volume of a file, at ``uri``."""
+    root = rf"\A[^/]*+(?://[^/]*+)?(?:/[^/]*+){{{folder.depth}}}/"
+    stored = percent_decoded(F.regexp_replace(uri, f"{root}|{_VOLUME}", ""))
+    return F.replace(F.replace(stored, F.lit(_GUARD)), F.lit(_COLON), F.lit(":"))
+
+
+def lines_before(uri: Column) -> Column:
+    """How many line numbers belong to the volumes before the one at ``uri``."""
+    volume = F.concat(F.lit("0"), F.regexp_extract(uri, _VOLUME, 1))
+    return volume.cast("bigint") * _LINES_PER_VOLUME
 
 
 def _open(location: str) -> tuple[FileSystem, str]:
@@ -59,13 +95,13 @@ def _put(files: FileSystem, path: str, chunks: Iterable[bytes]) -> None:
 
 
 def _storable(path: str, volume: int) -> str:
-    """Where one volume of the file at ``path`` is stored, below the folder that it is written to."""
+    """Where one volume of the file at ``path`` is stored; :func:`original_path` undoes it."""
     names = [
-        f"{GUARD}{name}{GUARD}" if _NEEDS_GUARD.search(name) else name
-        for name in path.replace(":", COLON).split("/")
+        f"{_GUARD}{name}{_GUARD}" if _NEEDS_GUARD.search(name) else name
+        for name in path.replace(":", _COLON).split("/")
     ]
     if volume:
-        names.insert(-1, f"{VOLUME_FOLDER}{volume}")
+        names.insert(-1, f"{_VOLUME_FOLDER}{volume}")
     return "/".join(names)
 
 
@@ -73,19 +109,19 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     """The target and joined content of each run of rows that share a path and volume."""
     for batch in batches:
         paths, volumes, content = batch.columns
-        changes = pc.or_(pc.not_equal(paths[1:], paths[:-1]), pc.not_equal(volumes[1:], volumes[:-1]))
+        changes = pc.or_(*(pc.not_equal(key[1:], key[:-1]) for key in (paths, volumes)))
         starts = [0, *pc.add(pc.indices_nonzero(changes), 1).to_pylist()]
         runs = pa.ListArray.from_arrays([*starts, len(batch)], content)
         for start, joined in zip(starts, pc.binary_join(runs, pa.scalar(b"", content.type))):
             yield _storable(paths[start].as_py(), volumes[start].as_py()), joined.as_py()
 
 
-def write_text_files(lines: DataFrame, folder: str) -> None:
-    """Write a file per ``file_path`` and ``volume``, with its ``line_text`` in ``line_no`` order.
+def write_text_files(lines: DataFrame, folder: Folder) -> None:
+    """Write a file per ``file_path``, with its ``line_text`` in ``line_no`` order.
 
     Text readers drop one leading byte order mark, so text that starts with one gets a second.
     """
-    location = Folder(lines.sparkSession, folder).location
+    location = folder.location
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = _open(location)
@@ -96,19 +132,22 @@ def write_text_files(lines: DataFrame, folder: str) -> None:
             _put(files, f"{root}/{target}", itertools.chain([mark + first], chunks))
         return iter(())
 
-    file = ["file_path", "volume"]
-    content = F.concat("line_text", F.lit("\n")).cast("binary")
-    ordered = lines.repartition(*file).sortWithinPartitions(*file, "line_no").select(*file, content)
+    ordered = (
+        lines.withColumn("volume", F.expr(f"(greatest(line_no, 1) - 1) div {_LINES_PER_VOLUME}"))
+        .repartition("file_path", "volume")
+        .sortWithinPartitions("file_path", "volume", "line_no")
+        .select("file_path", "volume", F.concat("line_text", F.lit("\n")).cast("binary"))
+    )
     ordered.mapInArrow(write, schema(file_path=TEXT)).write.format("noop").mode("append").save()
 
 
-def write_once(rows: DataFrame, folder: str) -> DataFrame:
+def write_once(rows: DataFrame, folder: Folder) -> DataFrame:
     """Store each row's binary ``content`` as file ``target``, unless that file exists.
 
     The files are written when the result is computed. It holds the other columns, and the
     ``size_bytes`` and SHA-256 ``checksum`` of each file as read back.
     """
-    location = Folder(rows.sparkSession, folder).location
+    location = folder.location
     carried = {field.name: field.dataType for field in rows.drop("target", "content").schema}
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

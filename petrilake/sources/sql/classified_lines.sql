@@ -20,7 +20,8 @@ WITH named AS (
             WHEN regexp_full_match(line_text, '[[:space:]]*') THEN 'blank'
             WHEN contains(line_text, 'Filters') OR contains(line_text, 'filter:') THEN 'preamble'
             WHEN contains(line_text, CASE family
-                WHEN 'maps' THEN 'CountryTerritoryArea' WHEN 'indicators' THEN 'Names' ELSE 'Year' END
+                WHEN 'maps' THEN 'CountryTerritoryArea' WHEN 'indicators' THEN 'Names'
+                    ELSE 'Year' END
             ) THEN 'header'
             ELSE 'kept'
         END AS outcome,

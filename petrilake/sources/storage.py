@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,9 +23,17 @@ class Folder:
         return self._path.toString()
 
     @property
-    def path(self) -> str:
-        """The absolute path, without scheme and host."""
-        return self._path.toUri().getPath()
+    def literal(self) -> str:
+        """The location with its wildcards escaped, for Spark's readers take it as a pattern."""
+        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.location)
+
+    @property
+    def depth(self) -> int:
+        """How many names lead from the root of the file system to the folder."""
+        return self._path.depth()
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
 
     def holds(self, name: str) -> bool:
         return self._files.exists(self._new_path(self._path, name))
@@ -34,7 +43,7 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names directly inside the folder; none if it does not exist."""
-        if not self._files.exists(self._path):
+        if not self.exists():
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
 

@@ -2,16 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from petrilake.schemas import TABLES
 from petrilake.sources.storage import Folder
 from petrilake.sources.workspace import new_location
 
+_BATCH_BYTES_PER_CORE = 128 << 20
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that works through a backlog in batches that fit the cluster, and skips no file.
+
+    Spark would otherwise ignore a file that is dated a week before the newest one it has seen.
+    """
+    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+
 
 @dataclass(frozen=True)
 class Layer:
@@ -36,13 +48,16 @@ class Layer:
         declared = TABLES[name]
         return self.spark.read.schema(declared).parquet(self.path(name)).selectExpr(*declared.names)
 
-    def read_stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def read_stream(self, name: str) -> DataFrame:
         """The table as a stream that takes up each of its Parquet files once."""
-        reader = self.spark.readStream.schema(TABLES[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A plain path must be a folder; a pattern also matches a table that is a single file.
-        return reader.parquet(f"{self.location}/{{{name}.parquet}}")
+        pattern = f"{self.location}/{{{name}.parquet}}"
+        return file_stream(self.spark).schema(TABLES[name]).parquet(pattern)
+
+    def create_views(self, names: Iterable[str]) -> None:
+        """Make tables available to ``spark.sql`` and ``spark.table`` under their own names."""
+        for name in names:
+            self.read(name).createOrReplaceTempView(name)
 
     def overwrite(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         self._declared(name, rows).write.parquet(

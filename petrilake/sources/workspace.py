@@ -21,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _first_use:
         folder = spark.conf.get(SETTING, None) or context.getCheckpointDir()
         if folder is None:
-            if context.master.partition("[")[0] != "local":
+            if not context.master.startswith("local"):
                 raise RuntimeError(f"set {SETTING} to a folder that every executor can reach")
             folder = tempfile.mkdtemp(prefix="petrilake-")
         if context.getCheckpointDir() is None:

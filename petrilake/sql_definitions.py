@@ -1,7 +1,7 @@
 """What the queries compute, stated a second time in plain DuckDB SQL.
 
 Each package keeps one ``sql/<name>.sql`` per result, written for clarity and without regard for
-scale. The tests hold the Spark jobs to them. In a file, ``${other}`` stands for the text of another.
+scale. The tests hold the Spark jobs to them. In a file, ``${other}`` stands for another's text.
 """
 
 from __future__ import annotations

@@ -13,17 +13,18 @@ from pyspark.sql.types import BooleanType, StructType
 from petrilake.functions import measures, names, text
 from petrilake.operators.grids import stack
 from petrilake.operators.joins import keep_keys, pinned
-from petrilake.operators.ordered import Ordering, integer_block
 from petrilake.operators.parsing import parse_cells
 from petrilake.operators.sessions import with_session_start
 from petrilake.plans.silver import parse_coverage, parse_indicators
 from petrilake.schemas import DOUBLE, LONG, SILVER, TEXT, TIME, schema
 from petrilake.sources import families
-from petrilake.sources.deliveries import drop_lines, drops_of, latest_drops
+from petrilake.sources.deliveries import drop_lines, latest_drops
+from petrilake.sources.versioned import KeyedTable
 from petrilake.sources.workspace import checkpoint
 from petrilake.streaming.job import KeyedStreamJob, StreamJob
 
 _RECEIPT = schema(file_path=TEXT, landed_at=TIME, drop_id=LONG, is_receipt=BooleanType())
+_ARRIVAL = schema(network=TEXT, drop_id=LONG, file_path=TEXT, landed_at=TIME)
 
 
 class LatestFileJob(KeyedStreamJob):
@@ -50,7 +51,7 @@ class LatestFileJob(KeyedStreamJob):
         """The rows for the lines of some deliveries, with their path, landing time and id."""
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        return drops_of(stream, self.family)
+        return families.files_of(stream, self.family)
 
     def _changes(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
         if self.table.exists():
@@ -86,9 +87,8 @@ class ReadinessScores(LatestFileJob):
     )
 
     def _derive(self, lines: DataFrame) -> DataFrame:
-        in_delivery = Ordering(("drop_id",), integer_block(F.col("line_no")), "line_no")
         return (
-            parse_indicators(lines, in_delivery)
+            parse_indicators(lines)
             .withColumns(measures.indicator_parts())
             .groupBy("file_path", "landed_at", "drop_id", "indicator_name")
             .agg(
@@ -127,10 +127,10 @@ class SignalHistory(StreamJob):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         family = families.ANTIBIOTICS
-        from_zero = F.array_prepend(text.split_lines(F.col("file_text")), F.lit(None).cast("string"))
+        from_zero = F.array_prepend(text.split_lines(F.col("file_text")), F.lit(None).cast(TEXT))
         line_no, line = F.col("line_no"), F.col("line_text")
         lines = (
-            drops_of(stream, family)
+            families.files_of(stream, family)
             .withColumn("version", F.sha2("file_text", 256))
             .dropDuplicates(["file_path", "version"])
             .select("file_path", "version", F.posexplode(from_zero).alias("line_no", "line_text"))
@@ -145,8 +145,8 @@ class RefreshTriggers(KeyedStreamJob):
     """One refresh request per burst of deliveries from a network.
 
     A late delivery may join two bursts however old they are, which rules out a watermarked session
-    window. Arrivals are logged instead, without their texts, and each batch regroups the arrivals
-    of just the networks it brings news of.
+    window. Arrivals are stored by network instead, without their texts, and each batch reads and
+    regroups those of just the networks it brings news of.
     """
 
     schema = schema(
@@ -163,22 +163,17 @@ class RefreshTriggers(KeyedStreamJob):
     ) -> None:
         super().__init__(spark, location, buckets)
         self._quiet = quiet
+        self._arrivals = KeyedTable(spark, f"{location}/arrivals", _ARRIVAL, ["network"], buckets)
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return stream.drop("file_text").withColumn("network", names.network("file_path"))
 
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        # A replay writes the same rows to the same folder again.
-        folder = f"{self.location}/arrivals/batch={batch_id}"
-        batch.write.parquet(folder, mode="overwrite")
-        super()._apply(self.spark.read.schema(batch.schema).parquet(folder), batch_id)
-
     def _changes(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        # Arrivals are stored by id, so a replayed batch adds none of them twice.
+        self._arrivals.replace(batch.select("network", "drop_id"), batch)
         networks = pinned(batch.select("network").distinct())
-        log = self.spark.read.schema(batch.schema).parquet(f"{self.location}/arrivals")
-        arrivals = with_session_start(
-            keep_keys(log, networks), "network", "landed_at", self._quiet, spread="drop_id"
-        )
+        known = keep_keys(self._arrivals.read_around(networks.rows), networks)
+        arrivals = with_session_start(known, "network", "landed_at", self._quiet, spread="drop_id")
         bursts = arrivals.groupBy("network", F.col("session_start").alias("first_landed")).agg(
             F.max("landed_at").alias("last_landed"),
             F.count("*").alias("drop_count"),

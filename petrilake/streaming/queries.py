@@ -28,7 +28,7 @@ def stream_file_ingest(spark: SparkSession, data_dir: str, output: str | None =
 def stream_signal_history(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Append each distinct version of the resistance exports to a history, and sum it up by file."""
+    """Append each distinct version of the resistance exports to a history, and sum it up."""
     job = SignalHistory(spark, output or new_location(spark, "history"))
     return job.catch_up(Layer(spark, data_dir).read_stream("export_drops"))
 
@@ -59,6 +59,6 @@ def stream_resistance_trend(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Keep the resistance trend per antibiotic current, keyed by the infection dimension."""
-    tables = Layer(spark, data_dir)
-    job = ResistanceTrend(spark, output or new_location(spark, "trend"), tables.read("coverage_maps"))
+    tables, location = Layer(spark, data_dir), output or new_location(spark, "trend")
+    job = ResistanceTrend(spark, location, tables.read("coverage_maps"))
     return job.catch_up(tables.read_stream("pathogen_antibiotic_coverage"))

@@ -7,7 +7,8 @@ WITH arrivals AS (
     FROM arrivals
 ), numbered AS (
     SELECT *,
-        count(*) FILTER (after_pause) OVER (PARTITION BY network ORDER BY landed_at, drop_id) AS burst
+        count(*) FILTER (after_pause)
+            OVER (PARTITION BY network ORDER BY landed_at, drop_id) AS burst
     FROM flagged
 )
 SELECT network, min(landed_at) AS first_landed, max(landed_at) AS last_landed,

@@ -1,9 +1,10 @@
-"""Small input tables full of odd rows. All names and the corrupted text are made up for the tests."""
+"""Small input tables full of odd rows. All names and corrupted text are made up for the tests."""
 
 from __future__ import annotations
 
 import random
 from datetime import datetime, timedelta
+from math import inf, nan
 
 from petrilake.schemas import FLOAT, INT, SILVER
 from tests.support import file_lines
@@ -15,13 +16,17 @@ NUMBER_CELLS = [
     *["", "NA", " NA ", "na", "-", " -", "--", "+7", "-0", "12.7", "-12.7", "5.", ".5", "."],
     *["1e+05", "1E2", "1e", "1e39", "NaN", "Inf", "-Infinity", "0x1A", "1f", "2d", "1_000"],
     *["2147483647", "2147483648", "-2147483648", "-2147483649.5", "000000000000042", "1 2"],
-    *[" 8\t", "\x0b9\x0c", "\u00a09", "9\u2028", "\x019", "\u0663", '"6"', '"1,204"', '" 3 "', '""'],
+    *[" 8\t", "\x0b9\x0c", "\u00a09", "9\u2028", "\x019", "\u0663"],
+    *['"6"', '"1,204"', '" 3 "', '""'],
 ]
 TEXT_CELLS = [
     *["BLOOD", "URINE", '"STOOL"', "Available", '"Available"', "Alpha", '"Beta"'] * 3,
     *["", "NA", " Alpha", '"Gamma, Republic of"', '"The ""Old"" Coast"', 'half"quote', '"open'],
-    *["C<U+00F4>te d<U+2019>Ivoire", "Yearnella", "Filters Bay", "Namesland", "\U0001f9ea", "\uff5e"],
+    *["C<U+00F4>te d<U+2019>Ivoire", "Yearnella", "Filters Bay", "Namesland"],
+    *["\U0001f9ea", "\uff5e"],
 ]
+YEAR_CELLS = ["2020", "2021", "2024", '"2023"', "NA", "x"]
+TITLES = ["Title one", '"Title two" ']
 AREAS = [
     *[None, "", " ", "Alpha", "alpha", " Alpha ", "Alphb", "Other areas", "\U0001f9ea", "\uff5e"],
     *["Northern Isle", "Northern Isles", "Northern Islet", "Nortern Islet", "NORTERN ISLET"],
@@ -41,7 +46,7 @@ NAMES = {
 }
 FIGURES = {
     INT: [None, None, 0, -3, 1, 4, 5, 8, 10, 40, 100, 100, 2**31 - 1],
-    FLOAT: [None, float("nan"), float("inf"), -float("inf"), 0.0, -0.0, -1.5, 2.25, 7.0, 49.5, 50.0, 120.0],
+    FLOAT: [None, nan, inf, -inf, 0.0, -0.0, -1.5, 2.25, 7.0, 49.5, 50.0, 120.0],
 }
 
 MAPS = "Global maps of testing_{}.csv"
@@ -68,14 +73,16 @@ FOLDERS = ["north/Layer/", "_hidden/.layer/", "x_2018-URINE.csv/a=b:c é/", "",
 
 def _file(name: str) -> list[str]:
     header, kinds = LAYOUTS[name]
-    choices = {"t": TEXT_CELLS, "n": NUMBER_CELLS, "y": ["2020", "2021", "2024", '"2023"', "NA", "x"]}
-    noise = ["", " \t", "\u00a0", "Filters", "Region filter: All", header, "Title one", '"Title two" ']
-    lines = _random.sample(["Filters", header.upper(), header, f"{header},Extra", "\ufeffMarked"], 2)
+    choices = {"t": TEXT_CELLS, "n": NUMBER_CELLS, "y": YEAR_CELLS}
+    noise = ["", " \t", "\u00a0", "Filters", "Region filter: All", header, *TITLES]
+    openings = ["Filters", header.upper(), header, f"{header},Extra", "\ufeffMarked"]
+    lines = _random.sample(openings, 2)
     for _ in range(_random.randrange(12, 30)):
         clean = _random.random() < 0.4
         cells = [_random.choice(choices[kind][: 7 if clean else None]) for kind in kinds]
         cells = _random.choice([cells] * 6 + [cells[:2], cells[:-1], [*cells, ""]])
-        lines += [_random.choice([",".join(cells)] * 3 + [_random.choice(noise)])] * _random.choice([1, 1, 2])
+        line = _random.choice([",".join(cells)] * 3 + [_random.choice(noise)])
+        lines += [line] * _random.choice([1, 1, 2])
     return lines
 
 
@@ -111,8 +118,9 @@ def _export_drops(landed: list[dict]) -> list[dict]:
                 for lines in (_file(name), _file(name), resent(folder + name))
             ]
             for text in _random.choices([*texts, *texts, "", "\ufeff"], k=_random.randrange(1, 5)):
-                after = timedelta(minutes=30 * _random.randrange(40), microseconds=_random.choice([0, 0, 1]))
-                drops.append({"file_path": folder + name, "file_text": text, "landed_at": start + after})
+                moment = start + timedelta(minutes=30 * _random.randrange(40))
+                moment += timedelta(microseconds=_random.choice([0, 0, 1]))
+                drops.append({"file_path": folder + name, "file_text": text, "landed_at": moment})
     drops += [drop | {"file_text": "tie,1,2"} for drop in drops[:6]]
     ids = _random.sample(range(-50, 5000), len(drops))
     return [drop | {"drop_id": drop_id} for drop, drop_id in zip(drops, ids)]
@@ -163,7 +171,7 @@ ROWS = {
     "pathogen_antibiotic_coverage": _typed_rows("pathogen_antibiotic_coverage", 900),
     "cta_reporting_status": _typed_rows("cta_reporting_status", 12),
     "system_indicators": _typed_rows(
-        "system_indicators", 30, percentage=[None, float("nan"), float("inf"), 2.5, 7.25]
+        "system_indicators", 30, percentage=[None, nan, inf, 2.5, 7.25]
     ),
     "slicer_selections": _selections(),
 }

@@ -12,10 +12,11 @@ from tests.support import INPUT_TABLES, settings, write_table
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = start_session(
         {
             "spark.master": "local[*]",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
         }
@@ -32,7 +33,12 @@ def datasets(tmp_path_factory) -> dict[str, str]:
     for table in INPUT_TABLES:
         write_table(awkward, table, awkward_tables.ROWS[table])
         write_table(empty, table, [])
-    folders = {"tiny": given / "sf0.001", "usual": given / "sf0.01", "awkward": awkward, "empty": empty}
+    folders = {
+        "tiny": given / "sf0.001",
+        "usual": given / "sf0.01",
+        "awkward": awkward,
+        "empty": empty,
+    }
     return {name: str(folder) for name, folder in folders.items()}
 
 

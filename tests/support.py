@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -17,6 +18,7 @@ from petrilake.schemas import SILVER, TABLES
 from petrilake.sql_definitions import definition
 
 INPUT_TABLES = ["landing_lines", "export_drops", *SILVER, "slicer_selections"]
+BOM = "\N{BYTE ORDER MARK}"
 
 _SQL_TYPES = {
     "int": "INTEGER",
@@ -53,6 +55,31 @@ def file_lines(path: str, texts: Iterable[str], step: int = 1) -> list[dict]:
     ]
 
 
+def deliveries(*files: tuple[str, str]) -> list[dict]:
+    """A delivery per path and text, landing a minute apart in the order given."""
+    start = datetime(2025, 1, 1)
+    return [
+        dict(drop_id=n, file_path=path, file_text=text, landed_at=start + timedelta(minutes=n))
+        for n, (path, text) in enumerate(files)
+    ]
+
+
+def groups_of(links: Iterable[Sequence]) -> set[frozenset]:
+    """The sets of nodes that links connect."""
+    group_of: dict[object, frozenset] = {}
+    for link in links:
+        joined = frozenset().union(*(group_of.get(node, {node}) for node in link))
+        group_of |= dict.fromkeys(joined, joined)
+    return set(group_of.values())
+
+
+def one_edit_apart(one: str, other: str) -> bool:
+    short, long = sorted((one, other), key=len)
+    if len(short) == len(long):
+        return sum(a != b for a, b in zip(short, long)) == 1
+    return any(long[:cut] + long[cut + 1 :] == short for cut in range(len(long)))
+
+
 def files_under(folder: Path) -> dict[Path, tuple[int, bytes]]:
     """Every file with its time of change and content, to show that nothing touched it."""
     files = (path for path in folder.rglob("*") if path.is_file())
@@ -98,18 +125,20 @@ def _agree(one: object, other: object) -> bool:
     return one == other
 
 
-def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
+def assert_same_rows(
+    actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], what: str = "result"
+) -> None:
     """The same rows, equally often, in any order."""
     found = _in_order(actual.collect() if isinstance(actual, DataFrame) else actual)
     wanted = _in_order(expected)
     for one, other in zip(found, wanted):
-        assert len(one) == len(other) and all(map(_agree, one, other)), f"{one} != {other}"
-    assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
+        assert len(one) == len(other) and all(map(_agree, one, other)), f"{what}: {one} != {other}"
+    assert len(found) == len(wanted), f"{what}: {len(found)} rows instead of {len(wanted)}"
 
 
 def assert_matches_definition(result: DataFrame, name: str, folder: str) -> None:
     """The same columns, types and rows as the SQL definition so named."""
     columns, rows = run_sql(folder, definition(name))
     found = [(column, _SQL_TYPES[kind]) for column, kind in result.dtypes]
-    assert found == columns, f"{found} != {columns}"
-    assert_same_rows(result, rows)
+    assert found == columns, f"{name}: {found} != {columns}"
+    assert_same_rows(result, rows, f"{name} on {folder}")

@@ -5,14 +5,42 @@ from __future__ import annotations
 import pytest
 
 from petrilake.catalogue import QUERIES
+from petrilake.session import side_by_side
 from petrilake.sql_definitions import defined_names
 from tests.support import assert_matches_definition
 
 DEFINED = [name for name in QUERIES if name in defined_names()]
 
+# Between them, these reach every operator that works differently on large tables.
+SIZE_DEPENDENT = [
+    "coverage_upsert",
+    "drill_across_facts",
+    "fact_global_amr",
+    "indicator_section_index",
+    "missing_coverage_cells",
+    "pathogen_volume_rank",
+    "release_diff",
+    "selection_resistance_measures",
+    "silver_system_indicators",
+    "stream_refresh_triggers",
+    "stream_resistance_trend",
+    "weighted_resistance_bias",
+]
+
 
-@pytest.mark.parametrize("dataset", ["usual", "awkward", "empty"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, datasets, name, dataset):
-    folder = datasets[dataset]
-    assert_matches_definition(QUERIES[name](spark, folder), name, folder)
+def test_query_matches_its_definition(spark, datasets, name):
+    def check(dataset: str) -> None:
+        folder = datasets[dataset]
+        assert_matches_definition(QUERIES[name](spark, folder), name, folder)
+
+    side_by_side(spark, check, ["usual", "awkward", "empty"])
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_results_are_the_same_when_no_table_is_small(spark, datasets):
+    def check(name: str) -> None:
+        folder = datasets["awkward"]
+        assert_matches_definition(QUERIES[name](spark, folder), name, folder)
+
+    side_by_side(spark, check, SIZE_DEPENDENT)
