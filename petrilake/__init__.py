@@ -1,5 +1,15 @@
 """A surveillance lakehouse on Spark: raw exports to typed tables, a star schema and measures."""
 
+from petrilake.plans.refresh import Lakehouse
 from petrilake.policy import ReliabilityPolicy, ReportingWindow
+from petrilake.reports.requests import ReportRequest, evaluate
+from petrilake.session import start_session
 
-__all__ = ["ReliabilityPolicy", "ReportingWindow"]
+__all__ = [
+    "Lakehouse",
+    "ReliabilityPolicy",
+    "ReportRequest",
+    "ReportingWindow",
+    "evaluate",
+    "start_session",
+]

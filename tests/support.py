@@ -44,10 +44,6 @@ def write_table(folder: Path, table: str, rows: Iterable[Mapping]) -> None:
     pq.write_table(arrow_table(table, rows), folder / f"{table}.parquet")
 
 
-def read_rows(folder: str, table: str) -> list[dict]:
-    return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
-
-
 def file_lines(path: str, texts: Iterable[str], step: int = 1) -> list[dict]:
     return [
         {"file_path": path, "line_no": 1 + place * step, "line_text": text}
@@ -64,22 +60,6 @@ def deliveries(*files: tuple[str, str]) -> list[dict]:
     ]
 
 
-def groups_of(links: Iterable[Sequence]) -> set[frozenset]:
-    """The sets of nodes that links connect."""
-    group_of: dict[object, frozenset] = {}
-    for link in links:
-        joined = frozenset().union(*(group_of.get(node, {node}) for node in link))
-        group_of |= dict.fromkeys(joined, joined)
-    return set(group_of.values())
-
-
-def one_edit_apart(one: str, other: str) -> bool:
-    short, long = sorted((one, other), key=len)
-    if len(short) == len(long):
-        return sum(a != b for a, b in zip(short, long)) == 1
-    return any(long[:cut] + long[cut + 1 :] == short for cut in range(len(long)))
-
-
 def files_under(folder: Path) -> dict[Path, tuple[int, bytes]]:
     """Every file with its time of change and content, to show that nothing touched it."""
     files = (path for path in folder.rglob("*") if path.is_file())

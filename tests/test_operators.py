@@ -22,7 +22,8 @@ from petrilake.operators.ordered import (
     running_sums,
 )
 from petrilake.operators.sessions import with_session_start
-from tests.support import assert_same_rows, groups_of, one_edit_apart, settings
+from tests.brute_force import groups_of, one_edit_apart
+from tests.support import assert_same_rows, settings
 
 
 def largest_partition(rows) -> int:
