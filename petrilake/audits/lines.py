@@ -10,6 +10,7 @@ from petrilake.operators.grids import Record, computed_once
 from petrilake.operators.parsing import data_lines, is_title, number_sections, parse_cells
 from petrilake.schemas import INT, TEXT
 from petrilake.sources.families import FAMILIES, INDICATORS, MAPS, Family, files_of, with_family
+from petrilake.sources.tables import Layer
 
 # The ways in which an export says on purpose that it has no number.
 _NO_VALUE = {"empty": "", "na": "NA", "dash": "-"}
@@ -122,14 +123,14 @@ def check_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_lines(lines: DataFrame, location: str) -> tuple[DataFrame, DataFrame]:
+def quarantine_lines(lines: DataFrame, findings: Layer) -> tuple[DataFrame, DataFrame]:
     """Sort the checked lines into two tables, and return the quarantined and the accepted one.
 
     They are the folders ``table=quarantined_lines`` and ``table=accepted_lines`` of one write, so
     each line is checked once, lands in exactly one of them, and both are committed together.
     """
     table = F.when(F.col("fault").isNull(), ACCEPTED).otherwise(QUARANTINED)
-    routed = check_lines(lines).withColumn("table", table)
+    routed, location = check_lines(lines).withColumn("table", table), findings.path("checked_lines")
     routed.write.parquet(location, mode="overwrite", partitionBy="table")
     stored = lines.sparkSession.read.schema(routed.schema).parquet(location)
     return (

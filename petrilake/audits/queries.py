@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from petrilake.audits import files, lines, spellings, tables
 from petrilake.session import SMALL_FILES, preferring
-from petrilake.sources.landing import LandingFolder, restored_folder
+from petrilake.sources.landing import unpacked
 from petrilake.sources.tables import Layer, read_table, read_tables
 
 
@@ -20,9 +20,8 @@ def landing_file_inventory(
     """Catalogue the landing folder: each file's family, name attributes and amount of data."""
     findings = Layer.at(spark, output, "audits")
     landed = read_table(spark, data_dir, "landing_lines")
-    with restored_folder(landed) as landing, preferring(spark, SMALL_FILES):
-        scanned = LandingFolder(spark, landing).lines()
-        findings.overwrite("landing_inventory", files.file_inventory(scanned))
+    with unpacked(landed) as landing, preferring(spark, SMALL_FILES):
+        findings.overwrite("landing_inventory", files.file_inventory(landing.lines()))
     return findings.read("landing_inventory")
 
 
@@ -55,8 +54,8 @@ def malformed_line_quarantine(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Set aside the lines that would load shifted or silently emptied, and return them."""
-    location = Layer.at(spark, output, "audits").path("checked_lines")
-    quarantined, _ = lines.quarantine_lines(read_table(spark, data_dir, "landing_lines"), location)
+    landed = read_table(spark, data_dir, "landing_lines")
+    quarantined, _ = lines.quarantine_lines(landed, Layer.at(spark, output, "audits"))
     return quarantined
 
 

@@ -7,18 +7,20 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from petrilake.functions import measures
 from petrilake.functions.names import count_escapes, decode_escapes
 from petrilake.operators.components import connected_components
+from petrilake.operators.grids import Record, every_year, in_year, named, stack
 from petrilake.operators.joins import lookup, pinned, with_group_summary
 from petrilake.operators.near_matches import one_edit_links
 from petrilake.policy import DEFAULT_POLICY, DEFAULT_WINDOW, ReliabilityPolicy, ReportingWindow
-from petrilake.reports.coverage import gap_map
+from petrilake.reports.inputs import coverage_measures, coverage_rows
 from petrilake.sources.workspace import checkpoint
 
 
 def _area_names(coverage: DataFrame) -> DataFrame:
-    named = coverage.where(F.col("area_name").isNotNull())
-    return named.groupBy("area_name").agg(F.count("*").alias("row_count"))
+    rows = coverage.where(F.col("area_name").isNotNull())
+    return rows.groupBy("area_name").agg(F.count("*").alias("row_count"))
 
 
 def decoded_names(coverage: DataFrame) -> DataFrame:
@@ -66,15 +68,19 @@ def false_gaps(
 
     Each comes with the area's canonical name and the measures of the pooled rows.
     """
+    parts = measures.coverage_parts()
     groups = pinned(spelling_groups(coverage).where("group_size > 1").drop("group_size"))
-    split = checkpoint(lookup(coverage, groups, ["area_name"]).where("canonical_name IS NOT NULL"))
-    pooled = (
-        gap_map(split.withColumn("area_name", F.col("canonical_name")), window, policy)
-        .where("NOT is_gap")
-        .withColumnRenamed("area_name", "canonical_name")
-        .drop("gap_colour")
+    rows = lookup(coverage_rows(coverage, window), groups, ["area_name"])
+
+    def cell(year: int) -> Record:
+        gap = measures.is_gap(*coverage_measures(in_year(year)).values(), policy)
+        return {"is_gap": gap} | {part: measures.total(part, in_year(year)) for part in parts}
+
+    spelled_apart = stack(rows.where("canonical_name IS NOT NULL"), groups.rows)
+    cells = checkpoint(every_year(spelled_apart, groups.rows.columns, window, cell))
+    area_year, pooled = ["canonical_name", "report_year"], coverage_measures()
+    return (
+        with_group_summary(cells, area_year, named(pooled), spread="area_name")
+        .where(F.col("is_gap") & ~measures.is_gap(*pooled, policy))
+        .select("area_name", "report_year", "canonical_name", *pooled)
     )
-    flagged = gap_map(split, window, policy).where("is_gap").select("area_name", "report_year")
-    named = lookup(flagged, groups, ["area_name"])
-    compared = lookup(named, pinned(pooled), ["canonical_name", "report_year"])
-    return compared.where("NOT is_gap").drop("is_gap")

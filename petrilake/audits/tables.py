@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from petrilake.functions.arithmetic import finite_floats
 from petrilake.model import FACTS, Fact
-from petrilake.operators.grids import aggregate_to_rows, records, stack, sum_parts
+from petrilake.operators.grids import aggregate_to_rows, named, stack, sum_parts
 from petrilake.policy import DEFAULT_WINDOW, ReportingWindow
 from petrilake.schemas import AREA_COUNTS, FUNNEL_STAGES, ISOLATE_COUNTS, RATES, STATS
 
@@ -97,27 +97,21 @@ def orphan_members(
 ) -> DataFrame:
     """The names that will find no dimension key, with their number of rows in the window.
 
-    One scan per table both counts the names that it looks up and notes those it makes members.
+    Each looked-up column is reduced to its distinct names first, so no fact row is ever joined.
     """
 
-    def names_used(fact: Fact) -> DataFrame:
-        lookups = records(
-            {
-                "table_name": fact.source,
-                "column_name": column,
-                "dimension": dimension.table,
-                "orphan_name": F.col(column),
-                "makes_member": dimension.admits(F.col(column)) & (dimension.source == fact.source),
-            }
-            for column, dimension in fact.lookups.items()
+    def names_used(fact: Fact, column: str) -> DataFrame:
+        dimension = fact.lookups[column]
+        makes_member = dimension.admits(F.col("orphan_name")) & (dimension.source == fact.source)
+        labels = {"table_name": fact.source, "column_name": column, "dimension": dimension.table}
+        return (
+            tables[fact.source]
+            .groupBy(F.col(column).alias("orphan_name"))
+            .agg(F.count_if(window.covers()).alias("row_count"))
+            .select("*", makes_member.alias("makes_member"), *named(labels))
         )
-        return tables[fact.source].select("report_year", F.inline(lookups))
 
-    names = (
-        stack(*map(names_used, KEYED_FACTS))
-        .groupBy("dimension", "orphan_name", "table_name", "column_name", "makes_member")
-        .agg(F.count_if(window.covers()).alias("row_count"))
-    )
+    names = stack(*(names_used(fact, column) for fact in KEYED_FACTS for column in fact.lookups))
     # A name has one row per table here, so this window is tiny.
     is_member = F.max("makes_member").over(Window.partitionBy("dimension", "orphan_name"))
     return (

@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from petrilake.audits.files import file_inventory
 from petrilake.catalogue import QUERIES
 from petrilake.plans.gold import load_gold
 from petrilake.plans.incremental import load_year
@@ -23,7 +24,7 @@ from petrilake.reports.requests import MEASURES, SLICERS, TOTALS, ReportRequest,
 from petrilake.schemas import GOLD, SILVER
 from petrilake.session import start_session
 from petrilake.sources.inbox import inbox_stream
-from petrilake.sources.landing import LandingFolder
+from petrilake.sources.landing import LandingFolder, restore_folder
 from petrilake.sources.tables import Layer
 from petrilake.streaming import deliveries
 
@@ -79,6 +80,12 @@ def _pack(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return control_totals(tables, ["landing_lines"])
 
 
+def _restore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write table landing_lines back out as files, into an empty landing folder."""
+    restore_folder(Layer(spark, args.tables).read("landing_lines"), args.landing)
+    return file_inventory(LandingFolder(spark, args.landing).lines())
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Bring a streaming job up to date with the files uploaded to an inbox."""
     job, stream = _INGEST_JOBS[args.job](spark, args.location), inbox_stream(spark, args.inbox)
@@ -146,6 +153,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add("load-year", _load_year, "silver", "gold").add_argument("year", type=int)
     add("pack", _pack, "landing", "tables")
+    add("restore", _restore, "tables", "landing")
     run = add("run", _run, "query", "tables")
     run.add_argument("--output", help="where a job keeps its tables")
     return parser

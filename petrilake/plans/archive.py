@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petrilake.session import SMALL_FILES, preferring
 from petrilake.sources.deliveries import drop_lines, latest_drops
 from petrilake.sources.landing import LineTable
-from petrilake.sources.raw_files import scan_folder, write_once
+from petrilake.sources.raw_files import read_named, write_once
 from petrilake.sources.storage import Folder
 from petrilake.sources.tables import Layer
 from petrilake.sources.workspace import checkpoint
@@ -17,6 +16,10 @@ _MANIFEST = "archive_manifest"
 _FILES_PER_FOLDER = 1000
 
 
+def _target() -> Column:
+    return F.expr(f"concat(drop_id div {_FILES_PER_FOLDER}, '/', drop_id, '.raw')")
+
+
 def _unless_damaged(intact: Column, value: str) -> Column:
     complaint = F.format_string("the archive holds other bytes for delivery %d", "drop_id")
     return F.when(intact, F.col(value)).otherwise(F.raise_error(complaint))
@@ -45,14 +48,9 @@ class Archive:
             drops = drops.join(self.manifest(), "drop_id", "left_anti")
             if drops.isEmpty():
                 return
-        self._files.create()
         content = F.col("file_text").cast("binary")
         files = drops.withColumns(
-            {
-                "target": F.expr(f"concat(drop_id div {_FILES_PER_FOLDER}, '/', drop_id, '.raw')"),
-                "content": content,
-                "delivered": F.sha2(content, 256),
-            }
+            {"target": _target(), "content": content, "delivered": F.sha2(content, 256)}
         )
         stored = write_once(files.drop("file_text"), self._files)
         checksum = _unless_damaged(F.col("checksum") == F.col("delivered"), "checksum")
@@ -60,7 +58,8 @@ class Archive:
 
     def damaged(self) -> DataFrame:
         """The manifest entries whose file has been altered or lost."""
-        return self._with_content(self.manifest()).where("NOT intact").drop("content", "intact")
+        entries = self.manifest()
+        return self._with_content(entries).where("NOT intact").select(entries.columns)
 
     def replay(self, landed_by: str | None = None) -> LineTable:
         """The landing zone that the deliveries made up at a moment, by default now.
@@ -72,14 +71,8 @@ class Archive:
             entries = entries.where(F.col("landed_at") <= F.to_timestamp_ntz(F.lit(landed_by)))
         text = _unless_damaged(F.col("intact"), "content").cast("string").alias("file_text")
         files = self._with_content(latest_drops(entries)).select("file_path", text)
-        with preferring(files.sparkSession, SMALL_FILES):
-            return LineTable(drop_lines(checkpoint(files)))
+        return LineTable(drop_lines(checkpoint(files)))
 
     def _with_content(self, entries: DataFrame) -> DataFrame:
-        drop_id = F.substring_index("_metadata.file_name", ".", 1).try_cast("bigint")
-        files = scan_folder(self._tables.spark, self._files, "binaryFile")
-        stored = entries.join(files.select(drop_id.alias("drop_id"), "content"), "drop_id", "left")
-        # Spark lists no empty files.
-        content = F.coalesce("content", F.lit(b""))
-        intact = F.sha2(content, 256) == F.col("checksum")
-        return stored.withColumns({"content": content, "intact": intact})
+        files = read_named(entries.withColumn("target", _target()), self._files)
+        return files.withColumn("intact", F.sha2("content", 256).eqNullSafe(F.col("checksum")))

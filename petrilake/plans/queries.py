@@ -27,15 +27,15 @@ from petrilake.policy import DEFAULT_WINDOW, ReportingWindow
 from petrilake.reports.releases import headline_measures, restatements, yearly_summary
 from petrilake.schemas import GOLD, SILVER
 from petrilake.sources.deliveries import drop_lines
-from petrilake.sources.families import MAPS, files_of
-from petrilake.sources.landing import LineTable, WithDeliveries, restored_folder
+from petrilake.sources.families import MAPS
+from petrilake.sources.landing import LineTable, WithDeliveries, unpacked
 from petrilake.sources.tables import Layer, read_table, read_tables
 from petrilake.sources.workspace import new_location
 
 
 def _silver_table(spark: SparkSession, data_dir: str, output: str | None, table: str) -> DataFrame:
     family, location = SILVER_FAMILIES[table], output or new_location(spark, "silver")
-    with restored_folder(files_of(read_table(spark, data_dir, "landing_lines"), family)) as landing:
+    with unpacked(read_table(spark, data_dir, "landing_lines"), family) as landing:
         return load_silver(spark, landing, location, {table: family}).read(table)
 
 
@@ -121,7 +121,7 @@ def bronze_to_silver_load(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Load all six silver tables, and report their control totals."""
-    with restored_folder(read_table(spark, data_dir, "landing_lines")) as landing:
+    with unpacked(read_table(spark, data_dir, "landing_lines")) as landing:
         silver = load_silver(spark, landing, output or new_location(spark, "silver"))
     return control_totals(silver, SILVER)
 
@@ -209,7 +209,7 @@ def lakehouse_full_refresh(
 ) -> DataFrame:
     """Refresh silver and gold from the raw exports, and report the headline measures."""
     lakehouse = Lakehouse(spark, output or new_location(spark, "lakehouse"))
-    with restored_folder(read_table(spark, data_dir, "landing_lines")) as landing:
+    with unpacked(read_table(spark, data_dir, "landing_lines")) as landing:
         gold = lakehouse.refresh(landing, window)
     return headline_measures(gold)
 

@@ -23,7 +23,7 @@ SELECTIONS = "slicer_selections"
 # The antibiotics that get a heatmap column of their own.
 KEY_DRUGS = ("Velomycin", "Tarnacillin", "Quorapenem", "Dexoroxacin", "Ombracycline", "Zilvactam")
 
-# All ten measures for the four labelled infection types, drilling from the total down to areas.
+# Measures of all five facts for the labelled infection types, from the total down to single areas.
 SCORECARD = ReportRequest(
     measures=[
         "active_reporting",
@@ -31,6 +31,7 @@ SCORECARD = ReportRequest(
         "ast_completeness",
         "gap_colour",
         "implementation_score",
+        "pathogen_isolates",
         "reliability_score",
         "resistance_avg",
         "strict_trend",

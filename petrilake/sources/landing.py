@@ -17,12 +17,16 @@ from pyspark.sql import functions as F
 from petrilake.operators.grids import computed_once
 from petrilake.operators.joins import drop_keys, pinned
 from petrilake.operators.ordered import Ordering, running_sums
+from petrilake.session import preferring
 from petrilake.sources import raw_files
 from petrilake.sources.deliveries import drop_lines, latest_drops
 from petrilake.sources.families import Family, files_of
 from petrilake.sources.storage import Folder
 from petrilake.sources.workspace import checkpoint, temporary_folder
 
+# About two million exports of the usual size. Spark holds a folder's listing in one process.
+_MOST_UNPACKED_LINES = 100_000_000
+
 
 class Landing(ABC):
     """The landed files as lines of text."""
@@ -60,10 +64,10 @@ class LandingFolder(Landing):
     def __init__(self, spark: SparkSession, location: str, whole_file_bytes: int = 8 << 20) -> None:
         self._folder = Folder(spark, location)
         is_long = (F.col("_metadata.file_size") > whole_file_bytes) | raw_files.is_compressed()
-        self._files = raw_files.scan_folder(spark, self._folder, "binaryFile")
+        self._files = _scan(spark, self._folder, "binaryFile")
         self._short, self._long = self._files.where(~is_long), None
         if not self._files.where(is_long).isEmpty():
-            self._long = raw_files.scan_folder(spark, self._folder, "text").where(is_long)
+            self._long = _scan(spark, self._folder, "text").where(is_long)
 
     def signature(self) -> str:
         """A text that changes when a file is added, rewritten or removed. No file is opened."""
@@ -104,6 +108,15 @@ class LandingFolder(Landing):
         }
 
 
+def _scan(spark: SparkSession, folder: Folder, reader: str) -> DataFrame:
+    """The files at any depth under a folder, listed by a task per core instead of per subfolder."""
+    if not folder.exists():
+        raise FileNotFoundError(f"there is no folder at {folder.location}")
+    cores = str(spark.sparkContext.defaultParallelism)
+    with preferring(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
+        return spark.read.load(folder.literal, format=reader, recursiveFileLookup=True)
+
+
 def _listed(scan: DataFrame, family: Family | None) -> DataFrame:
     if family is None:
         return scan
@@ -151,8 +164,14 @@ def restore_folder(lines: DataFrame, location: str) -> None:
 
 
 @contextmanager
-def restored_folder(lines: DataFrame) -> Iterator[str]:
-    """The rows of a :class:`LineTable` as a landing folder that lasts as long as the block."""
+def unpacked(lines: DataFrame, family: Family | None = None) -> Iterator[Landing]:
+    """A line table, or one family of it, as a landing folder that lasts as long as the block.
+
+    A table with more files than Spark could list stays packed. Loads give the same rows either way.
+    """
+    if lines.count() > _MOST_UNPACKED_LINES:
+        yield LineTable(lines)
+        return
     with temporary_folder(lines.sparkSession) as location:
-        restore_folder(lines, location)
-        yield location
+        restore_folder(files_of(lines, family), location)
+        yield LandingFolder(lines.sparkSession, location)

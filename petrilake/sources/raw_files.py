@@ -17,13 +17,13 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem, FileType, LocalFileSystem
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from petrilake.schemas import LONG, TEXT, schema
-from petrilake.session import preferring
+from petrilake.schemas import BYTES, LONG, TEXT, schema
 from petrilake.sources.storage import Folder
 
 # Tasks receive this module's code with the job, so executors need not have the package installed.
@@ -35,6 +35,8 @@ _VOLUME_FOLDER = "~volume-"
 _VOLUME = rf"(?<=/){_VOLUME_FOLDER}([0-9]+)/(?=[^/]*\z)"
 _LINES_PER_VOLUME = 65_536
 
+_FILES_PER_BATCH = 64
+
 # The endings by which Spark's line reader takes a file for compressed.
 _COMPRESSED = r"(?i:\.(gz|gzip|bz2|zst|zstd|lz4|snappy|deflate)$)"
 
@@ -45,15 +47,6 @@ _COLON, _GUARD = "\uf03a", "\uf000"
 _NEEDS_GUARD = re.compile(rf"^([._]|{_VOLUME_FOLDER}|$)|\._COPYING_$|{_COMPRESSED}")
 
 
-def scan_folder(spark: SparkSession, folder: Folder, reader: str) -> DataFrame:
-    """The files at any depth under a folder, listed by a task per core instead of per subfolder."""
-    if not folder.exists():
-        raise FileNotFoundError(f"there is no folder at {folder.location}")
-    cores = str(spark.sparkContext.defaultParallelism)
-    with preferring(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
-        return spark.read.load(folder.literal, format=reader, recursiveFileLookup=True)
-
-
 def is_compressed() -> Column:
     """Whether the file that a scanned row comes from is a compressed one."""
     return F.col("_metadata.file_name").rlike(_COMPRESSED)
@@ -94,6 +87,14 @@ def _put(files: FileSystem, path: str, chunks: Iterable[bytes]) -> None:
     files.move(draft, path)
 
 
+def _get(files: FileSystem, path: str) -> bytes | None:
+    try:
+        with files.open_input_stream(path, compression=None) as stream:
+            return stream.read()
+    except FileNotFoundError:
+        return None
+
+
 def _storable(path: str, volume: int) -> str:
     """Where one volume of the file at ``path`` is stored; :func:`original_path` undoes it."""
     names = [
@@ -156,10 +157,9 @@ def write_once(rows: DataFrame, folder: Folder) -> DataFrame:
             sizes, checksums = [], []
             for target, content in zip(batch["target"].to_pylist(), batch["content"]):
                 path = f"{root}/{target}"
-                if files.get_file_info(path).type == FileType.NotFound:
+                if (stored := _get(files, path)) is None:
                     _put(files, path, [content.as_py()])
-                with files.open_input_stream(path, compression=None) as stream:
-                    stored = stream.read()
+                    stored = _get(files, path)
                 sizes.append(len(stored))
                 checksums.append(hashlib.sha256(stored).hexdigest())
             yield (
@@ -169,3 +169,20 @@ def write_once(rows: DataFrame, folder: Folder) -> DataFrame:
             )
 
     return rows.mapInArrow(write, schema(**carried, size_bytes=LONG, checksum=TEXT))
+
+
+def read_named(rows: DataFrame, folder: Folder) -> DataFrame:
+    """Add the ``content`` of each row's file ``target``, null if it is lost. Nothing is listed."""
+    location = folder.location
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = _open(location)
+        for batch in batches:
+            for start in range(0, len(batch), _FILES_PER_BATCH):
+                some = batch.slice(start, _FILES_PER_BATCH)
+                contents = [_get(files, f"{root}/{name}") for name in some["target"].to_pylist()]
+                yield some.append_column("content", pa.array(contents, pa.binary()))
+
+    # A row is tiny beside its file, so Spark would give far too many of them to each task.
+    spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "target")
+    return spread.mapInArrow(read, StructType([*rows.schema, *schema(content=BYTES)]))

@@ -7,21 +7,20 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import BooleanType, StructType
 
-from petrilake.functions import measures, names, text
+from petrilake.functions import measures, names
 from petrilake.operators.grids import stack
 from petrilake.operators.joins import keep_keys, pinned
-from petrilake.operators.parsing import parse_cells
 from petrilake.operators.sessions import with_session_start
-from petrilake.plans.silver import parse_coverage, parse_indicators
+from petrilake.plans.silver import parse_coverage, parse_indicators, parse_records
 from petrilake.schemas import DOUBLE, LONG, SILVER, TEXT, TIME, schema
 from petrilake.sources import families
 from petrilake.sources.deliveries import drop_lines, latest_drops
+from petrilake.sources.storage import Folder
 from petrilake.sources.versioned import KeyedTable
 from petrilake.sources.workspace import checkpoint
-from petrilake.streaming.job import KeyedStreamJob, StreamJob
+from petrilake.streaming.job import KeyedStreamJob
 
 _RECEIPT = schema(file_path=TEXT, landed_at=TIME, drop_id=LONG, is_receipt=BooleanType())
 _ARRIVAL = schema(network=TEXT, drop_id=LONG, file_path=TEXT, landed_at=TIME)
@@ -53,7 +52,7 @@ class LatestFileJob(KeyedStreamJob):
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return families.files_of(stream, self.family)
 
-    def _changes(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.exists():
             # A receipt has no text, so where one is the latest, nothing is left to load.
             receipts = self.table.read_around(batch).where("is_receipt")
@@ -63,7 +62,7 @@ class LatestFileJob(KeyedStreamJob):
             self._derive(drop_lines(winners)).withColumn("is_receipt", F.lit(False)),
             winners.drop("file_text").withColumn("is_receipt", F.lit(True)),
         )
-        return winners.select("file_path"), rows
+        self.table.replace(winners.select("file_path"), rows, batch_id)
 
 
 class CoverageIngest(LatestFileJob):
@@ -98,47 +97,48 @@ class ReadinessScores(LatestFileJob):
         )
 
 
-class SignalHistory(StreamJob):
+class SignalHistory(KeyedStreamJob):
     """Every distinct version of the pathogen-by-antibiotic exports, each stored exactly once.
 
-    A version is named by the SHA-256 of its text. A re-send may come at any time, so those names
-    are kept without a watermark; the texts are not. Each version has a row with ``line_no`` 0 and
-    no figures, so that one without data is on record too.
+    A version is named by the SHA-256 of its text. A re-send may come at any time, so the job's
+    table lists all versions ever seen. Each batch appends the rows of its new ones to the history.
     """
 
+    schema = schema(file_path=TEXT, version=TEXT)
+    bucket_by = ["version"]
+
     def history(self) -> DataFrame:
         """The stored rows, marked with ``file_path``, ``version`` and ``line_no``."""
-        marks = schema(file_path=TEXT, version=TEXT, line_no=LONG)
-        stored = StructType([*marks, *families.ANTIBIOTICS.layout])
-        return self.spark.read.schema(stored).parquet(f"{self.location}/history")
+        folder = Folder(self.spark, f"{self.location}/history")
+        columns = [*self.schema, *schema(line_no=LONG, batch=LONG), *families.ANTIBIOTICS.layout]
+        paths = [folder.literal] if folder.exists() else []
+        rows = self.spark.read.schema(StructType(columns)).parquet(*paths)
+        return rows.where(F.col("batch") <= self.table.last_batch()).drop("batch")
 
     def read(self) -> DataFrame:
         """Per file: its versions, their rows and isolates, and their mean resistance."""
         return (
-            self.history()
+            stack(self.table.read(), self.history().drop("version"))
             .groupBy("file_path")
             .agg(
-                F.count_if(F.col("line_no") == 0).alias("versions"),
-                F.count_if(F.col("line_no") > 0).alias("stored_rows"),
+                F.count("version").alias("versions"),
+                F.count("line_no").alias("stored_rows"),
                 F.sum("total_bcis").alias("isolates"),
                 F.avg("rate_median").alias("resistance_avg"),
             )
         )
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        family = families.ANTIBIOTICS
-        from_zero = F.array_prepend(text.split_lines(F.col("file_text")), F.lit(None).cast(TEXT))
-        line_no, line = F.col("line_no"), F.col("line_text")
-        lines = (
-            families.files_of(stream, family)
-            .withColumn("version", F.sha2("file_text", 256))
-            .dropDuplicates(["file_path", "version"])
-            .select("file_path", "version", F.posexplode(from_zero).alias("line_no", "line_text"))
-            .where((line_no == 0) | text.is_data_line(line, family.header_token))
-            .withColumn("line_no", line_no.cast("bigint"))
-        )
-        rows = parse_cells(lines, family).drop("line_text")
-        return rows.writeStream.format("parquet").option("path", f"{self.location}/history")
+    def _prepare(self, stream: DataFrame) -> DataFrame:
+        exports = families.files_of(stream, families.ANTIBIOTICS)
+        return exports.select("file_path", F.sha2("file_text", 256).alias("version"), "file_text")
+
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        # Unlike a stream's, a batch's distinct drops most copies of a file before the shuffle.
+        key = self.schema.names
+        new = checkpoint(batch.distinct().join(self.table.read_around(batch), key, "left_anti"))
+        rows = parse_records(drop_lines(new), families.ANTIBIOTICS).drop("line_text")
+        rows.write.parquet(f"{self.location}/history/batch={batch_id}", mode="overwrite")
+        self.table.replace(new.select(key), new, batch_id)
 
 
 class RefreshTriggers(KeyedStreamJob):
@@ -168,7 +168,7 @@ class RefreshTriggers(KeyedStreamJob):
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return stream.drop("file_text").withColumn("network", names.network("file_path"))
 
-    def _changes(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
         # Arrivals are stored by id, so a replayed batch adds none of them twice.
         self._arrivals.replace(batch.select("network", "drop_id"), batch)
         networks = pinned(batch.select("network").distinct())
@@ -179,4 +179,4 @@ class RefreshTriggers(KeyedStreamJob):
             F.count("*").alias("drop_count"),
             F.count_distinct("file_path").alias("file_count"),
         )
-        return networks.rows, bursts
+        self.table.replace(networks.rows, bursts, batch_id)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from petrilake.session import preferring
 from petrilake.sources.versioned import KeyedTable
 
 
@@ -45,7 +46,10 @@ class StreamJob(ABC):
 
     def _start(self, stream: DataFrame, **trigger: bool | str) -> StreamingQuery:
         writer = self._writer(stream).option("checkpointLocation", f"{self.location}/progress")
-        return writer.trigger(**trigger).start()
+        # The first run fixes the number of state partitions for good, so fit it to the cluster.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with preferring(self.spark, {"spark.sql.shuffle.partitions": cores}):
+            return writer.trigger(**trigger).start()
 
 
 class KeyedStreamJob(StreamJob):
@@ -66,19 +70,18 @@ class KeyedStreamJob(StreamJob):
         """The streaming part of the job: filters, lookups and running aggregates."""
 
     @abstractmethod
-    def _changes(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The distinct keys whose stored rows a batch replaces, and their new rows."""
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        """Apply a batch. The last step replaces rows of the table, which marks it as done."""
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return self._prepare(stream).writeStream.outputMode("update").foreachBatch(self._apply)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        change_id = f"batch-{batch_id}"
         batch.persist()
         try:
             # Running aggregates save their state only when the whole batch is computed, and a
             # replayed batch must do so too.
-            if batch.count() and not self.table.has_applied(change_id):
-                self.table.replace(*self._changes(batch), change_id)
+            if batch.count() and batch_id > self.table.last_batch():
+                self._store(batch, batch_id)
         finally:
             batch.unpersist()

@@ -53,9 +53,9 @@ class GapMonitor(KeyedStreamJob):
             .agg(F.count("*").alias("row_count"), *named(coverage_measures()))
         )
 
-    def _changes(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
         in_gap = measures.is_gap("testing_density", "ast_completeness", self._policy)
-        return batch.select("area_name", "report_year"), batch.where(in_gap)
+        self.table.replace(batch.select("area_name", "report_year"), batch.where(in_gap), batch_id)
 
 
 class ResistanceTrend(KeyedStreamJob):
@@ -108,5 +108,5 @@ class ResistanceTrend(KeyedStreamJob):
             F.max(finite("rate_max")).alias("highest_rate"),
         )
 
-    def _changes(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-        return batch.select(self._key), batch
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.replace(batch.select(self._key), batch, batch_id)

@@ -34,8 +34,9 @@ def test_a_replay_gives_the_files_of_any_moment(archive):
     assert_same_rows(earlier.numbered_lines(), [("a b+%.csv", 1, "é"), ("a b+%.csv", 2, "old")])
 
 
-def test_an_altered_file_is_found_and_never_replayed(archive, tmp_path):
+def test_altered_and_lost_files_are_found_and_never_replayed(archive, tmp_path):
     next(tmp_path.rglob("2.raw")).write_bytes(b"NEW\n")
-    assert_same_rows(archive.damaged().select("drop_id"), [(2,)])
+    next(tmp_path.rglob("0.raw")).unlink()
+    assert_same_rows(archive.damaged().select("drop_id"), [(0,), (2,)])
     with pytest.raises(Exception, match="other bytes for delivery 2"):
         archive.replay()

@@ -11,7 +11,7 @@ import pytest
 from petrilake.audits import queries
 from petrilake.audits.lines import quarantine_lines
 from petrilake.policy import DEFAULT_WINDOW
-from petrilake.sources.tables import read_table
+from petrilake.sources.tables import Layer, read_table
 from petrilake.sql_definitions import definition
 from tests.brute_force import (
     grouped,
@@ -72,7 +72,7 @@ def test_files_share_a_fingerprint_exactly_when_they_are_copies(spark, folder):
 
 def test_every_loaded_line_is_either_quarantined_or_accepted(spark, datasets, tmp_path):
     lines = read_table(spark, datasets["awkward"], "landing_lines")
-    tables = quarantine_lines(lines, str(tmp_path))
+    tables = quarantine_lines(lines, Layer(spark, str(tmp_path)))
     checked = [row for table in tables for row in table.select("file_path", "line_no").collect()]
     silver_totals = run_sql(datasets["awkward"], definition("bronze_to_silver_load"))[1]
     assert len(checked) == len(set(checked)) == sum(totals[1] for totals in silver_totals)

@@ -48,10 +48,12 @@ def test_the_stages_run_one_by_one(run, tmp_path):
     assert_same_rows(summary.select("report_year", "yoy_change"), [(2022, 20.0), (2023, 30.0)])
 
 
-def test_a_packed_folder_can_be_audited(run, tmp_path, capsys):
+def test_a_packed_folder_can_be_audited_and_restored(run, tmp_path, capsys):
     run("pack", land(tmp_path / "landing"), tmp_path / "tables")
     assert main(["run", "indicator_section_index", str(tmp_path / "tables")]) == 0
     assert "Quality assurance" in capsys.readouterr().out
+    inventory = run("restore", tmp_path / "tables", tmp_path / "restored")
+    assert_same_rows(inventory.select("file_path"), zip(FILES))
 
 
 def test_ingest_scores_an_uploaded_report(run, tmp_path):

@@ -8,8 +8,8 @@ import itertools
 import pytest
 
 from petrilake.plans.silver import cleanse
-from petrilake.sources import families
-from petrilake.sources.landing import LandingFolder, WithDeliveries, restore_folder
+from petrilake.sources import families, landing
+from petrilake.sources.landing import LandingFolder, LineTable, WithDeliveries, restore_folder
 from tests import awkward_tables
 from tests.sample_exports import INDICATOR_FILE, land, maps_file
 from tests.support import assert_same_rows, deliveries, file_lines, frame, settings
@@ -75,6 +75,15 @@ def test_latest_deliveries_replace_add_and_empty_files(spark, tmp_path):
     )
 
 
+def test_a_table_of_too_many_files_to_list_stays_packed(spark, monkeypatch):
+    lines = frame(spark, "landing_lines", file_lines("a.csv", ["x", "y"]))
+    for limit, form in [(2, LandingFolder), (1, LineTable)]:
+        monkeypatch.setattr(landing, "_MOST_UNPACKED_LINES", limit)
+        with landing.unpacked(lines) as zone:
+            assert isinstance(zone, form)
+            assert_same_rows(zone.numbered_lines(), lines.collect())
+
+
 def test_landed_files_are_never_overwritten(spark, tmp_path):
     lines = frame(spark, "landing_lines", file_lines("a.csv", ["new"]))
     with pytest.raises(FileExistsError):
