@@ -130,9 +130,8 @@ def quarantine_lines(lines: DataFrame, findings: Layer) -> tuple[DataFrame, Data
     each line is checked once, lands in exactly one of them, and both are committed together.
     """
     table = F.when(F.col("fault").isNull(), ACCEPTED).otherwise(QUARANTINED)
-    routed, location = check_lines(lines).withColumn("table", table), findings.path("checked_lines")
-    routed.write.parquet(location, mode="overwrite", partitionBy="table")
-    stored = lines.sparkSession.read.schema(routed.schema).parquet(location)
+    findings.overwrite("checked_lines", check_lines(lines).withColumn("table", table))
+    stored = findings.read("checked_lines")
     return (
         stored.where(F.col("table") == QUARANTINED).drop("table"),
         stored.where(F.col("table") == ACCEPTED).drop("table", "fault"),

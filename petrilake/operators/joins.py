@@ -16,7 +16,7 @@ from petrilake.sources.workspace import checkpoint
 BROADCAST_SETTING = "spark.petrilake.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 << 20
 
-# Any key outside the most frequent 10,000 holds less than a 10,000th of the rows.
+# A key is hot if it holds more than a 10,000th of the rows, so there are fewer than 10,000 of them.
 _HOT_KEYS = 10_000
 _SALTS = 1024
 _BYTES_PER_CELL = 16
@@ -69,7 +69,7 @@ def lookup(
     """Add the other columns of ``table``, whose keys are unique, to every row.
 
     Null matches null, and a row without a match gets nulls. A small table is broadcast. Of a
-    large one only the entries for the most frequent keys are: their rows are scattered, and the
+    large one only the entries for its few hot keys are: their rows are scattered, and the
     remaining rows meet the table in an even shuffle. Frequencies are counted in ``usage``, which
     defaults to the rows themselves and affects only the balance, never the result.
     """
@@ -79,7 +79,8 @@ def lookup(
     values = [name for name in table.rows.columns if name not in on]
     entries = table.rows.select(*on, F.struct(*values).alias("_entry"))
     counts = (rows if usage is None else usage).groupBy(*on).agg(F.count("*").alias("_uses"))
-    frequent = counts.orderBy(F.desc("_uses"), *on).limit(_HOT_KEYS)
+    all_uses = counts.select(F.sum("_uses")).scalar()
+    frequent = counts.where(F.col("_uses") > all_uses / _HOT_KEYS)
     hot = checkpoint(left_join(frequent, entries, on).withColumnRenamed("_entry", "_hot_entry"))
 
     def route(lane: Column) -> Column:

@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from petrilake.functions.arithmetic import or_zero
 
 _KEY = "_block_key"
-_INTEGER_BLOCK_BITS = 16
+_INTEGER_BLOCK_BITS = 14
 _FLOAT_BLOCKS_PER_DOUBLING = 4
 _LEAST_FLOAT_EXPONENT = -150
 
 
 def integer_block(value: Column) -> Column:
-    """Blocks for an order by integer, each with at most 65,536 distinct values."""
+    """Blocks for an order by integer, each with at most 16,384 distinct values."""
     return F.shiftright(value, _INTEGER_BLOCK_BITS)
 
 

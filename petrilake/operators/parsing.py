@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -24,6 +26,17 @@ def data_lines(lines: DataFrame, family: Family) -> DataFrame:
     return lines.where(text.is_data_line(F.col("line_text"), family.header_token))
 
 
+@cache
+def _typed_cells(family: Family) -> dict[str, Column]:
+    columns = {}
+    for position, field in enumerate(family.layout):
+        cell = F.get("_cells", position)
+        if field.dataType == TEXT and not family.quoted_numbers:
+            cell = text.strip_quotes(cell)
+        columns[field.name] = read_cell(cell, field.dataType)
+    return columns
+
+
 def parse_cells(lines: DataFrame, family: Family) -> DataFrame:
     """Add the columns of the family's layout, read by position with every comma separating.
 
@@ -31,13 +44,7 @@ def parse_cells(lines: DataFrame, family: Family) -> DataFrame:
     """
     line = F.col("line_text")
     cells = text.split_cells(text.strip_quotes(line) if family.quoted_numbers else line)
-    columns = {}
-    for position, field in enumerate(family.layout):
-        cell = F.get("_cells", position)
-        if field.dataType == TEXT and not family.quoted_numbers:
-            cell = text.strip_quotes(cell)
-        columns[field.name] = read_cell(cell, field.dataType)
-    return lines.withColumn("_cells", cells).withColumns(columns).drop("_cells")
+    return lines.withColumn("_cells", cells).withColumns(_typed_cells(family)).drop("_cells")
 
 
 def parse_csv(lines: DataFrame, family: Family) -> DataFrame:

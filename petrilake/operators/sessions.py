@@ -18,14 +18,13 @@ def with_session_start(
     Time is cut into slots of that length, and the events of a slot always share a session. Only
     slots are windowed, so the work per group is bounded by its time span, not by its events.
     """
-    elapsed = F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '0001-01-01 00:00:00', {time})")
-    slotted = events.withColumn("_slot", elapsed - elapsed % (pause // timedelta(microseconds=1)))
+    length = f"{pause // timedelta(microseconds=1)} microseconds"
+    slotted = events.withColumn("_slot", F.window(time, length)["start"])
 
     def chain(slots: DataFrame) -> DataFrame:
         in_order = Window.partitionBy(group).orderBy("_slot")
-        continues = F.col("_first") <= F.lag("_last").over(in_order) + F.make_dt_interval(
-            secs=F.lit(pause.total_seconds())
-        )
+        reach = F.lag("_last").over(in_order) + F.expr(f"INTERVAL {length}")
+        continues = F.col("_first") <= reach
         opening = F.when(continues, None).otherwise(F.col("_first"))
         opened = slots.withColumn("session_start", opening).drop("_first", "_last")
         return opened.withColumn("session_start", F.max("session_start").over(in_order))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petrilake.functions.arithmetic import finite_floats
-from petrilake.model import FACTS, YEARLY_FACTS, Dimension, Fact, dimensions_of
+from petrilake.model import FACTS, Dimension, Fact, dimensions_of
 from petrilake.operators.grids import years
 from petrilake.operators.joins import Sized, lookup
 from petrilake.operators.keys import number_members
@@ -75,13 +75,8 @@ def star_tables(
 
 
 def write_gold(gold: Layer, tables: Mapping[str, DataFrame]) -> None:
-    """Overwrite gold tables side by side. Facts are stored by year, so that one can be replaced."""
-    yearly = {fact.table for fact in YEARLY_FACTS}
-
-    def write(name: str) -> None:
-        gold.overwrite(name, tables[name], partition_by=["report_year"] if name in yearly else [])
-
-    side_by_side(gold.spark, write, tables)
+    """Overwrite gold tables side by side."""
+    side_by_side(gold.spark, lambda name: gold.overwrite(name, tables[name]), tables)
 
 
 def load_gold(

@@ -38,9 +38,9 @@ class MergedCoverage:
     network's release, which has few keys, rewrites little of a large table.
     """
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
+    def __init__(self, spark: SparkSession, location: str, buckets: int | None = None) -> None:
         schema = StructType([*SILVER["coverage_maps"], StructField("merge_action", TEXT)])
-        self._table = KeyedTable(spark, location, schema, bucket_by=COVERAGE_KEY)
+        self._table = KeyedTable(spark, location, schema, COVERAGE_KEY, buckets)
 
     def read(self) -> DataFrame:
         return self._table.read()

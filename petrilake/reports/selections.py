@@ -64,12 +64,10 @@ def _selected_cells(
         for level, anchor in enumerate([*map(F.col, columns), unfiltered])
     )
     offered = rows.select("report_year", *named(parts), F.inline(levels))
-    cells = sum_parts(
-        offered.join(anchored, _ANCHOR, "left_semi"),
-        [*_ANCHOR, *columns[1:], "report_year"],
-        {name: name for name in parts},
-    )
-    matched = cells.join(anchored, _ANCHOR)
+    cells = sum_parts(offered, [*_ANCHOR, *columns[1:], "report_year"], dict(zip(parts, parts)))
+    # Catalyst moves the semi join ahead of the sums only if the selections are small enough to
+    # broadcast. Otherwise it joins cells, among which no member is hot any more.
+    matched = cells.join(anchored, _ANCHOR, "left_semi").join(anchored, _ANCHOR)
     for level in range(1, len(lists)):
         settled_by_anchor = F.col("anchor_level") >= level
         matched = matched.where(settled_by_anchor | _passes(lists[level], F.col(columns[level])))

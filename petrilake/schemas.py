@@ -100,8 +100,20 @@ SUPPORTING = {
         line_count=LONG,
         data_lines=LONG,
     ),
+    "checked_lines": schema(
+        file_path=TEXT, line_no=LONG, family=TEXT, fault=TEXT, line_text=TEXT, table=TEXT
+    ),
     "landing_manifest": schema(file_path=TEXT, line_count=LONG, fingerprint=TEXT),
     "member_sketches": schema(report_year=INT, row_count=LONG, pathogens=BYTES, pairs=BYTES),
 }
 
 TABLES = BRONZE | SILVER | GOLD | SUPPORTING
+
+# Tables with a folder per value of a column. Facts are stored by year, so that one can be replaced.
+PARTITIONED_BY = {
+    "fact_country_coverage": "report_year",
+    "fact_global_pathogen": "report_year",
+    "fact_global_amr": "report_year",
+    "fact_system_capacity": "report_year",
+    "checked_lines": "table",
+}

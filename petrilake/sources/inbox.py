@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petrilake.sources.raw_files import original_path
-from petrilake.sources.storage import Folder
+from petrilake.sources.storage import Folder, literal
 from petrilake.sources.tables import file_stream
 
 _FILES = "path string, modificationTime timestamp, length bigint, content binary"
@@ -20,7 +20,7 @@ def inbox_stream(spark: SparkSession, location: str) -> DataFrame:
     """
     folder = Folder(spark, location)
     files = file_stream(spark).load(
-        folder.literal, format="binaryFile", schema=_FILES, recursiveFileLookup=True
+        literal(folder.location), format="binaryFile", schema=_FILES, recursiveFileLookup=True
     )
     uploaded = original_path(F.col("_metadata.file_path"), folder)
     local_time = F.col("modificationTime").cast("timestamp_ntz")

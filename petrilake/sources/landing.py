@@ -21,7 +21,7 @@ from petrilake.session import preferring
 from petrilake.sources import raw_files
 from petrilake.sources.deliveries import drop_lines, latest_drops
 from petrilake.sources.families import Family, files_of
-from petrilake.sources.storage import Folder
+from petrilake.sources.storage import Folder, literal
 from petrilake.sources.workspace import checkpoint, temporary_folder
 
 # About two million exports of the usual size. Spark holds a folder's listing in one process.
@@ -114,7 +114,7 @@ def _scan(spark: SparkSession, folder: Folder, reader: str) -> DataFrame:
         raise FileNotFoundError(f"there is no folder at {folder.location}")
     cores = str(spark.sparkContext.defaultParallelism)
     with preferring(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
-        return spark.read.load(folder.literal, format=reader, recursiveFileLookup=True)
+        return spark.read.load(literal(folder.location), format=reader, recursiveFileLookup=True)
 
 
 def _listed(scan: DataFrame, family: Family | None) -> DataFrame:

@@ -33,7 +33,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # ``a/b.csv`` continues in ``a/~volume-1/b.csv``, ``a/~volume-2/b.csv`` and so on.
 _VOLUME_FOLDER = "~volume-"
 _VOLUME = rf"(?<=/){_VOLUME_FOLDER}([0-9]+)/(?=[^/]*\z)"
-_LINES_PER_VOLUME = 65_536
+_LINES_PER_VOLUME = 32_768
 
 _FILES_PER_BATCH = 64
 
@@ -142,6 +142,11 @@ def write_text_files(lines: DataFrame, folder: Folder) -> None:
     ordered.mapInArrow(write, schema(file_path=TEXT)).write.format("noop").mode("append").save()
 
 
+def _on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread rows by count. Spark sizes tasks by bytes, but here the cost is in opening files."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "target")
+
+
 def write_once(rows: DataFrame, folder: Folder) -> DataFrame:
     """Store each row's binary ``content`` as file ``target``, unless that file exists.
 
@@ -168,7 +173,7 @@ def write_once(rows: DataFrame, folder: Folder) -> DataFrame:
                 .append_column("checksum", pa.array(checksums, pa.string()))
             )
 
-    return rows.mapInArrow(write, schema(**carried, size_bytes=LONG, checksum=TEXT))
+    return _on_all_cores(rows).mapInArrow(write, schema(**carried, size_bytes=LONG, checksum=TEXT))
 
 
 def read_named(rows: DataFrame, folder: Folder) -> DataFrame:
@@ -183,6 +188,4 @@ def read_named(rows: DataFrame, folder: Folder) -> DataFrame:
                 contents = [_get(files, f"{root}/{name}") for name in some["target"].to_pylist()]
                 yield some.append_column("content", pa.array(contents, pa.binary()))
 
-    # A row is tiny beside its file, so Spark would give far too many of them to each task.
-    spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "target")
-    return spread.mapInArrow(read, StructType([*rows.schema, *schema(content=BYTES)]))
+    return _on_all_cores(rows).mapInArrow(read, StructType([*rows.schema, *schema(content=BYTES)]))

@@ -8,6 +8,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def literal(location: str) -> str:
+    """The location with its wildcards escaped, for Spark's readers take it as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
 class Folder:
     """A folder on any file system the session can reach."""
 
@@ -22,11 +27,6 @@ class Folder:
         """The absolute location, scheme included."""
         return self._path.toString()
 
-    @property
-    def literal(self) -> str:
-        """The location with its wildcards escaped, for Spark's readers take it as a pattern."""
-        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.location)
-
     @property
     def depth(self) -> int:
         """How many names lead from the root of the file system to the folder."""

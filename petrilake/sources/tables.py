@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from petrilake.schemas import TABLES
-from petrilake.sources.storage import Folder
+from petrilake.schemas import PARTITIONED_BY, TABLES
+from petrilake.sources.storage import Folder, literal
 from petrilake.sources.workspace import new_location
 
 _BATCH_BYTES_PER_CORE = 128 << 20
 
+# Spark's defaults, which some clusters change and the tables rely on.
+_WRITE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A reader that works through a backlog in batches that fit the cluster, and skips no file.
@@ -45,43 +51,63 @@ class Layer:
         return Folder(self.spark, self.path(name)).holds("_SUCCESS")
 
     def read(self, name: str) -> DataFrame:
-        declared = TABLES[name]
-        return self.spark.read.schema(declared).parquet(self.path(name)).selectExpr(*declared.names)
+        reader = self.spark.read.schema(TABLES[name])
+        return _declared(name, reader.parquet(literal(self.path(name))))
 
     def read_stream(self, name: str) -> DataFrame:
         """The table as a stream that takes up each of its Parquet files once."""
         # A plain path must be a folder; a pattern also matches a table that is a single file.
-        pattern = f"{self.location}/{{{name}.parquet}}"
+        pattern = f"{literal(self.location)}/{{{name}.parquet}}"
         return file_stream(self.spark).schema(TABLES[name]).parquet(pattern)
 
-    def create_views(self, names: Iterable[str]) -> None:
-        """Make tables available to ``spark.sql`` and ``spark.table`` under their own names."""
-        for name in names:
-            self.read(name).createOrReplaceTempView(name)
-
-    def overwrite(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        self._declared(name, rows).write.parquet(
-            self.path(name), mode="overwrite", partitionBy=list(partition_by)
-        )
+    def overwrite(self, name: str, rows: DataFrame) -> None:
+        _writer(name, rows).parquet(self.path(name), mode="overwrite")
 
     def append(self, name: str, rows: DataFrame) -> None:
-        self._declared(name, rows).write.parquet(self.path(name), mode="append")
+        _writer(name, rows).parquet(self.path(name), mode="append")
 
     def replace_year(self, name: str, rows: DataFrame, year: int) -> None:
         """Replace one partition of a table stored by year; no other year's file is touched."""
-        rows = self._declared(name, rows).where(F.col("report_year") == year)
+        rows = _declared(name, rows).where(F.col("report_year") == year)
         if rows.isEmpty():
             # A dynamic overwrite skips partitions that get no rows, which would keep stale ones.
             partition = f"{self.path(name)}/report_year={year}"
             rows.drop("report_year").write.parquet(partition, mode="overwrite")
         else:
-            rows.write.option("partitionOverwriteMode", "dynamic").parquet(
-                self.path(name), mode="overwrite", partitionBy="report_year"
+            writer = _writer(name, rows).option("partitionOverwriteMode", "dynamic")
+            writer.parquet(self.path(name), mode="overwrite")
+
+    def register(self, database: str, names: Iterable[str]) -> None:
+        """Enter tables in the catalog as ``<database>.<name>``, for SQL and reporting tools.
+
+        The entries only point at the files. Call this again after each write or new release.
+        """
+        catalog = self.spark.catalog
+        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
+        for name in names:
+            table, partition = f"{database}.{name}", PARTITIONED_BY.get(name)
+            if catalog.tableExists(table):
+                if catalog.getTable(table).tableType != "EXTERNAL":
+                    raise ValueError(f"{table} is not an external table, so it is left alone")
+                self.spark.sql("DROP TABLE IDENTIFIER(?)", [table])
+            columns, layout = TABLES[name].toDDL(), f"PARTITIONED BY ({partition})"
+            path = Folder(self.spark, self.path(name)).location
+            self.spark.sql(
+                f"CREATE TABLE IDENTIFIER(?) ({columns}) USING parquet OPTIONS (path ?) "
+                + (layout if partition else ""),
+                [table, path],
             )
+            if partition:
+                catalog.recoverPartitions(table)
+
+
+def _declared(name: str, rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(*TABLES[name].names)
+
 
-    @staticmethod
-    def _declared(name: str, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*TABLES[name].names)
+def _writer(name: str, rows: DataFrame) -> DataFrameWriter:
+    writer = _declared(name, rows).write.options(**_WRITE_OPTIONS)
+    return writer.partitionBy(PARTITIONED_BY[name]) if name in PARTITIONED_BY else writer
 
 
 def read_tables(spark: SparkSession, location: str, *names: str) -> list[DataFrame]:

@@ -17,7 +17,7 @@ from petrilake.plans.silver import parse_coverage, parse_indicators, parse_recor
 from petrilake.schemas import DOUBLE, LONG, SILVER, TEXT, TIME, schema
 from petrilake.sources import families
 from petrilake.sources.deliveries import drop_lines, latest_drops
-from petrilake.sources.storage import Folder
+from petrilake.sources.storage import Folder, literal
 from petrilake.sources.versioned import KeyedTable
 from petrilake.sources.workspace import checkpoint
 from petrilake.streaming.job import KeyedStreamJob
@@ -111,7 +111,7 @@ class SignalHistory(KeyedStreamJob):
         """The stored rows, marked with ``file_path``, ``version`` and ``line_no``."""
         folder = Folder(self.spark, f"{self.location}/history")
         columns = [*self.schema, *schema(line_no=LONG, batch=LONG), *families.ANTIBIOTICS.layout]
-        paths = [folder.literal] if folder.exists() else []
+        paths = [literal(folder.location)] if folder.exists() else []
         rows = self.spark.read.schema(StructType(columns)).parquet(*paths)
         return rows.where(F.col("batch") <= self.table.last_batch()).drop("batch")
 

@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
             # The jobs are too short for the optimising compiler to pay off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         }
     )
     session.sparkContext.setLogLevel("OFF")

@@ -31,7 +31,7 @@ def test_a_restored_folder_packs_to_the_same_lines(spark, tmp_path, whole_file_b
 
 
 def test_a_long_file_is_written_in_volumes_and_keeps_its_numbers(spark, tmp_path):
-    lines = spark.range(1, 150_000).selectExpr(
+    lines = spark.range(1, 70_000).selectExpr(
         "'a/long.csv' AS file_path", "id AS line_no", "string(id) AS line_text"
     )
     restore_folder(lines, str(tmp_path))

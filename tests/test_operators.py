@@ -128,11 +128,13 @@ def test_stencils_connect_what_comparing_all_pairs_connects(spark):
 
 
 def test_a_pause_of_exactly_the_limit_continues_a_session(spark):
-    start, pause = datetime(2025, 1, 1, 0, 10), timedelta(minutes=30)
+    """The session's time zone skips an hour that night, which must make no difference."""
+    start, pause = datetime(2025, 3, 30, 1, 40), timedelta(minutes=30)
     late = start + 3 * pause + timedelta(microseconds=1)
     times = [start, start, start + pause, start + 2 * pause, late]
     events = spark.createDataFrame([("n", time) for time in times], "part string, at timestamp_ntz")
-    sessions = with_session_start(events, "part", "at", pause, spread="at").collect()
+    with settings(spark, {"spark.sql.session.timeZone": "Europe/Berlin"}):
+        sessions = with_session_start(events, "part", "at", pause, spread="at").collect()
     assert Counter(row.session_start for row in sessions) == {start: 4, late: 1}
 
 

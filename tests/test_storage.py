@@ -17,7 +17,7 @@ from tests.support import assert_same_rows, settings
 
 @pytest.fixture
 def table(spark, tmp_path) -> KeyedTable:
-    stored = KeyedTable(spark, str(tmp_path), schema(key=LONG, value=LONG), ["key"], buckets=4)
+    stored = KeyedTable(spark, f"{tmp_path}/[t]", schema(key=LONG, value=LONG), ["key"], buckets=4)
     stored.overwrite(spark.range(40).selectExpr("id AS key", "0L AS value"))
     return stored
 
@@ -56,8 +56,10 @@ def test_a_change_that_stops_leaves_the_table_as_it_was(spark, table):
 
 
 def test_all_rows_can_be_replaced_by_none(spark, table):
+    assert table.superseded_folders() == []
     table.replace(spark.range(40).toDF("key"), table.read().limit(0))
     assert table.read().isEmpty()
+    assert len(table.superseded_folders()) == 2
 
 
 def test_working_files_go_to_the_folder_that_the_session_names(spark):
