@@ -24,24 +24,39 @@ RESISTANCE = "pathogen_antibiotic_coverage"
 
 
 def pathogen_volume_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all pathogens by isolates within each year."""
+    """Rank all pathogens by isolates within each year.
+
+    One row per year and pathogen, with its share of the year. Equal volumes share a rank, and none
+    is skipped.
+    """
     return volume.pathogen_ranks(read_table(spark, data_dir, PATHOGENS))
 
 
 def pathogen_monitoring_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how thoroughly each pathogen is monitored."""
+    """Show how thoroughly each pathogen is monitored.
+
+    One row per pathogen: the years and specimens covered, the shares of tested isolates and of
+    thorough areas, and the number of drugs tested.
+    """
     return volume.monitoring_profile(*read_tables(spark, data_dir, PATHOGENS, RESISTANCE))
 
 
 def reporting_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far a few large reporters dominate the global figures."""
+    """Measure how far a few large reporters dominate the global figures.
+
+    One row per year and infection type: the share of the five largest areas, and how few areas
+    supply 80% of the isolates.
+    """
     return volume.concentration(read_table(spark, data_dir, COVERAGE))
 
 
 def approx_distinct_members(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store a sketch per year, and estimate from those the pathogens and pairs of every span."""
+    """Store a sketch per year, and estimate from those the pathogens and pairs of every span.
+
+    One row per span of years. Distinct counts don't add up across years, but sketches merge.
+    """
     summaries = Layer.at(spark, output, "summaries")
     resistance = read_table(spark, data_dir, RESISTANCE)
     summaries.overwrite("member_sketches", sketches.yearly_sketches(resistance))
@@ -49,75 +64,134 @@ def approx_distinct_members(
 
 
 def surveillance_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the areas that take part but fail to deliver well-tested data."""
+    """List the areas that take part but fail to deliver well-tested data.
+
+    One row per area whose latest listed year has no isolates or under 80% of them tested, with its
+    record of silent, weak and good years.
+    """
     return gaps.blind_spots(read_table(spark, data_dir, COVERAGE))
 
 
 def missing_coverage_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every area, infection type and year without reported isolates."""
+    """List every area, infection type and year without reported isolates.
+
+    A cell is ``absent`` without any row, ``blank`` if its rows hold no count, and otherwise
+    ``zero``.
+    """
     return gaps.missing_cells(read_table(spark, data_dir, COVERAGE))
 
 
 def area_reporting_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each area's unbroken runs of reporting years."""
+    """Find each area's unbroken runs of reporting years.
+
+    One row per area, infection type and run. ``is_current`` tells steady reporters from lapsed
+    ones.
+    """
     return gaps.reporting_streaks(read_table(spark, data_dir, COVERAGE))
 
 
 def gap_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the areas that fall into, stay in or climb out of a gap each year."""
+    """Count the areas that fall into, stay in or climb out of a gap each year.
+
+    One row per year and pair of states, among ``absent``, ``gap`` and ``covered``. A steady number
+    of gaps can hide much movement.
+    """
     return gaps.state_transitions(read_table(spark, data_dir, COVERAGE))
 
 
 def reliability_floor_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what the reliability mask would keep at floors from 0 to 100."""
+    """Show what the reliability mask would keep at floors from 0 to 100.
+
+    One row per year and floor, with the areas and isolates that remain, for choosing a floor
+    knowingly.
+    """
     return gaps.floor_sweep(*read_tables(spark, data_dir, COVERAGE, INDICATORS))
 
 
 def gap_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the last year's gaps from the earlier years."""
+    """Predict the last year's gaps from the earlier years.
+
+    One row per area with its last three states and the predicted ``gap_risk``. The last year is
+    kept out of training, so it shows how well support could be aimed in advance.
+    """
     return gap_risk.backtest_gap_risk(read_table(spark, data_dir, COVERAGE))
 
 
 def area_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn four peer groups of areas from testing diligence and volume."""
+    """Learn four peer groups of areas from testing diligence and volume.
+
+    One row per area that has both features. An area is better judged against its peers than against
+    one threshold for all.
+    """
     return clusters.peer_groups(clusters.area_features(read_table(spark, data_dir, COVERAGE)))
 
 
 def approx_density_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise testing density as five numbers per year and infection type."""
+    """Summarise testing density as five numbers per year and infection type.
+
+    Density has a long tail, which a mean hides. The extremes are exact and the quartiles come from
+    a sketch of bounded size.
+    """
     return density.five_numbers(read_table(spark, data_dir, COVERAGE))
 
 
 def clipped_testing_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give testing density with its outliers removed."""
+    """Give testing density with its outliers removed.
+
+    One unit slip can dominate a mean. Per year and infection type, values more than three
+    deviations out on a log scale are removed until none is left.
+    """
     return density.clipped_density(read_table(spark, data_dir, COVERAGE))
 
 
 def emerging_threats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick each year's 20 pathogen-antibiotic pairs whose resistance rose most."""
+    """Pick each year's 20 pathogen-antibiotic pairs whose resistance rose most.
+
+    Only pairs with a rate in both years compete, so one that is merely new is no threat.
+    """
     return trends.steepest_rises(read_table(spark, data_dir, RESISTANCE))
 
 
 def weighted_resistance_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much small samples distort the raw resistance average."""
+    """Show how much small samples distort the raw resistance average.
+
+    One row per year and antibiotic: the plain mean beside the mean and median weighted by isolates
+    tested.
+    """
     return trends.sample_size_bias(read_table(spark, data_dir, RESISTANCE))
 
 
 def mix_adjusted_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Separate the real yearly change in resistance from changes in what was reported."""
+    """Separate the real yearly change in resistance from changes in what was reported.
+
+    Adding resistant pathogens to a programme raises the raw mean by itself. One row per year, with
+    the effect that remains when each series is compared only with itself.
+    """
     return trends.mix_adjusted_years(read_table(spark, data_dir, RESISTANCE))
 
 
 def resistance_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Project next year's resistance for every series."""
+    """Project next year's resistance for every series.
+
+    One row per specimen, pathogen and antibiotic with at least three years: the slope of a straight
+    line, and its next value limited to 0-100.
+    """
     return trends.linear_forecast(read_table(spark, data_dir, RESISTANCE))
 
 
 def resistance_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put a resampled 95% interval around each point of the resistance trend."""
+    """Put a resampled 95% interval around each point of the resistance trend.
+
+    One row per year and specimen, for telling real shifts from noise. Reruns give the same
+    intervals.
+    """
     return bootstrap.mean_intervals(read_table(spark, data_dir, RESISTANCE))
 
 
 def resistance_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the missing years of every series with learned estimates."""
+    """Fill the missing years of every series with learned estimates.
+
+    One row per series and year. No estimate has seen its own year, so the observed cells measure
+    its error.
+    """
     return imputation.impute_years(read_table(spark, data_dir, RESISTANCE))

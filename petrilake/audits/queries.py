@@ -17,7 +17,11 @@ from petrilake.sources.tables import Layer, read_table, read_tables
 def landing_file_inventory(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Catalogue the landing folder: each file's family, name attributes and amount of data."""
+    """Catalogue the landing folder: each file's family, name attributes and amount of data.
+
+    A misnamed file is skipped by every load without an error. Here it shows up with family
+    ``other``.
+    """
     findings = Layer.at(spark, output, "audits")
     landed = read_table(spark, data_dir, "landing_lines")
     with unpacked(landed) as landing, preferring(spark, SMALL_FILES):
@@ -28,7 +32,11 @@ def landing_file_inventory(
 def duplicate_file_audit(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store a manifest of fingerprints of the landed files, and find those saved twice."""
+    """Store a manifest of fingerprints of the landed files, and find those saved twice.
+
+    A file saved under two names is loaded twice. One row per file, with the number of files that
+    hold the same lines and the first of their paths.
+    """
     findings = Layer.at(spark, output, "audits")
     landed = read_table(spark, data_dir, "landing_lines")
     findings.overwrite("landing_manifest", files.file_fingerprints(landed))
@@ -36,72 +44,122 @@ def duplicate_file_audit(
 
 
 def header_layout_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag files whose header differs from the usual one of their family."""
+    """Flag files whose header differs from the usual one of their family.
+
+    One row per loaded file, judged ``usual``, ``reordered``, ``different`` or ``missing``. Case,
+    spaces and punctuation are ignored.
+    """
     return files.header_verdicts(read_table(spark, data_dir, "landing_lines"))
 
 
 def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which areas' coverage figures the deliveries add, remove or revise."""
+    """Show which areas' coverage figures the deliveries add, remove or revise.
+
+    One row per delivered file and area that differs, for review before a release is loaded.
+    """
     return files.coverage_changes(*read_tables(spark, data_dir, "landing_lines", "export_drops"))
 
 
 def dropped_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every landed line, and reveal data that the line filters throw away."""
+    """Account for every landed line, and reveal data that the line filters throw away.
+
+    One row per family and outcome. ``data_like`` lines under ``preamble`` or ``header`` are lost
+    data.
+    """
     return lines.line_outcomes(read_table(spark, data_dir, "landing_lines"))
 
 
 def malformed_line_quarantine(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Set aside the lines that would load shifted or silently emptied, and return them."""
+    """Set aside the lines that would load shifted or silently emptied, and return them.
+
+    Each comes with its file, number and first fault: too few or too many cells, a bad number, or no
+    year. The lines that pass are stored beside them.
+    """
     landed = read_table(spark, data_dir, "landing_lines")
     quarantined, _ = lines.quarantine_lines(landed, Layer.at(spark, output, "audits"))
     return quarantined
 
 
 def numeric_cell_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every numeric field of the exports."""
+    """Profile every numeric field of the exports.
+
+    Silver shows only that a cell is null. This tells, per family and column, whether it was absent,
+    empty, ``NA``, a dash or unreadable, and the range of the rest.
+    """
     return lines.cell_profile(read_table(spark, data_dir, "landing_lines"))
 
 
 def indicator_section_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the sections of the stacked indicator reports with their size and percentage total."""
+    """List the sections of the stacked indicator reports with their size and percentage total.
+
+    It exposes what the load hides: titles without entries, entries without a title, and shares that
+    don't add up.
+    """
     return lines.section_index(read_table(spark, data_dir, "landing_lines"))
 
 
 def decode_area_escapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode every escaped character in area names, and count the spellings that then agree."""
+    """Decode every escaped character in area names, and count the spellings that then agree.
+
+    The portal writes characters as ``<U+00E9>``, and the load repairs only one known name. One row
+    per distinct name.
+    """
     return spellings.decoded_names(read_table(spark, data_dir, "coverage_maps"))
 
 
 def area_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the spellings of each area and name the most used one."""
+    """Group the spellings of each area and name the most used one.
+
+    One row per distinct name. Names belong together if a chain of single typing slips, or of
+    differences in case and padding, connects them.
+    """
     return spellings.spelling_groups(read_table(spark, data_dir, "coverage_maps"))
 
 
 def false_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the critical gaps that exist only because an area is spelled in several ways."""
+    """List the critical gaps that exist only because an area is spelled in several ways.
+
+    One row per spelling and year that is red on the map although the area as a whole is not.
+    """
     return spellings.false_gaps(read_table(spark, data_dir, "coverage_maps"))
 
 
 def repeated_grain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find resistance rows that share a grain and so weigh more than once in averages."""
+    """Find resistance rows that share a grain and so weigh more than once in averages.
+
+    One row per repeated year, specimen, pathogen and antibiotic. More than one of ``versions``
+    means that the figures conflict.
+    """
     return tables.repeated_grains(read_table(spark, data_dir, "pathogen_antibiotic_coverage"))
 
 
 def orphan_member_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the names that find no dimension key."""
+    """List the names that find no dimension key.
+
+    Their rows lose a slicer in gold, or are dropped if it is the antibiotic. One row per table,
+    column and name, with the rows affected.
+    """
     sources = [fact.source for fact in tables.KEYED_FACTS]
     return tables.orphan_members({name: read_table(spark, data_dir, name) for name in sources})
 
 
 def value_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the impossible figures in the silver tables, rule by rule."""
+    """Count the impossible figures in the silver tables, rule by rule.
+
+    The rules cover negative counts, more tests than isolates, rates outside 0-100, and quartiles or
+    funnel stages out of order.
+    """
     checked = {name: read_table(spark, data_dir, name) for name in tables.VALUE_RULES}
     return tables.rule_violations(checked)
 
 
 def macro_pathogen_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile isolate totals between the summary, per-pathogen and per-area reports."""
+    """Reconcile isolate totals between the summary, per-pathogen and per-area reports.
+
+    All three should count the same isolates, so a difference points to missing or repeated files.
+    One row per year and specimen.
+    """
     reports = ("macro_coverage", "pathogen_infection_coverage", "coverage_maps")
     return tables.isolate_reconciliation(*read_tables(spark, data_dir, *reports))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 from collections import defaultdict
 from collections.abc import Callable, Sequence
@@ -107,6 +108,12 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return query(spark, args.tables, output=args.output)
 
 
+def _described(name: str | None) -> str:
+    if name:
+        return inspect.getdoc(QUERIES[name])
+    return "\n".join(f"{each:32}{_described(each).splitlines()[0]}" for each in QUERIES)
+
+
 def _assignment(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -117,7 +124,8 @@ def _assignment(text: str) -> tuple[str, str]:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="petrilake", description=__doc__)
     commands = parser.add_subparsers(dest="name", required=True)
-    commands.add_parser("list", help="List the ready-made queries.")
+    listing = commands.add_parser("list", help="List the ready-made queries, or describe one.")
+    listing.add_argument("query", nargs="?", choices=QUERIES, metavar="query")
     assignments = {"type": _assignment, "action": "append", "default": []}
 
     def add(name: str, command: Command, *positionals: str) -> argparse.ArgumentParser:
@@ -163,12 +171,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command, and return the exit status."""
     args = _parser().parse_args(arguments)
     if args.name == "list":
-        for name, query in QUERIES.items():
-            print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
+        print(_described(args.query))
         return 0
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("petrilake").setLevel(logging.INFO)
     try:
         result = args.command(start_session(), args)
-    except (FileNotFoundError, IntegrityError, ValueError) as refusal:
+    except (FileExistsError, FileNotFoundError, IntegrityError, ValueError) as refusal:
         print(f"petrilake: {refusal}", file=sys.stderr)
         return 1
     if args.save:

@@ -56,14 +56,23 @@ def _fact(spark: SparkSession, data_dir: str, output: str | None, fact: model.Fa
 def bronze_landing_archive(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Archive every delivery unaltered, and list each stored file's size and checksum."""
+    """Archive every delivery unaltered, and list each stored file's size and checksum.
+
+    The archive is the evidence behind every published figure, so re-sent and empty files are kept
+    too, with their byte order marks and line ends. Running again into the same ``output`` adds no
+    file.
+    """
     archive = Archive(spark, output or new_location(spark, "archive"))
     archive.add(read_table(spark, data_dir, "export_drops"))
     return archive.manifest().drop("landed_at")
 
 
 def archive_replay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Archive the deliveries, rebuild silver from the verified raw files, and total it up."""
+    """Archive the deliveries, rebuild silver from the verified raw files, and total it up.
+
+    This proves that the archive alone is enough to recover from a lost or faulty load. Each path's
+    latest delivery is used, and a file that fails its checksum stops the job.
+    """
     location = output or new_location(spark, "replay")
     archive = Archive(spark, f"{location}/archive")
     archive.add(read_table(spark, data_dir, "export_drops"))
@@ -71,114 +80,184 @@ def archive_replay(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def ordered_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break every delivery into numbered lines, whatever its line ends."""
+    """Break every delivery into numbered lines, whatever its line ends.
+
+    Stacked reports and error messages depend on a line's physical position. Lines count from 1
+    within each delivery, and empty ones stay.
+    """
     return drop_lines(read_table(spark, data_dir, "export_drops").drop("landed_at"))
 
 
 def silver_coverage_maps(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Load the per-area coverage exports, taking year and infection type from the file names."""
+    """Load the per-area coverage exports, taking year and infection type from the file names.
+
+    One row per data line, repeats included. A name without a year gives a null year, and one
+    without a known specimen code the infection type ``Unknown``.
+    """
     return _silver_table(spark, data_dir, output, "coverage_maps")
 
 
 def silver_macro_coverage(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Load the yearly testing volumes per specimen."""
+    """Load the yearly testing volumes per specimen.
+
+    One row per data line. Specimens get the same readable labels as the coverage table, so that the
+    two can be compared; an unknown code is its own label.
+    """
     return _silver_table(spark, data_dir, output, "macro_coverage")
 
 
 def silver_pathogen_antibiotic(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Load the counts and resistance spreads per pathogen and antibiotic."""
+    """Load the counts and resistance spreads per pathogen and antibiotic.
+
+    This table is the source of every resistance figure. One row per data line, of any year; a
+    footnote becomes a row of nulls.
+    """
     return _silver_table(spark, data_dir, output, "pathogen_antibiotic_coverage")
 
 
 def silver_pathogen_infection(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Load the counts and resistance spreads per pathogen and infection type."""
+    """Load the counts and resistance spreads per pathogen and infection type.
+
+    One row per data line, of any year. Isolates are counted once here, not once per antibiotic, so
+    pathogen volumes come from this table.
+    """
     return _silver_table(spark, data_dir, output, "pathogen_infection_coverage")
 
 
 def silver_system_indicators(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Load the stacked indicator reports, carrying each section title down to its entries."""
+    """Load the stacked indicator reports, carrying each section title down to its entries.
+
+    A line without a comma is a title. One row per other line, named after the nearest title above
+    it in its file, or after the file's first line where there is none.
+    """
     return _silver_table(spark, data_dir, output, "system_indicators")
 
 
 def silver_reporting_status(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Load the yearly counts of existing, enrolled and reporting areas."""
+    """Load the yearly counts of existing, enrolled and reporting areas.
+
+    One row per data line. Quotes are not removed here, so a quoted number reads as null.
+    """
     return _silver_table(spark, data_dir, output, "cta_reporting_status")
 
 
 def bronze_to_silver_load(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Load all six silver tables, and report their control totals."""
+    """Load all six silver tables, and report their control totals.
+
+    One row per table as read back, for reconciling one run with another. The job fails unless all
+    six are written.
+    """
     with unpacked(read_table(spark, data_dir, "landing_lines")) as landing:
         silver = load_silver(spark, landing, output or new_location(spark, "silver"))
     return control_totals(silver, SILVER)
 
 
 def coverage_quoted_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the coverage exports with CSV quoting, so that a comma in a name shifts no figure."""
+    """Parse the coverage exports with CSV quoting, so that a comma in a name shifts no figure.
+
+    One row per data line, with its file and number. A line with broken quoting is marked as not
+    ``well_formed`` and gives no values.
+    """
     return parse_quoted(read_table(spark, data_dir, "landing_lines"), MAPS)
 
 
 def wide_capacity_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Melt the wide capacity reports into one row per area and year."""
+    """Melt the wide capacity reports into one row per area and year.
+
+    The year columns differ from file to file, so the reports cannot be filtered by year as they
+    are. A missing or unreadable count is null, and its row stays.
+    """
     return melt_capacity(read_table(spark, data_dir, "landing_lines"))
 
 
 def dim_geography(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build the area dimension."""
+    """Build the area dimension.
+
+    Every distinct area name of any year, the empty one included, numbered from 1 in code point
+    order. Names compare exactly, so each spelling is a member of its own.
+    """
     return _dimension(spark, data_dir, output, model.GEOGRAPHY)
 
 
 def dim_infection(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build the infection dimension from the specimen codes of the coverage data."""
+    """Build the infection dimension from the specimen codes of the coverage data.
+
+    Three facts share it, which is what lets one slicer filter them all. Codes are numbered from 1
+    in code point order.
+    """
     return _dimension(spark, data_dir, output, model.INFECTION)
 
 
 def dim_pathogen(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build the pathogen dimension."""
+    """Build the pathogen dimension.
+
+    Its members are the pathogens of the pathogen-by-antibiotic table, of any year, numbered from 1
+    in code point order.
+    """
     return _dimension(spark, data_dir, output, model.PATHOGEN)
 
 
 def dim_antibiotic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build the antibiotic dimension, which has no empty member."""
+    """Build the antibiotic dimension, which has no empty member.
+
+    An empty name marks a row that is about no particular drug. All other names are numbered from 1
+    in code point order.
+    """
     return _dimension(spark, data_dir, output, model.ANTIBIOTIC)
 
 
 def fact_country_coverage(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Build the coverage fact by year, area and infection type."""
+    """Build the coverage fact by year, area and infection type.
+
+    One row per silver row of the window, with keys in place of names and null in place of
+    non-finite floats. The two dimensions are written with it.
+    """
     return _fact(spark, data_dir, output, model.COVERAGE_FACT)
 
 
 def fact_global_pathogen(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Build the monitoring fact by year, infection type and pathogen."""
+    """Build the monitoring fact by year, infection type and pathogen.
+
+    One row per silver row of the window. Its dimensions come from other tables, so a name may find
+    no key; the row stays, to count in totals.
+    """
     return _fact(spark, data_dir, output, model.PATHOGEN_FACT)
 
 
 def fact_global_amr(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build the resistance fact, leaving out rows without an antibiotic."""
+    """Build the resistance fact, leaving out rows without an antibiotic.
+
+    One row per remaining silver row of the window, keyed by infection type, pathogen and
+    antibiotic. The three dimensions are written with it.
+    """
     return _fact(spark, data_dir, output, model.RESISTANCE_FACT)
 
 
 def fact_system_capacity(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Publish the enrolment and reporting counts of the reporting window."""
+    """Publish the enrolment and reporting counts of the reporting window.
+
+    One row per silver row, unchanged. The year is this fact's only slicer.
+    """
     return _fact(spark, data_dir, output, model.CAPACITY_FACT)
 
 
@@ -188,7 +267,11 @@ def silver_to_gold_load(
     output: str | None = None,
     window: ReportingWindow = DEFAULT_WINDOW,
 ) -> DataFrame:
-    """Build five dimensions and five facts, and report their control totals."""
+    """Build five dimensions and five facts, and report their control totals.
+
+    One row per table as read back. The facts are keyed by the dimensions of the same run; the
+    indicators have no year and are copied whole.
+    """
     gold = load_gold(spark, data_dir, output or new_location(spark, "gold"), window)
     return control_totals(gold, GOLD).drop("text_chars")
 
@@ -196,7 +279,10 @@ def silver_to_gold_load(
 def star_schema_integrity(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Build the star schema, and check its keys and row counts against the silver tables."""
+    """Build the star schema, and check its keys and row counts against the silver tables.
+
+    One row per table and check. Any ``violations`` mean that the schema must not be published.
+    """
     gold = load_gold(spark, data_dir, output or new_location(spark, "gold"))
     return integrity_findings(Layer(spark, data_dir), gold, DEFAULT_WINDOW)
 
@@ -207,7 +293,11 @@ def lakehouse_full_refresh(
     output: str | None = None,
     window: ReportingWindow = DEFAULT_WINDOW,
 ) -> DataFrame:
-    """Refresh silver and gold from the raw exports, and report the headline measures."""
+    """Refresh silver and gold from the raw exports, and report the headline measures.
+
+    One row per year and infection type, read from the published release: the fact rows behind it,
+    coverage, resistance, reporting and reliability.
+    """
     lakehouse = Lakehouse(spark, output or new_location(spark, "lakehouse"))
     with unpacked(read_table(spark, data_dir, "landing_lines")) as landing:
         gold = lakehouse.refresh(landing, window)
@@ -220,7 +310,11 @@ def new_release_rebuild(
     output: str | None = None,
     window: ReportingWindow = ReportingWindow(DEFAULT_WINDOW.first, DEFAULT_WINDOW.last + 1),
 ) -> DataFrame:
-    """Apply a release's new and revised files, rebuild with a wider window and sum up each year."""
+    """Apply a release's new and revised files, rebuild with a wider window and sum up each year.
+
+    Each path's latest delivery stands in for the landed file, and an empty one withdraws it. One
+    row per year of the new window, read from the published release.
+    """
     lines, drops = read_tables(spark, data_dir, "landing_lines", "export_drops")
     lakehouse = Lakehouse(spark, output or new_location(spark, "lakehouse"))
     return yearly_summary(lakehouse.refresh(WithDeliveries(LineTable(lines), drops), window))
@@ -229,7 +323,11 @@ def new_release_rebuild(
 def release_restatements(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Publish a release before and after the deliveries, and show how the headlines move."""
+    """Publish a release before and after the deliveries, and show how the headlines move.
+
+    Revised files change figures that readers have already quoted. One row per year, infection type
+    and measure, with its ``earlier`` and ``later`` value and the ``change``.
+    """
     lines, drops = read_tables(spark, data_dir, "landing_lines", "export_drops")
     lakehouse = Lakehouse(spark, output or new_location(spark, "lakehouse"))
     earlier = lakehouse.refresh(LineTable(lines))
@@ -239,7 +337,11 @@ def release_restatements(
 def refresh_restart_after_failure(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Rehearse a refresh that stops midway, showing that gold stays readable until the restart."""
+    """Rehearse a refresh that stops midway, showing that gold stays readable until the restart.
+
+    One row per run and gold table. The failed second run must show the totals of the first, and the
+    third those of an undisturbed load of the updated files.
+    """
     lines, drops = read_tables(spark, data_dir, "landing_lines", "export_drops")
     lakehouse = Lakehouse(spark, output or new_location(spark, "lakehouse"))
     landed = LineTable(lines)
@@ -247,7 +349,11 @@ def refresh_restart_after_failure(
 
 
 def coverage_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the coverage table, then merge the delivered figures into it."""
+    """Store the coverage table, then merge the delivered figures into it.
+
+    For each year, infection type and area, the last delivered line replaces all stored rows. The
+    whole merged table is returned, each row marked ``kept``, ``updated`` or ``inserted``.
+    """
     coverage, drops = read_tables(spark, data_dir, "coverage_maps", "export_drops")
     table = MergedCoverage(spark, output or new_location(spark, "coverage"))
     table.store(coverage)
@@ -258,7 +364,11 @@ def coverage_upsert(spark: SparkSession, data_dir: str, output: str | None = Non
 def dim_geography_stable_keys(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store the area dimension, then add the delivered areas without renumbering it."""
+    """Store the area dimension, then add the delivered areas without renumbering it.
+
+    A rebuild would shift keys and so invalidate every stored fact. Newcomers take the next free
+    keys instead, and are marked ``is_new``.
+    """
     tables, gold, areas = Layer(spark, data_dir), Layer.at(spark, output, "gold"), model.GEOGRAPHY
     existing = build_dimension(tables.read(areas.source), areas)
     gold.overwrite(areas.table, existing.rows)
@@ -272,7 +382,11 @@ def fact_new_year_load(
     output: str | None = None,
     year: int = DEFAULT_WINDOW.last + 1,
 ) -> DataFrame:
-    """Store the resistance fact, load one more year twice, and report control totals per year."""
+    """Store the resistance fact, load one more year twice, and report control totals per year.
+
+    A new year should not cost a rewrite of the earlier ones. The second load is what a retry would
+    do, and must double nothing.
+    """
     silver, gold = Layer(spark, data_dir), Layer.at(spark, output, "gold")
     write_gold(gold, star_tables(silver, [model.RESISTANCE_FACT]))
     for _ in range(2):

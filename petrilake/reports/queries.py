@@ -45,99 +45,169 @@ SCORECARD = ReportRequest(
 
 
 def active_reporting_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of enrolled areas that submitted data, per year and overall."""
+    """The share of enrolled areas that submitted data, per year and overall.
+
+    Enrolment alone overstates a programme's reach. One row per year and a ``total``, which is a
+    ratio of sums.
+    """
     return capacity.active_reporting_by_period(read_table(spark, data_dir, REPORTING))
 
 
 def implementation_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Laboratory readiness per indicator and overall."""
+    """Laboratory readiness per indicator and overall.
+
+    It is the summed percentage of rows marked exactly ``Available``, over 100, and the first
+    ingredient of the reliability score. The overall row has ``is_total`` set.
+    """
     return capacity.readiness_by_indicator(read_table(spark, data_dir, INDICATORS))
 
 
 def reporting_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How areas drop off from existing to enrolled, reporting and testing well."""
+    """How areas drop off from existing to enrolled, reporting and testing well.
+
+    One row per year and stage, with its share of all areas and of the stage before, to show where a
+    programme loses its members.
+    """
     return capacity.funnel(read_table(spark, data_dir, REPORTING))
 
 
 def system_capacity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether enrolment, activity and quality improve from year to year."""
+    """Whether enrolment, activity and quality improve from year to year.
+
+    One row per year with the three rates and their change, which is null if either year lacks the
+    rate.
+    """
     return capacity.capacity_trend(read_table(spark, data_dir, REPORTING))
 
 
 def ast_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of isolates tested for susceptibility, per year and area."""
+    """The share of isolates tested for susceptibility, per year and area.
+
+    Resistance rates mean little where few isolates are tested. Both sums come with the ratio, so a
+    share above 1 can be traced to its counts.
+    """
     return coverage.completeness_by_area(read_table(spark, data_dir, COVERAGE))
 
 
 def testing_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean isolates per million people, per area and infection type."""
+    """Mean isolates per million people, per area and infection type.
+
+    This is an area's surveillance footprint. The mean is unweighted, and ``value_count`` tells how
+    many figures are behind it.
+    """
     return coverage.density_by_area(read_table(spark, data_dir, COVERAGE))
 
 
 def critical_surveillance_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag every area and year with both scarce and incomplete testing."""
+    """Flag every area and year with both scarce and incomplete testing.
+
+    This feeds the gap map, so every known area has a row and a colour in every year. A year without
+    data counts as a gap.
+    """
     return coverage.gap_map(read_table(spark, data_dir, COVERAGE))
 
 
 def data_reliability_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each area's data can be trusted."""
+    """How far each area's data can be trusted.
+
+    One row per known area, over the whole window: laboratory readiness, testing completeness and
+    testing density, and the score that weighs them 40, 40 and 20.
+    """
     return coverage.reliability_by_area(*read_tables(spark, data_dir, COVERAGE, INDICATORS))
 
 
 def coverage_measures_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The coverage measures for every combination of year, area and infection slicers."""
+    """The coverage measures for every combination of year, area and infection slicers.
+
+    Ratios cannot be added up from finer cells, so a dashboard needs its totals precomputed. The
+    ``by_`` columns tell a total from a null member.
+    """
     return coverage.coverage_cube(*read_tables(spark, data_dir, COVERAGE, INDICATORS))
 
 
 def resistance_median_avg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean resistance, drilling from the total through specimen and pathogen to antibiotic."""
+    """Mean resistance, drilling from the total through specimen and pathogen to antibiotic.
+
+    This is the raw figure, adjusted for nothing. ``depth`` runs from 0 for the grand total to 3,
+    and every level is a mean over rows.
+    """
     return resistance.resistance_rollup(read_table(spark, data_dir, RESISTANCE))
 
 
 def resistance_yoy_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pathogen's shift in mean resistance from year to year."""
+    """Each pathogen's shift in mean resistance from year to year.
+
+    One row per pathogen and year of the window. A missing side counts as zero, so a first year
+    shows its own value and a skipped year the negated one before.
+    """
     return resistance.yearly_change(read_table(spark, data_dir, RESISTANCE))
 
 
 def resistance_heatmap(
     spark: SparkSession, data_dir: str, key_drugs: Sequence[str] = KEY_DRUGS
 ) -> DataFrame:
-    """Mean resistance per pathogen, with one column per key drug."""
+    """Mean resistance per pathogen, with one column per key drug.
+
+    Two more columns hold the other drugs and all drugs. An untested pair is null, never zero.
+    """
     return resistance.heatmap(read_table(spark, data_dir, RESISTANCE), key_drugs)
 
 
 def strict_resistance_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw trend of each infection type beside the one masked for weak data."""
+    """The raw trend of each infection type beside the one masked for weak data.
+
+    A drop in laboratory quality can look like a spike in resistance. One row per infection type and
+    year; ``strict_trend`` is null where the reliability score is below its floor.
+    """
     tables = read_tables(spark, data_dir, RESISTANCE, COVERAGE, INDICATORS)
     return resistance.strict_trend_by_specimen(*tables)
 
 
 def strict_trend_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The global trend, shown for each area only in years when its own data is reliable."""
+    """The global trend, shown for each area only in years when its own data is reliable.
+
+    One row per known area and year, with the score that decides it. Resistance is not reported by
+    area, so unmasked areas share the year's figure.
+    """
     tables = read_tables(spark, data_dir, RESISTANCE, COVERAGE, INDICATORS)
     return resistance.strict_trend_per_area(*tables)
 
 
 def overview_page(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All headline measures side by side, per year and in total."""
+    """All headline measures side by side, per year and in total.
+
+    This feeds a dashboard's first page and its pair of raw and masked trend lines.
+    """
     tables = read_tables(spark, data_dir, COVERAGE, RESISTANCE, REPORTING, INDICATORS)
     return overview.overview(*tables)
 
 
 def drill_across_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measures of four facts of different grain, per year, specimen and pathogen."""
+    """Measures of four facts of different grain, per year, specimen and pathogen.
+
+    Joining the facts row by row would multiply them, so each is aggregated first. Names that are in
+    no dimension fall together under null.
+    """
     tables = read_tables(spark, data_dir, PATHOGENS, RESISTANCE, COVERAGE, REPORTING)
     return overview.drill_across(*tables)
 
 
 def selection_coverage_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coverage, reporting and reliability under every saved filter."""
+    """Coverage, reporting and reliability under every saved filter.
+
+    One row per selection, even one that matches nothing. Its pathogen and antibiotic lists have no
+    effect, because these facts lack both.
+    """
     tables = read_tables(spark, data_dir, SELECTIONS, COVERAGE, REPORTING, INDICATORS)
     return selections.coverage_by_selection(*tables)
 
 
 def selection_resistance_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean resistance and its yearly change under every saved filter."""
+    """Mean resistance and its yearly change under every saved filter.
+
+    One row per selection. The mean over all its years is compared with the year before the last of
+    them, selected or not.
+    """
     tables = read_tables(spark, data_dir, SELECTIONS, RESISTANCE, COVERAGE)
     return selections.resistance_by_selection(*tables)
 
@@ -145,5 +215,9 @@ def selection_resistance_measures(spark: SparkSession, data_dir: str) -> DataFra
 def measures_for_any_slicers(
     spark: SparkSession, data_dir: str, request: ReportRequest = SCORECARD
 ) -> DataFrame:
-    """Build the star schema and answer a report request from it."""
+    """Build the star schema and answer a report request from it.
+
+    The request names the measures, slicers, filters and kind of totals. The default is a scorecard
+    that drills from the grand total down to year, infection type and area.
+    """
     return evaluate(load_gold(spark, data_dir, new_location(spark, "gold")), request)

@@ -17,6 +17,9 @@ def inbox_stream(spark: SparkSession, location: str) -> DataFrame:
 
     Spark takes up a path only once, so every upload needs a folder of its own, with any name. That
     is how a file can be sent again. A delivery landed when its file was last changed.
+
+    Move an upload into the inbox only when it is complete. Spark does not see files of zero bytes,
+    so to withdraw a file, send one that holds just a line end.
     """
     folder = Folder(spark, location)
     files = file_stream(spark).load(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -13,6 +14,8 @@ from petrilake.schemas import PARTITIONED_BY, TABLES
 from petrilake.sources.storage import Folder, literal
 from petrilake.sources.workspace import new_location
 
+log = logging.getLogger(__name__)
+
 _BATCH_BYTES_PER_CORE = 128 << 20
 
 # Spark's defaults, which some clusters change and the tables rely on.
@@ -62,9 +65,11 @@ class Layer:
 
     def overwrite(self, name: str, rows: DataFrame) -> None:
         _writer(name, rows).parquet(self.path(name), mode="overwrite")
+        log.info("wrote %s", self.path(name))
 
     def append(self, name: str, rows: DataFrame) -> None:
         _writer(name, rows).parquet(self.path(name), mode="append")
+        log.info("appended to %s", self.path(name))
 
     def replace_year(self, name: str, rows: DataFrame, year: int) -> None:
         """Replace one partition of a table stored by year; no other year's file is touched."""
@@ -76,6 +81,7 @@ class Layer:
         else:
             writer = _writer(name, rows).option("partitionOverwriteMode", "dynamic")
             writer.parquet(self.path(name), mode="overwrite")
+        log.info("replaced %d in %s", year, self.path(name))
 
     def register(self, database: str, names: Iterable[str]) -> None:
         """Enter tables in the catalog as ``<database>.<name>``, for SQL and reporting tools.

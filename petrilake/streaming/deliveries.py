@@ -169,7 +169,8 @@ class RefreshTriggers(KeyedStreamJob):
         return stream.drop("file_text").withColumn("network", names.network("file_path"))
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        # Arrivals are stored by id, so a replayed batch adds none of them twice.
+        # Arrivals are stored by id, so neither a repeat nor a replayed batch adds one twice.
+        batch = batch.distinct()
         self._arrivals.replace(batch.select("network", "drop_id"), batch)
         networks = pinned(batch.select("network").distinct())
         known = keep_keys(self._arrivals.read_around(networks.rows), networks)

@@ -20,7 +20,11 @@ from petrilake.streaming.measures import GapMonitor, ResistanceTrend
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep the coverage table current, each delivery replacing the rows of its own file."""
+    """Keep the coverage table current, each delivery replacing the rows of its own file.
+
+    One row per data line of each file's latest delivery. An older delivery that arrives late
+    changes nothing.
+    """
     job = CoverageIngest(spark, output or new_location(spark, "coverage"))
     return job.catch_up(Layer(spark, data_dir).read_stream("export_drops"))
 
@@ -28,7 +32,11 @@ def stream_file_ingest(spark: SparkSession, data_dir: str, output: str | None =
 def stream_signal_history(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Append each distinct version of the resistance exports to a history, and sum it up."""
+    """Append each distinct version of the resistance exports to a history, and sum it up.
+
+    The history shows what was reported before a revision. One row per file; an identical re-send
+    adds nothing, however late it comes.
+    """
     job = SignalHistory(spark, output or new_location(spark, "history"))
     return job.catch_up(Layer(spark, data_dir).read_stream("export_drops"))
 
@@ -36,7 +44,11 @@ def stream_signal_history(
 def stream_implementation_score(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Keep each network's readiness scores current as its indicator report is delivered anew."""
+    """Keep each network's readiness scores current as its indicator report is delivered anew.
+
+    One row per report and indicator of its latest delivery. An indicator that the report no longer
+    has vanishes.
+    """
     job = ReadinessScores(spark, output or new_location(spark, "readiness"))
     return job.catch_up(Layer(spark, data_dir).read_stream("export_drops"))
 
@@ -44,13 +56,21 @@ def stream_implementation_score(
 def stream_refresh_triggers(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Group deliveries into bursts, so that a release triggers one refresh, not one per file."""
+    """Group deliveries into bursts, so that a release triggers one refresh, not one per file.
+
+    One row per network and burst, which ends after more than 30 quiet minutes. A late delivery may
+    join two bursts.
+    """
     job = RefreshTriggers(spark, output or new_location(spark, "triggers"))
     return job.catch_up(Layer(spark, data_dir).read_stream("export_drops"))
 
 
 def stream_gap_monitor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep a live list of the areas and years in a critical gap."""
+    """Keep a live list of the areas and years in a critical gap.
+
+    Only areas and years with rows are listed, and one that later rows lift out of the gap is
+    withdrawn.
+    """
     job = GapMonitor(spark, output or new_location(spark, "gaps"))
     return job.catch_up(Layer(spark, data_dir).read_stream("coverage_maps"))
 
@@ -58,7 +78,10 @@ def stream_gap_monitor(spark: SparkSession, data_dir: str, output: str | None =
 def stream_resistance_trend(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Keep the resistance trend per antibiotic current, keyed by the infection dimension."""
+    """Keep the resistance trend per antibiotic current, keyed by the infection dimension.
+
+    One row per year, infection key and antibiotic, with its mean, lowest and highest rate so far.
+    """
     tables, location = Layer(spark, data_dir), output or new_location(spark, "trend")
     job = ResistanceTrend(spark, location, tables.read("coverage_maps"))
     return job.catch_up(tables.read_stream("pathogen_antibiotic_coverage"))

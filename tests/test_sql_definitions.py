@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from petrilake.catalogue import QUERIES
@@ -28,13 +30,25 @@ SIZE_DEPENDENT = [
 ]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, datasets, name):
-    def check(dataset: str) -> None:
+@pytest.fixture(scope="class")
+def comparisons(spark, datasets, request):
+    """The selected comparisons, run several at a time because one leaves most cores idle."""
+
+    def compare(name: str, dataset: str) -> None:
         folder = datasets[dataset]
         assert_matches_definition(QUERIES[name](spark, folder), name, folder)
 
-    side_by_side(spark, check, ["usual", "awkward", "empty"])
+    selected = [item for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {item: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+class TestEveryQuery:
+    @pytest.mark.parametrize("dataset", ["usual", "awkward", "empty"])
+    @pytest.mark.parametrize("name", DEFINED)
+    def test_matches_its_definition(self, comparisons, request, name, dataset):
+        comparisons[request.node].result()
 
 
 @pytest.mark.usefixtures("without_broadcasts")
