@@ -68,7 +68,7 @@ def header_verdicts(lines: DataFrame) -> DataFrame:
     The loads read cells by position, so a ``reordered`` header means figures in the wrong columns.
     """
     line, header, usual = F.col("line_text"), F.col("clean_header"), F.col("usual")
-    may_be_header = line.contains(F.col("header_token")) & ~text.is_preamble(line)
+    may_be_header = text.is_header(line, F.col("header_token"))
     first = F.min_by(line, F.when(line.isNotNull(), F.col("line_no")))
     headers = (
         with_family(lines)
@@ -76,7 +76,7 @@ def header_verdicts(lines: DataFrame) -> DataFrame:
         .groupBy("file_path", "family", F.when(may_be_header, line).alias("line_text"))
         .agg(F.min("line_no").alias("line_no"))
         .groupBy("file_path", "family")
-        .agg(F.lower(F.regexp_replace(first, "[^A-Za-z0-9,]", "")).alias("clean_header"))
+        .agg(text.normalise_header(first).alias("clean_header"))
     )
     one_row_per_family = (
         headers.groupBy("family", "clean_header")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from petrilake.audits import files, lines, spellings, tables
+from petrilake.rules import VALUE_RULES
 from petrilake.session import SMALL_FILES, preferring
 from petrilake.sources.landing import unpacked
 from petrilake.sources.tables import Layer, read_table, read_tables
@@ -151,10 +152,20 @@ def value_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     The rules cover negative counts, more tests than isolates, rates outside 0-100, and quartiles or
     funnel stages out of order.
     """
-    checked = {name: read_table(spark, data_dir, name) for name in tables.VALUE_RULES}
+    checked = {name: read_table(spark, data_dir, name) for name in VALUE_RULES}
     return tables.rule_violations(checked)
 
 
+def screening_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how the yearly measures would move if rows with impossible figures were left out.
+
+    One mistyped rate can swamp a year's mean. One row per year and measure, for deciding whether
+    to refresh with screening.
+    """
+    facts = ("coverage_maps", "pathogen_antibiotic_coverage", "cta_reporting_status")
+    return tables.screening_effects(*read_tables(spark, data_dir, *facts))
+
+
 def macro_pathogen_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile isolate totals between the summary, per-pathogen and per-area reports.
 

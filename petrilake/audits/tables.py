@@ -2,51 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from itertools import pairwise
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from petrilake.functions import measures
 from petrilake.functions.arithmetic import finite_floats
-from petrilake.model import FACTS, Fact
+from petrilake.model import CAPACITY_FACT, COVERAGE_FACT, FACTS, RESISTANCE_FACT, Fact
 from petrilake.operators.grids import aggregate_to_rows, named, stack, sum_parts
+from petrilake.plans.gold import fact_rows
 from petrilake.policy import DEFAULT_WINDOW, ReportingWindow
-from petrilake.schemas import AREA_COUNTS, FUNNEL_STAGES, ISOLATE_COUNTS, RATES, STATS
-
-# A rule is a list of comparisons, each saying that its first side is at most its second.
-Rule = list[tuple[str | int, str | int]]
-
-
-def _not_negative(columns: Iterable[str]) -> Rule:
-    return [(0, column) for column in columns]
-
-
-def _percentages(columns: Iterable[str]) -> Rule:
-    return [pair for column in columns for pair in pairwise([0, column, 100])]
-
-
-_STATS_RULES = {
-    "counts_not_negative": _not_negative(AREA_COUNTS | ISOLATE_COUNTS),
-    "tested_within_total": [("total_bcis_ast", "total_bcis"), ("ctas_ast_80", "ctas_reported")],
-    "rates_in_range": _percentages(RATES),
-    "quartiles_ordered": list(pairwise(RATES)),
-}
-VALUE_RULES: dict[str, dict[str, Rule]] = {
-    "coverage_maps": {
-        "counts_not_negative": _not_negative(["total_isolates", "isolates_with_ast"]),
-        "tested_within_total": [("isolates_with_ast", "total_isolates")],
-        "rates_in_range": _percentages(["ast_result"]),
-        "densities_not_negative": _not_negative(["bcis_per_million", "isolates_per_million"]),
-    },
-    "macro_coverage": _STATS_RULES,
-    "pathogen_infection_coverage": _STATS_RULES,
-    "pathogen_antibiotic_coverage": _STATS_RULES,
-    "cta_reporting_status": {
-        "counts_not_negative": _not_negative(FUNNEL_STAGES),
-        "funnel_ordered": list(pairwise(reversed(FUNNEL_STAGES))),
-    },
-}
+from petrilake.rules import VALUE_RULES, Rule, holds, with_verdict
+from petrilake.schemas import STATS
 
 KEYED_FACTS = [fact for fact in FACTS if fact.lookups]
 
@@ -57,23 +25,53 @@ def rule_violations(
     """Per table and rule: the rows it could check, and those that broke it. One scan per table."""
 
     def verdicts(table: str) -> DataFrame:
-        cells = []
-        for name, rule in rules[table].items():
-            # ``least`` skips nulls: it is null if nothing was compared, false if anything failed.
-            holds = F.expr(f"least(NULL, {', '.join(f'{low} <= {high}' for low, high in rule)})")
-            cells.append(
-                {
-                    "table_name": table,
-                    "rule_name": name,
-                    "checked_rows": F.count(holds),
-                    "failed_rows": F.count_if(~holds),
-                }
-            )
+        cells = (
+            {
+                "table_name": table,
+                "rule_name": name,
+                "checked_rows": F.count(holds(rule)),
+                "failed_rows": F.count_if(~holds(rule)),
+            }
+            for name, rule in rules[table].items()
+        )
         return aggregate_to_rows(finite_floats(tables[table]), [], cells)
 
     return stack(*map(verdicts, rules))
 
 
+def screening_effects(
+    coverage: DataFrame,
+    resistance: DataFrame,
+    reporting: DataFrame,
+    window: ReportingWindow = DEFAULT_WINDOW,
+) -> DataFrame:
+    """Each base measure per year, over all rows and over those that break no rule."""
+
+    def compared(
+        rows: DataFrame, fact: Fact, parts: measures.Parts, *aggregates: Callable[..., Column]
+    ) -> DataFrame:
+        judged = with_verdict(fact_rows(rows, fact, window), fact.source).withColumns(parts)
+        possible = F.col("is_possible")
+        cells = (
+            {
+                "measure": measure.__name__,
+                "row_count": F.count("*"),
+                "impossible_rows": F.count_if(~possible),
+                "as_loaded": measure(),
+                "screened": measure(possible),
+            }
+            for measure in aggregates
+        )
+        return aggregate_to_rows(judged, ["report_year"], cells)
+
+    of_coverage = (measures.testing_density, measures.ast_completeness)
+    return stack(
+        compared(coverage, COVERAGE_FACT, measures.coverage_parts(), *of_coverage),
+        compared(resistance, RESISTANCE_FACT, measures.resistance_parts(), measures.resistance_avg),
+        compared(reporting, CAPACITY_FACT, measures.capacity_parts(), measures.active_reporting),
+    )
+
+
 def repeated_grains(resistance: DataFrame) -> DataFrame:
     """Resistance rows that share a grain. ``versions`` is above 1 where their figures conflict."""
     grain = ["report_year", "specimen", "pathogen_name", "antibiotic_name"]

@@ -55,14 +55,16 @@ def _load_year(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Replace one year of a stored star schema."""
     gold = Layer(spark, args.gold)
     load_year(Layer(spark, args.silver), gold, args.year)
-    return yearly_summary(gold)
+    return yearly_summary(gold).orderBy("report_year")
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rebuild silver and gold from a landing folder, and publish them as a release."""
-    lakehouse = Lakehouse(spark, args.lakehouse, with_patterns(dict(args.pattern)), args.verify)
+    tables = with_patterns(dict(args.pattern))
+    lakehouse = Lakehouse(spark, args.lakehouse, tables, args.verify, args.screen)
     refresh = lakehouse.refresh_if_changed if args.if_changed else lakehouse.refresh
-    return yearly_summary(refresh(args.landing, ReportingWindow(*args.years)))
+    gold = refresh(args.landing, ReportingWindow(*args.years))
+    return yearly_summary(gold).orderBy("report_year")
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -71,7 +73,8 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     for slicer, member in args.filter:
         filters[slicer].append(int(member) if slicer == "year" else member)
     request = ReportRequest(args.measures, args.by, filters, args.totals)
-    return evaluate(Lakehouse(spark, args.lakehouse).gold(args.release), request)
+    report = evaluate(Lakehouse(spark, args.lakehouse).gold(args.release), request)
+    return report if args.save else report.orderBy(report.columns)
 
 
 def _pack(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -141,6 +144,7 @@ def _parser() -> argparse.ArgumentParser:
     gold = add("gold", _gold, "silver", "gold")
     refresh = add("refresh", _refresh, "landing", "lakehouse")
     refresh.add_argument("--verify", action="store_true", help="check gold before publishing it")
+    refresh.add_argument("--screen", action="store_true", help="keep impossible rows out of gold")
     refresh.add_argument("--if-changed", action="store_true", help="skip an unchanged folder")
     for options in (silver, refresh):
         options.add_argument("--pattern", metavar="TABLE=FILE_NAME", **assignments)

@@ -48,6 +48,10 @@ def is_preamble(line: Column) -> Column:
     return line.contains(first) | line.contains(second)
 
 
+def is_header(line: Column, header_token: Column | str) -> Column:
+    return line.contains(header_token) & ~is_preamble(line)
+
+
 def is_data_line(line: Column, header_token: Column | str) -> Column:
     """Whether a line is neither blank, preamble nor header.
 
@@ -57,6 +61,11 @@ def is_data_line(line: Column, header_token: Column | str) -> Column:
     return ~(is_preamble(line) | line.contains(header_token) | is_blank(line))
 
 
+def normalise_header(line: Column) -> Column:
+    """A header in lower case, with nothing but its ASCII letters, digits and commas."""
+    return F.lower(F.regexp_replace(line, "[^A-Za-z0-9,]", ""))
+
+
 def split_cells(line: Column) -> Column:
     """The cells of a line when every comma separates, even one inside quotes."""
     return F.split(line, ",")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ Record = Mapping[str, Column | int | str | None]
 _KEYS_PER_STRIDE = 4096
 
 
+@cache
 def in_year(year: int) -> Column:
     return F.col("report_year") == year
 

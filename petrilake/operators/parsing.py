@@ -47,19 +47,20 @@ def parse_cells(lines: DataFrame, family: Family) -> DataFrame:
     return lines.withColumn("_cells", cells).withColumns(_typed_cells(family)).drop("_cells")
 
 
-def parse_csv(lines: DataFrame, family: Family) -> DataFrame:
+def parse_csv(lines: DataFrame, family: Family, places: Column | None = None) -> DataFrame:
     """Like :func:`parse_cells`, but a comma inside quotes belongs to its cell.
 
     Also adds ``well_formed`` and ``cell_count``. Nothing is guessed from a line with broken
-    quoting: all its other new columns are null.
+    quoting: all its other new columns are null. ``places`` may give the position of each of the
+    layout's columns, where lines differ from the layout.
     """
     line, well_formed = F.col("line_text"), F.col("well_formed")
     split = lines.withColumn("well_formed", text.is_csv(line)).withColumn(
         "_cells", F.when(well_formed, text.split_csv(line))
     )
     unquoted = {
-        field.name: text.unquote_csv(F.get("_cells", position))
-        for position, field in enumerate(family.layout)
+        field.name: text.unquote_csv(F.get("_cells", at if places is None else places[at]))
+        for at, field in enumerate(family.layout)
     }
     typed = {field.name: read_cell(F.col(field.name), field.dataType) for field in family.layout}
     return (

@@ -13,12 +13,20 @@ from petrilake.operators.grids import years
 from petrilake.operators.joins import Sized, lookup
 from petrilake.operators.keys import number_members
 from petrilake.policy import DEFAULT_WINDOW, ReportingWindow
+from petrilake.rules import with_verdict
 from petrilake.session import side_by_side
 from petrilake.sources.tables import Layer
 
 Dimensions = Mapping[Dimension, Sized]
 
 
+class ScreenedLayer(Layer):
+    """Silver tables read without the rows whose figures are impossible. Nothing is removed."""
+
+    def read(self, name: str) -> DataFrame:
+        return with_verdict(super().read(name), name).where("is_possible").drop("is_possible")
+
+
 def members(rows: DataFrame, dimension: Dimension) -> DataFrame:
     """The distinct names that belong in a dimension, from rows of any year."""
     return rows.select(dimension.name).where(dimension.admits(F.col(dimension.name))).distinct()
@@ -80,9 +88,13 @@ def write_gold(gold: Layer, tables: Mapping[str, DataFrame]) -> None:
 
 
 def load_gold(
-    spark: SparkSession, silver: str, location: str, window: ReportingWindow = DEFAULT_WINDOW
+    spark: SparkSession,
+    silver: Layer | str,
+    location: str,
+    window: ReportingWindow = DEFAULT_WINDOW,
 ) -> Layer:
     """Overwrite the whole star schema at ``location`` from the tables at ``silver``."""
-    gold, tables = Layer(spark, location), star_tables(Layer(spark, silver), FACTS, window)
-    write_gold(gold, tables | {"dim_year": years(spark, window)})
+    source = Layer(spark, silver) if isinstance(silver, str) else silver
+    gold = Layer(spark, location)
+    write_gold(gold, star_tables(source, FACTS, window) | {"dim_year": years(spark, window)})
     return gold

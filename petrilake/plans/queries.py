@@ -20,7 +20,12 @@ from petrilake.plans.incremental import (
 )
 from petrilake.plans.integrity import integrity_findings
 from petrilake.plans.refresh import Lakehouse, rehearse_restart
-from petrilake.plans.reshaping import melt_capacity, parse_quoted
+from petrilake.plans.reshaping import (
+    COVERAGE_HEADINGS,
+    melt_capacity,
+    parse_by_header,
+    parse_quoted,
+)
 from petrilake.plans.silver import SILVER_FAMILIES, load_silver
 from petrilake.plans.totals import control_totals
 from petrilake.policy import DEFAULT_WINDOW, ReportingWindow
@@ -175,6 +180,15 @@ def coverage_quoted_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_quoted(read_table(spark, data_dir, "landing_lines"), MAPS)
 
 
+def coverage_header_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the coverage exports by their own headers, so that reordered columns swap no figures.
+
+    One row per data line, with its file and number. Quoting is honoured too, and a file without a
+    header is read by position.
+    """
+    return parse_by_header(read_table(spark, data_dir, "landing_lines"), MAPS, COVERAGE_HEADINGS)
+
+
 def wide_capacity_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Melt the wide capacity reports into one row per area and year.
 

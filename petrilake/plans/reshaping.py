@@ -1,7 +1,9 @@
-"""Loads for exports that reading by fixed position gets wrong: quoted commas and year columns."""
+"""Loads for what fixed positions get wrong: quoted commas, reordered columns and year columns."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,12 +17,43 @@ from petrilake.sources.families import Family, files_of
 CAPACITY_FILE = "Capacity by year_All.csv"
 CAPACITY_HEADER_CELL = "Area"
 
+# What the coverage exports call the columns of their layout.
+COVERAGE_HEADINGS = (
+    "CountryTerritoryArea",
+    "BCIsPerMillion",
+    "TotalSpecimenIsolates",
+    "IsolsPerMillion",
+    "TotalSpecimenIsolatesWithAST",
+    "ASTResult",
+)
+
 
 def parse_quoted(lines: DataFrame, family: Family) -> DataFrame:
     """A family's data lines read as proper CSV, each with its file and line number."""
     return parse_csv(data_lines(files_of(lines, family), family), family).drop("line_text")
 
 
+def parse_by_header(lines: DataFrame, family: Family, headings: Sequence[str]) -> DataFrame:
+    """Like :func:`parse_quoted`, but each column is read from under its heading.
+
+    A file's first header counts, whatever its case and punctuation, and a column that it lacks is
+    null. A file without a header is read by position, which ``has_header`` shows.
+    """
+    line, line_no, own = F.col("line_text"), F.col("line_no"), files_of(lines, family)
+    first = F.min_by(line, F.when(text.is_header(line, family.header_token), line_no))
+    found = text.split_cells(text.normalise_header(first))
+    places = F.array(
+        *(
+            F.coalesce(F.array_position(found, heading.lower()).cast("int") - 1, F.lit(usual))
+            for usual, heading in enumerate(headings)
+        )
+    )
+    summary = [first.isNotNull().alias("has_header"), places.alias("places")]
+    headed = with_group_summary(own, ["file_path"], summary, spread=integer_block(line_no))
+    records = parse_csv(data_lines(headed, family), family, F.col("places"))
+    return records.drop("line_text", "places", "cell_count")
+
+
 def melt_capacity(lines: DataFrame) -> DataFrame:
     """One row per line and year column of the wide capacity reports.
 

@@ -36,13 +36,5 @@ WITH named AS (
 SELECT *,
     TRY_CAST(regexp_extract(file_name, '_([0-9]{4})-', 1) AS INTEGER) AS name_year,
     regexp_extract(file_name, '-([A-Z]+)\.csv', 1) AS name_specimen,
-    [TRY_CAST(regexp_extract(c, '^([+-]?[0-9]+)(\.[0-9]*)?$', 1) AS INTEGER) FOR c IN bare] AS ints,
-    [
-        CASE
-            WHEN regexp_full_match(c, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
-                AND isfinite(TRY_CAST(c AS FLOAT))
-            THEN TRY_CAST(c AS FLOAT)
-        END
-        FOR c IN bare
-    ] AS floats
+    ${cell_numbers}
 FROM trimmed

@@ -15,7 +15,8 @@ from tests.support import INPUT_TABLES, settings, write_table
 def spark(tmp_path_factory):
     session = start_session(
         {
-            "spark.master": "local[*]",
+            # A task may fail once, as on a cluster that loses executors.
+            "spark.master": "local[*,2]",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
             # The jobs are too short for the optimising compiler to pay off.

@@ -6,9 +6,10 @@ import gzip
 import itertools
 
 import pytest
+from pyspark import TaskContext
 
 from petrilake.plans.silver import cleanse
-from petrilake.sources import families, landing
+from petrilake.sources import families, landing, raw_files
 from petrilake.sources.landing import LandingFolder, LineTable, WithDeliveries, restore_folder
 from tests import awkward_tables
 from tests.sample_exports import INDICATOR_FILE, land, maps_file
@@ -40,6 +41,23 @@ def test_a_long_file_is_written_in_volumes_and_keeps_its_numbers(spark, tmp_path
     assert packed.count() == packed.intersect(lines).count() == lines.count()
 
 
+def test_a_task_that_dies_in_the_middle_of_a_file_damages_nothing(spark, tmp_path, monkeypatch):
+    put = raw_files._put
+
+    def die_on_first_attempt(files, path, chunks) -> None:
+        def cut_short():
+            yield next(iter(chunks))[:3]
+            raise OSError("made-up loss of an executor")
+
+        put(files, path, chunks if TaskContext.get().attemptNumber() else cut_short())
+
+    monkeypatch.setattr(raw_files, "_put", die_on_first_attempt)
+    lines = frame(spark, "landing_lines", file_lines("a/b.csv", ["first", "second"]))
+    restore_folder(lines, str(tmp_path))
+    assert list(tmp_path.rglob(".draft-*")), "no task died"
+    assert_same_rows(LandingFolder(spark, str(tmp_path)).numbered_lines(), lines.collect())
+
+
 def test_titles_reach_their_entries_when_many_tasks_share_a_file(spark, tmp_path):
     sizes = [3, 2000, 0, 1, 700]
     sections = [[f"Title {n}", *[f"Available,{n},1"] * size] for n, size in enumerate(sizes)]
