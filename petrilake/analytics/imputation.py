@@ -18,7 +18,8 @@ def _leave_each_year_out(resistance: DataFrame, window: ReportingWindow) -> Data
     """One row per series and year: its own rate, and statistics of the series' other years.
 
     A series is aggregated once, into one row with a column per year. In the statistics, x is
-    another year's distance from the row's own and y is that year's rate.
+    another year's distance from the row's own and y is that year's rate, limited to 0-100 so that
+    a mistyped one cannot spoil the whole model.
     """
 
     def over_other_years(term: str) -> str:
@@ -33,11 +34,12 @@ def _leave_each_year_out(resistance: DataFrame, window: ReportingWindow) -> Data
         f"y{year}": F.avg(F.when(in_year(year), F.col("rate_median"))) for year in window.years
     }
     own = records({"report_year": year, "observed": F.col(f"y{year}")} for year in window.years)
+    limited = {name: F.when(F.col(name).isNotNull(), clamp(F.col(name), 0, 100)) for name in means}
     return (
         series_rows(resistance, window)
         .groupBy(SERIES)
         .agg(*named(means))
-        .select("*", F.inline(own))
+        .select(*SERIES, *named(limited), F.inline(own))
         .selectExpr("*", over_other_years("1") + " AS others")
         .selectExpr(
             "*",

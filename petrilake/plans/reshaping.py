@@ -41,15 +41,21 @@ def parse_by_header(lines: DataFrame, family: Family, headings: Sequence[str]) -
     """
     line, line_no, own = F.col("line_text"), F.col("line_no"), files_of(lines, family)
     first = F.min_by(line, F.when(text.is_header(line, family.header_token), line_no))
-    found = text.split_cells(text.normalise_header(first))
-    places = F.array(
-        *(
-            F.coalesce(F.array_position(found, heading.lower()).cast("int") - 1, F.lit(usual))
+
+    def locate(files: DataFrame) -> DataFrame:
+        header = F.col("header")
+        places = (
+            F.coalesce(F.array_position(header, heading.lower()).cast("int") - 1, F.lit(usual))
             for usual, heading in enumerate(headings)
         )
-    )
-    summary = [first.isNotNull().alias("has_header"), places.alias("places")]
-    headed = with_group_summary(own, ["file_path"], summary, spread=integer_block(line_no))
+        return (
+            files.withColumn("header", text.split_cells(text.normalise_header(header)))
+            .withColumns({"has_header": header.isNotNull(), "places": F.array(*places)})
+            .drop("header")
+        )
+
+    summary = [first.alias("header")]
+    headed = with_group_summary(own, ["file_path"], summary, integer_block(line_no), locate)
     records = parse_csv(data_lines(headed, family), family, F.col("places"))
     return records.drop("line_text", "places", "cell_count")
 

@@ -178,6 +178,16 @@ def test_a_year_has_no_influence_on_its_own_estimates(spark, datasets):
     assert_same_rows(after, before.collect())
 
 
+def test_one_mistyped_rate_hardly_moves_the_estimates_of_other_series(spark, datasets):
+    rows = read_table(spark, datasets["tiny"], RESISTANCE)
+    slip = dict.fromkeys(trends.SERIES, "made up") | {"report_year": 2020, "rate_median": 1e11}
+    before, after = (
+        {row[:4]: row.estimate for row in imputation.impute_years(each).collect()}
+        for each in (rows, rows.union(frame(spark, RESISTANCE, [slip])))
+    )
+    assert max(abs(after[cell] - before[cell]) for cell in before) < 1
+
+
 def test_gap_risk_is_as_good_as_the_last_transition_rates(spark, folder):
     cells = grouped(window_rows(folder, COVERAGE), "area_name", "report_year")
     areas = {area for area, year in cells if area is not None and year < 2023}
