@@ -51,11 +51,14 @@ def mean_intervals(
         return group.append_column("size", pa.array([sizes])).append_column("sum", pa.array([sums]))
 
     block_seed = F.xxhash64(F.lit(seed), *_GROUP, float_block(F.col("rate_median")))
+    # Drawing is dear per byte, so the blocks go to all cores however little space they take.
+    cores = resistance.sparkSession.sparkContext.defaultParallelism
     shares = (
         rated_rows(resistance, window)
         .groupBy(*_GROUP, "rate_median")
         .agg(F.count("*").alias("rows"))
         .withColumn("seed", block_seed)
+        .repartition(cores, "seed")
         .groupBy(*_GROUP, "seed")
         .applyInArrow(
             resample, "report_year int, specimen string, size array<bigint>, sum array<double>"

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from petrilake.functions import measures
 from petrilake.functions.names import count_escapes, decode_escapes
+from petrilake.functions.text import ascii_lower
 from petrilake.operators.components import connected_components
 from petrilake.operators.grids import Record, every_year, in_year, named, stack
 from petrilake.operators.joins import lookup, pinned, with_group_summary
@@ -40,7 +39,7 @@ def spelling_groups(coverage: DataFrame, shortest_fuzzy: int = 8) -> DataFrame:
     simplified they are one edit apart and both at least ``shortest_fuzzy`` long. A group is all
     names that a chain of links connects.
     """
-    plain = F.translate(F.trim("area_name"), ascii_uppercase, ascii_lowercase)
+    plain = ascii_lower(F.trim("area_name"))
     names = checkpoint(
         _area_names(coverage).withColumns({"text": plain, "id": F.monotonically_increasing_id()})
     )

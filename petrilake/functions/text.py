@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,6 +41,11 @@ def strip_quotes(text: Column) -> Column:
     return F.replace(text, F.lit('"'))
 
 
+def ascii_lower(text: Column) -> Column:
+    """The text with A-Z in lower case, and all other characters as they are."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def is_blank(line: Column) -> Column:
     return line.rlike(r"\A\s*+\z")
 
@@ -63,7 +70,7 @@ def is_data_line(line: Column, header_token: Column | str) -> Column:
 
 def normalise_header(line: Column) -> Column:
     """A header in lower case, with nothing but its ASCII letters, digits and commas."""
-    return F.lower(F.regexp_replace(line, "[^A-Za-z0-9,]", ""))
+    return ascii_lower(F.regexp_replace(line, "[^A-Za-z0-9,]++", ""))
 
 
 def split_cells(line: Column) -> Column:

@@ -44,7 +44,7 @@ class Archive:
         Each file is read back, and enters the manifest only if its checksum is that of the
         delivered text.
         """
-        if self._tables.has(_MANIFEST):
+        if Folder(drops.sparkSession, self._tables.path(_MANIFEST)).exists():
             drops = drops.join(self.manifest(), "drop_id", "left_anti")
             if drops.isEmpty():
                 return

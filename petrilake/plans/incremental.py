@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from petrilake.functions.arithmetic import finite_floats
+from petrilake.functions.arithmetic import finite_floats, or_zero
 from petrilake.model import YEARLY_FACTS, Dimension, Fact, dimensions_of
 from petrilake.operators.grids import years
-from petrilake.operators.joins import Sized, keep_keys, measured
+from petrilake.operators.joins import Sized, keep_keys, measured, pinned
 from petrilake.operators.keys import number_members
 from petrilake.plans.gold import build_fact, members
 from petrilake.plans.silver import parse_coverage
@@ -69,10 +69,11 @@ def extend_dimension(gold: Layer, dimension: Dimension, rows: DataFrame) -> Size
     Newcomers take the next keys in code point order. No key changes, so stored facts stay valid.
     """
     stored = measured(gold.read(dimension.table))
-    unknown = members(rows, dimension).join(stored.rows, dimension.name, "left_anti")
-    added = number_members(unknown, dimension.key, after=stored.count)
-    if not added.count:
+    unknown = pinned(members(rows, dimension).join(stored.rows, dimension.name, "left_anti"))
+    if not unknown.count:
         return stored
+    (last_key,) = stored.rows.agg(or_zero(F.max(dimension.key))).first()
+    added = number_members(unknown.rows, dimension.key, after=last_key)
     gold.append(dimension.table, added.rows)
     whole = gold.read(dimension.table)
     return Sized(whole, stored.count + added.count, stored.size_bytes + added.size_bytes)

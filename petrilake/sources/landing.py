@@ -7,6 +7,7 @@ Every load takes either form, with or without later deliveries laid over it.
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,15 +15,17 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petrilake.operators.grids import computed_once
-from petrilake.operators.joins import drop_keys, pinned
+from petrilake.operators.grids import computed_once, named
+from petrilake.operators.joins import drop_keys, lookup, pinned
 from petrilake.operators.ordered import Ordering, running_sums
 from petrilake.session import preferring
 from petrilake.sources import raw_files
 from petrilake.sources.deliveries import drop_lines, latest_drops
 from petrilake.sources.families import Family, files_of
 from petrilake.sources.storage import Folder, literal
-from petrilake.sources.workspace import checkpoint, temporary_folder
+from petrilake.sources.workspace import checkpoint, shared_folder, temporary_folder
+
+log = logging.getLogger(__name__)
 
 # About two million exports of the usual size. Spark holds a folder's listing in one process.
 _MOST_UNPACKED_LINES = 100_000_000
@@ -68,6 +71,7 @@ class LandingFolder(Landing):
         self._short, self._long = self._files.where(~is_long), None
         if not self._files.where(is_long).isEmpty():
             self._long = _scan(spark, self._folder, "text").where(is_long)
+            self._long_origins = pinned(self._files.where(is_long).select(named(self._origin())))
 
     def signature(self) -> str:
         """A text that changes when a file is added, rewritten or removed. No file is opened."""
@@ -86,7 +90,7 @@ class LandingFolder(Landing):
             return short
         # A task reads a byte range of a long file, in physical order. How Spark cuts the ranges
         # depends on the size of the cluster at that moment, so a checkpoint keeps them fixed.
-        ranges = self._long_lines(family).withColumn("position", F.monotonically_increasing_id())
+        ranges = self._long_lines(family, "monotonically_increasing_id() AS position")
         in_volume = Ordering(("file_path", "lines_before"), "first_byte", "position")
         long = running_sums(checkpoint(ranges), in_volume, line_no=F.lit(1))
         return short.unionByName(_across_volumes(long))
@@ -96,13 +100,20 @@ class LandingFolder(Landing):
         text = F.col("content").cast("string").alias("file_text")
         return _across_volumes(drop_lines(files.select("file_path", "lines_before", text)))
 
-    def _long_lines(self, family: Family | None) -> DataFrame:
-        line = {"first_byte": F.col("_metadata.file_block_start"), "line_text": F.col("value")}
-        return _listed(self._long, family).withColumns(self._origin() | line).drop("value")
+    def _long_lines(self, family: Family | None, *extra: str) -> DataFrame:
+        lines = _listed(self._long, family).selectExpr(
+            "_metadata.file_path AS uri",
+            "_metadata.file_block_start AS first_byte",
+            "value AS line_text",
+            *extra,
+        )
+        return lookup(lines, self._long_origins, ["uri"]).drop("uri")
 
     def _origin(self) -> dict[str, Column]:
+        """What a file's address says. That is too dear to work out again for every line."""
         uri = F.col("_metadata.file_path")
         return {
+            "uri": uri,
             "file_path": raw_files.original_path(uri, self._folder),
             "lines_before": raw_files.lines_before(uri),
         }
@@ -167,11 +178,15 @@ def restore_folder(lines: DataFrame, location: str) -> None:
 def unpacked(lines: DataFrame, family: Family | None = None) -> Iterator[Landing]:
     """A line table, or one family of it, as a landing folder that lasts as long as the block.
 
-    A table with more files than Spark could list stays packed. Loads give the same rows either way.
+    The table stays packed if it has more files than Spark could list, or if raw files cannot be
+    written to the shared folder. Loads give the same rows either way.
     """
-    if lines.count() > _MOST_UNPACKED_LINES:
+    spark = lines.sparkSession
+    shared = Folder(spark, shared_folder(spark))
+    if lines.count() > _MOST_UNPACKED_LINES or not raw_files.can_reach(shared):
+        log.warning("reading the landed lines from their table instead of unpacking them")
         yield LineTable(lines)
         return
-    with temporary_folder(lines.sparkSession) as location:
+    with temporary_folder(spark) as location:
         restore_folder(files_of(lines, family), location)
-        yield LandingFolder(lines.sparkSession, location)
+        yield LandingFolder(spark, location)

@@ -14,6 +14,7 @@ import re
 import sys
 import uuid
 from collections.abc import Iterable, Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -74,7 +75,16 @@ def _open(location: str) -> tuple[FileSystem, str]:
     scheme, _, rest = location.partition(":")
     if scheme == "file":
         return LocalFileSystem(), rest
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
+
+
+def can_reach(folder: Folder) -> bool:
+    """Whether PyArrow, which knows fewer file systems than Spark, can open the folder's."""
+    try:
+        _open(folder.location)
+    except (OSError, pa.ArrowException):
+        return False
+    return True
 
 
 def _put(files: FileSystem, path: str, chunks: Iterable[bytes]) -> None:

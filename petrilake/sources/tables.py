@@ -17,6 +17,7 @@ from petrilake.sources.workspace import new_location
 log = logging.getLogger(__name__)
 
 _BATCH_BYTES_PER_CORE = 128 << 20
+_CATALOG_COMMENT = "Registered by petrilake"
 
 # Spark's defaults, which some clusters change and the tables rely on.
 _WRITE_OPTIONS = {
@@ -88,23 +89,24 @@ class Layer:
 
         The entries only point at the files. Call this again after each write or new release.
         """
-        catalog = self.spark.catalog
         self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
         for name in names:
-            table, partition = f"{database}.{name}", PARTITIONED_BY.get(name)
-            if catalog.tableExists(table):
-                if catalog.getTable(table).tableType != "EXTERNAL":
-                    raise ValueError(f"{table} is not an external table, so it is left alone")
-                self.spark.sql("DROP TABLE IDENTIFIER(?)", [table])
-            columns, layout = TABLES[name].toDDL(), f"PARTITIONED BY ({partition})"
-            path = Folder(self.spark, self.path(name)).location
-            self.spark.sql(
-                f"CREATE TABLE IDENTIFIER(?) ({columns}) USING parquet OPTIONS (path ?) "
-                + (layout if partition else ""),
-                [table, path],
-            )
-            if partition:
-                catalog.recoverPartitions(table)
+            self._register(name, f"{database}.{name}")
+
+    def _register(self, name: str, table: str) -> None:
+        catalog, partition = self.spark.catalog, PARTITIONED_BY.get(name)
+        if catalog.tableExists(table):
+            if catalog.getTable(table).description != _CATALOG_COMMENT:
+                raise ValueError(f"{table} is somebody else's table, so it is left alone")
+            self.spark.sql("DROP TABLE IDENTIFIER(?)", [table])
+        layout = f"PARTITIONED BY ({partition})" if partition else ""
+        self.spark.sql(
+            f"CREATE TABLE IDENTIFIER(?) ({TABLES[name].toDDL()}) "
+            f"USING parquet OPTIONS (path ?) {layout} COMMENT '{_CATALOG_COMMENT}'",
+            [table, Folder(self.spark, self.path(name)).location],
+        )
+        if partition:
+            catalog.recoverPartitions(table)
 
 
 def _declared(name: str, rows: DataFrame) -> DataFrame:

@@ -20,13 +20,13 @@ from petrilake.sources.deliveries import drop_lines, latest_drops
 from petrilake.sources.storage import Folder, literal
 from petrilake.sources.versioned import KeyedTable
 from petrilake.sources.workspace import checkpoint
-from petrilake.streaming.job import KeyedStreamJob
+from petrilake.streaming.job import StreamJob
 
 _RECEIPT = schema(file_path=TEXT, landed_at=TIME, drop_id=LONG, is_receipt=BooleanType())
 _ARRIVAL = schema(network=TEXT, drop_id=LONG, file_path=TEXT, landed_at=TIME)
 
 
-class LatestFileJob(KeyedStreamJob):
+class LatestFileJob(StreamJob):
     """Keeps rows derived from the latest delivery of each file of one family.
 
     The table also holds a *receipt* per file, naming that delivery. It lets a delivery without any
@@ -97,7 +97,7 @@ class ReadinessScores(LatestFileJob):
         )
 
 
-class SignalHistory(KeyedStreamJob):
+class SignalHistory(StreamJob):
     """Every distinct version of the pathogen-by-antibiotic exports, each stored exactly once.
 
     A version is named by the SHA-256 of its text. A re-send may come at any time, so the job's
@@ -141,7 +141,7 @@ class SignalHistory(KeyedStreamJob):
         self.table.replace(new.select(key), new, batch_id)
 
 
-class RefreshTriggers(KeyedStreamJob):
+class RefreshTriggers(StreamJob):
     """One refresh request per burst of deliveries from a network.
 
     A late delivery may join two bursts however old they are, which rules out a watermarked session

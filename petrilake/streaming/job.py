@@ -10,7 +10,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from petrilake.session import preferring
@@ -18,18 +18,26 @@ from petrilake.sources.versioned import KeyedTable
 
 
 class StreamJob(ABC):
-    """Keeps a stored result current from a stream. A new object at the same location resumes."""
+    """Keeps a :class:`KeyedTable` current from a stream. A new job at the same location resumes."""
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
+    schema: StructType
+    bucket_by: Sequence[str]
+
+    def __init__(self, spark: SparkSession, location: str, buckets: int | None = None) -> None:
         self.spark, self.location = spark, location
+        self.table = KeyedTable(spark, f"{location}/table", self.schema, self.bucket_by, buckets)
 
     @abstractmethod
-    def read(self) -> DataFrame:
-        """The result as of the last finished batch."""
+    def _prepare(self, stream: DataFrame) -> DataFrame:
+        """The streaming part of the job: filters, lookups and running aggregates."""
 
     @abstractmethod
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        """The job's transformations and sink."""
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        """Apply a batch. The last step replaces rows of the table, which marks it as done."""
+
+    def read(self) -> DataFrame:
+        """The result as of the last finished batch."""
+        return self.table.read()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Take in whatever has arrived since the last run, stop, and return the result."""
@@ -45,36 +53,11 @@ class StreamJob(ABC):
         return self._start(stream, processingTime=every)
 
     def _start(self, stream: DataFrame, **trigger: bool | str) -> StreamingQuery:
-        writer = self._writer(stream).option("checkpointLocation", f"{self.location}/progress")
+        writer = self._prepare(stream).writeStream.foreachBatch(self._apply).trigger(**trigger)
         # The first run fixes the number of state partitions for good, so fit it to the cluster.
         cores = str(self.spark.sparkContext.defaultParallelism)
         with preferring(self.spark, {"spark.sql.shuffle.partitions": cores}):
-            return writer.trigger(**trigger).start()
-
-
-class KeyedStreamJob(StreamJob):
-    """A job whose batches replace rows of a :class:`KeyedTable`."""
-
-    schema: StructType
-    bucket_by: Sequence[str]
-
-    def __init__(self, spark: SparkSession, location: str, buckets: int | None = None) -> None:
-        super().__init__(spark, location)
-        self.table = KeyedTable(spark, f"{location}/table", self.schema, self.bucket_by, buckets)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
-
-    @abstractmethod
-    def _prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the job: filters, lookups and running aggregates."""
-
-    @abstractmethod
-    def _store(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply a batch. The last step replaces rows of the table, which marks it as done."""
-
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self._prepare(stream).writeStream.outputMode("update").foreachBatch(self._apply)
+            return writer.start(outputMode="update", checkpointLocation=f"{self.location}/progress")
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()

@@ -19,10 +19,10 @@ from petrilake.policy import DEFAULT_POLICY, DEFAULT_WINDOW, ReliabilityPolicy,
 from petrilake.reports.inputs import coverage_measures, coverage_rows, resistance_rows
 from petrilake.schemas import DOUBLE, FLOAT, INT, LONG, TEXT, schema
 from petrilake.sources.tables import Layer
-from petrilake.streaming.job import KeyedStreamJob
+from petrilake.streaming.job import StreamJob
 
 
-class GapMonitor(KeyedStreamJob):
+class GapMonitor(StreamJob):
     """The areas and years now in a critical gap. One that later rows lift out is withdrawn."""
 
     schema = schema(
@@ -58,7 +58,7 @@ class GapMonitor(KeyedStreamJob):
         self.table.replace(batch.select("area_name", "report_year"), batch.where(in_gap), batch_id)
 
 
-class ResistanceTrend(KeyedStreamJob):
+class ResistanceTrend(StreamJob):
     """Resistance per year, infection key and antibiotic.
 
     The running sums are held by key, so the infection dimension is built from ``coverage`` on the

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import itertools
+from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
@@ -102,6 +103,11 @@ def test_a_table_of_too_many_files_to_list_stays_packed(spark, monkeypatch):
             assert_same_rows(zone.numbered_lines(), lines.collect())
 
 
+def test_a_file_system_that_pyarrow_lacks_is_recognised():
+    assert raw_files.can_reach(SimpleNamespace(location="file:/shared folder"))
+    assert not raw_files.can_reach(SimpleNamespace(location="madeup://host/shared folder"))
+
+
 def test_landed_files_are_never_overwritten(spark, tmp_path):
     lines = frame(spark, "landing_lines", file_lines("a.csv", ["new"]))
     with pytest.raises(FileExistsError):
