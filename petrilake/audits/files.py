@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from petrilake.functions import names, text
 from petrilake.operators.grids import stack
-from petrilake.operators.joins import keep_keys, pinned, with_group_summary
+from petrilake.operators.joins import keep_keys, measured, pinned, with_group_summary
 from petrilake.operators.ordered import running_sums
 from petrilake.operators.parsing import file_order
 from petrilake.plans.silver import parse_coverage
 from petrilake.schemas import COVERAGE_FIGURES
 from petrilake.sources.deliveries import drop_lines, latest_drops
 from petrilake.sources.families import MAPS, OTHER, files_of, with_family
+from petrilake.sources.workspace import checkpoint
 
 
 def file_inventory(lines: DataFrame) -> DataFrame:
@@ -40,19 +41,26 @@ def file_fingerprints(lines: DataFrame) -> DataFrame:
 
     Each line is hashed together with its rank in the file, and the hashes are combined in any
     order, so no task needs a whole file. It tells accidental copies apart; it is no signature.
+    A line's number is nearly always its rank, so only files that skip numbers are sorted.
     """
     lanes = {"high": 1, "low": 2}
     hashes = {lane: F.xxhash64(F.lit(seed), "line_text") for lane, seed in lanes.items()}
     hashed = lines.withColumns(hashes).drop("line_text")
-    combined = [F.bit_xor(F.xxhash64("rank", lane)) for lane in lanes]
-    return (
-        running_sums(hashed, file_order(), rank=F.lit(1))
-        .groupBy("file_path")
-        .agg(
+
+    def combine(rows: DataFrame, rank: str) -> DataFrame:
+        halves = (F.bit_xor(F.xxhash64(rank, lane)) for lane in lanes)
+        return rows.groupBy("file_path").agg(
             F.count("*").alias("line_count"),
-            F.format_string("%016x%016x", *combined).alias("fingerprint"),
+            F.format_string("%016x%016x", *halves).alias("fingerprint"),
+            ((F.min(rank) != 1) | (F.max(rank) != F.count("*"))).alias("skips"),
         )
-    )
+
+    files = checkpoint(combine(hashed, "line_no"))
+    skipping = measured(files.where("skips").select("file_path"))
+    if skipping.count:
+        ranked = running_sums(keep_keys(hashed, skipping), file_order(), rank=F.lit(1))
+        files = files.where("NOT skips").union(combine(ranked, "rank"))
+    return files.drop("skips")
 
 
 def with_copies(fingerprints: DataFrame) -> DataFrame:

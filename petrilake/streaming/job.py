@@ -16,6 +16,14 @@ from pyspark.sql.types import StructType
 from petrilake.session import preferring
 from petrilake.sources.versioned import KeyedTable
 
+# Late rows always count, so running aggregates never expire and must not be bound by the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """Keeps a :class:`KeyedTable` current from a stream. A new job at the same location resumes."""
@@ -56,7 +64,7 @@ class StreamJob(ABC):
         writer = self._prepare(stream).writeStream.foreachBatch(self._apply).trigger(**trigger)
         # The first run fixes the number of state partitions for good, so fit it to the cluster.
         cores = str(self.spark.sparkContext.defaultParallelism)
-        with preferring(self.spark, {"spark.sql.shuffle.partitions": cores}):
+        with preferring(self.spark, _STATE_ON_DISK | {"spark.sql.shuffle.partitions": cores}):
             return writer.start(outputMode="update", checkpointLocation=f"{self.location}/progress")
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
