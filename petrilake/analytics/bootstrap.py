@@ -3,7 +3,8 @@
 This is the Poisson bootstrap (Chamandy et al., "Estimating Uncertainty for Massive Data Streams",
 2012): each resample draws every row a Poisson(1) number of times, so rows need not meet to be
 resampled. A rate that occurs n times is drawn Poisson(n) times, so the work depends on the number
-of distinct rates only.
+of distinct rates only. The draws of a rare rate are balanced: they are the quantiles of its
+distribution in random order, so one extreme rate cannot shift an interval by luck.
 """
 
 from __future__ import annotations
@@ -20,6 +21,12 @@ from petrilake.policy import DEFAULT_WINDOW, ReportingWindow
 
 _GROUP = ["report_year", "specimen"]
 _RATES_PER_DRAW = 2048
+_RARE_UP_TO = 32
+
+
+def _poisson_quantiles(mean: int, count: int) -> np.ndarray:
+    masses = np.exp(-mean) * np.cumprod([1, *(mean / np.arange(1, 4 * _RARE_UP_TO))])
+    return np.searchsorted(masses.cumsum(), (np.arange(count) + 0.5) / count)
 
 
 def mean_intervals(
@@ -34,6 +41,14 @@ def mean_intervals(
     Each block of rates seeds its own generator from its key, so reruns and retried tasks draw the
     same resamples however the rows are partitioned.
     """
+    quantiles = np.array([_poisson_quantiles(n, resamples) for n in range(_RARE_UP_TO + 1)])
+
+    def draw(generator: np.random.Generator, rows: np.ndarray) -> np.ndarray:
+        """How often each resample holds each rate, given how many rows have it."""
+        drawn, rare = np.empty((len(rows), resamples), np.int64), rows <= _RARE_UP_TO
+        drawn[rare] = generator.permuted(quantiles[rows[rare]], axis=1)
+        drawn[~rare] = generator.poisson(rows[~rare, None], ((~rare).sum(), resamples))
+        return drawn.T
 
     def resample(block: pa.Table) -> pa.Table:
         """One row of sizes and sums: the block as it is, then its share of each resample."""
@@ -44,7 +59,7 @@ def mean_intervals(
         sizes[0], sums[0] = rows.sum(), (rows * rates).sum()
         for start in range(0, len(rates), _RATES_PER_DRAW):
             some = slice(start, start + _RATES_PER_DRAW)
-            drawn = generator.poisson(rows[some], (resamples, len(rows[some])))
+            drawn = draw(generator, rows[some])
             sizes[1:] += drawn.sum(axis=1)
             sums[1:] += (drawn * rates[some]).sum(axis=1)
         group = block.select(_GROUP).slice(0, 1)

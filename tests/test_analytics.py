@@ -111,6 +111,18 @@ def test_bootstrap_intervals_agree_with_the_normal_approximation(spark, folder):
             assert row[4:] == pytest.approx(normal, abs=error)
 
 
+def test_one_extreme_rate_gives_the_same_interval_whatever_the_draws(spark):
+    """Nothing else matters then, and 97.5% of all resamples hold it at most three times."""
+    rows = spark.range(40 * 5000).selectExpr(
+        "2020 AS report_year",
+        "string(id div 5000) AS specimen",
+        "'Velomycin' AS antibiotic_name",
+        "float(if(id % 5000 = 0, 5e9, id % 50)) AS rate_median",
+    )
+    highs = [row.interval_high for row in bootstrap.mean_intervals(rows).collect()]
+    assert highs == pytest.approx([3e6] * 40, rel=0.05)
+
+
 def test_bootstrap_draws_do_not_depend_on_partitioning(spark, datasets):
     rows = read_table(spark, datasets["tiny"], RESISTANCE)
     once, again = (bootstrap.mean_intervals(each) for each in (rows, rows.repartition(5)))
