@@ -68,11 +68,14 @@ class StreamJob(ABC):
             return writer.start(outputMode="update", checkpointLocation=f"{self.location}/progress")
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        applied = self.table.last_batch()
+        if batch_id < applied:
+            raise RuntimeError(f"the table at {self.location} is ahead of its progress folder")
         batch.persist()
         try:
             # Running aggregates save their state only when the whole batch is computed, and a
             # replayed batch must do so too.
-            if batch.count() and batch_id > self.table.last_batch():
+            if batch.count() and batch_id > applied:
                 self._store(batch, batch_id)
         finally:
             batch.unpersist()

@@ -75,6 +75,14 @@ def test_a_batch_that_fails_before_its_commit_is_applied_on_restart(spark, tmp_p
     assert_matches_definition(QUERIES[name](spark, folder, job), name, folder)
 
 
+def test_a_job_that_has_lost_its_progress_stops_instead_of_skipping_input(spark, tmp_path):
+    arrive(tmp_path, "coverage_maps", ROWS["coverage_maps"])
+    monitor = GapMonitor(spark, str(tmp_path / "job"))
+    monitor.table.replace(monitor.read(), monitor.read(), batch_id=5)
+    with pytest.raises(Exception, match="ahead of its progress"):
+        monitor.catch_up(Layer(spark, str(tmp_path)).read_stream("coverage_maps"))
+
+
 def test_a_running_monitor_withdraws_a_gap_that_later_rows_close(spark, tmp_path):
     cell = {"area_name": "Brava", "report_year": 2020}
     arrive(tmp_path, "coverage_maps", [cell | {"bcis_per_million": 10.0}])
