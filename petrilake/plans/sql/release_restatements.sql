@@ -4,5 +4,6 @@ later AS (
     WITH landing_lines AS (SELECT * FROM updated) SELECT * FROM (${headline_figures})
 )
 SELECT report_year, raw_infection_type, measure,
-    earlier.figure AS earlier, later.figure AS later, later.figure - earlier.figure AS change
+    earlier.figure AS earlier, later.figure AS later,
+    round(later.figure - earlier.figure, 4) AS change
 FROM earlier FULL JOIN later USING (report_year, raw_infection_type, measure)
