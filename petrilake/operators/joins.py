@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from petrilake.functions.arithmetic import or_zero
-from petrilake.schemas import TEXT
 from petrilake.sources.workspace import checkpoint
 
 # The session setting for the largest lookup table, in uncompressed bytes, that is broadcast.
@@ -40,9 +39,11 @@ class Sized:
 
 
 def row_bytes(rows: DataFrame) -> Column:
-    """The memory that a row of numbers and strings takes."""
-    texts = [or_zero(F.octet_length(field.name)) for field in rows.schema if field.dataType == TEXT]
-    return sum(texts, F.lit(_BYTES_PER_CELL * len(rows.columns)).cast("bigint"))
+    """The memory that a row of numbers, strings and arrays of numbers takes."""
+    texts = [F.octet_length(name) for name, kind in rows.dtypes if kind == "string"]
+    arrays = [F.array_size(name) * 8 for name, kind in rows.dtypes if kind.startswith("array")]
+    cells = F.lit(_BYTES_PER_CELL * len(rows.columns)).cast("bigint")
+    return sum(map(or_zero, texts + arrays), cells)
 
 
 def measured(rows: DataFrame) -> Sized:

@@ -71,7 +71,8 @@ def lines_before(uri: Column) -> Column:
     return volume.cast("bigint") * _LINES_PER_VOLUME
 
 
-def _open(location: str) -> tuple[FileSystem, str]:
+def open_storage(location: str) -> tuple[FileSystem, str]:
+    """The file system of an absolute location, and the path within it, for use inside tasks."""
     scheme, _, rest = location.partition(":")
     if scheme == "file":
         return LocalFileSystem(), rest
@@ -81,13 +82,14 @@ def _open(location: str) -> tuple[FileSystem, str]:
 def can_reach(folder: Folder) -> bool:
     """Whether PyArrow, which knows fewer file systems than Spark, can open the folder's."""
     try:
-        _open(folder.location)
+        open_storage(folder.location)
     except (OSError, pa.ArrowException):
         return False
     return True
 
 
-def _put(files: FileSystem, path: str, chunks: Iterable[bytes]) -> None:
+def put_file(files: FileSystem, path: str, chunks: Iterable[bytes]) -> None:
+    """Write a file that appears whole or not at all."""
     parent = posixpath.dirname(path)
     draft = f"{parent}/.draft-{uuid.uuid4().hex}"
     files.create_dir(parent)
@@ -135,12 +137,12 @@ def write_text_files(lines: DataFrame, folder: Folder) -> None:
     location = folder.location
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = _open(location)
+        files, root = open_storage(location)
         for target, runs in itertools.groupby(_runs(batches), key=lambda run: run[0]):
             chunks = (content for _, content in runs)
             first = next(chunks)
             mark = codecs.BOM_UTF8 if first.startswith(codecs.BOM_UTF8) else b""
-            _put(files, f"{root}/{target}", itertools.chain([mark + first], chunks))
+            put_file(files, f"{root}/{target}", itertools.chain([mark + first], chunks))
         return iter(())
 
     ordered = (
@@ -167,13 +169,13 @@ def write_once(rows: DataFrame, folder: Folder) -> DataFrame:
     carried = {field.name: field.dataType for field in rows.drop("target", "content").schema}
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = _open(location)
+        files, root = open_storage(location)
         for batch in batches:
             sizes, checksums = [], []
             for target, content in zip(batch["target"].to_pylist(), batch["content"]):
                 path = f"{root}/{target}"
                 if (stored := _get(files, path)) is None:
-                    _put(files, path, [content.as_py()])
+                    put_file(files, path, [content.as_py()])
                     stored = _get(files, path)
                 sizes.append(len(stored))
                 checksums.append(hashlib.sha256(stored).hexdigest())
@@ -191,7 +193,7 @@ def read_named(rows: DataFrame, folder: Folder) -> DataFrame:
     location = folder.location
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = _open(location)
+        files, root = open_storage(location)
         for batch in batches:
             for start in range(0, len(batch), _FILES_PER_BATCH):
                 some = batch.slice(start, _FILES_PER_BATCH)
