@@ -7,17 +7,12 @@ from pyspark.sql import functions as F
 
 from petrilake.functions.arithmetic import clamp, or_zero, ratio
 from petrilake.operators.joins import with_group_summary
-from petrilake.operators.ordered import Ordering, integer_block, running_sums
+from petrilake.operators.ordered import largest_first, running_sums
 from petrilake.policy import DEFAULT_WINDOW, ReportingWindow
 from petrilake.reports.inputs import resistance_rows
 from petrilake.sources.workspace import checkpoint
 
 
-def _largest_first(group: tuple[str, ...], volume: str) -> Ordering:
-    negated = -F.col(volume)
-    return Ordering(group, integer_block(negated), negated)
-
-
 def reported_isolates(coverage: DataFrame, window: ReportingWindow) -> DataFrame:
     """Coverage rows of the window in which a named area reports isolates of a named type."""
     reported = coverage.where(window.covers() & (F.col("total_isolates") > 0))
@@ -37,7 +32,7 @@ def pathogen_ranks(pathogens: DataFrame, window: ReportingWindow = DEFAULT_WINDO
     )
 
     def rank(levels: DataFrame) -> DataFrame:
-        ordering = _largest_first(("report_year",), "isolates")
+        ordering = largest_first(("report_year",), "isolates")
         return running_sums(levels, ordering, rank=F.lit(1), mass=F.col("level_isolates"))
 
     level = [F.sum("isolates").alias("level_isolates")]
@@ -95,7 +90,7 @@ def concentration(coverage: DataFrame, window: ReportingWindow = DEFAULT_WINDOW)
         .agg(F.count("*").alias("tied"))
     )
     volume, tied = F.col("volume"), F.col("tied")
-    summed = running_sums(levels, _largest_first(group, "volume"), rank=tied, mass=tied * volume)
+    summed = running_sums(levels, largest_first(group, "volume"), rank=tied, mass=tied * volume)
     in_top_five = clamp(5 - (F.col("rank") - tied), 0, tied)
     # Whole numbers throughout, so that reaching exactly 80% counts.
     short_of_80 = "mass_total - mass_total div 5 - (mass - tied * volume)"

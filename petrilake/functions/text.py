@@ -73,6 +73,16 @@ def normalise_header(line: Column) -> Column:
     return ascii_lower(F.regexp_replace(line, "[^A-Za-z0-9,]++", ""))
 
 
+def normalise_heading(cell: Column) -> Column:
+    """A cell in lower case, with nothing but its ASCII letters and digits."""
+    return F.lower(F.regexp_replace(cell, "[^A-Za-z0-9]++", ""))
+
+
+def may_spell(line: Column, heading: str) -> Column:
+    """A quick test that passes every line with a cell that normalises like the heading."""
+    return line.rlike("(?i)" + "[^a-z0-9]*+".join(heading))
+
+
 def split_cells(line: Column) -> Column:
     """The cells of a line when every comma separates, even one inside quotes."""
     return F.split(line, ",")

@@ -19,6 +19,8 @@ _DEFAULT_BROADCAST_BYTES = 64 << 20
 _HOT_KEYS = 10_000
 _SALTS = 1024
 _BYTES_PER_CELL = 16
+# What a hash table spends on each row besides its cells.
+_BYTES_PER_ROW = 64
 
 
 @dataclass(frozen=True)
@@ -39,10 +41,10 @@ class Sized:
 
 
 def row_bytes(rows: DataFrame) -> Column:
-    """The memory that a row of numbers, strings and arrays of numbers takes."""
+    """The memory that a row of numbers, strings and arrays of numbers takes when broadcast."""
     texts = [F.octet_length(name) for name, kind in rows.dtypes if kind == "string"]
     arrays = [F.array_size(name) * 8 for name, kind in rows.dtypes if kind.startswith("array")]
-    cells = F.lit(_BYTES_PER_CELL * len(rows.columns)).cast("bigint")
+    cells = F.lit(_BYTES_PER_ROW + _BYTES_PER_CELL * len(rows.columns)).cast("bigint")
     return sum(map(or_zero, texts + arrays), cells)
 
 

@@ -44,6 +44,12 @@ class Ordering:
     order: Column | str
 
 
+def largest_first(group: tuple[str, ...], volume: str) -> Ordering:
+    """The descending order of an integer column that is distinct within each group."""
+    negated = -F.col(volume)
+    return Ordering(group, integer_block(negated), negated)
+
+
 def _keyed(rows: DataFrame, ordering: Ordering) -> DataFrame:
     """The rows with group and block folded into one key, in which null equals null."""
     block = F.col(ordering.block) if isinstance(ordering.block, str) else ordering.block

@@ -1,63 +1,69 @@
-"""Loads for what fixed positions get wrong: quoted commas, reordered columns and year columns."""
+"""Loads for what fixed positions get wrong: quoted commas, reordered columns and year columns.
 
-from __future__ import annotations
+Each file's header is reduced to a few column positions, which the lines then look up.
+"""
 
-from collections.abc import Sequence
+from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from petrilake.functions import text
 from petrilake.functions.names import file_name
-from petrilake.operators.joins import with_group_summary
-from petrilake.operators.ordered import integer_block
+from petrilake.operators.joins import lookup, pinned
 from petrilake.operators.parsing import data_lines, parse_csv
 from petrilake.sources.families import Family, files_of
 
 CAPACITY_FILE = "Capacity by year_All.csv"
 CAPACITY_HEADER_CELL = "Area"
 
-# What the coverage exports call the columns of their layout.
-COVERAGE_HEADINGS = (
-    "CountryTerritoryArea",
-    "BCIsPerMillion",
-    "TotalSpecimenIsolates",
-    "IsolsPerMillion",
-    "TotalSpecimenIsolatesWithAST",
-    "ASTResult",
-)
-
 
 def parse_quoted(lines: DataFrame, family: Family) -> DataFrame:
     """A family's data lines read as proper CSV, each with its file and line number."""
     return parse_csv(data_lines(files_of(lines, family), family), family).drop("line_text")
 
 
-def parse_by_header(lines: DataFrame, family: Family, headings: Sequence[str]) -> DataFrame:
-    """Like :func:`parse_quoted`, but each column is read from under its heading.
+def _content(lines: DataFrame) -> DataFrame:
+    line = F.col("line_text")
+    return lines.where(~text.is_preamble(line) & ~text.is_blank(line))
+
+
+def _under_first_header(lines: DataFrame, is_header: Column, **summary: Column) -> DataFrame:
+    """The lines that are no header, each with a ``summary`` of its file's first header line."""
+    first = F.min_by("line_text", "line_no").alias("line_text")
+    headers = lines.where(is_header).groupBy("file_path").agg(first)
+    summaries = pinned(headers.withColumns(summary).drop("line_text"))
+    return lookup(lines.where(~is_header), summaries, ["file_path"], usage=lines)
+
+
+def parse_by_header(lines: DataFrame, family: Family) -> DataFrame:
+    """Read a family's lines as proper CSV, each column from under its leftmost heading.
 
-    A file's first header counts, whatever its case and punctuation, and a column that it lacks is
-    null. A file without a header is read by position, which ``has_header`` shows.
+    Headings match by their ASCII letters and digits, in any case. A line with a cell that so
+    matches the header token is a header, and a file's first one governs all its lines. A column
+    that it lacks is null. A file without one is read by position, which ``has_header`` shows.
     """
-    line, line_no, own = F.col("line_text"), F.col("line_no"), files_of(lines, family)
-    first = F.min_by(line, F.when(text.is_header(line, family.header_token), line_no))
-
-    def locate(files: DataFrame) -> DataFrame:
-        header = F.col("header")
-        places = (
-            F.coalesce(F.array_position(header, heading.lower()).cast("int") - 1, F.lit(usual))
-            for usual, heading in enumerate(headings)
-        )
-        return (
-            files.withColumn("header", text.split_cells(text.normalise_header(header)))
-            .withColumns({"has_header": header.isNotNull(), "places": F.array(*places)})
-            .drop("header")
-        )
+    line = F.col("line_text")
+    headings = F.transform(text.split_csv(line), lambda cell: text.normalise_heading(cell))
+    is_header = (
+        text.may_spell(line, family.header_token)
+        & text.is_csv(line)
+        & F.array_contains(headings, family.header_token.lower())
+    )
+    wanted = F.lit([heading.lower().replace("_", "") for heading in family.headings])
+    places = F.transform(wanted, lambda name: F.array_position(headings, name).cast("int") - 1)
+    headed = _under_first_header(_content(lines), is_header, places=places).withColumns(
+        {
+            "has_header": F.col("places").isNotNull(),
+            "places": F.coalesce("places", F.lit(list(range(len(family.layout))))),
+        }
+    )
+    return parse_csv(headed, family, F.col("places")).drop("line_text", "places", "cell_count")
+
 
-    summary = [first.alias("header")]
-    headed = with_group_summary(own, ["file_path"], summary, integer_block(line_no), locate)
-    records = parse_csv(data_lines(headed, family), family, F.col("places"))
-    return records.drop("line_text", "places", "cell_count")
+def ill_formed(lines: DataFrame) -> DataFrame:
+    """The lines with broken quoting, from which :func:`parse_by_header` reads nothing."""
+    return _content(lines).where(~text.is_csv(F.col("line_text")))
 
 
 def melt_capacity(lines: DataFrame) -> DataFrame:
@@ -65,25 +71,20 @@ def melt_capacity(lines: DataFrame) -> DataFrame:
 
     Each file's first header says which of its columns are years; a file without one gives nothing.
     """
-    line, cells, line_no = F.col("line_text"), F.col("cells"), F.col("line_no")
-    rows = (
-        lines.where(file_name("file_path") == CAPACITY_FILE)
-        .where(~text.is_preamble(line) & ~text.is_blank(line))
-        .select("file_path", "line_no", text.split_cells(text.strip_quotes(line)).alias("cells"))
-    )
-    is_header = cells[0] == CAPACITY_HEADER_CELL
-    header = F.min_by(cells, F.when(is_header, line_no)).alias("header")
-    headed = with_group_summary(rows, ["file_path"], [header], spread=integer_block(line_no))
+    cells = text.split_cells(text.strip_quotes(F.col("line_text")))
+    years = F.transform(cells, lambda cell: F.when(cell.rlike(r"\A[0-9]{4}\z"), cell).cast("int"))
+    own = _content(lines.where(file_name("file_path") == CAPACITY_FILE))
     return (
-        headed.where(~is_header)
-        .select("file_path", "line_no", "cells", F.posexplode("header").alias("place", "heading"))
-        .where(F.col("heading").rlike(r"\A[0-9]{4}\z"))
+        _under_first_header(own, cells[0] == CAPACITY_HEADER_CELL, years=years)
+        .withColumn("cells", cells)
+        .select("file_path", "line_no", "cells", F.posexplode("years").alias("place", "year"))
+        .where(F.col("year").isNotNull())
         .select(
             "file_path",
             "line_no",
             (F.col("place") + 1).alias("cell_no"),
-            cells[0].alias("area_name"),
-            F.col("heading").try_cast("int").alias("report_year"),
-            text.to_int(F.get(cells, F.col("place"))).alias("laboratories"),
+            F.col("cells")[0].alias("area_name"),
+            F.col("year").alias("report_year"),
+            text.to_int(F.get("cells", F.col("place"))).alias("laboratories"),
         )
     )

@@ -1,7 +1,8 @@
 """The cleansing job: six families of raw exports become six typed tables.
 
-Five of the loads are a plain scan without any shuffle. Only the stacked indicator reports depend on
-line order. The parsers keep whatever other columns the lines have, such as their file and number.
+The landing zone is read once. Five of the loads then parse their own lines without any shuffle;
+only the stacked indicator reports depend on line order. The parsers keep whatever other columns the
+lines have, such as their file and number.
 """
 
 from __future__ import annotations
@@ -13,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petrilake.functions import names
+from petrilake.operators.grids import stack
 from petrilake.operators.parsing import data_lines, parse_cells, unstack_sections
-from petrilake.session import SMALL_FILES, preferring, side_by_side
+from petrilake.plans.reshaping import ill_formed, parse_by_header
+from petrilake.session import side_by_side
 from petrilake.sources import families
 from petrilake.sources.families import Family
 from petrilake.sources.landing import Landing, as_landing
@@ -30,6 +33,9 @@ SILVER_FAMILIES = {
     "cta_reporting_status": families.REPORTING,
 }
 
+# Where a load by header sets aside the lines with broken quoting.
+QUARANTINE = "ill_formed_lines"
+
 
 class LoadFailed(RuntimeError):
     """A table was not written. Running the load again is all the repair it needs."""
@@ -39,15 +45,17 @@ class LoadFailed(RuntimeError):
         self.table = table
 
 
-def parse_records(lines: DataFrame, family: Family) -> DataFrame:
-    """One typed record per data line."""
+def parse_records(lines: DataFrame, family: Family, by_header: bool = False) -> DataFrame:
+    """One typed record per data line, read by position or else as CSV under the file's header."""
+    if by_header:
+        return parse_by_header(lines, family).where("well_formed")
     return parse_cells(data_lines(lines, family), family)
 
 
-def parse_coverage(lines: DataFrame) -> DataFrame:
+def parse_coverage(lines: DataFrame, by_header: bool = False) -> DataFrame:
     """Per-area coverage. Its year and specimen are stated only in the file's name."""
     name = names.file_name("file_path")
-    located = parse_records(lines, families.MAPS).withColumns(
+    located = parse_records(lines, families.MAPS, by_header).withColumns(
         {
             "report_year": names.name_year(name),
             "raw_infection_type": names.name_specimen(name),
@@ -58,11 +66,11 @@ def parse_coverage(lines: DataFrame) -> DataFrame:
     return located.withColumn("infection_type", label)
 
 
-def parse_macro(lines: DataFrame) -> DataFrame:
+def parse_macro(lines: DataFrame, by_header: bool = False) -> DataFrame:
     """Yearly volumes per specimen. A specimen without a label is its own infection type."""
     specimen = F.col("specimen")
     label = names.recode(specimen, names.INFECTION_LABELS, specimen)
-    return parse_records(lines, families.MACRO).withColumn("infection_type", label)
+    return parse_records(lines, families.MACRO, by_header).withColumn("infection_type", label)
 
 
 def parse_indicators(lines: DataFrame) -> DataFrame:
@@ -71,16 +79,16 @@ def parse_indicators(lines: DataFrame) -> DataFrame:
     return parse_cells(entries, families.INDICATORS)
 
 
-def cleanse(landing: Landing, family: Family) -> DataFrame:
-    """The records of all landed files of one family."""
+def cleanse(lines: DataFrame, family: Family, by_header: bool = False) -> DataFrame:
+    """The silver records of the lines of one family's files."""
     match family.name:
         case families.INDICATORS.name:
-            return parse_indicators(landing.numbered_lines(family))
+            return parse_indicators(lines)
         case families.MAPS.name:
-            return parse_coverage(landing.lines(family))
+            return parse_coverage(lines, by_header)
         case families.MACRO.name:
-            return parse_macro(landing.lines(family))
-    return parse_records(landing.lines(family), family)
+            return parse_macro(lines, by_header)
+    return parse_records(lines, family, by_header)
 
 
 def with_patterns(patterns: Mapping[str, str]) -> dict[str, Family]:
@@ -99,22 +107,32 @@ def load_silver(
     location: str,
     tables: Mapping[str, Family] = SILVER_FAMILIES,
     before_table: Callable[[str], None] | None = None,
+    by_header: bool = False,
 ) -> Layer:
     """Overwrite the silver ``tables`` at ``location`` from a landing zone or folder.
 
+    With ``by_header``, cells are read as CSV and by their headings, and the lines with broken
+    quoting go to table ``ill_formed_lines``. The indicator reports are read as ever.
+
     ``before_table`` is told each table's name before work on it starts, and may raise to stop it.
-    Raises :class:`LoadFailed` unless every table was written.
+    Raises :class:`LoadFailed` if the landing zone was read but a table was not written.
     """
-    source, silver = as_landing(spark, landing), Layer(spark, location)
-
-    def load(table: str) -> None:
-        try:
-            if before_table:
-                before_table(table)
-            silver.overwrite(table, cleanse(source, tables[table]))
-        except Exception as cause:
-            raise LoadFailed(table) from cause
-
-    with preferring(spark, SMALL_FILES):
-        side_by_side(spark, load, tables)
+    silver = Layer(spark, location)
+    with as_landing(spark, landing).split(tables.values()) as lines:
+        tabular = [own for family, own in lines.items() if family.name != families.INDICATORS.name]
+
+        def rows(table: str) -> DataFrame:
+            if table == QUARANTINE:
+                return ill_formed(stack(*tabular))
+            return cleanse(lines[tables[table]], tables[table], by_header)
+
+        def load(table: str) -> None:
+            try:
+                if before_table:
+                    before_table(table)
+                silver.overwrite(table, rows(table))
+            except Exception as cause:
+                raise LoadFailed(table) from cause
+
+        side_by_side(spark, load, [*tables, QUARANTINE] if by_header and tabular else tables)
     return silver

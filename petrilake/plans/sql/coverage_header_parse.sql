@@ -1,14 +1,5 @@
-WITH placed AS (
-    SELECT *, clean_header IS NOT NULL AS has_header,
-        if(has_header, [
-            list_position(string_split(clean_header, ','), heading)
-            FOR heading IN ['countryterritoryarea', 'bcispermillion', 'totalspecimenisolates',
-                'isolspermillion', 'totalspecimenisolateswithast', 'astresult']
-        ], [1, 2, 3, 4, 5, 6]) AS places
-    FROM (${quoted_cells}) JOIN (${header_layout_check}) USING (file_path)
-)
-SELECT file_path, line_no, has_header, well_formed, cells[places[1]] AS area_name,
-    floats[places[2]] AS bcis_per_million, ints[places[3]] AS total_isolates,
-    floats[places[4]] AS isolates_per_million, ints[places[5]] AS isolates_with_ast,
-    floats[places[6]] AS ast_result
-FROM placed
+SELECT file_path, line_no, has_header, well_formed, cells[1] AS area_name,
+    floats[2] AS bcis_per_million, ints[3] AS total_isolates, floats[4] AS isolates_per_million,
+    ints[5] AS isolates_with_ast, floats[6] AS ast_result
+FROM (${headed_cells})
+WHERE family = 'maps'

@@ -46,4 +46,6 @@ class ReliabilityPolicy:
 
 
 DEFAULT_WINDOW = ReportingWindow()
+# The window once the next yearly release has come in.
+NEXT_WINDOW = ReportingWindow(DEFAULT_WINDOW.first, DEFAULT_WINDOW.last + 1)
 DEFAULT_POLICY = ReliabilityPolicy()

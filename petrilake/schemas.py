@@ -33,6 +33,7 @@ BRONZE = {
     "archive_manifest": schema(
         drop_id=LONG, file_path=TEXT, landed_at=TIME, size_bytes=LONG, checksum=TEXT
     ),
+    "landed_manifest": schema(file_path=TEXT, first_line=LONG, size_bytes=LONG, checksum=TEXT),
 }
 
 SILVER = {
@@ -103,6 +104,14 @@ SUPPORTING = {
     "checked_lines": schema(
         file_path=TEXT, line_no=LONG, family=TEXT, fault=TEXT, line_text=TEXT, table=TEXT
     ),
+    "ill_formed_lines": BRONZE["landing_lines"],
+    "coverage_history": T.StructType(
+        [
+            *schema(file_path=TEXT),
+            *SILVER["coverage_maps"],
+            *schema(copies=LONG, valid_from=TIME, valid_to=TIME),
+        ]
+    ),
     "landing_manifest": schema(file_path=TEXT, line_count=LONG, fingerprint=TEXT),
     "member_sketches": schema(report_year=INT, row_count=LONG, pathogens=BYTES, pairs=BYTES),
 }

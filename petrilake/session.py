@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,16 +12,18 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Lets a task read up to a thousand small exports, where Spark's default would allow 32. That also
-# keeps the tables written from them from falling into tiny files.
-SMALL_FILES = {"spark.sql.files.openCostInBytes": "128k"}
-
 # Results never depend on these settings; they only suit the workload.
-RECOMMENDED_SETTINGS = SMALL_FILES | {
+RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    # Late rows always count, so running aggregates never expire and must not be bound by the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -34,19 +35,6 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("petrilake").config(map=chosen).getOrCreate()
 
 
-@contextmanager
-def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply tuning settings for the length of a block. A session's own choice always wins."""
-    open_choices = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in open_choices:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in open_choices:
-            spark.conf.unset(name)
-
-
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

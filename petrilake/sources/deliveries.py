@@ -6,16 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from petrilake.functions.text import split_lines
+from petrilake.operators.joins import keep_keys, pinned
+from petrilake.schemas import LONG, TEXT, TIME, schema
+
+# What names a delivery, and what makes one later than another of the same path.
+DELIVERY = schema(file_path=TEXT, landed_at=TIME, drop_id=LONG)
+RECENCY = ("landed_at", "drop_id")
 
 
 def latest_drops(drops: DataFrame) -> DataFrame:
-    """Each path's delivery with the greatest ``landed_at``, then ``drop_id``.
+    """Each path's delivery with the greatest ``landed_at``, then ``drop_id``, which is unique.
 
-    Every task first picks its own latest, so a file sent over and over is not shuffled each time.
+    The winners are picked from the small columns, so no text is sorted.
     """
-    carried = drops.drop("file_path", "landed_at", "drop_id").columns
-    latest = F.max(F.struct("landed_at", "drop_id", *carried)).alias("latest")
-    return drops.groupBy("file_path").agg(latest).select("file_path", "latest.*")
+    latest = F.max(F.struct(*RECENCY))["drop_id"].alias("drop_id")
+    return keep_keys(drops, pinned(drops.groupBy("file_path").agg(latest).select("drop_id")))
+
+
+def latest_distinct_drops(drops: DataFrame) -> DataFrame:
+    """Like :func:`latest_drops`, for a stream that may bring the same delivery twice."""
+    return latest_drops(drops).distinct()
 
 
 def drop_lines(drops: DataFrame) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import operator
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,18 +15,50 @@ from petrilake.functions.names import file_name
 from petrilake.operators.grids import Record, records
 from petrilake.schemas import COVERAGE_FIGURES, INDICATOR_ENTRY, INT, SILVER, STATS, TEXT, schema
 
+# What the exports' headers call the columns.
+_HEADINGS = {
+    "area_name": "CountryTerritoryArea",
+    "bcis_per_million": "BCIsPerMillion",
+    "total_isolates": "TotalSpecimenIsolates",
+    "isolates_per_million": "IsolsPerMillion",
+    "isolates_with_ast": "TotalSpecimenIsolatesWithAST",
+    "ast_result": "ASTResult",
+    "report_year": "Year",
+    "specimen": "Specimen",
+    "pathogen_name": "PathogenName",
+    "antibiotic_name": "AntibioticName",
+    "ctas_reported": "CTAs_Reported_BCIs",
+    "ctas_ast_80": "CTAs_Reported_BCIs_AST_80",
+    "total_bcis": "Total_BCIs",
+    "total_bcis_ast": "Total_BCIs_AST",
+    "rate_min": "Min",
+    "rate_q1": "Q1",
+    "rate_median": "Median",
+    "rate_q3": "Q3",
+    "rate_max": "Max",
+    "total_ctas": "Total_CTAs",
+    "enrolled_ctas": "Enrolled_CTAs",
+    "reporting_any_bci": "Reporting_Any_BCI",
+    "reporting_80_ast": "Reporting_80_AST",
+}
+
 
 @dataclass(frozen=True)
 class Family:
     name: str
     # A whole file name, or the start of one followed by ``*``. Case matters.
     pattern: str
-    # Text that marks a line as the header. Cells are read by position, whatever the header says.
+    # Text that marks a line as the header.
     header_token: str
     layout: StructType
     # Whether a number is still read when it stands in quotes.
     quoted_numbers: bool = True
 
+    @property
+    def headings(self) -> list[str]:
+        """The layout's headings. The stacked indicator reports have none to read them by."""
+        return [_HEADINGS[column] for column in self.layout.names]
+
     def matches(self, name: Column) -> Column:
         """Whether a file so named belongs to the family."""
         if self.pattern.endswith("*"):
@@ -70,13 +104,22 @@ FAMILIES = (MAPS, MACRO, ANTIBIOTICS, PATHOGENS, INDICATORS, REPORTING)
 OTHER = "other"
 
 
-def files_of(rows: DataFrame, family: Family | None) -> DataFrame:
-    """The lines or deliveries whose ``file_path`` belongs to the family, or else all of them."""
-    if family is None:
-        return rows
-    # The first test is implied by the second, but Parquet can use it to skip whole row groups.
-    mentions_it = F.col("file_path").contains(family.pattern.removesuffix("*"))
-    return rows.where(mentions_it & family.matches(file_name("file_path")))
+def files_of(rows: DataFrame, *families: Family) -> DataFrame:
+    """The lines or deliveries whose ``file_path`` is of one of the families, or else all."""
+
+    def belongs(family: Family) -> Column:
+        # The first test is implied by the second, but Parquet can use it to skip whole row groups.
+        mentions_it = F.col("file_path").contains(family.pattern.removesuffix("*"))
+        return mentions_it & family.matches(file_name("file_path"))
+
+    return rows.where(reduce(operator.or_, map(belongs, families))) if families else rows
+
+
+def family_names(families: Iterable[Family]) -> Column:
+    """The names of those of the families that a row's ``file_path`` belongs to."""
+    name = file_name("file_path")
+    names = (F.when(family.matches(name), family.name).otherwise("") for family in families)
+    return F.array_remove(F.array(*names), "")
 
 
 def with_family(lines: DataFrame, traits: Callable[[Family], Record] = lambda _: {}) -> DataFrame:

@@ -7,136 +7,177 @@ Every load takes either form, with or without later deliveries laid over it.
 
 from __future__ import annotations
 
-import logging
+import operator
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from petrilake.operators.grids import computed_once, named
+from petrilake.operators.grids import computed_once
 from petrilake.operators.joins import drop_keys, lookup, pinned
-from petrilake.operators.ordered import Ordering, running_sums
-from petrilake.session import preferring
+from petrilake.schemas import TABLES, TEXT, schema
 from petrilake.sources import raw_files
 from petrilake.sources.deliveries import drop_lines, latest_drops
-from petrilake.sources.families import Family, files_of
-from petrilake.sources.storage import Folder, literal
-from petrilake.sources.workspace import checkpoint, shared_folder, temporary_folder
+from petrilake.sources.families import Family, family_names, files_of
+from petrilake.sources.storage import Batch, Folder, literal
+from petrilake.sources.workspace import checkpoint, new_location, temporary_folder
 
-log = logging.getLogger(__name__)
+_LINES = TABLES["landing_lines"]
 
-# About two million exports of the usual size. Spark holds a folder's listing in one process.
-_MOST_UNPACKED_LINES = 100_000_000
+# Spark would give a task only 32 small files.
+_FILES_PER_TASK = 1000
+_BYTES_PER_TASK = 128 << 20
 
 
 class Landing(ABC):
-    """The landed files as lines of text."""
+    """The landed files as lines of text: ``file_path``, ``line_no`` and ``line_text``."""
 
-    @abstractmethod
-    def numbered_lines(self, family: Family | None = None) -> DataFrame:
-        """``file_path``, ``line_no`` and ``line_text`` of a family's files, or of all files."""
+    spark: SparkSession
 
-    def lines(self, family: Family | None = None) -> DataFrame:
-        """The same lines without their numbers, which can take a shuffle to work out."""
-        return self.numbered_lines(family).drop("line_no")
+    @abstractmethod
+    def parts(self, *families: Family) -> Iterator[DataFrame]:
+        """The lines of these families' files, or of all, in one or more parts to read in turn."""
+
+    def pack(self, location: str, *families: Family) -> DataFrame:
+        """Replace the Parquet table at ``location`` with these lines, and return it."""
+        for number, lines in enumerate(self.parts(*families)):
+            lines.write.parquet(location, mode="append" if number else "overwrite")
+        return self.spark.read.schema(_LINES).parquet(literal(location))
+
+    def numbered_lines(self, *families: Family) -> DataFrame:
+        """The same lines as one DataFrame."""
+        return self.pack(new_location(self.spark, "lines"), *families)
+
+    @contextmanager
+    def split(self, families: Collection[Family]) -> Iterator[dict[Family, DataFrame]]:
+        """Each family's lines, from one pass over the zone. They last as long as the block."""
+        with temporary_folder(self.spark) as location:
+            for lines in self.parts(*families):
+                tagged = lines.withColumn("family", F.explode(family_names(families)))
+                tagged.write.parquet(location, mode="append", partitionBy="family")
+            reader = self.spark.read.schema(StructType([*_LINES, *schema(family=TEXT)]))
+            stored = reader.parquet(literal(location))
+            yield {
+                family: stored.where(F.col("family") == family.name).drop("family")
+                for family in families
+            }
 
 
 class LineTable(Landing):
-    """A landing zone held as rows of ``file_path``, ``line_no`` and ``line_text``."""
+    """A landing zone held as rows."""
 
     def __init__(self, rows: DataFrame) -> None:
-        self._rows = rows
+        self.spark, self._rows = rows.sparkSession, rows
 
-    def numbered_lines(self, family: Family | None = None) -> DataFrame:
-        return files_of(self._rows, family)
+    def parts(self, *families: Family) -> Iterator[DataFrame]:
+        yield self.numbered_lines(*families)
+
+    def numbered_lines(self, *families: Family) -> DataFrame:
+        return files_of(self._rows, *families)
 
 
 class LandingFolder(Landing):
     """A landing zone held as text files at any depth under a folder, which is only ever read.
 
-    The folder is listed when the object is made. Asking for a family prunes that listing by file
-    name, so the other files are never opened.
+    Spark keeps a listing in one process, so the folder is read in parts of at most ``most_listed``
+    files and subfolders. Asking for some families prunes each listing by file name, so the other
+    files are never opened.
 
     A file of up to ``whole_file_bytes`` is read in one piece, which costs a fraction of opening a
     line reader on it and numbers its lines for free. Larger and compressed files go through
     Spark's line reader, which shares a large file among many tasks.
     """
 
-    def __init__(self, spark: SparkSession, location: str, whole_file_bytes: int = 8 << 20) -> None:
-        self._folder = Folder(spark, location)
-        is_long = (F.col("_metadata.file_size") > whole_file_bytes) | raw_files.is_compressed()
-        self._files = _scan(spark, self._folder, "binaryFile")
-        self._short, self._long = self._files.where(~is_long), None
-        if not self._files.where(is_long).isEmpty():
-            self._long = _scan(spark, self._folder, "text").where(is_long)
-            self._long_origins = pinned(self._files.where(is_long).select(named(self._origin())))
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        whole_file_bytes: int = 8 << 20,
+        most_listed: int = 100_000,
+    ) -> None:
+        self.spark, self._folder = spark, Folder(spark, location)
+        self._whole_file_bytes, self._most_listed = whole_file_bytes, most_listed
+        if not self._folder.exists():
+            raise FileNotFoundError(f"there is no folder at {self._folder.location}")
 
     def signature(self) -> str:
         """A text that changes when a file is added, rewritten or removed. No file is opened."""
         listing = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-        return self._files.agg(F.concat_ws("-", F.count("*"), F.hex(listing))).first()[0]
-
-    def lines(self, family: Family | None = None) -> DataFrame:
-        short = self._short_lines(family).drop("line_no")
-        if self._long is None:
-            return short
-        return short.unionByName(self._long_lines(family).select(short.columns))
-
-    def numbered_lines(self, family: Family | None = None) -> DataFrame:
-        short = self._short_lines(family)
-        if self._long is None:
-            return short
-        # A task reads a byte range of a long file, in physical order. How Spark cuts the ranges
-        # depends on the size of the cluster at that moment, so a checkpoint keeps them fixed.
-        ranges = self._long_lines(family, "monotonically_increasing_id() AS position")
-        in_volume = Ordering(("file_path", "lines_before"), "first_byte", "position")
-        long = running_sums(checkpoint(ranges), in_volume, line_no=F.lit(1))
-        return short.unionByName(_across_volumes(long))
-
-    def _short_lines(self, family: Family | None) -> DataFrame:
-        files = computed_once(_listed(self._short, family), self._origin())
-        text = F.col("content").cast("string").alias("file_text")
-        return _across_volumes(drop_lines(files.select("file_path", "lines_before", text)))
-
-    def _long_lines(self, family: Family | None, *extra: str) -> DataFrame:
-        lines = _listed(self._long, family).selectExpr(
-            "_metadata.file_path AS uri",
-            "_metadata.file_block_start AS first_byte",
-            "value AS line_text",
-            *extra,
-        )
-        return lookup(lines, self._long_origins, ["uri"]).drop("uri")
-
-    def _origin(self) -> dict[str, Column]:
+        files = combined = 0
+        for batch in self._folder.batches(self._most_listed):
+            count, hashed = self._scan(batch, "binaryFile").agg(F.count("*"), listing).first()
+            files, combined = files + count, combined ^ (hashed or 0)
+        return f"{files}-{combined % 2**64:X}"
+
+    def parts(self, *families: Family) -> Iterator[DataFrame]:
+        is_large = F.col("_metadata.file_size") > self._whole_file_bytes
+        is_long, is_wanted = is_large | raw_files.is_compressed(), _may_belong_to(families)
+        for batch in self._folder.batches(self._most_listed):
+            files = self._scan(batch, "binaryFile").where(is_wanted)
+            lines = self._short_lines(files.where(~is_long)).coalesce(self._tasks_for(batch))
+            if not files.where(is_long).isEmpty():
+                long = self._scan(batch, "text").where(is_wanted & is_long)
+                lines = lines.union(self._long_lines(long))
+            yield files_of(lines, *families)
+
+    def _scan(self, batch: Batch, reader: str) -> DataFrame:
+        paths = list(map(literal, batch.locations))
+        return self.spark.read.load(paths, format=reader, recursiveFileLookup=True)
+
+    def _tasks_for(self, batch: Batch) -> int:
+        cores = self.spark.sparkContext.defaultParallelism
+        return max(cores, batch.entries // _FILES_PER_TASK, batch.size_bytes // _BYTES_PER_TASK)
+
+    def _origin(self, uri: Column) -> dict[str, Column]:
         """What a file's address says. That is too dear to work out again for every line."""
-        uri = F.col("_metadata.file_path")
         return {
-            "uri": uri,
             "file_path": raw_files.original_path(uri, self._folder),
             "lines_before": raw_files.lines_before(uri),
         }
 
-
-def _scan(spark: SparkSession, folder: Folder, reader: str) -> DataFrame:
-    """The files at any depth under a folder, listed by a task per core instead of per subfolder."""
-    if not folder.exists():
-        raise FileNotFoundError(f"there is no folder at {folder.location}")
-    cores = str(spark.sparkContext.defaultParallelism)
-    with preferring(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
-        return spark.read.load(literal(folder.location), format=reader, recursiveFileLookup=True)
-
-
-def _listed(scan: DataFrame, family: Family | None) -> DataFrame:
-    if family is None:
-        return scan
-    return scan.where(family.matches(raw_files.percent_decoded(F.col("_metadata.file_name"))))
+    def _short_lines(self, files: DataFrame) -> DataFrame:
+        located = computed_once(files, self._origin(F.col("_metadata.file_path")))
+        texts = located.selectExpr("file_path", "lines_before", "string(content) AS file_text")
+        line_no = "lines_before + line_no AS line_no"
+        return drop_lines(texts).selectExpr("file_path", line_no, "line_text")
+
+    def _long_lines(self, scan: DataFrame) -> DataFrame:
+        """Lines numbered by counting those of each byte range, which a task reads in order.
+
+        How Spark cuts the ranges depends on the size of the cluster at that moment, so a
+        checkpoint keeps them fixed.
+        """
+        lines = checkpoint(
+            scan.selectExpr(
+                "_metadata.file_path AS uri",
+                "_metadata.file_block_start AS first_byte",
+                "monotonically_increasing_id() AS position",
+                "value AS line_text",
+            )
+        )
+        up_to_range = Window.partitionBy("uri").orderBy("first_byte")
+        ranges = (
+            lines.groupBy("uri", "first_byte")
+            .agg(F.count("*").alias("lines"), F.max("position").alias("last"))
+            .withColumn("shift", F.sum("lines").over(up_to_range) - F.col("last"))
+            .withColumns(self._origin(F.col("uri")))
+        )
+        return lookup(lines, pinned(ranges), ["uri", "first_byte"]).selectExpr(
+            "file_path", "lines_before + position + shift AS line_no", "line_text"
+        )
 
 
-def _across_volumes(lines: DataFrame) -> DataFrame:
-    line_no = (F.col("lines_before") + F.col("line_no")).alias("line_no")
-    return lines.select("file_path", line_no, "line_text")
+def _may_belong_to(families: Collection[Family]) -> Column:
+    """A test on a file's address alone, which Spark applies to the listing."""
+    if not families:
+        return F.lit(True)
+    name = raw_files.stored_name()
+    matches = (family.matches(name) for family in families)
+    return reduce(operator.or_, matches, raw_files.has_split_name())
 
 
 class WithDeliveries(Landing):
@@ -146,18 +187,14 @@ class WithDeliveries(Landing):
     """
 
     def __init__(self, landed: Landing, drops: DataFrame) -> None:
-        self._landed, self._drops = landed, drops
+        self.spark, self._landed, self._drops = landed.spark, landed, drops
         self._delivered_paths = pinned(drops.select("file_path").distinct())
 
-    def lines(self, family: Family | None = None) -> DataFrame:
-        return self._overlaid(self._landed.lines(family), family)
-
-    def numbered_lines(self, family: Family | None = None) -> DataFrame:
-        return self._overlaid(self._landed.numbered_lines(family), family)
-
-    def _overlaid(self, lines: DataFrame, family: Family | None) -> DataFrame:
-        delivered = drop_lines(latest_drops(files_of(self._drops, family)))
-        return drop_keys(lines, self._delivered_paths).unionByName(delivered.select(lines.columns))
+    def parts(self, *families: Family) -> Iterator[DataFrame]:
+        delivered = drop_lines(latest_drops(files_of(self._drops, *families))).select(_LINES.names)
+        for number, lines in enumerate(self._landed.parts(*families)):
+            kept = drop_keys(lines, self._delivered_paths)
+            yield kept if number else kept.unionByName(delivered)
 
 
 def as_landing(spark: SparkSession, landing: Landing | str) -> Landing:
@@ -166,7 +203,7 @@ def as_landing(spark: SparkSession, landing: Landing | str) -> Landing:
 
 
 def restore_folder(lines: DataFrame, location: str) -> None:
-    """Write the rows of a :class:`LineTable` back out as text files, into an empty folder."""
+    """Write the rows of a :class:`LineTable` into an empty folder, as one text file per path."""
     folder = Folder(lines.sparkSession, location)
     if folder.names():
         raise FileExistsError(f"{location} is not empty; landed files are never overwritten")
@@ -174,19 +211,22 @@ def restore_folder(lines: DataFrame, location: str) -> None:
     raw_files.write_text_files(lines, folder)
 
 
+class _StagedFolder(LandingFolder):
+    def parts(self, *families: Family) -> Iterator[DataFrame]:
+        for lines in super().parts(*families):
+            yield lines.withColumn("line_text", raw_files.unescaped(F.col("line_text")))
+
+
 @contextmanager
-def unpacked(lines: DataFrame, family: Family | None = None) -> Iterator[Landing]:
-    """A line table, or one family of it, as a landing folder that lasts as long as the block.
+def unpacked(lines: DataFrame, *families: Family, **reading: int) -> Iterator[LandingFolder]:
+    """A line table, or some families of it, as a landing folder that lasts as long as the block.
 
-    The table stays packed if it has more files than Spark could list, or if raw files cannot be
-    written to the shared folder. Loads give the same rows either way.
+    Unlike a restored folder, it is written in parallel even where one file is huge, and gives back
+    rows that no real folder could hold, such as a line with a line end inside. ``reading`` takes
+    the options of :class:`LandingFolder`.
     """
-    spark = lines.sparkSession
-    shared = Folder(spark, shared_folder(spark))
-    if lines.count() > _MOST_UNPACKED_LINES or not raw_files.can_reach(shared):
-        log.warning("reading the landed lines from their table instead of unpacking them")
-        yield LineTable(lines)
-        return
+    spark, one_line = lines.sparkSession, raw_files.escaped_line(F.col("line_text"))
     with temporary_folder(spark) as location:
-        restore_folder(files_of(lines, family), location)
-        yield LandingFolder(spark, location)
+        own = files_of(lines, *families).withColumn("line_text", one_line)
+        raw_files.write_text_files(own, Folder(spark, location), staged=True)
+        yield _StagedFolder(spark, location, **reading)

@@ -30,7 +30,7 @@ from petrilake.sources.storage import Folder
 # Tasks receive this module's code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A long text file is written in volumes, so that no task has to write all of it:
+# A long text file is staged in volumes, so that no task has to write all of it:
 # ``a/b.csv`` continues in ``a/~volume-1/b.csv``, ``a/~volume-2/b.csv`` and so on.
 _VOLUME_FOLDER = "~volume-"
 _VOLUME = rf"(?<=/){_VOLUME_FOLDER}([0-9]+)/(?=[^/]*\z)"
@@ -41,11 +41,33 @@ _FILES_PER_BATCH = 64
 # The endings by which Spark's line reader takes a file for compressed.
 _COMPRESSED = r"(?i:\.(gz|gzip|bz2|zst|zstd|lz4|snappy|deflate)$)"
 
-# Paths come from the data, so they are made harmless with two private-use characters that reading
-# takes out again. One stands in for the colon, which Hadoop paths cannot hold. The other encloses
-# names that would leave the folder, be hidden from Spark, or pass for a volume or compressed file.
-_COLON, _GUARD = "\uf03a", "\uf000"
+# Paths and lines come from the data, so they are made harmless with a private-use character that
+# reading takes out again. The character after it tells what it stands for.
+_ESCAPE = "\uf000"
+_ESCAPED = {_ESCAPE: "e", ":": "c", "\0": "0", "\r": "r", "\n": "n"}
+
+# These stand for nothing. One encloses names that would leave the folder, be hidden from Spark, or
+# pass for a volume or compressed file. One tells a folder from a file of the same name. The last
+# continues an overlong name one level down.
+_GUARD, _FOLDER, _CONTINUED = (_ESCAPE + code for code in "_d/")
 _NEEDS_GUARD = re.compile(rf"^([._]|{_VOLUME_FOLDER}|$)|\._COPYING_$|{_COMPRESSED}")
+_NAME_BYTES, _PIECE_CHARS = 255, 56
+
+
+def escaped_line(line: Column) -> Column:
+    """A text as one physical line, from which :func:`unescaped` gives it back."""
+    for character in (_ESCAPE, "\r", "\n"):
+        line = F.replace(line, F.lit(character), F.lit(_ESCAPE + _ESCAPED[character]))
+    return line
+
+
+def unescaped(stored: Column) -> Column:
+    plain = stored
+    for marker in (_GUARD, _FOLDER, _CONTINUED):
+        plain = F.replace(plain, F.lit(marker))
+    for character, code in reversed(_ESCAPED.items()):
+        plain = F.replace(plain, F.lit(_ESCAPE + code), F.lit(character))
+    return F.when(stored.contains(_ESCAPE), plain).otherwise(stored)
 
 
 def is_compressed() -> Column:
@@ -53,16 +75,25 @@ def is_compressed() -> Column:
     return F.col("_metadata.file_name").rlike(_COMPRESSED)
 
 
-def percent_decoded(uri: Column) -> Column:
+def _percent_decoded(uri: Column) -> Column:
     """A piece of a URI as plain text. Unlike in a web form, a plus sign stands for itself."""
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
+def stored_name() -> Column:
+    """The name of the file that a scanned row comes from; its end, if :func:`has_split_name`."""
+    return unescaped(_percent_decoded(F.col("_metadata.file_name")))
+
+
+def has_split_name() -> Column:
+    uri = F.col("_metadata.file_path")
+    return uri.contains(_CONTINUED) | uri.contains(quote(_CONTINUED))
+
+
 def original_path(uri: Column, folder: Folder) -> Column:
     """The verbatim path below ``folder`` of the file, or volume of a file, at ``uri``."""
     root = rf"\A[^/]*+(?://[^/]*+)?(?:/[^/]*+){{{folder.depth}}}/"
-    stored = percent_decoded(F.regexp_replace(uri, f"{root}|{_VOLUME}", ""))
-    return F.replace(F.replace(stored, F.lit(_GUARD)), F.lit(_COLON), F.lit(":"))
+    return unescaped(_percent_decoded(F.regexp_replace(uri, f"{root}|{_VOLUME}", "")))
 
 
 def lines_before(uri: Column) -> Column:
@@ -79,13 +110,13 @@ def open_storage(location: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
 
 
-def can_reach(folder: Folder) -> bool:
-    """Whether PyArrow, which knows fewer file systems than Spark, can open the folder's."""
+def reachable(folder: Folder) -> str:
+    """The folder's location, if PyArrow, which knows fewer file systems than Spark, can open it."""
     try:
         open_storage(folder.location)
-    except (OSError, pa.ArrowException):
-        return False
-    return True
+    except (OSError, pa.ArrowException) as cause:
+        raise OSError(f"raw files need PyArrow to reach {folder.location}: {cause}") from cause
+    return folder.location
 
 
 def put_file(files: FileSystem, path: str, chunks: Iterable[bytes]) -> None:
@@ -107,18 +138,28 @@ def _get(files: FileSystem, path: str) -> bytes | None:
         return None
 
 
-def _storable(path: str, volume: int) -> str:
+def _storable_name(name: str, ending: str) -> str:
+    def harmless(piece: str) -> str:
+        piece = piece.translate({ord(plain): _ESCAPE + code for plain, code in _ESCAPED.items()})
+        return f"{_GUARD}{piece}{_GUARD}" if _NEEDS_GUARD.search(piece) else piece
+
+    whole = harmless(name) + ending
+    if len(whole.encode()) <= _NAME_BYTES:
+        return whole
+    pieces = (name[start : start + _PIECE_CHARS] for start in range(0, len(name), _PIECE_CHARS))
+    return _CONTINUED.join(map(harmless, pieces)) + ending
+
+
+def _storable(path: str, volume: int, staged: bool) -> str:
     """Where one volume of the file at ``path`` is stored; :func:`original_path` undoes it."""
-    names = [
-        f"{_GUARD}{name}{_GUARD}" if _NEEDS_GUARD.search(name) else name
-        for name in path.replace(":", _COLON).split("/")
-    ]
+    *parents, name = path.split("/")
+    folders = [_storable_name(parent, _FOLDER if staged else "") for parent in parents]
     if volume:
-        names.insert(-1, f"{_VOLUME_FOLDER}{volume}")
-    return "/".join(names)
+        folders.append(f"{_VOLUME_FOLDER}{volume}")
+    return "/".join([*folders, _storable_name(name, "")])
 
 
-def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+def _runs(batches: Iterable[pa.RecordBatch], staged: bool) -> Iterator[tuple[str, bytes]]:
     """The target and joined content of each run of rows that share a path and volume."""
     for batch in batches:
         paths, volumes, content = batch.columns
@@ -126,19 +167,26 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
         starts = [0, *pc.add(pc.indices_nonzero(changes), 1).to_pylist()]
         runs = pa.ListArray.from_arrays([*starts, len(batch)], content)
         for start, joined in zip(starts, pc.binary_join(runs, pa.scalar(b"", content.type))):
-            yield _storable(paths[start].as_py(), volumes[start].as_py()), joined.as_py()
+            yield _storable(paths[start].as_py(), volumes[start].as_py(), staged), joined.as_py()
+
+
+def volume_number() -> Column:
+    """The volume of bounded size that a row's ``line_no`` falls in."""
+    return F.expr(f"(greatest(line_no, 1) - 1) div {_LINES_PER_VOLUME}")
 
 
-def write_text_files(lines: DataFrame, folder: Folder) -> None:
+def write_text_files(lines: DataFrame, folder: Folder, staged: bool = False) -> None:
     """Write a file per ``file_path``, with its ``line_text`` in ``line_no`` order.
 
     Text readers drop one leading byte order mark, so text that starts with one gets a second.
+    A ``staged`` folder is for this library alone to read: long files are written in volumes, and
+    folders are marked so that they cannot clash with files.
     """
-    location = folder.location
+    location = reachable(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = open_storage(location)
-        for target, runs in itertools.groupby(_runs(batches), key=lambda run: run[0]):
+        for target, runs in itertools.groupby(_runs(batches, staged), key=lambda run: run[0]):
             chunks = (content for _, content in runs)
             first = next(chunks)
             mark = codecs.BOM_UTF8 if first.startswith(codecs.BOM_UTF8) else b""
@@ -146,7 +194,7 @@ def write_text_files(lines: DataFrame, folder: Folder) -> None:
         return iter(())
 
     ordered = (
-        lines.withColumn("volume", F.expr(f"(greatest(line_no, 1) - 1) div {_LINES_PER_VOLUME}"))
+        lines.withColumn("volume", volume_number() if staged else F.lit(0))
         .repartition("file_path", "volume")
         .sortWithinPartitions("file_path", "volume", "line_no")
         .select("file_path", "volume", F.concat("line_text", F.lit("\n")).cast("binary"))
@@ -165,7 +213,7 @@ def write_once(rows: DataFrame, folder: Folder) -> DataFrame:
     The files are written when the result is computed. It holds the other columns, and the
     ``size_bytes`` and SHA-256 ``checksum`` of each file as read back.
     """
-    location = folder.location
+    location = reachable(folder)
     carried = {field.name: field.dataType for field in rows.drop("target", "content").schema}
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,7 +238,7 @@ def write_once(rows: DataFrame, folder: Folder) -> DataFrame:
 
 def read_named(rows: DataFrame, folder: Folder) -> DataFrame:
     """Add the ``content`` of each row's file ``target``, null if it is lost. Nothing is listed."""
-    location = folder.location
+    location = reachable(folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = open_storage(location)

@@ -4,15 +4,30 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# The names that Spark's readers pass over.
+_HIDDEN = re.compile(r"\A\.|\A_[^=]*\Z|\._COPYING_\Z")
+
 
 def literal(location: str) -> str:
     """The location with its wildcards escaped, for Spark's readers take it as a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
 
 
+@dataclass
+class Batch:
+    """Some whole files and folders, with the number of entries and bytes in and under them."""
+
+    locations: list[str] = field(default_factory=list)
+    entries: int = 0
+    size_bytes: int = 0
+
+
 class Folder:
     """A folder on any file system the session can reach."""
 
@@ -47,6 +62,34 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
 
+    def size_bytes(self) -> int:
+        return self._files.getContentSummary(self._path).getLength()
+
+    def batches(self, most_entries: int) -> Iterator[Batch]:
+        """All that Spark sees under the folder, in one or more batches of bounded listings."""
+        batch = Batch()
+        for location, entries, size_bytes in self._subtrees(self._path, most_entries):
+            if batch.entries + entries > most_entries:
+                yield batch
+                batch = Batch()
+            batch.locations.append(location)
+            batch.entries += entries
+            batch.size_bytes += size_bytes
+        yield batch
+
+    def _subtrees(self, path: JavaObject, most_entries: int) -> Iterator[tuple[str, int, int]]:
+        """The largest subtrees that fit a batch. They are counted, and never held as a listing."""
+        summary = self._files.getContentSummary(path)
+        entries = summary.getFileCount() + summary.getDirectoryCount()
+        if entries <= most_entries:
+            yield path.toString(), entries, summary.getLength()
+            return
+        children = self._files.listStatusIterator(path)
+        while children.hasNext():
+            child = children.next().getPath()
+            if not _HIDDEN.search(child.getName()):
+                yield from self._subtrees(child, most_entries)
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._new_path(self._path, name))
         try:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -16,14 +18,18 @@ _first_use = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared folder. Only a local session may fall back on a temporary one."""
+    """The cluster's shared folder.
+
+    Only a local session may fall back on a temporary one, which goes when the process ends.
+    """
     context = spark.sparkContext
     with _first_use:
         folder = spark.conf.get(SETTING, None) or context.getCheckpointDir()
         if folder is None:
-            if not context.master.startswith("local"):
+            if context.master.partition("[")[0] != "local":
                 raise RuntimeError(f"set {SETTING} to a folder that every executor can reach")
             folder = tempfile.mkdtemp(prefix="petrilake-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -32,6 +32,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def datasets(tmp_path_factory) -> dict[str, str]:
     """Folders of input tables by name: the usual data, hand-made awkward rows, and no rows."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     given = Path(os.environ["TEST_DATA_DIR"])
     awkward, empty = tmp_path_factory.mktemp("awkward"), tmp_path_factory.mktemp("empty")
     for table in INPUT_TABLES:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 from pathlib import Path
 
@@ -49,3 +50,9 @@ def land(folder: Path, files: Mapping[str, str] = FILES) -> str:
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(text.encode())
     return str(folder)
+
+
+def upload(inbox: Path, name: str, files: Mapping[str, str], minute: int) -> None:
+    land(inbox / name, files)
+    for path in files:
+        os.utime(inbox / name / path, (minute * 60, minute * 60))

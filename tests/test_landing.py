@@ -9,11 +9,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark import TaskContext
 
-from petrilake.plans.silver import cleanse
-from petrilake.sources import families, landing, raw_files
-from petrilake.sources.landing import LandingFolder, LineTable, WithDeliveries, restore_folder
+from petrilake.plans.silver import cleanse, load_silver
+from petrilake.schemas import SILVER
+from petrilake.sources import families, raw_files
+from petrilake.sources.landing import LandingFolder, WithDeliveries, restore_folder, unpacked
 from tests import awkward_tables
-from tests.sample_exports import INDICATOR_FILE, land, maps_file
+from tests.sample_exports import FILES, INDICATOR_FILE, land, maps_file
 from tests.support import assert_same_rows, deliveries, file_lines, frame, settings
 
 
@@ -32,18 +33,20 @@ def test_a_restored_folder_packs_to_the_same_lines(spark, tmp_path, whole_file_b
     assert list(tmp_path.iterdir()) == [folder], "a path from the data left the folder"
 
 
-def test_a_long_file_is_written_in_volumes_and_keeps_its_numbers(spark, tmp_path):
+def test_a_long_file_is_staged_in_volumes_but_restored_whole(spark, tmp_path):
     lines = spark.range(1, 70_000).selectExpr(
         "'a/long.csv' AS file_path", "id AS line_no", "string(id) AS line_text"
     )
-    restore_folder(lines, str(tmp_path))
-    packed = LandingFolder(spark, str(tmp_path)).numbered_lines()
-    assert len(list(tmp_path.rglob("long.csv"))) == 3
+    with unpacked(lines) as staged:
+        assert len(next(staged.parts()).inputFiles()) == 3
+        packed = staged.numbered_lines()
     assert packed.count() == packed.intersect(lines).count() == lines.count()
+    restore_folder(lines, str(tmp_path))
+    assert (tmp_path / "a" / "long.csv").read_text().split() == list(map(str, range(1, 70_000)))
 
 
 def test_a_task_that_dies_in_the_middle_of_a_file_damages_nothing(spark, tmp_path, monkeypatch):
-    put = raw_files._put
+    put = raw_files.put_file
 
     def die_on_first_attempt(files, path, chunks) -> None:
         def cut_short():
@@ -52,7 +55,7 @@ def test_a_task_that_dies_in_the_middle_of_a_file_damages_nothing(spark, tmp_pat
 
         put(files, path, chunks if TaskContext.get().attemptNumber() else cut_short())
 
-    monkeypatch.setattr(raw_files, "_put", die_on_first_attempt)
+    monkeypatch.setattr(raw_files, "put_file", die_on_first_attempt)
     lines = frame(spark, "landing_lines", file_lines("a/b.csv", ["first", "second"]))
     restore_folder(lines, str(tmp_path))
     assert list(tmp_path.rglob(".draft-*")), "no task died"
@@ -65,8 +68,9 @@ def test_titles_reach_their_entries_when_many_tasks_share_a_file(spark, tmp_path
     land(tmp_path, {INDICATOR_FILE: "\r\n".join(itertools.chain(*sections))})
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         folder = LandingFolder(spark, str(tmp_path), whole_file_bytes=1000)
-        assert folder.lines().rdd.getNumPartitions() > 10
-        entries = cleanse(folder, families.INDICATORS)
+        (lines,) = folder.parts()
+        assert lines.rdd.getNumPartitions() > 10
+        entries = cleanse(lines, families.INDICATORS)
     assert_same_rows(
         entries.groupBy("indicator_name", "cta_count").count(),
         [(f"Title {n}", n, size) for n, size in enumerate(sizes) if size],
@@ -75,14 +79,14 @@ def test_titles_reach_their_entries_when_many_tasks_share_a_file(spark, tmp_path
 
 def test_compressed_exports_are_read_like_plain_ones(spark, tmp_path):
     (tmp_path / "Global maps a_2020-URINE.csv.gz").write_bytes(gzip.compress(b"Brava,1,2\n"))
-    records = cleanse(LandingFolder(spark, str(tmp_path)), families.MAPS)
+    records = cleanse(LandingFolder(spark, str(tmp_path)).numbered_lines(), families.MAPS)
     assert_same_rows(records.select("report_year", "area_name"), [(2020, "Brava")])
 
 
 def test_files_of_other_families_are_never_opened(spark, tmp_path):
     # Made up for the test: reading this file would fail, as it is not really compressed.
     land(tmp_path, {maps_file(2020, "BLOOD"): "Brava,1\n", "stray.csv.gz": "plain text"})
-    assert LandingFolder(spark, str(tmp_path)).lines(families.MAPS).count() == 1
+    assert LandingFolder(spark, str(tmp_path)).numbered_lines(families.MAPS).count() == 1
 
 
 def test_latest_deliveries_replace_add_and_empty_files(spark, tmp_path):
@@ -94,18 +98,33 @@ def test_latest_deliveries_replace_add_and_empty_files(spark, tmp_path):
     )
 
 
-def test_a_table_of_too_many_files_to_list_stays_packed(spark, monkeypatch):
-    lines = frame(spark, "landing_lines", file_lines("a.csv", ["x", "y"]))
-    for limit, form in [(2, LandingFolder), (1, LineTable)]:
-        monkeypatch.setattr(landing, "_MOST_UNPACKED_LINES", limit)
-        with landing.unpacked(lines) as zone:
-            assert isinstance(zone, form)
-            assert_same_rows(zone.numbered_lines(), lines.collect())
-
-
-def test_a_file_system_that_pyarrow_lacks_is_recognised():
-    assert raw_files.can_reach(SimpleNamespace(location="file:/shared folder"))
-    assert not raw_files.can_reach(SimpleNamespace(location="madeup://host/shared folder"))
+def test_a_folder_listed_in_small_batches_loses_no_file(spark, tmp_path):
+    crowded = {f"south/{maps_file(year, 'URINE')}": "Alba,1" for year in range(2010, 2019)}
+    location = land(tmp_path / "landing", FILES | crowded | {"_uploading/x": "", ".draft": "x"})
+    whole, batched = LandingFolder(spark, location), LandingFolder(spark, location, most_listed=6)
+    listings = [len(part.inputFiles()) for part in batched.parts()]
+    assert max(listings) <= 6 and sum(listings) == len(FILES | crowded)
+    assert batched.signature() == whole.signature()
+    one, other = (load_silver(spark, z, f"{tmp_path}/{id(z)}") for z in (whole, batched))
+    for table in SILVER:
+        assert_same_rows(other.read(table), one.read(table).collect(), table)
+
+
+def test_rows_that_no_real_folder_could_hold_are_staged_exactly(spark):
+    long_name = f"n/{'é' * 200}/Global maps {'_' * 300}_2020-URINE.csv"
+    paths = ["n", "n/l", "n/l/x.csv", long_name, "nul\0:/\uf000/\uf000d", "line\nend"]
+    texts = ["a\rb", "c\r\n", "\uf000n\uf000", ""]
+    lines = frame(spark, "landing_lines", sum((file_lines(path, texts) for path in paths), []))
+    with unpacked(lines, most_listed=8) as staged:
+        assert_same_rows(staged.numbered_lines(), lines.collect())
+        maps = staged.numbered_lines(families.MAPS)
+    assert_same_rows(maps.select("file_path").distinct(), [(long_name,)])
+
+
+def test_storage_that_pyarrow_cannot_reach_is_a_clear_error(spark):
+    lines = frame(spark, "landing_lines", file_lines("a.csv", ["x"]))
+    with pytest.raises(OSError, match="need PyArrow to reach madeup://"):
+        raw_files.write_text_files(lines, SimpleNamespace(location="madeup://host/shared folder"))
 
 
 def test_landed_files_are_never_overwritten(spark, tmp_path):
