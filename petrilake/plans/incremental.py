@@ -34,13 +34,13 @@ class MergedCoverage:
     """A coverage table that deliveries are merged into by year, infection type and area.
 
     ``merge_action`` tells how each row got there: ``kept`` from the table as first stored,
-    ``updated`` by a merge, or ``inserted`` by one. The table is bucketed by its key, so one
-    network's release, which has few keys, rewrites little of a large table.
+    ``updated`` by a merge, or ``inserted`` by one. A merge writes only the keys that it
+    brings, so one network's release costs little however large the table is.
     """
 
-    def __init__(self, spark: SparkSession, location: str, buckets: int | None = None) -> None:
+    def __init__(self, spark: SparkSession, location: str) -> None:
         schema = StructType([*SILVER["coverage_maps"], StructField("merge_action", TEXT)])
-        self._table = KeyedTable(spark, location, schema, COVERAGE_KEY, buckets)
+        self._table = KeyedTable(spark, location, schema, COVERAGE_KEY)
 
     def read(self) -> DataFrame:
         return self._table.read()

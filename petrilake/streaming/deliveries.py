@@ -5,45 +5,45 @@ from __future__ import annotations
 from abc import abstractmethod
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
 from petrilake.functions import measures, names
 from petrilake.operators.grids import stack
-from petrilake.operators.joins import keep_keys, pinned
+from petrilake.operators.joins import keep_keys, lookup, pinned
 from petrilake.operators.sessions import with_session_start
 from petrilake.plans.silver import parse_coverage, parse_indicators, parse_records
 from petrilake.schemas import DOUBLE, LONG, SILVER, TEXT, TIME, schema
 from petrilake.sources import families
-from petrilake.sources.deliveries import drop_lines, latest_drops
+from petrilake.sources.deliveries import DELIVERY, RECENCY, drop_lines, latest_distinct_drops
 from petrilake.sources.storage import Folder, literal
 from petrilake.sources.versioned import KeyedTable
 from petrilake.sources.workspace import checkpoint
-from petrilake.streaming.job import StreamJob
+from petrilake.streaming.job import TableJob
 
-_RECEIPT = schema(file_path=TEXT, landed_at=TIME, drop_id=LONG, is_receipt=BooleanType())
 _ARRIVAL = schema(network=TEXT, drop_id=LONG, file_path=TEXT, landed_at=TIME)
 
 
-class LatestFileJob(StreamJob):
+class LatestFileJob(TableJob):
     """Keeps rows derived from the latest delivery of each file of one family.
 
-    The table also holds a *receipt* per file, naming that delivery. It lets a delivery without any
-    rows still supersede older ones that arrive after it.
+    A batch only adds its own files' rows. The table orders them by landing time, so a delivery,
+    even one without any rows, supersedes older ones that arrive after it.
     """
 
     family: families.Family
     columns: StructType
-    bucket_by = ["file_path"]
+    key = ["file_path"]
+    order = RECENCY
 
     @property
     def schema(self) -> StructType:
-        extra = [field for field in _RECEIPT if field.name not in self.columns.names]
+        extra = [field for field in DELIVERY if field.name not in self.columns.names]
         return StructType([*self.columns, *extra])
 
     def read(self) -> DataFrame:
-        return self.table.read().where(~F.col("is_receipt")).select(self.columns.names)
+        return self.table.read().select(self.columns.names)
 
     @abstractmethod
     def _derive(self, lines: DataFrame) -> DataFrame:
@@ -53,16 +53,8 @@ class LatestFileJob(StreamJob):
         return families.files_of(stream, self.family)
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        if self.table.exists():
-            # A receipt has no text, so where one is the latest, nothing is left to load.
-            receipts = self.table.read_around(batch).where("is_receipt")
-            batch = stack(batch, receipts.select("file_path", "landed_at", "drop_id"))
-        winners = checkpoint(latest_drops(batch).where(F.col("file_text").isNotNull()))
-        rows = stack(
-            self._derive(drop_lines(winners)).withColumn("is_receipt", F.lit(False)),
-            winners.drop("file_text").withColumn("is_receipt", F.lit(True)),
-        )
-        self.table.replace(winners.select("file_path"), rows, batch_id)
+        winners = checkpoint(latest_distinct_drops(batch))
+        self.table.replace(winners, self._derive(drop_lines(winners)), batch_id)
 
 
 class CoverageIngest(LatestFileJob):
@@ -97,7 +89,7 @@ class ReadinessScores(LatestFileJob):
         )
 
 
-class SignalHistory(StreamJob):
+class SignalHistory(TableJob):
     """Every distinct version of the pathogen-by-antibiotic exports, each stored exactly once.
 
     A version is named by the SHA-256 of its text. A re-send may come at any time, so the job's
@@ -105,7 +97,7 @@ class SignalHistory(StreamJob):
     """
 
     schema = schema(file_path=TEXT, version=TEXT)
-    bucket_by = ["version"]
+    key = schema.names
 
     def history(self) -> DataFrame:
         """The stored rows, marked with ``file_path``, ``version`` and ``line_no``."""
@@ -133,51 +125,70 @@ class SignalHistory(StreamJob):
         return exports.select("file_path", F.sha2("file_text", 256).alias("version"), "file_text")
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
+        seen = self.table.read_around(batch.select("file_path"))
         # Unlike a stream's, a batch's distinct drops most copies of a file before the shuffle.
-        key = self.schema.names
-        new = checkpoint(batch.distinct().join(self.table.read_around(batch), key, "left_anti"))
+        new = checkpoint(batch.distinct().join(seen, self.key, "left_anti"))
         rows = parse_records(drop_lines(new), families.ANTIBIOTICS).drop("line_text")
         rows.write.parquet(f"{self.location}/history/batch={batch_id}", mode="overwrite")
-        self.table.replace(new.select(key), new, batch_id)
+        self.table.append(new, batch_id)
+
+
+def _days(first: Column, last: Column) -> Column:
+    return F.explode(F.sequence(F.to_date(first), F.to_date(last))).alias("day")
 
 
-class RefreshTriggers(StreamJob):
+class RefreshTriggers(TableJob):
     """One refresh request per burst of deliveries from a network.
 
     A late delivery may join two bursts however old they are, which rules out a watermarked session
-    window. Arrivals are stored by network instead, without their texts, and each batch reads and
-    regroups those of just the networks it brings news of.
+    window. Arrivals are appended to a table instead, without their texts. A batch regroups only the
+    bursts of the days on which it brings news of a network, however long that network's history.
     """
 
     schema = schema(
         network=TEXT, first_landed=TIME, last_landed=TIME, drop_count=LONG, file_count=LONG
     )
-    bucket_by = ["network"]
+    key = ["network", "first_landed"]
 
     def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        buckets: int | None = None,
-        quiet: timedelta = timedelta(minutes=30),
+        self, spark: SparkSession, location: str, quiet: timedelta = timedelta(minutes=30)
     ) -> None:
-        super().__init__(spark, location, buckets)
+        super().__init__(spark, location)
         self._quiet = quiet
-        self._arrivals = KeyedTable(spark, f"{location}/arrivals", _ARRIVAL, ["network"], buckets)
+        self._arrivals = KeyedTable(spark, f"{location}/arrivals", _ARRIVAL, ["landed_at"])
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return stream.drop("file_text").withColumn("network", names.network("file_path"))
 
+    def _neighbours(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The stored bursts that the batch may extend or join, and the arrivals behind them."""
+        landed, quiet, place = F.col("landed_at"), F.lit(self._quiet), ["network", "day"]
+        burst_days = _days(F.col("first_landed"), F.col("last_landed"))
+        near = pinned(batch.select("network", _days(landed - quiet, landed + quiet)).distinct())
+        stored = self.table.read_around(near.rows).select("*", burst_days)
+        bursts = checkpoint(keep_keys(stored, near).drop("day").distinct())
+        ends = [F.min("first_landed").alias("first"), F.max("last_landed").alias("last")]
+        spans = pinned(bursts.select("*", burst_days).groupBy(place).agg(*ends))
+        times = spans.rows.select(F.explode(F.array("first", "last")).alias("landed_at"))
+        arrivals = self._arrivals.read_around(times).withColumn("day", F.to_date(landed))
+        within = lookup(arrivals, spans, place).where("landed_at BETWEEN first AND last")
+        return bursts, within.select(_ARRIVAL.names)
+
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        # Arrivals are stored by id, so neither a repeat nor a replayed batch adds one twice.
-        batch = batch.distinct()
-        self._arrivals.replace(batch.select("network", "drop_id"), batch)
-        networks = pinned(batch.select("network").distinct())
-        known = keep_keys(self._arrivals.read_around(networks.rows), networks)
-        arrivals = with_session_start(known, "network", "landed_at", self._quiet, spread="drop_id")
-        bursts = arrivals.groupBy("network", F.col("session_start").alias("first_landed")).agg(
-            F.max("landed_at").alias("last_landed"),
-            F.count("*").alias("drop_count"),
-            F.count_distinct("file_path").alias("file_count"),
+        replaced, arrivals = [], batch
+        if self.table.exists():
+            neighbours, earlier = self._neighbours(batch)
+            replaced, arrivals = [neighbours], stack(batch, earlier)
+        if self._arrivals.last_batch() < batch_id:
+            self._arrivals.append(batch, batch_id)
+        # A delivery that comes twice, or again in a replayed batch, counts once.
+        distinct = checkpoint(arrivals.distinct())
+        grouped = with_session_start(distinct, "network", "landed_at", self._quiet, "drop_id")
+        bursts = checkpoint(
+            grouped.groupBy("network", F.col("session_start").alias("first_landed")).agg(
+                F.max("landed_at").alias("last_landed"),
+                F.count("*").alias("drop_count"),
+                F.count_distinct("file_path").alias("file_count"),
+            )
         )
-        self.table.replace(networks.rows, bursts, batch_id)
+        self.table.replace(stack(bursts, *replaced).select(self.key).distinct(), bursts, batch_id)

@@ -13,27 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from petrilake.session import preferring
 from petrilake.sources.versioned import KeyedTable
 
-# Late rows always count, so running aggregates never expire and must not be bound by the heap.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 class StreamJob(ABC):
-    """Keeps a :class:`KeyedTable` current from a stream. A new job at the same location resumes."""
-
-    schema: StructType
-    bucket_by: Sequence[str]
+    """Keeps stored tables current from a stream. A new job at the same location resumes."""
 
-    def __init__(self, spark: SparkSession, location: str, buckets: int | None = None) -> None:
+    def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark, self.location = spark, location
-        self.table = KeyedTable(spark, f"{location}/table", self.schema, self.bucket_by, buckets)
 
     @abstractmethod
     def _prepare(self, stream: DataFrame) -> DataFrame:
@@ -41,11 +28,15 @@ class StreamJob(ABC):
 
     @abstractmethod
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply a batch. The last step replaces rows of the table, which marks it as done."""
+        """Apply a batch. One commit, which names the batch, marks it as done."""
+
+    @abstractmethod
+    def _last_batch(self) -> int:
+        """The id of the last batch that is done, or -1 before the first."""
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
-        return self.table.read()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Take in whatever has arrived since the last run, stop, and return the result."""
@@ -62,13 +53,10 @@ class StreamJob(ABC):
 
     def _start(self, stream: DataFrame, **trigger: bool | str) -> StreamingQuery:
         writer = self._prepare(stream).writeStream.foreachBatch(self._apply).trigger(**trigger)
-        # The first run fixes the number of state partitions for good, so fit it to the cluster.
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        with preferring(self.spark, _STATE_ON_DISK | {"spark.sql.shuffle.partitions": cores}):
-            return writer.start(outputMode="update", checkpointLocation=f"{self.location}/progress")
+        return writer.start(outputMode="update", checkpointLocation=f"{self.location}/progress")
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        applied = self.table.last_batch()
+        applied = self._last_batch()
         if batch_id < applied:
             raise RuntimeError(f"the table at {self.location} is ahead of its progress folder")
         batch.persist()
@@ -79,3 +67,21 @@ class StreamJob(ABC):
                 self._store(batch, batch_id)
         finally:
             batch.unpersist()
+
+
+class TableJob(StreamJob):
+    """A job whose result is one :class:`KeyedTable` of this ``schema``, ``key`` and ``order``."""
+
+    schema: StructType
+    key: Sequence[str]
+    order: Sequence[str] = ()
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        super().__init__(spark, location)
+        self.table = KeyedTable(spark, f"{location}/table", self.schema, self.key, self.order)
+
+    def _last_batch(self) -> int:
+        return self.table.last_batch()
+
+    def read(self) -> DataFrame:
+        return self.table.read()

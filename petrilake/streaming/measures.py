@@ -1,7 +1,8 @@
 """Measures kept current from streams of silver rows.
 
 Corrections come years late and must still count, so there is no watermark. The state is a few sums
-per group, and each batch writes only the groups that it changed.
+per group, and each batch writes only the groups that it changed. Spark fixes the number of state
+partitions on the first run, at the session's ``spark.sql.shuffle.partitions``.
 """
 
 from __future__ import annotations
@@ -19,10 +20,10 @@ from petrilake.policy import DEFAULT_POLICY, DEFAULT_WINDOW, ReliabilityPolicy,
 from petrilake.reports.inputs import coverage_measures, coverage_rows, resistance_rows
 from petrilake.schemas import DOUBLE, FLOAT, INT, LONG, TEXT, schema
 from petrilake.sources.tables import Layer
-from petrilake.streaming.job import StreamJob
+from petrilake.streaming.job import TableJob
 
 
-class GapMonitor(StreamJob):
+class GapMonitor(TableJob):
     """The areas and years now in a critical gap. One that later rows lift out is withdrawn."""
 
     schema = schema(
@@ -32,17 +33,16 @@ class GapMonitor(StreamJob):
         testing_density=DOUBLE,
         ast_completeness=DOUBLE,
     )
-    bucket_by = ["area_name"]
+    key = ["area_name", "report_year"]
 
     def __init__(
         self,
         spark: SparkSession,
         location: str,
-        buckets: int | None = None,
         window: ReportingWindow = DEFAULT_WINDOW,
         policy: ReliabilityPolicy = DEFAULT_POLICY,
     ) -> None:
-        super().__init__(spark, location, buckets)
+        super().__init__(spark, location)
         self._window, self._policy = window, policy
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
@@ -55,10 +55,10 @@ class GapMonitor(StreamJob):
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         in_gap = measures.is_gap("testing_density", "ast_completeness", self._policy)
-        self.table.replace(batch.select("area_name", "report_year"), batch.where(in_gap), batch_id)
+        self.table.replace(batch, batch.where(in_gap), batch_id)
 
 
-class ResistanceTrend(StreamJob):
+class ResistanceTrend(TableJob):
     """Resistance per year, infection key and antibiotic.
 
     The running sums are held by key, so the infection dimension is built from ``coverage`` on the
@@ -74,18 +74,16 @@ class ResistanceTrend(StreamJob):
         lowest_rate=FLOAT,
         highest_rate=FLOAT,
     )
-    bucket_by = ["report_year"]
-    _key = ["report_year", "infection_id", "antibiotic_name"]
+    key = ["report_year", "infection_id", "antibiotic_name"]
 
     def __init__(
         self,
         spark: SparkSession,
         location: str,
         coverage: DataFrame,
-        buckets: int | None = None,
         window: ReportingWindow = DEFAULT_WINDOW,
     ) -> None:
-        super().__init__(spark, location, buckets)
+        super().__init__(spark, location)
         self._coverage, self._window = coverage, window
 
     def _infections(self) -> Sized:
@@ -101,7 +99,7 @@ class ResistanceTrend(StreamJob):
             ["specimen"],
             usage=self._coverage.withColumnRenamed(INFECTION.name, "specimen"),
         )
-        return keyed.groupBy(self._key).agg(
+        return keyed.groupBy(self.key).agg(
             F.count("*").alias("row_count"),
             measures.resistance_avg().alias("resistance_avg"),
             F.min(finite("rate_min")).alias("lowest_rate"),
@@ -109,4 +107,4 @@ class ResistanceTrend(StreamJob):
         )
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.replace(batch.select(self._key), batch, batch_id)
+        self.table.replace(batch, batch, batch_id)

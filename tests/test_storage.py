@@ -9,15 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from petrilake.schemas import LONG, schema
-from petrilake.session import preferring
 from petrilake.sources import workspace
 from petrilake.sources.versioned import CommitLog, KeyedTable
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows
 
 
 @pytest.fixture
 def table(spark, tmp_path) -> KeyedTable:
-    stored = KeyedTable(spark, f"{tmp_path}/[t]", schema(key=LONG, value=LONG), ["key"], buckets=4)
+    stored = KeyedTable(spark, f"{tmp_path}/[t]", schema(key=LONG, value=LONG), ["key"])
     stored.overwrite(spark.range(40).selectExpr("id AS key", "0L AS value"))
     return stored
 
@@ -38,12 +37,13 @@ def test_of_two_writers_the_slower_one_fails(spark, tmp_path):
     assert log.latest()["writer"] == "fast"
 
 
-def test_a_change_rewrites_only_its_own_bucket(spark, table):
+def test_a_change_hides_its_keys_from_new_readers_and_rewrites_nothing(spark, table):
     before = table.read()
     change = spark.createDataFrame([(7, 1), (7, 2)], "key long, value long")
     table.replace(change.select("key").distinct(), change)
     assert_same_rows(table.read(), [(7, 1), (7, 2), *((key, 0) for key in range(40) if key != 7)])
-    assert len(set(table.read().inputFiles()) & set(before.inputFiles())) == 3
+    assert_same_rows(spark.sql(table.as_sql(["key", "value"])), table.read().collect())
+    assert set(before.inputFiles()) < set(table.read().inputFiles())
     assert_same_rows(before, [(key, 0) for key in range(40)])
 
 
@@ -56,10 +56,41 @@ def test_a_change_that_stops_leaves_the_table_as_it_was(spark, table):
 
 
 def test_all_rows_can_be_replaced_by_none(spark, table):
-    assert table.superseded_folders() == []
     table.replace(spark.range(40).toDF("key"), table.read().limit(0))
     assert table.read().isEmpty()
-    assert len(table.superseded_folders()) == 2
+
+
+def test_twenty_small_changes_to_a_large_table_write_bytes_in_proportion(spark, tmp_path):
+    def bytes_written() -> int:
+        return sum(path.stat().st_size for path in tmp_path.rglob("*.parquet"))
+
+    table = KeyedTable(spark, str(tmp_path), schema(key=LONG, value=LONG), ["key"])
+    table.overwrite(spark.range(500_000).selectExpr("id AS key", "xxhash64(id) AS value"))
+    whole = bytes_written()
+    for batch in range(20):
+        change = spark.range(batch % 15, 500_000, 1000).toDF("key")
+        table.replace(change, change.where("key >= 1000").withColumn("value", F.lit(batch)), batch)
+    changed_share = 20 / 1000
+    assert bytes_written() - whole < 5 * changed_share * whole
+    assert 20 - len(table.superseded_folders()) < 8
+    assert_same_rows(
+        table.read().where("key % 1000 < 15").groupBy("value").count(),
+        [(batch, 499) for batch in range(5, 20)],
+    )
+    assert table.read().count() == 500_000 - 15
+
+
+def test_a_later_mark_still_hides_a_late_arrival_after_folders_are_merged(spark, tmp_path):
+    columns = schema(key=LONG, sent=LONG)
+    table = KeyedTable(spark, str(tmp_path), columns, ["key"], order=["sent"])
+    withdrawal = spark.createDataFrame([(None, 9)], columns)
+    table.replace(withdrawal, withdrawal.limit(0))
+    for sent in (3, 5, 1, 4, 2, 0):
+        rows = spark.createDataFrame([(None, sent), (1, sent)], columns)
+        table.replace(rows, rows)
+    assert table.superseded_folders()
+    assert_same_rows(table.read(), [(1, 5)])
+    assert_same_rows(spark.sql(table.as_sql(columns.names)), [(1, 5)])
 
 
 def test_working_files_go_to_the_folder_that_the_session_names(spark):
@@ -75,12 +106,3 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match=workspace.SETTING):
         workspace.shared_folder(cluster)
-
-
-def test_tuning_yields_to_the_session_and_is_undone(spark):
-    with settings(spark, {"test.chosen": "theirs"}):
-        with preferring(spark, {"test.chosen": "ours", "test.open": "ours"}):
-            assert spark.conf.get("test.chosen") == "theirs"
-            assert spark.conf.get("test.open") == "ours"
-        assert spark.conf.get("test.chosen") == "theirs"
-    assert spark.conf.get("test.open", None) is None
