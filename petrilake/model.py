@@ -56,6 +56,9 @@ ANTIBIOTIC = Dimension(
 )
 DIMENSIONS = (GEOGRAPHY, INFECTION, PATHOGEN, ANTIBIOTIC)
 
+# Not stored: its fact keeps the names, and a report that slices by them numbers them itself.
+INDICATOR = Dimension("dim_indicator", "indicator_id", "indicator_name", "system_indicators")
+
 COVERAGE_FACT = Fact(
     "fact_country_coverage",
     "coverage_maps",

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from petrilake.functions.names import INFECTION_LABELS
 from petrilake.plans.gold import load_gold
-from petrilake.reports import capacity, coverage, overview, resistance, selections
+from petrilake.reports import capacity, coverage, overview, pages, resistance, selections
 from petrilake.reports.requests import ReportRequest, evaluate
-from petrilake.sources.tables import read_table, read_tables
+from petrilake.sources.tables import Layer, read_table, read_tables
 from petrilake.sources.workspace import new_location
 
 COVERAGE = "coverage_maps"
@@ -43,6 +43,19 @@ SCORECARD = ReportRequest(
     totals="rollup",
 )
 
+# How the choice of one readiness indicator moves the reliability score and its mask.
+BY_INDICATOR = ReportRequest(
+    measures=["implementation_score", "resistance_avg", "reliability_score", "strict_trend"],
+    by=["indicator", "year", "infection"],
+    totals="cube",
+    always_blank=["infection"],
+)
+
+
+def _star(spark: SparkSession, data_dir: str, gold: str | None) -> Layer:
+    """The star schema published at ``gold``, or else one built from the silver tables."""
+    return Layer(spark, gold) if gold else load_gold(spark, data_dir, new_location(spark, "gold"))
+
 
 def active_reporting_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of enrolled areas that submitted data, per year and overall.
@@ -213,11 +226,40 @@ def selection_resistance_measures(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def measures_for_any_slicers(
-    spark: SparkSession, data_dir: str, request: ReportRequest = SCORECARD
+    spark: SparkSession, data_dir: str, request: ReportRequest = SCORECARD, gold: str | None = None
 ) -> DataFrame:
-    """Build the star schema and answer a report request from it.
+    """Answer a report request from the star schema, which is built unless ``gold`` locates one.
 
     The request names the measures, slicers, filters and kind of totals. The default is a scorecard
     that drills from the grand total down to year, infection type and area.
     """
-    return evaluate(load_gold(spark, data_dir, new_location(spark, "gold")), request)
+    return evaluate(_star(spark, data_dir, gold), request)
+
+
+def indicator_slicer_report(
+    spark: SparkSession, data_dir: str, gold: str | None = None
+) -> DataFrame:
+    """Slice readiness, reliability and the masked trend by indicator, year and infection type.
+
+    The readiness of all indicators together is high enough to mask little; one indicator alone
+    shows which figures rest on weak data. Every combination and total has a row.
+    """
+    report = evaluate(_star(spark, data_dir, gold), BY_INDICATOR)
+    return report.drop("indicator_id", "infection_id")
+
+
+def insights_page(spark: SparkSession, data_dir: str, gold: str | None = None) -> DataFrame:
+    """Serve the heatmap, trend lines and pathogen ranking under every saved filter.
+
+    All three come from one star schema, which is built unless ``gold`` locates a published one.
+    """
+    return pages.insights(_star(spark, data_dir, gold), read_table(spark, data_dir, SELECTIONS))
+
+
+def gap_detection_page(spark: SparkSession, data_dir: str, gold: str | None = None) -> DataFrame:
+    """Serve the map of critical gaps and the reporting funnel under every saved filter.
+
+    Both come from one star schema, which is built unless ``gold`` locates a published one.
+    """
+    saved = read_table(spark, data_dir, SELECTIONS)
+    return pages.gap_detection(_star(spark, data_dir, gold), saved)

@@ -7,21 +7,30 @@ and meets only pre-aggregated cells of the members it names there, through an eq
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petrilake.functions import measures
-from petrilake.model import INFECTION
+from petrilake.model import ANTIBIOTIC, GEOGRAPHY, INFECTION, PATHOGEN
 from petrilake.operators.grids import named, records, stack, sum_parts
 from petrilake.operators.joins import flag_keys, pinned
 from petrilake.plans.gold import members
 from petrilake.policy import DEFAULT_POLICY, DEFAULT_WINDOW, ReliabilityPolicy, ReportingWindow
 from petrilake.reports.coverage import with_reliability
 from petrilake.reports.inputs import coverage_measures, resistance_rows
+from petrilake.schemas import TABLES
+
+# The list that filters each dimension, the most selective first.
+LISTS = {
+    GEOGRAPHY: "areas",
+    PATHOGEN: "pathogens",
+    ANTIBIOTIC: "antibiotics",
+    INFECTION: "specimens",
+}
 
-# The lists that filter each fact and the columns they apply to, the most selective first.
+# The columns of the silver tables that those lists apply to.
 _COVERAGE_SLICERS = {"areas": "area_name", "specimens": "raw_infection_type"}
 _RESISTANCE_SLICERS = {
     "pathogens": "pathogen_name",
@@ -39,10 +48,26 @@ def _passes(chosen: str, value: Column) -> Column:
     return ~_filters(chosen) | F.array_contains(chosen, value)
 
 
-def _selected_cells(
-    selections: DataFrame, rows: DataFrame, slicers: Mapping[str, str], parts: measures.Parts
+def in_chosen_year() -> Column:
+    return _passes("report_years", F.col("report_year"))
+
+
+def one_selection(spark: SparkSession, **lists: Sequence[str | int]) -> DataFrame:
+    """A table of selections with the one row that has these lists, such as ``areas``."""
+    columns = TABLES["slicer_selections"]
+    if unknown := lists.keys() - set(columns.names[1:]):
+        raise ValueError(f"a selection has no list called {', '.join(sorted(unknown))}")
+    return spark.createDataFrame([(0, *map(lists.get, columns.names[1:]))], columns)
+
+
+def selected_cells(
+    selections: DataFrame,
+    rows: DataFrame,
+    slicers: Mapping[str, str],
+    parts: measures.Parts,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Each selection with the yearly sums of the rows that pass its lists, years aside."""
+    """Each selection with sums, per year and ``by``, of the rows that pass its ``slicers``."""
     lists, columns = list(slicers), list(slicers.values())
     unfiltered = F.lit("")
 
@@ -63,15 +88,18 @@ def _selected_cells(
         }
         for level, anchor in enumerate([*map(F.col, columns), unfiltered])
     )
-    offered = rows.select("report_year", *named(parts), F.inline(levels))
-    cells = sum_parts(offered, [*_ANCHOR, *columns[1:], "report_year"], dict(zip(parts, parts)))
+    kept = {f"by_{name}": F.col(name) for name in by}
+    offered = rows.select("report_year", *named(kept | parts), F.inline(levels))
+    keys = [*_ANCHOR, *columns[1:], *kept, "report_year"]
+    cells = sum_parts(offered, keys, dict(zip(parts, parts)))
     # Catalyst moves the semi join ahead of the sums only if the selections are small enough to
     # broadcast. Otherwise it joins cells, among which no member is hot any more.
     matched = cells.join(anchored, _ANCHOR, "left_semi").join(anchored, _ANCHOR)
     for level in range(1, len(lists)):
         settled_by_anchor = F.col("anchor_level") >= level
         matched = matched.where(settled_by_anchor | _passes(lists[level], F.col(columns[level])))
-    return matched.select("selection_id", "report_years", "report_year", *parts)
+    restored = (F.col(f"by_{name}").alias(name) for name in by)
+    return matched.select("selection_id", "report_years", "report_year", *restored, *parts)
 
 
 def coverage_by_selection(
@@ -85,17 +113,15 @@ def coverage_by_selection(
     """Coverage, reporting and reliability per selection. A fact ignores the slicers it lacks."""
     cells = stack(
         selections.select("selection_id", "report_years"),
-        _selected_cells(
+        selected_cells(
             selections,
             coverage.where(window.covers()),
             _COVERAGE_SLICERS,
             measures.coverage_parts(),
         ),
-        _selected_cells(
-            selections, reporting.where(window.covers()), {}, measures.capacity_parts()
-        ),
+        selected_cells(selections, reporting.where(window.covers()), {}, measures.capacity_parts()),
     )
-    chosen_year = _passes("report_years", F.col("report_year"))
+    chosen_year = in_chosen_year()
     totals = cells.groupBy("selection_id").agg(
         measures.tally("coverage_rows", chosen_year).alias("coverage_rows"),
         *named(coverage_measures(chosen_year)),
@@ -121,7 +147,7 @@ def resistance_by_selection(
     )
     cells = stack(
         selections.select("selection_id", "report_years"),
-        _selected_cells(selections, rows, _RESISTANCE_SLICERS, measures.resistance_parts()),
+        selected_cells(selections, rows, _RESISTANCE_SLICERS, measures.resistance_parts()),
     )
     year = F.col("report_year")
     last_year = F.coalesce(
@@ -131,7 +157,7 @@ def resistance_by_selection(
         cells.withColumn("last_year", last_year)
         .groupBy("selection_id", "last_year")
         .agg(
-            measures.resistance_avg(_passes("report_years", year)).alias("resistance_avg"),
+            measures.resistance_avg(in_chosen_year()).alias("resistance_avg"),
             measures.resistance_avg(year == F.col("last_year") - 1).alias("previous_avg"),
         )
     )
