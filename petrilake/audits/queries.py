@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from petrilake.audits import files, lines, spellings, tables
 from petrilake.rules import VALUE_RULES
-from petrilake.session import SMALL_FILES, preferring
 from petrilake.sources.landing import unpacked
 from petrilake.sources.tables import Layer, read_table, read_tables
+from petrilake.sources.workspace import temporary_folder
 
 
 def landing_file_inventory(
@@ -25,8 +25,8 @@ def landing_file_inventory(
     """
     findings = Layer.at(spark, output, "audits")
     landed = read_table(spark, data_dir, "landing_lines")
-    with unpacked(landed) as landing, preferring(spark, SMALL_FILES):
-        findings.overwrite("landing_inventory", files.file_inventory(landing.lines()))
+    with unpacked(landed) as landing, temporary_folder(spark) as packed:
+        findings.overwrite("landing_inventory", files.file_inventory(landing.pack(packed)))
     return findings.read("landing_inventory")
 
 
@@ -159,11 +159,11 @@ def value_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def screening_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the yearly measures would move if rows with impossible figures were left out.
 
-    One mistyped rate can swamp a year's mean. One row per year and measure, for deciding whether
-    to refresh with screening.
+    One mistyped rate can swamp a year's mean, or decide whether the year is masked. One row per
+    year of the window and measure, for deciding whether to refresh with screening.
     """
     facts = ("coverage_maps", "pathogen_antibiotic_coverage", "cta_reporting_status")
-    return tables.screening_effects(*read_tables(spark, data_dir, *facts))
+    return tables.screening_effects(*read_tables(spark, data_dir, *facts, "system_indicators"))
 
 
 def macro_pathogen_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,14 +10,26 @@ from pyspark.sql import functions as F
 from petrilake.functions import measures
 from petrilake.functions.arithmetic import finite_floats
 from petrilake.model import CAPACITY_FACT, COVERAGE_FACT, FACTS, RESISTANCE_FACT, Fact
-from petrilake.operators.grids import aggregate_to_rows, named, stack, sum_parts
+from petrilake.operators.grids import aggregate_to_rows, named, records, stack, sum_parts, years
 from petrilake.plans.gold import fact_rows
-from petrilake.policy import DEFAULT_WINDOW, ReportingWindow
+from petrilake.policy import DEFAULT_POLICY, DEFAULT_WINDOW, ReliabilityPolicy, ReportingWindow
+from petrilake.reports.inputs import readiness
 from petrilake.rules import VALUE_RULES, Rule, holds, with_verdict
 from petrilake.schemas import STATS
 
 KEYED_FACTS = [fact for fact in FACTS if fact.lookups]
 
+# The yearly measures, and the parts that count the rows behind each.
+_COUNTED_BY = {
+    "testing_density": ["coverage_rows"],
+    "ast_completeness": ["coverage_rows"],
+    "reliability_score": ["coverage_rows"],
+    "resistance_avg": ["amr_rows"],
+    "yoy_change": ["amr_rows"],
+    "strict_trend": ["coverage_rows", "amr_rows"],
+    "active_reporting": ["capacity_rows"],
+}
+
 
 def rule_violations(
     tables: Mapping[str, DataFrame], rules: Mapping[str, Mapping[str, Rule]] = VALUE_RULES
@@ -43,33 +55,77 @@ def screening_effects(
     coverage: DataFrame,
     resistance: DataFrame,
     reporting: DataFrame,
+    indicators: DataFrame,
     window: ReportingWindow = DEFAULT_WINDOW,
+    policy: ReliabilityPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Each base measure per year, over all rows and over those that break no rule."""
+    """Each yearly measure over all rows, and over those that break no rule.
 
-    def compared(
-        rows: DataFrame, fact: Fact, parts: measures.Parts, *aggregates: Callable[..., Column]
-    ) -> DataFrame:
-        judged = with_verdict(fact_rows(rows, fact, window), fact.source).withColumns(parts)
-        possible = F.col("is_possible")
-        cells = (
-            {
-                "measure": measure.__name__,
-                "row_count": F.count("*"),
-                "impossible_rows": F.count_if(~possible),
-                "as_loaded": measure(),
-                "screened": measure(possible),
-            }
-            for measure in aggregates
+    ``row_count`` and ``impossible_rows`` count that year's rows of the facts behind the measure.
+    """
+    year, possible, is_own = F.col("report_year"), F.col("is_possible"), F.col("is_own")
+
+    def sums(rows: DataFrame, fact: Fact, parts: measures.Parts) -> DataFrame:
+        judged = with_verdict(fact_rows(rows, fact, window), fact.source)
+        return sum_parts(judged, [year, possible], parts).withColumn("is_own", F.lit(True))
+
+    def base_measures(scope: Column) -> Column:
+        return F.struct(
+            measures.testing_density(is_own & scope).alias("density"),
+            measures.ast_completeness(is_own & scope).alias("completeness"),
+            measures.resistance_avg(is_own & scope).alias("rate"),
+            measures.resistance_avg(~is_own & scope).alias("previous"),
+            measures.active_reporting(is_own & scope).alias("active"),
         )
-        return aggregate_to_rows(judged, ["report_year"], cells)
 
-    of_coverage = (measures.testing_density, measures.ast_completeness)
-    return stack(
-        compared(coverage, COVERAGE_FACT, measures.coverage_parts(), *of_coverage),
-        compared(resistance, RESISTANCE_FACT, measures.resistance_parts(), measures.resistance_avg),
-        compared(reporting, CAPACITY_FACT, measures.capacity_parts(), measures.active_reporting),
+    def figures(base: Column) -> dict[str, Column]:
+        score = measures.reliability_score("readiness", base.completeness, base.density, policy)
+        return {
+            "testing_density": base.density,
+            "ast_completeness": base.completeness,
+            "reliability_score": score,
+            "resistance_avg": base.rate,
+            "yoy_change": measures.yoy_change(base.rate, base.previous),
+            "strict_trend": measures.strict_trend(base.rate, score, policy),
+            "active_reporting": base.active,
+        }
+
+    rates = sums(resistance, RESISTANCE_FACT, measures.resistance_parts())
+    cells = stack(
+        years(coverage.sparkSession, window),
+        sums(coverage, COVERAGE_FACT, measures.coverage_parts()),
+        sums(reporting, CAPACITY_FACT, measures.capacity_parts()),
+        rates,
+        rates.withColumns({"report_year": year + 1, "is_own": F.lit(False)}),
+    )
+
+    def row_counts(scope: Column) -> Column:
+        counts = (sum(measures.tally(part, scope) for part in own) for own in _COUNTED_BY.values())
+        return F.struct(*named(dict(zip(_COUNTED_BY, counts))))
+
+    yearly = (
+        cells.where(window.covers())
+        .groupBy(year)
+        .agg(
+            row_counts(is_own).alias("rows"),
+            row_counts(is_own & ~possible).alias("impossible"),
+            base_measures(F.lit(True)).alias("loaded"),
+            base_measures(possible).alias("kept"),
+        )
+        .withColumn("readiness", readiness(indicators))
+    )
+    as_loaded, screened = figures(F.col("loaded")), figures(F.col("kept"))
+    compared = records(
+        {
+            "measure": name,
+            "row_count": F.col("rows")[name],
+            "impossible_rows": F.col("impossible")[name],
+            "as_loaded": as_loaded[name],
+            "screened": screened[name],
+        }
+        for name in _COUNTED_BY
     )
+    return yearly.select(year, F.inline(compared))
 
 
 def repeated_grains(resistance: DataFrame) -> DataFrame:
