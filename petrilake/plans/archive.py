@@ -1,78 +1,123 @@
-"""The raw archive: every delivery kept byte for byte, so that loads can be audited and replayed."""
+"""The raw archive: the landed files and every delivery, so that loads can be replayed."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petrilake.sources.deliveries import drop_lines, latest_drops
-from petrilake.sources.landing import LineTable
-from petrilake.sources.raw_files import read_named, write_once
+from petrilake.operators.grids import stack
+from petrilake.schemas import TABLES
+from petrilake.sources import raw_files
+from petrilake.sources.deliveries import latest_drops
+from petrilake.sources.landing import Landing, LineTable, WithDeliveries
 from petrilake.sources.storage import Folder
 from petrilake.sources.tables import Layer
 from petrilake.sources.workspace import checkpoint
 
-_MANIFEST = "archive_manifest"
+_DELIVERED, _LANDED = "archive_manifest", "landed_manifest"
 _FILES_PER_FOLDER = 1000
 
+# Per manifest, as SQL: where an entry's file lies, and what a complaint calls it.
+_TARGETS = {
+    _DELIVERED: f"concat(drop_id div {_FILES_PER_FOLDER}, '/', drop_id, '.raw')",
+    _LANDED: "concat('landed/', left(checksum, 2), '/', substr(checksum, 3, 2), '/', checksum)",
+}
+_TITLES = {_DELIVERED: "concat('delivery ', drop_id)", _LANDED: "file_path"}
 
-def _target() -> Column:
-    return F.expr(f"concat(drop_id div {_FILES_PER_FOLDER}, '/', drop_id, '.raw')")
 
-
-def _unless_damaged(intact: Column, value: str) -> Column:
-    complaint = F.format_string("the archive holds other bytes for delivery %d", "drop_id")
+def _unless_damaged(manifest: str, intact: Column, value: str) -> Column:
+    complaint = F.concat(F.lit("the archive holds other bytes for "), F.expr(_TITLES[manifest]))
     return F.when(intact, F.col(value)).otherwise(F.raise_error(complaint))
 
 
 class Archive:
-    """One raw file per delivery under a location, and a manifest of their sizes and checksums.
+    """Raw files under a location, with manifests of their sizes and checksums.
 
-    A file is named by its delivery's id, not its path, so a re-send never overwrites anything.
+    A delivery is kept byte for byte, and named by its id, so a re-send never overwrites anything.
+    The landed files are kept as their lines, in volumes of bounded size named by their checksums.
+    Every file is read back, and enters its manifest only if its checksum is right.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._tables = Layer(spark, location)
+        self._spark, self._tables = spark, Layer(spark, location)
         self._files = Folder(spark, f"{location}/files")
 
     def manifest(self) -> DataFrame:
-        return self._tables.read(_MANIFEST)
+        """The archived deliveries."""
+        return self._entries(_DELIVERED)
 
     def add(self, drops: DataFrame) -> None:
-        """Store the deliveries that the archive lacks. A stored file is never written again.
-
-        Each file is read back, and enters the manifest only if its checksum is that of the
-        delivered text.
-        """
-        if Folder(drops.sparkSession, self._tables.path(_MANIFEST)).exists():
+        """Store the deliveries that the archive lacks. A stored file is never written again."""
+        if Folder(self._spark, self._tables.path(_DELIVERED)).exists():
             drops = drops.join(self.manifest(), "drop_id", "left_anti")
             if drops.isEmpty():
                 return
-        content = F.col("file_text").cast("binary")
-        files = drops.withColumns(
-            {"target": _target(), "content": content, "delivered": F.sha2(content, 256)}
+        self._tables.append(_DELIVERED, self._stored(_DELIVERED, drops))
+
+    def add_landed(self, landing: Landing) -> None:
+        """Store the files that were there before any delivery, unless that has been done."""
+        if self._tables.has(_LANDED):
+            return
+        line = F.struct("line_no", raw_files.escaped_line(F.col("line_text")).alias("text"))
+        in_order = F.sort_array(F.collect_list(line))["text"]
+        volumes = (
+            landing.numbered_lines()
+            .groupBy("file_path", raw_files.volume_number().alias("volume"))
+            .agg(
+                F.min("line_no").alias("first_line"),
+                F.array_join(in_order, "\n").alias("file_text"),
+            )
         )
-        stored = write_once(files.drop("file_text"), self._files)
-        checksum = _unless_damaged(F.col("checksum") == F.col("delivered"), "checksum")
-        self._tables.append(_MANIFEST, stored.withColumn("checksum", checksum))
+        self._tables.overwrite(_LANDED, self._stored(_LANDED, volumes))
 
     def damaged(self) -> DataFrame:
-        """The manifest entries whose file has been altered or lost."""
-        entries = self.manifest()
-        return self._with_content(entries).where("NOT intact").select(entries.columns)
+        """The entries whose file has been altered or lost. A landed file's has no ``drop_id``."""
+        checked = (self._with_content(name, self._entries(name)) for name in _TARGETS)
+        return stack(*checked).where("NOT intact").drop("target", "content", "intact")
 
-    def replay(self, landed_by: str | None = None) -> LineTable:
-        """The landing zone that the deliveries made up at a moment, by default now.
+    def replay(self, landed_by: str | None = None) -> Landing:
+        """The landing zone as it stood at a moment, by default now.
 
         This fails, and loads nothing, if a file that it needs has been altered or lost.
         """
         entries = self.manifest()
         if landed_by:
             entries = entries.where(F.col("landed_at") <= F.to_timestamp_ntz(F.lit(landed_by)))
-        text = _unless_damaged(F.col("intact"), "content").cast("string").alias("file_text")
-        files = self._with_content(latest_drops(entries)).select("file_path", text)
-        return LineTable(drop_lines(checkpoint(files)))
+        standing = self._entries(_LANDED).join(entries, "file_path", "left_anti")
+        lines = F.posexplode(F.split("file_text", "\n")).alias("place", "line")
+        landed = (
+            self._texts(_LANDED, standing)
+            .select("file_path", "first_line", lines)
+            .select(
+                "file_path",
+                (F.col("first_line") + F.col("place")).alias("line_no"),
+                raw_files.unescaped(F.col("line")).alias("line_text"),
+            )
+        )
+        return WithDeliveries(LineTable(landed), self._texts(_DELIVERED, latest_drops(entries)))
+
+    def _entries(self, manifest: str) -> DataFrame:
+        if Folder(self._spark, self._tables.path(manifest)).exists():
+            return self._tables.read(manifest)
+        return self._spark.createDataFrame([], TABLES[manifest])
 
-    def _with_content(self, entries: DataFrame) -> DataFrame:
-        files = read_named(entries.withColumn("target", _target()), self._files)
+    def _stored(self, manifest: str, texts: DataFrame) -> DataFrame:
+        content = F.col("file_text").cast("binary")
+        files = (
+            texts.withColumns({"content": content, "checksum": F.sha2(content, 256)})
+            .withColumn("target", F.expr(_TARGETS[manifest]))
+            .withColumnRenamed("checksum", "given")
+        )
+        checksum = _unless_damaged(manifest, F.col("checksum") == F.col("given"), "checksum")
+        stored = raw_files.write_once(files.drop("file_text"), self._files)
+        return stored.withColumn("checksum", checksum)
+
+    def _texts(self, manifest: str, entries: DataFrame) -> DataFrame:
+        text = _unless_damaged(manifest, F.col("intact"), "content").cast("string")
+        files = self._with_content(manifest, entries)
+        return checkpoint(files.select(*entries.columns, text.alias("file_text")))
+
+    def _with_content(self, manifest: str, entries: DataFrame) -> DataFrame:
+        located = entries.withColumn("target", F.expr(_TARGETS[manifest]))
+        files = raw_files.read_named(located, self._files)
         return files.withColumn("intact", F.sha2("content", 256).eqNullSafe(F.col("checksum")))

@@ -1,2 +1,2 @@
-WITH landing_lines AS (${latest_drop_lines})
-SELECT * FROM (${bronze_to_silver_load})
+WITH updated AS (${updated_landing})
+FROM (WITH landing_lines AS (FROM updated) SELECT * FROM (${bronze_to_silver_load}))

@@ -5,7 +5,11 @@ from __future__ import annotations
 import pytest
 
 from petrilake.plans.archive import Archive
-from tests.support import BOM, assert_same_rows, deliveries, files_under, frame
+from petrilake.plans.queries import archive_replay, new_release_rebuild
+from petrilake.schemas import SILVER
+from petrilake.sources.landing import LineTable
+from petrilake.sources.tables import Layer
+from tests.support import BOM, assert_same_rows, deliveries, file_lines, files_under, frame
 
 SENT = deliveries(("a b+%.csv", f"{BOM}é\r\nold"), ("empty.csv", ""), ("a b+%.csv", "new\n"))
 
@@ -40,3 +44,23 @@ def test_altered_and_lost_files_are_found_and_never_replayed(archive, tmp_path):
     assert_same_rows(archive.damaged().select("drop_id"), [(0,), (2,)])
     with pytest.raises(Exception, match="other bytes for delivery 2"):
         archive.replay()
+
+
+def test_landed_files_are_replayed_unless_delivered_anew_and_are_verified(spark, archive, tmp_path):
+    landed = file_lines("kept.csv", [f"{BOM}a", "", "b\r"]) + file_lines("empty.csv", ["old"])
+    archive.add_landed(LineTable(frame(spark, "landing_lines", landed)))
+    expected = [*(line.values() for line in landed[:3]), ("a b+%.csv", 1, "new")]
+    assert_same_rows(archive.replay().numbered_lines(), expected)
+    for volume in tmp_path.glob("files/landed/*/*/*"):
+        volume.write_text("altered")
+    assert_same_rows(archive.damaged().select("file_path"), [("kept.csv",), ("empty.csv",)])
+    with pytest.raises(Exception, match="other bytes for kept.csv"):
+        archive.replay()
+
+
+def test_the_archive_alone_gives_the_silver_of_a_rebuild(spark, datasets, tmp_path):
+    for job in (archive_replay, new_release_rebuild):
+        job(spark, datasets["awkward"], f"{tmp_path}/{job.__name__}")
+    one, other = (Layer(spark, str(folder)) for folder in tmp_path.glob("*/silver"))
+    for table in SILVER:
+        assert_same_rows(one.read(table), other.read(table).collect(), table)
