@@ -14,20 +14,25 @@ from pyspark.sql import DataFrame, SparkSession
 from petrilake.audits.files import file_inventory
 from petrilake.catalogue import QUERIES
 from petrilake.plans.gold import load_gold
+from petrilake.plans.history import CoverageHistory
 from petrilake.plans.incremental import load_year
 from petrilake.plans.integrity import IntegrityError
 from petrilake.plans.refresh import Lakehouse
 from petrilake.plans.silver import load_silver, with_patterns
 from petrilake.plans.totals import control_totals
 from petrilake.policy import DEFAULT_WINDOW, ReportingWindow
+from petrilake.reports.pages import PAGES
 from petrilake.reports.releases import yearly_summary
 from petrilake.reports.requests import MEASURES, SLICERS, TOTALS, ReportRequest, evaluate
+from petrilake.reports.selections import LISTS, one_selection
 from petrilake.schemas import GOLD, SILVER
 from petrilake.session import start_session
 from petrilake.sources.inbox import inbox_stream
 from petrilake.sources.landing import LandingFolder, restore_folder
 from petrilake.sources.tables import Layer
 from petrilake.streaming import deliveries
+from petrilake.streaming.job import StreamJob
+from petrilake.streaming.lakehouse import LiveLakehouse
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
@@ -42,7 +47,8 @@ _INGEST_JOBS = {
 def _silver(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Cleanse a landing folder into six silver tables."""
     tables = with_patterns(dict(args.pattern))
-    return control_totals(load_silver(spark, args.landing, args.silver, tables), SILVER)
+    silver = load_silver(spark, args.landing, args.silver, tables, by_header=args.by_header)
+    return control_totals(silver, SILVER)
 
 
 def _gold(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -61,18 +67,38 @@ def _load_year(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rebuild silver and gold from a landing folder, and publish them as a release."""
     tables = with_patterns(dict(args.pattern))
-    lakehouse = Lakehouse(spark, args.lakehouse, tables, args.verify, args.screen)
+    lakehouse = Lakehouse(
+        spark, args.lakehouse, tables, args.verify, args.screen, args.by_header, args.catalog
+    )
     refresh = lakehouse.refresh_if_changed if args.if_changed else lakehouse.refresh
     gold = refresh(args.landing, ReportingWindow(*args.years))
     return yearly_summary(gold).orderBy("report_year")
 
 
-def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Evaluate measures on a published release."""
+def _filters(args: argparse.Namespace) -> dict[str, list[str | int]]:
     filters = defaultdict(list)
     for slicer, member in args.filter:
         filters[slicer].append(int(member) if slicer == "year" else member)
-    request = ReportRequest(args.measures, args.by, filters, args.totals)
+    return filters
+
+
+def _page(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Serve a whole dashboard page from a published release."""
+    lists = {name: LISTS.get(each, name) for name, each in SLICERS.items()}
+    lists["year"] = "report_years"
+    chosen = one_selection(spark, **{lists.get(n, n): own for n, own in _filters(args).items()})
+    page = PAGES[args.page](Lakehouse(spark, args.lakehouse).gold(args.release), chosen)
+    return (page if args.save else page.orderBy(page.columns)).drop("selection_id")
+
+
+def _as_of(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Read a stored coverage history as the table stood at a moment, in UTC."""
+    return CoverageHistory(spark, args.history).as_of(args.moment)
+
+
+def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Evaluate measures on a published release."""
+    request = ReportRequest(args.measures, args.by, _filters(args), args.totals, args.all_members)
     report = evaluate(Lakehouse(spark, args.lakehouse).gold(args.release), request)
     return report if args.save else report.orderBy(report.columns)
 
@@ -80,25 +106,36 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _pack(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Pack a landing folder into table landing_lines, which the audits read."""
     tables = Layer(spark, args.tables)
-    tables.overwrite("landing_lines", LandingFolder(spark, args.landing).numbered_lines())
+    LandingFolder(spark, args.landing).pack(tables.path("landing_lines"))
     return control_totals(tables, ["landing_lines"])
 
 
 def _restore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write table landing_lines back out as files, into an empty landing folder."""
     restore_folder(Layer(spark, args.tables).read("landing_lines"), args.landing)
-    return file_inventory(LandingFolder(spark, args.landing).lines())
+    return file_inventory(LandingFolder(spark, args.landing).numbered_lines())
 
 
-def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Bring a streaming job up to date with the files uploaded to an inbox."""
-    job, stream = _INGEST_JOBS[args.job](spark, args.location), inbox_stream(spark, args.inbox)
+def _keep_current(job: StreamJob, args: argparse.Namespace) -> DataFrame:
+    stream = inbox_stream(job.spark, args.inbox)
     if args.every is None:
         return job.catch_up(stream)
     job.follow(stream, args.every).awaitTermination()
     return job.read()
 
 
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Bring a streaming job up to date with the files uploaded to an inbox."""
+    return _keep_current(_INGEST_JOBS[args.job](spark, args.location), args)
+
+
+def _live(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Publish a landing folder by name, and refresh both layers from an inbox."""
+    window = ReportingWindow(*args.years)
+    job = LiveLakehouse(spark, args.lakehouse, args.landing, args.catalog, window, args.verify)
+    return _keep_current(job, args)
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made query on a folder of tables."""
     if args.query not in QUERIES:
@@ -143,26 +180,38 @@ def _parser() -> argparse.ArgumentParser:
     silver = add("silver", _silver, "landing", "silver")
     gold = add("gold", _gold, "silver", "gold")
     refresh = add("refresh", _refresh, "landing", "lakehouse")
-    refresh.add_argument("--verify", action="store_true", help="check gold before publishing it")
+    live = add("live", _live, "landing", "inbox", "lakehouse")
     refresh.add_argument("--screen", action="store_true", help="keep impossible rows out of gold")
     refresh.add_argument("--if-changed", action="store_true", help="skip an unchanged folder")
+    for options in (refresh, live):
+        options.add_argument("--verify", action="store_true", help="check gold before publishing")
+        options.add_argument(
+            "--catalog", required=options is live, help="register as CATALOG_silver and _gold"
+        )
     for options in (silver, refresh):
         options.add_argument("--pattern", metavar="TABLE=FILE_NAME", **assignments)
-    for options in (gold, refresh):
+        options.add_argument("--by-header", action="store_true", help="read cells by heading")
+    for options in (gold, refresh, live):
         window = (DEFAULT_WINDOW.first, DEFAULT_WINDOW.last)
         options.add_argument("--years", type=int, nargs=2, default=window, metavar="YEAR")
 
     report = add("report", _report, "lakehouse")
     report.add_argument("--measures", nargs="+", required=True, choices=MEASURES)
     report.add_argument("--by", nargs="+", default=[], choices=["year", *SLICERS])
-    report.add_argument("--filter", metavar="SLICER=MEMBER", **assignments)
     report.add_argument("--totals", default="none", choices=TOTALS)
-    report.add_argument("--release", type=int, help="an earlier release, numbered from 1")
+    report.add_argument("--all-members", action="store_true", help="list blank rows too")
+    page = add("page", _page, "lakehouse")
+    page.add_argument("page", choices=PAGES)
+    for options in (report, page):
+        options.add_argument("--filter", metavar="SLICER=MEMBER", **assignments)
+        options.add_argument("--release", type=int, help="an earlier release, numbered from 1")
 
     ingest = add("ingest", _ingest, "inbox", "location")
     ingest.add_argument("--job", default="coverage", choices=_INGEST_JOBS)
-    ingest.add_argument("--every", help="keep running, with a batch per interval, e.g. '1 minute'")
+    for options in (ingest, live):
+        options.add_argument("--every", help="keep running, a batch per interval, e.g. '1 minute'")
 
+    add("as-of", _as_of, "history", "moment")
     add("load-year", _load_year, "silver", "gold").add_argument("year", type=int)
     add("pack", _pack, "landing", "tables")
     add("restore", _restore, "tables", "landing")

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petrilake.functions.arithmetic import finite_floats
-from petrilake.model import FACTS, Dimension, Fact, dimensions_of
+from petrilake.model import DIMENSIONS, FACTS, Dimension, Fact, dimensions_of
 from petrilake.operators.grids import years
-from petrilake.operators.joins import Sized, lookup
+from petrilake.operators.joins import Sized, lookup, measured
 from petrilake.operators.keys import number_members
 from petrilake.policy import DEFAULT_WINDOW, ReportingWindow
 from petrilake.rules import with_verdict
@@ -82,6 +82,31 @@ def star_tables(
     return keyed | {dimension.table: numbered.rows for dimension, numbered in dimensions.items()}
 
 
+def outdated_tables(
+    silver: Layer, changed: Collection[str], earlier: Layer, window: ReportingWindow
+) -> dict[str, DataFrame]:
+    """The new rows of just those tables of an ``earlier`` star that ``changed`` silver affects.
+
+    A fact is outdated if its source changed, or if one of its dimensions has other members now.
+    """
+
+    def current(dimension: Dimension) -> tuple[Sized, bool]:
+        stored = measured(earlier.read(dimension.table))
+        if dimension.source not in changed:
+            return stored, False
+        built = build_dimension(silver.read(dimension.source), dimension)
+        newcomers = built.rows.join(stored.rows, dimension.name, "left_anti")
+        return built, built.count != stored.count or not newcomers.isEmpty()
+
+    checked = dict(zip(DIMENSIONS, side_by_side(silver.spark, current, DIMENSIONS)))
+    dimensions = {dimension: numbered for dimension, (numbered, _) in checked.items()}
+    tables = {each.table: numbered.rows for each, (numbered, differs) in checked.items() if differs}
+    for fact in FACTS:
+        if fact.source in changed or any(each.table in tables for each in fact.lookups.values()):
+            tables[fact.table] = build_fact(silver.read(fact.source), fact, dimensions, window)
+    return tables
+
+
 def write_gold(gold: Layer, tables: Mapping[str, DataFrame]) -> None:
     """Overwrite gold tables side by side."""
     side_by_side(gold.spark, lambda name: gold.overwrite(name, tables[name]), tables)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from petrilake import model
 from petrilake.plans.archive import Archive
 from petrilake.plans.gold import build_dimension, load_gold, star_tables, write_gold
+from petrilake.plans.history import CoverageHistory
 from petrilake.plans.incremental import (
     MergedCoverage,
     delivered_coverage,
@@ -20,19 +21,14 @@ from petrilake.plans.incremental import (
 )
 from petrilake.plans.integrity import integrity_findings
 from petrilake.plans.refresh import Lakehouse, rehearse_restart
-from petrilake.plans.reshaping import (
-    COVERAGE_HEADINGS,
-    melt_capacity,
-    parse_by_header,
-    parse_quoted,
-)
+from petrilake.plans.reshaping import melt_capacity, parse_by_header, parse_quoted
 from petrilake.plans.silver import SILVER_FAMILIES, load_silver
-from petrilake.plans.totals import control_totals
-from petrilake.policy import DEFAULT_WINDOW, ReportingWindow
+from petrilake.plans.totals import column_totals, control_totals
+from petrilake.policy import DEFAULT_WINDOW, NEXT_WINDOW, ReportingWindow
 from petrilake.reports.releases import headline_measures, restatements, yearly_summary
 from petrilake.schemas import GOLD, SILVER
 from petrilake.sources.deliveries import drop_lines
-from petrilake.sources.families import MAPS
+from petrilake.sources.families import MAPS, files_of
 from petrilake.sources.landing import LineTable, WithDeliveries, unpacked
 from petrilake.sources.tables import Layer, read_table, read_tables
 from petrilake.sources.workspace import new_location
@@ -73,14 +69,16 @@ def bronze_landing_archive(
 
 
 def archive_replay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Archive the deliveries, rebuild silver from the verified raw files, and total it up.
+    """Archive the landed files and the deliveries, rebuild silver from the archive and total it.
 
     This proves that the archive alone is enough to recover from a lost or faulty load. Each path's
-    latest delivery is used, and a file that fails its checksum stops the job.
+    latest delivery stands in for its landed file, and a file that fails its checksum stops the job.
     """
+    lines, drops = read_tables(spark, data_dir, "landing_lines", "export_drops")
     location = output or new_location(spark, "replay")
     archive = Archive(spark, f"{location}/archive")
-    archive.add(read_table(spark, data_dir, "export_drops"))
+    archive.add_landed(LineTable(lines))
+    archive.add(drops)
     return control_totals(load_silver(spark, archive.replay(), f"{location}/silver"), SILVER)
 
 
@@ -171,6 +169,33 @@ def bronze_to_silver_load(
     return control_totals(silver, SILVER)
 
 
+def header_driven_silver_load(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Load all six silver tables by each file's own header and CSV quoting, and total each column.
+
+    Reordered columns and quoted commas then shift no figure. Lines with broken quoting are set
+    aside in table ``ill_formed_lines``, with their file and number.
+    """
+    landing = LineTable(read_table(spark, data_dir, "landing_lines"))
+    silver = load_silver(spark, landing, output or new_location(spark, "silver"), by_header=True)
+    return column_totals(silver, SILVER)
+
+
+def coverage_time_travel(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store every past state of the silver coverage table as rows with periods of validity.
+
+    One row per file, parsed row and unbroken run of deliveries that hold it equally often. From
+    these, ``CoverageHistory.as_of`` gives the table as it stood at any moment.
+    """
+    lines, drops = read_tables(spark, data_dir, "landing_lines", "export_drops")
+    history = CoverageHistory(spark, output or new_location(spark, "history"))
+    history.rebuild(LineTable(lines), drops)
+    return history.read()
+
+
 def coverage_quoted_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the coverage exports with CSV quoting, so that a comma in a name shifts no figure.
 
@@ -186,7 +211,7 @@ def coverage_header_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per data line, with its file and number. Quoting is honoured too, and a file without a
     header is read by position.
     """
-    return parse_by_header(read_table(spark, data_dir, "landing_lines"), MAPS, COVERAGE_HEADINGS)
+    return parse_by_header(files_of(read_table(spark, data_dir, "landing_lines"), MAPS), MAPS)
 
 
 def wide_capacity_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,7 +318,7 @@ def silver_to_gold_load(
 def star_schema_integrity(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Build the star schema, and check its keys and row counts against the silver tables.
+    """Build the star schema, and check its members, keys and rows against the silver tables.
 
     One row per table and check. Any ``violations`` mean that the schema must not be published.
     """
@@ -322,7 +347,7 @@ def new_release_rebuild(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    window: ReportingWindow = ReportingWindow(DEFAULT_WINDOW.first, DEFAULT_WINDOW.last + 1),
+    window: ReportingWindow = NEXT_WINDOW,
 ) -> DataFrame:
     """Apply a release's new and revised files, rebuild with a wider window and sum up each year.
 

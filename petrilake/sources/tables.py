@@ -3,21 +3,22 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from petrilake.schemas import PARTITIONED_BY, TABLES
+from petrilake.session import side_by_side
+from petrilake.sources.catalog import Namespace
 from petrilake.sources.storage import Folder, literal
 from petrilake.sources.workspace import new_location
 
 log = logging.getLogger(__name__)
 
 _BATCH_BYTES_PER_CORE = 128 << 20
-_CATALOG_COMMENT = "Registered by petrilake"
 
 # Spark's defaults, which some clusters change and the tables rely on.
 _WRITE_OPTIONS = {
@@ -41,6 +42,8 @@ class Layer:
 
     spark: SparkSession
     location: str
+    # The other locations of tables that the layer shares with an earlier one.
+    shared: Mapping[str, str] = field(default_factory=dict, hash=False)
 
     @classmethod
     def at(cls, spark: SparkSession, location: str | None, label: str) -> Layer:
@@ -48,7 +51,7 @@ class Layer:
         return cls(spark, location or new_location(spark, label))
 
     def path(self, name: str) -> str:
-        return f"{self.location}/{name}.parquet"
+        return f"{self.shared.get(name, self.location)}/{name}.parquet"
 
     def has(self, name: str) -> bool:
         """Whether a write of the table has run to its end."""
@@ -84,29 +87,13 @@ class Layer:
             writer.parquet(self.path(name), mode="overwrite")
         log.info("replaced %d in %s", year, self.path(name))
 
-    def register(self, database: str, names: Iterable[str]) -> None:
+    def register(self, database: Namespace | str, names: Iterable[str]) -> None:
         """Enter tables in the catalog as ``<database>.<name>``, for SQL and reporting tools.
 
-        The entries only point at the files. Call this again after each write or new release.
+        The entries only point at the files. Call this again after each write.
         """
-        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
-        for name in names:
-            self._register(name, f"{database}.{name}")
-
-    def _register(self, name: str, table: str) -> None:
-        catalog, partition = self.spark.catalog, PARTITIONED_BY.get(name)
-        if catalog.tableExists(table):
-            if catalog.getTable(table).description != _CATALOG_COMMENT:
-                raise ValueError(f"{table} is somebody else's table, so it is left alone")
-            self.spark.sql("DROP TABLE IDENTIFIER(?)", [table])
-        layout = f"PARTITIONED BY ({partition})" if partition else ""
-        self.spark.sql(
-            f"CREATE TABLE IDENTIFIER(?) ({TABLES[name].toDDL()}) "
-            f"USING parquet OPTIONS (path ?) {layout} COMMENT '{_CATALOG_COMMENT}'",
-            [table, Folder(self.spark, self.path(name)).location],
-        )
-        if partition:
-            catalog.recoverPartitions(table)
+        namespace = Namespace(self.spark, database) if isinstance(database, str) else database
+        side_by_side(self.spark, lambda name: namespace.point(name, self.path(name)), names)
 
 
 def _declared(name: str, rows: DataFrame) -> DataFrame:

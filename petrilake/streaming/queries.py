@@ -6,8 +6,12 @@ only the files added since; without one it starts afresh in the session's shared
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from petrilake.policy import NEXT_WINDOW
+from petrilake.sources.landing import LineTable
 from petrilake.sources.tables import Layer
 from petrilake.sources.workspace import new_location
 from petrilake.streaming.deliveries import (
@@ -16,6 +20,7 @@ from petrilake.streaming.deliveries import (
     RefreshTriggers,
     SignalHistory,
 )
+from petrilake.streaming.lakehouse import LiveLakehouse
 from petrilake.streaming.measures import GapMonitor, ResistanceTrend
 
 
@@ -85,3 +90,18 @@ def stream_resistance_trend(
     tables, location = Layer(spark, data_dir), output or new_location(spark, "trend")
     job = ResistanceTrend(spark, location, tables.read("coverage_maps"))
     return job.catch_up(tables.read_stream("pathogen_antibiotic_coverage"))
+
+
+def stream_lakehouse_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None, catalog: str | None = None
+) -> DataFrame:
+    """Publish both layers by name, let the deliveries refresh them, and total what readers find.
+
+    One row per layer and table. The names lie in ``<catalog>_silver`` and ``<catalog>_gold``; by
+    default, ``catalog`` is derived from the job's location.
+    """
+    tables, location = Layer(spark, data_dir), output or new_location(spark, "live")
+    catalog = catalog or f"lakehouse_{uuid.uuid5(uuid.NAMESPACE_URL, location).hex}"
+    landed = LineTable(tables.read("landing_lines"))
+    job = LiveLakehouse(spark, location, landed, catalog, NEXT_WINDOW)
+    return job.catch_up(tables.read_stream("export_drops")).drop("text_chars")

@@ -37,7 +37,11 @@ def test_refresh_from_differently_named_files_then_report(run, tmp_path):
 
     request = "--measures reliability_score is_gap --by area --filter year=2023".split()
     report = run("report", lakehouse, *request)
-    assert_same_rows(report, [(1, "Brava", 24.4, True), (2, "Calma", 20.0, True)])
+    silent = [(2, "Calma", 20.0, True), (3, "Côte dIvoire", 20.0, True)]
+    assert_same_rows(report, [(1, "Brava", 24.4, True), *silent])
+
+    page = run("page", lakehouse, *"gaps --filter year=2022 --filter area=Brava".split())
+    assert_same_rows(page.where("visual = 'map'").select("testing_density"), [(400.0,)])
 
 
 def test_the_stages_run_one_by_one(run, tmp_path):
@@ -64,6 +68,14 @@ def test_ingest_scores_an_uploaded_report(run, tmp_path):
     )
 
 
+def test_a_live_lakehouse_serves_reports_on_what_was_uploaded(run, tmp_path):
+    land(tmp_path / "inbox" / "monday", {INDICATOR_FILE: "Training\nAvailable,1,75\n"})
+    folders = land(tmp_path / "landing"), tmp_path / "inbox", tmp_path / "lakehouse"
+    assert run("live", *folders, "--catalog", "uploaded").count() == 16
+    report = run("report", folders[2], *"--measures implementation_score --by indicator".split())
+    assert_same_rows(report, [(1, "Training", 0.75)])
+
+
 @pytest.mark.parametrize(
     "command, complaint",
     [

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-import contextlib
-import inspect
-import io
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from petrilake import model
 from petrilake.catalogue import QUERIES
 from petrilake.plans.gold import star_tables
 from petrilake.plans.silver import cleanse
-from petrilake.session import side_by_side
 from petrilake.sources.families import FAMILIES, INDICATORS
 from petrilake.sources.landing import LandingFolder
 from petrilake.sources.tables import Layer
@@ -21,9 +19,8 @@ from tests.sample_exports import land
 
 
 def plan_of(rows) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(rows._jdf.queryExecution(), "formatted")
 
 
 def steps(plan: str, name: str) -> list[str]:
@@ -31,18 +28,34 @@ def steps(plan: str, name: str) -> list[str]:
     return re.findall(rf"^\(\d+\) {name}\b.*?\n\n", plan, flags=re.MULTILINE | re.DOTALL)
 
 
-def test_no_report_pairs_all_rows_windows_a_whole_table_or_calls_python_per_row(spark, datasets):
-    reports = [n for n in QUERIES if "output" not in inspect.signature(QUERIES[n]).parameters]
-    results = side_by_side(spark, lambda name: QUERIES[name](spark, datasets["tiny"]), reports)
-    for name, plan in zip(reports, map(plan_of, results)):
-        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan), name
-        unpartitioned = r"windowspecdefinition\((specified|[^,]* (ASC|DESC) )"
-        assert not re.search(unpartitioned, plan), name
+def test_no_query_pairs_all_rows_windows_a_whole_table_or_calls_python_per_row(
+    spark, datasets, monkeypatch
+):
+    """That goes for what a query writes or checkpoints on its way, as for what it returns."""
+    plans, frame = [], type(spark.range(0))
+
+    def watch(owner: type, name: str, rows_of) -> None:
+        action = getattr(owner, name)
+
+        def watched(self, *arguments, **options):
+            plans.append(plan_of(rows_of(self)))
+            return action(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, name, watched)
+
+    watch(frame, "checkpoint", lambda rows: rows)
+    watch(DataFrameWriter, "parquet", lambda writer: writer._df)
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        results = list(pool.map(lambda query: query(spark, datasets["tiny"]), QUERIES.values()))
+    assert len(plans) > len(results)
+    for plan in [*plans, *map(plan_of, results)]:
+        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan), plan
+        assert not re.search(r"windowspecdefinition\((specified|[^,]* (ASC|DESC) )", plan), plan
 
 
 @pytest.mark.parametrize("family", FAMILIES, ids=lambda family: family.name)
 def test_only_the_stacked_reports_are_shuffled_on_their_way_to_silver(spark, tmp_path, family):
-    plan = plan_of(cleanse(LandingFolder(spark, land(tmp_path)), family))
+    plan = plan_of(cleanse(next(LandingFolder(spark, land(tmp_path)).parts(family)), family))
     assert bool(steps(plan, "Exchange")) == (family is INDICATORS)
     assert "Python" not in plan and "SinglePartition" not in plan
 

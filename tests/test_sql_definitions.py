@@ -15,10 +15,12 @@ DEFINED = [name for name in QUERIES if name in defined_names()]
 
 # Between them, these reach every operator that works differently on large tables.
 SIZE_DEPENDENT = [
+    "coverage_time_travel",
     "coverage_upsert",
     "drill_across_facts",
     "fact_global_amr",
     "indicator_section_index",
+    "insights_page",
     "missing_coverage_cells",
     "pathogen_volume_rank",
     "release_diff",
@@ -27,6 +29,7 @@ SIZE_DEPENDENT = [
     "stream_refresh_triggers",
     "stream_resistance_trend",
     "weighted_resistance_bias",
+    "wide_capacity_unpivot",
 ]
 
 

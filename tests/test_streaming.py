@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import random
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -17,7 +16,7 @@ from petrilake.sources.versioned import CommitLog
 from petrilake.streaming.deliveries import CoverageIngest, RefreshTriggers
 from petrilake.streaming.measures import GapMonitor
 from tests.awkward_tables import ROWS
-from tests.sample_exports import land, maps_file
+from tests.sample_exports import maps_file, upload
 from tests.support import arrow_table, assert_matches_definition, assert_same_rows, write_table
 
 STREAMED = {
@@ -25,6 +24,7 @@ STREAMED = {
     "stream_signal_history": "export_drops",
     "stream_implementation_score": "export_drops",
     "stream_refresh_triggers": "export_drops",
+    "stream_lakehouse_refresh": "export_drops",
     "stream_gap_monitor": "coverage_maps",
     "stream_resistance_trend": "pathogen_antibiotic_coverage",
 }
@@ -43,17 +43,11 @@ def forget_batch(job: Path, batch_id: int) -> None:
         (job / "progress" / "commits" / name).unlink()
 
 
-def upload(inbox: Path, name: str, files: dict[str, str], minute: int) -> None:
-    land(inbox / name, files)
-    for path in files:
-        os.utime(inbox / name / path, (minute * 60, minute * 60))
-
-
 @pytest.mark.parametrize("name", STREAMED)
 def test_shuffled_batches_with_a_replay_give_the_defined_result(spark, tmp_path, name):
     table, job = STREAMED[name], tmp_path / "job"
-    if table != "coverage_maps":
-        write_table(tmp_path, "coverage_maps", ROWS["coverage_maps"])
+    for standing in {"coverage_maps", "landing_lines"} - {table}:
+        write_table(tmp_path, standing, ROWS[standing])
     rows = random.Random(5).sample(ROWS[table], len(ROWS[table]))
     for batch_id in range(3):
         arrive(tmp_path, table, rows[batch_id::3])
@@ -120,3 +114,19 @@ def test_a_file_that_is_weeks_late_still_joins_two_bursts(spark, tmp_path):
             ("north", datetime(1970, 2, 1), datetime(1970, 2, 1), 1, 1),
         ],
     )
+
+
+def test_a_batch_rewrites_only_the_bursts_around_it(spark, tmp_path):
+    def drops(*minutes: int) -> list[dict]:
+        moments = {n: datetime(2025, 1, 1) + timedelta(minutes=n) for n in minutes}
+        return [dict(drop_id=n, file_path="hot/a", landed_at=at) for n, at in moments.items()]
+
+    name, job, day = "stream_refresh_triggers", tmp_path / "job", 24 * 60
+    three_days_long = range(500 * day, 503 * day, 30)
+    arrive(tmp_path, "export_drops", drops(*range(-20, 400 * day, day), *three_days_long))
+    QUERIES[name](spark, str(tmp_path), str(job))
+    earlier = set(job.glob("table/data-*"))
+    arrive(tmp_path, "export_drops", drops(7 * day + 5, 503 * day))
+    assert_matches_definition(QUERIES[name](spark, str(tmp_path), str(job)), name, str(tmp_path))
+    (written,) = set(job.glob("table/data-*")) - earlier
+    assert pq.read_table(written).num_rows <= 6
