@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from petrilake.functions.arithmetic import or_zero
+from petrilake.llm.bounds import hashed_sample
 from petrilake.sources.workspace import checkpoint
 
 _BUCKETS = 1 << 16
@@ -42,8 +43,8 @@ def fit_domains(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_000)
     At most ``most_labelled`` labels are used, chosen by hash. Null ids and domains label nothing,
     and a repeated label counts once. The model is at most 65,536 buckets by 64 domains.
     """
-    usable = labels.select("doc_id", F.col("domain").cast("string")).dropna().distinct()
-    sample = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(most_labelled)
+    usable = labels.select("doc_id", F.col("domain").cast("string")).dropna()
+    sample = hashed_sample(usable, most_labelled)
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     words = _word_buckets(labelled, "domain").dropna()
     counts = checkpoint(words.groupBy("domain", "bucket").count())

@@ -20,8 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from petrilake.llm.bounds import most_frequent
 from petrilake.llm.texts import per_text, run_sums, slices, struct_array, value_bytes, whole_text
-from petrilake.sources.workspace import checkpoint
 
 UNDETERMINED = "und"
 
@@ -136,17 +136,6 @@ def _node_counts(docs: DataFrame, order: int) -> DataFrame:
     )
 
 
-def _least_count(counts: DataFrame, most_nodes: int) -> int:
-    """The smallest power of two that at most ``most_nodes`` counts reach."""
-    doublings = counts.groupBy(F.length(F.bin("n"))).count().collect()
-    nodes = 0
-    for binary_digits, count in sorted(doublings, reverse=True):
-        nodes += count
-        if nodes > most_nodes:
-            return 1 << binary_digits
-    return 1
-
-
 def fit_languages(docs: DataFrame, order: int = 3, most_nodes: int = 2_000_000) -> LanguageModel:
     """Learn contexts of up to ``order`` bytes from every ``text`` that has a ``lang``.
 
@@ -155,8 +144,7 @@ def fit_languages(docs: DataFrame, order: int = 3, most_nodes: int = 2_000_000)
     """
     if not 0 <= order <= _GREATEST_ORDER:
         raise ValueError(f"order must lie between 0 and {_GREATEST_ORDER}")
-    counts = checkpoint(_node_counts(docs, order))
-    kept = counts.where(F.col("n") >= _least_count(counts, most_nodes)).toArrow().sort_by("node")
+    kept = most_frequent(_node_counts(docs, order), most_nodes).toArrow().sort_by("node")
     trees = {}
     for lang in sorted(pc.unique(kept["lang"]).to_pylist()):
         own = kept.filter(pc.equal(kept["lang"], lang))
