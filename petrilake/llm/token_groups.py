@@ -18,7 +18,7 @@ GROUP = pa.struct(
     }
 )
 
-_TOKENS_AT_ONCE = 4096
+_CELLS_AT_ONCE = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -86,8 +86,9 @@ class TokenGroup:
         linked = np.zeros((len(self.ids), len(other.ids)), bool)
         if len(queries) and len(targets):
             overlap = np.zeros((len(queries), len(targets)))
-            for start in range(0, len(mine), _TOKENS_AT_ONCE):
-                some = slice(start, start + _TOKENS_AT_ONCE)
+            width = _CELLS_AT_ONCE // max(linked.shape) + 1
+            for start in range(0, len(mine), width):
+                some = slice(start, start + width)
                 asking = self._incidence(queries, mine[some])
                 overlap += asking @ other._incidence(targets, theirs[some]).T
             together = self.sizes[queries, None] + other.sizes[targets] - overlap
