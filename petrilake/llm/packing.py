@@ -42,7 +42,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, window: int) -
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     # A worker keeps a broadcast value between tasks, and with it the words it has encoded.
-    shared = docs.sparkSession.sparkContext.broadcast((definition, {}))
+    shared = docs.sparkSession.sparkContext.broadcast((definition, []))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None

@@ -6,14 +6,18 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from petrilake.llm.texts import Words, offsets_of, value_bytes
 
 TOKEN = np.dtype("<u4")
 
-_MOST_REMEMBERED_WORDS = 1_000_000
-_ENCODED_AT_ONCE = 1024
+_MEMORY_BYTES = 64 << 20
+_WORDS_PER_CALL = 128
+
+# A word that texts hardly ever hold.
+_SEPARATOR = "\x01"
 
 # Unusual words, and every kind of ASCII white space to put between them.
 _PROBE_WORDS = ["It's", "'s", "12.5%", "!?", "\u0301e", "ΟΔΟΣ", "語", "a"]
@@ -28,45 +32,59 @@ class TextEncoder:
     faster. All other vocabularies get the whole texts.
     """
 
-    def __init__(self, definition: str, memory: dict[str, bytes]) -> None:
+    def __init__(self, definition: str, memory: list[pa.RecordBatch]) -> None:
         self._tokenizer, self._memory = Tokenizer.from_str(definition), memory
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._is_wordwise = self._ignores_white_space()
+        self._separator = self._ids(_SEPARATOR)
+        self._is_wordwise = len(self._separator) == 1 and self._ignores_white_space()
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _ignores_white_space(self) -> bool:
         if not getattr(self._tokenizer.model, "end_of_word_suffix", None):
             return False
-        apart = b"".join(self._encode_each(_PROBE_WORDS).to_pylist())
-        joined = self._encode_each([gap.join(["", *_PROBE_WORDS, ""]) for gap in _PROBE_GAPS])
-        return set(joined.to_pylist()) == {apart}
+        apart = list(chain.from_iterable(map(self._ids, _PROBE_WORDS)))
+        return all(self._ids(gap.join(["", *_PROBE_WORDS, ""])) == apart for gap in _PROBE_GAPS)
 
     def _encode_each(self, texts: list[str]) -> pa.Array:
-        parts = [pa.array([], pa.large_binary())]
-        for start in range(0, len(texts), _ENCODED_AT_ONCE):
-            some = texts[start : start + _ENCODED_AT_ONCE]
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            ids = [encoding.ids for encoding in encodings]
-            flat = np.fromiter(chain.from_iterable(ids), TOKEN)
-            parts.append(packed_ids(flat, np.fromiter(map(len, ids), np.int64)))
-        return pa.concat_arrays(parts)
-
-    def _encode_words(self, words: list[str]) -> pa.Array:
-        if len(self._memory) > _MOST_REMEMBERED_WORDS:
-            self._memory.clear()
-        known = list(map(self._memory.get, words))
-        places = [place for place, ids in enumerate(known) if ids is None]
-        encoded = self._encode_each([words[place] for place in places])
-        for place, ids in zip(places, encoded.to_numpy(zero_copy_only=False)):
-            known[place] = self._memory[words[place]] = ids
-        return pa.array(known, pa.large_binary())
+        ids = [np.array(self._ids(text), TOKEN).tobytes() for text in texts]
+        return pa.array(ids, pa.large_binary())
+
+    def _encode_together(self, words: list[str]) -> pa.Array:
+        """Encode many words as one text, since a call costs more than a word does."""
+        ids = np.array(self._ids(f" {_SEPARATOR} ".join([*words, ""])), TOKEN)
+        is_separator = ids == self._separator[0]
+        ends = np.flatnonzero(is_separator)
+        if len(ends) != len(words):
+            return self._encode_each(words)
+        return packed_ids(ids[~is_separator], np.diff(ends, prepend=-1) - 1)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. The words that were learned first are forgotten first."""
+        entries = pa.schema({"word": words.type, "ids": pa.large_binary()})
+        remembered = pa.Table.from_batches(self._memory, entries)
+        known = remembered.filter(pc.is_in(remembered["word"], words))
+        places = pc.index_in(words, known["word"]).fill_null(-1).to_numpy().copy()
+        is_new = places < 0
+        new = words.filter(is_new)
+        places[is_new] = len(known) + np.arange(len(new))
+
+        spelled = new.to_numpy(zero_copy_only=False).tolist()
+        calls = (spelled[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
+        ids = pa.concat_arrays([self._encode_each([]), *map(self._encode_together, calls)])
+        if len(new):
+            self._memory.append(pa.record_batch([new, ids], entries))
+        while sum(batch.nbytes for batch in self._memory) > _MEMORY_BYTES:
+            del self._memory[0]
+        return pa.concat_arrays([*known["ids"].chunks, ids]).take(places)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of each text in them."""
         if self._is_wordwise:
             words = Words.of(texts)
-            distinct = self._encode_words(words.vocabulary.to_numpy(zero_copy_only=False).tolist())
-            data, offsets = value_bytes(distinct.take(words.codes))
+            data, offsets = value_bytes(self._encode_words(words.vocabulary).take(words.codes))
             offsets = offsets[offsets_of(words.counts)]
         else:
             data, offsets = value_bytes(self._encode_each(texts.to_pylist()))
