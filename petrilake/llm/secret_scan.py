@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from petrilake.llm.bounds import hashed_sample, most_frequent
 from petrilake.llm.secret_features import (
     CONTEXT_CHARS,
     LONGEST_WORD,
@@ -45,8 +46,8 @@ _MOST_CLUES = 20_000
 _LEAF = -1
 
 
-def common_words(docs: DataFrame, size: int = 30_000) -> frozenset[str]:
-    """The ``size`` most frequent lower-case words of all texts, whatever their language."""
+def common_words(docs: DataFrame, most: int = 50_000) -> frozenset[str]:
+    """Up to ``most`` of the most frequent lower-case words of all texts, in any language."""
     plain = f"^[a-z]{{{SHORTEST_WORD},{LONGEST_WORD}}}$"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,7 +58,7 @@ def common_words(docs: DataFrame, size: int = 30_000) -> frozenset[str]:
 
     counts = docs.select(whole_text()).mapInArrow(count, "word string, n long")
     totals = counts.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")
-    return frozenset(row.word for row in totals.orderBy(F.desc("n"), "word").head(size))
+    return frozenset(row.word for row in most_frequent(totals, most).collect())
 
 
 @dataclass(frozen=True)
@@ -138,8 +139,8 @@ def fit_secret_model(
 ) -> SecretModel:
     """Train on findings of ``path``, ``before``, ``value``, ``after`` and ``is_secret``.
 
-    At most ``most_findings`` are used, chosen by hash. A finding without a label or value is left
-    out, and other nulls are empty. Raises ``ValueError`` unless both labels occur.
+    At most ``most_findings`` distinct ones are used, chosen by hash. One without a label or value
+    is left out, and other nulls are empty. Raises ``ValueError`` unless both labels occur.
     """
     usable = findings.dropna(subset=["value", "is_secret"]).select(
         whole_text("path"),
@@ -148,7 +149,7 @@ def fit_secret_model(
         F.left(whole_text("after"), F.lit(CONTEXT_CHARS)).alias("after"),
         F.col("is_secret").cast("boolean"),
     )
-    sample = checkpoint(usable.orderBy(F.xxhash64(*usable.columns)).limit(most_findings))
+    sample = hashed_sample(usable, most_findings)
     if sample.select("is_secret").distinct().count() < 2:
         raise ValueError("training needs both secrets and false alarms")
     featuriser = Featuriser(dictionary, _clue_odds(sample))
