@@ -87,6 +87,24 @@ class SecretModel:
     featuriser: Featuriser
     forest: Forest
 
+    def _described(self, texts: pa.Array, paths: pa.Array) -> Iterator[tuple[int, int, int, list]]:
+        suspect = pc.indices_nonzero(pc.match_substring_regex(texts, MAY_HOLD_CANDIDATE))
+        for row in suspect.to_pylist():
+            text, path = texts[row].as_py(), paths[row].as_py()
+            for start, end in candidates(text):
+                before = text[max(start - CONTEXT_CHARS, 0) : start]
+                value, after = text[start:end], text[end : end + CONTEXT_CHARS]
+                yield row, start, end, self.featuriser.features(path, before, value, after)
+
+    def judge(self, texts: pa.Array, paths: pa.Array) -> list[list[tuple[int, int, float]]]:
+        """Per text, the start, end and score of every candidate."""
+        found, pending = [[] for _ in range(len(texts))], self._described(texts, paths)
+        while some := list(islice(pending, _JUDGED_AT_ONCE)):
+            scores = self.forest.scores(np.array([features for *_, features in some]))
+            for (row, start, end, _), score in zip(some, scores):
+                found[row].append((start, end, score))
+        return found
+
 
 def _exported(spark: SparkSession, model: RandomForestClassificationModel) -> Forest:
     """The trees of a trained model, read from the table of nodes that Spark ML saves."""
@@ -165,47 +183,8 @@ def fit_secret_model(
     return SecretModel(featuriser, _exported(findings.sparkSession, trained))
 
 
-def _scored_candidates(model: SecretModel, path_column: str | None) -> Column:
-    """The ``start``, ``end`` and ``score`` of every candidate in each row's ``text``."""
-
-    def describe(texts: pa.Array, paths: pa.Array) -> Iterator[tuple[int, int, int, list[float]]]:
-        suspect = pc.indices_nonzero(pc.match_substring_regex(texts, MAY_HOLD_CANDIDATE))
-        for row in suspect.to_pylist():
-            text, path = texts[row].as_py(), paths[row].as_py()
-            for start, end in candidates(text):
-                before = text[max(start - CONTEXT_CHARS, 0) : start]
-                value, after = text[start:end], text[end : end + CONTEXT_CHARS]
-                yield row, start, end, model.featuriser.features(path, before, value, after)
-
-    def judge(texts: pa.Array, paths: pa.Array) -> pa.Array:
-        found, pending = [[] for _ in range(len(texts))], describe(texts, paths)
-        while some := list(islice(pending, _JUDGED_AT_ONCE)):
-            scores = model.forest.scores(np.array([features for *_, features in some]))
-            for (row, start, end, _), score in zip(some, scores):
-                found[row].append((start, end, score))
-        return pa.array(found, _FINDINGS)
-
-    path = whole_text(path_column) if path_column else F.lit("")
-    return F.arrow_udf(judge, from_arrow_type(_FINDINGS))(whole_text(), path)
-
-
-def _secrets(threshold: float) -> Column:
-    return F.filter("candidates", lambda candidate: candidate["score"] >= threshold)
-
-
-def _without(text: Column, spans: Column) -> Column:
-    """The text with each span replaced. Only texts that have spans are sent to Python."""
-
-    def replace(text: str, spans: list[dict]) -> str:
-        starts, ends = [span["start"] for span in spans], [span["end"] for span in spans]
-        return REDACTED.join(text[a:b] for a, b in zip([0, *ends], [*starts, len(text)]))
-
-    def replace_all(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        rows = zip(texts.to_pylist(), spans.to_pylist())
-        return pa.array([text and replace(text, own) for text, own in rows], pa.string())
-
-    affected = F.when(F.size(spans) > 0, F.make_valid_utf8(text))
-    return F.coalesce(F.arrow_udf(replace_all, "string")(affected, spans), text)
+def _text_and_path(path_column: str | None) -> tuple[Column, Column]:
+    return whole_text(), whole_text(path_column) if path_column else F.lit("")
 
 
 def scan_secrets(
@@ -218,12 +197,17 @@ def scan_secrets(
     and long texts are scanned whole. Repeated rows and null ids each get their own row, other
     columns are ignored, and an empty table gives an empty result.
     """
-    scanned = docs.select("doc_id", _scored_candidates(model, path_column).alias("candidates"))
-    return scanned.select(
+
+    def judge(texts: pa.Array, paths: pa.Array) -> pa.Array:
+        return pa.array(model.judge(texts, paths), _FINDINGS)
+
+    judged = F.arrow_udf(judge, from_arrow_type(_FINDINGS))(*_text_and_path(path_column))
+    secrets = F.filter("candidates", lambda candidate: candidate["score"] >= threshold)
+    return docs.select("doc_id", judged.alias("candidates")).select(
         "doc_id",
         F.size("candidates").cast("long").alias("n_candidates"),
-        F.size(_secrets(threshold)).cast("long").alias("n_secrets"),
-        _secrets(threshold).alias("secrets"),
+        F.size(secrets).cast("long").alias("n_secrets"),
+        secrets.alias("secrets"),
     )
 
 
@@ -234,9 +218,16 @@ def redact_secrets(
 
     A text without secrets, null included, stays as it is.
     """
-    scanned = docs.select(
-        F.struct("*").alias("row"), _scored_candidates(model, path_column).alias("candidates")
-    )
-    redacted = scanned.withColumn("text", _without(F.col("row.text"), _secrets(threshold)))
-    row = F.col("row").withField("text", F.col("text"))
-    return redacted.select(row.alias("row")).select("row.*")
+
+    def redact(texts: pa.Array, paths: pa.Array) -> pa.Array:
+        """Null for a text without secrets, which need not be sent back."""
+        redacted = [None] * len(texts)
+        for row, found in enumerate(model.judge(texts, paths)):
+            if spans := [(start, end) for start, end, score in found if score >= threshold]:
+                text, (starts, ends) = texts[row].as_py(), zip(*spans)
+                between = (text[a:b] for a, b in zip([0, *ends], [*starts, len(text)]))
+                redacted[row] = REDACTED.join(between)
+        return pa.array(redacted, texts.type)
+
+    changed = F.arrow_udf(redact, "string")(*_text_and_path(path_column))
+    return docs.withColumn("text", F.coalesce(changed, "text"))

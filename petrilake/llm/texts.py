@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 
 
 def whole_text(column: str = "text") -> Column:
@@ -21,14 +21,17 @@ def whole_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit(""))).alias(column)
 
 
-def _parts(texts: pa.Array) -> list[slice]:
+def _parts(texts: pa.Array) -> Iterator[slice]:
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
     cuts = np.flatnonzero(np.diff(ends // _SLICE_BYTES)) + 1
-    return [slice(start, stop) for start, stop in pairwise([0, *cuts, len(texts)])]
+    for start, stop in pairwise([0, *cuts, len(texts)]):
+        yield slice(start, stop)
+        # A worker outlives its task, and Arrow would keep its greatest need for good.
+        pa.default_memory_pool().release_unused()
 
 
 def slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive whole texts, about 4 MB at a time, which bounds a task's working arrays."""
+    """Consecutive whole texts, about 2 MB at a time, which bounds a task's working arrays."""
     return (texts[part] for part in _parts(texts))
 
 
