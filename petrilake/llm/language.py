@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -26,6 +27,7 @@ from petrilake.llm.texts import per_text, run_sums, slices, struct_array, value_
 UNDETERMINED = "und"
 
 _GREATEST_ORDER = 6
+_BYTES_AT_ONCE = 3 << 20
 
 
 def _last_bytes(nodes: np.ndarray, count: int) -> np.ndarray:
@@ -33,18 +35,24 @@ def _last_bytes(nodes: np.ndarray, count: int) -> np.ndarray:
     return nodes & (marker - 1) | marker
 
 
-def _windows(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte with up to ``order`` bytes before it in its text, and the size of each text."""
+def _windows(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each byte with up to ``order`` bytes before it in its text, a bounded stretch at a time.
+
+    With a stretch comes the number of its bytes that each text has.
+    """
     data, offsets = value_bytes(texts)
     padded, sizes = np.concatenate([np.zeros(order, np.uint8), data]), np.diff(offsets)
-    nodes = np.ones(len(data), np.int64)
-    for start in range(order + 1):
-        nodes <<= 8
-        nodes |= padded[start : start + len(data)]
-    for position in range(order):
-        early = offsets[:-1][sizes > position] + position
-        nodes[early] = _last_bytes(nodes[early], position + 1)
-    return nodes, sizes
+    for first in range(0, len(data), _BYTES_AT_ONCE):
+        end = min(first + _BYTES_AT_ONCE, len(data))
+        nodes = np.ones(end - first, np.int64)
+        for step in range(order + 1):
+            nodes <<= 8
+            nodes |= padded[first + step : end + step]
+        for position in range(order):
+            early = offsets[:-1][sizes > position] + position
+            early = early[(first <= early) & (early < end)] - first
+            nodes[early] = _last_bytes(nodes[early], position + 1)
+        yield nodes, np.diff(offsets.clip(first, end))
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -106,10 +114,12 @@ class LanguageModel:
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits of each text (columns) under each language (rows)."""
-        windows, sizes = _windows(texts, self.order)
-        codes, distinct = pd.factorize(windows)
-        costs = (tree.bits(distinct, self.order) for tree in self.trees.values())
-        return np.array([run_sums(bits[codes], sizes) for bits in costs])
+        lengths = np.zeros((len(self.trees), len(texts)))
+        for windows, sizes in _windows(texts, self.order):
+            codes, distinct = pd.factorize(windows)
+            for own, tree in zip(lengths, self.trees.values()):
+                own += run_sums(tree.bits(distinct, self.order)[codes], sizes)
+        return lengths
 
 
 def _node_counts(docs: DataFrame, order: int) -> DataFrame:
@@ -118,8 +128,9 @@ def _node_counts(docs: DataFrame, order: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang in pc.unique(batch["lang"]):
-                for texts in slices(batch["text"].filter(pc.equal(batch["lang"], lang))):
-                    nodes, counts = pc.value_counts(_windows(texts, order)[0]).flatten()
+                own = slices(batch["text"].filter(pc.equal(batch["lang"], lang)))
+                for windows, _ in chain.from_iterable(_windows(texts, order) for texts in own):
+                    nodes, counts = pc.value_counts(windows).flatten()
                     langs = pa.repeat(lang, len(nodes))
                     yield pa.record_batch({"lang": langs, "node": nodes, "n": counts})
 

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pyarrow as pa
 import pytest
 
+from petrilake.llm import language
 from petrilake.llm.language import fit_languages, identify
 from petrilake.llm.queries import document_languages
 from tests.llm.corpus import documents, odd_documents, prose, stored
@@ -36,7 +37,8 @@ def coded_byte_by_byte(training: list[str], text: str, order: int) -> float:
 
 
 @pytest.mark.parametrize("order", [0, 3, 6])
-def test_code_lengths_are_exact(spark, order):
+def test_code_lengths_are_exact(spark, order, monkeypatch):
+    monkeypatch.setattr(language, "_BYTES_AT_ONCE", 37)
     training = [prose(1, 300, "abcé"), "ab", "", "abracadabra"]
     texts = [prose(2, 50, "abcdé"), "", "a", "語 unseen", "abracadabra"]
     model = fit_languages(spark.createDataFrame(documents(training)), order)
