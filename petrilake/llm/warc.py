@@ -28,7 +28,7 @@ from petrilake.llm.seekable import SeekableReader, SeekableWriter
 from petrilake.llm.texts import whole_text
 from petrilake.operators.joins import lookup, pinned
 from petrilake.schemas import BYTES, INT, LONG, TEXT, schema
-from petrilake.sources.raw_files import open_storage, put_file
+from petrilake.sources.raw_files import open_storage, put_file, reachable
 from petrilake.sources.storage import Folder, literal
 
 INDEX = schema(record_id=TEXT, page_id=LONG, bundle=TEXT, frame=INT, offset=LONG, length=LONG)
@@ -184,7 +184,7 @@ class WebArchive:
         are percent-encoded, and a missing one is ``about:blank``. Other columns are ignored, and
         an empty table gives an archive without bundles.
         """
-        location = self._folder.location
+        location = reachable(self._folder)
         if self._folder.names():
             raise FileExistsError(f"{location} is not empty; an archive is never overwritten")
 
@@ -217,7 +217,7 @@ class WebArchive:
         Only their frames are inflated, and every frame and payload is verified. A revisit has the
         size and digest of the full payload, which itself lies in ``refers_to_record``.
         """
-        location = self._folder.location
+        location = reachable(self._folder)
 
         def read_frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             files, root = open_storage(location)
