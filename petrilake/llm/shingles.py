@@ -32,6 +32,7 @@ from petrilake.llm.texts import (
 
 _SHINGLES_PER_BUCKET = 2_000_000
 _POSTINGS = "bucket long, tags array<int>, owners array<long>, run_sizes array<int>"
+_COUNTS = "bucket long, keys array<long>, counts array<int>"
 
 # The tag of a shingle that its own task has already found in other sets.
 _KNOWN_SHARED = 0
@@ -119,7 +120,8 @@ def _postings(sets: list[np.ndarray], buckets: int) -> pa.RecordBatch:
     )
 
 
-def _count_shared(bucket: pa.Table) -> pa.Table:
+def _count_shared(bucket: pa.Table, buckets: int) -> pa.Table:
+    """How many of a bucket's shingles each set shares, packed by the bucket of the set's key."""
     tags, owners, run_sizes = (
         pc.list_flatten(bucket[name]).to_numpy() for name in ("tags", "owners", "run_sizes")
     )
@@ -130,7 +132,23 @@ def _count_shared(bucket: pa.Table) -> pa.Table:
     is_shared[codes[holders != any_holder[codes]]] = True
     counts = pd.Series(run_sums(is_shared[codes], run_sizes), owners)
     counts = counts[counts > 0].groupby(level=0, sort=False).max()
-    return pa.table({"set_key": counts.index.to_numpy(), "n_shared": counts.to_numpy()})
+    counts = counts.sort_index(key=lambda keys: keys % buckets)
+    keys = counts.index.to_numpy()
+    rows = _run_starts(keys % buckets)
+    offsets = np.append(rows, len(keys))
+    return pa.table(
+        {
+            "bucket": keys[rows] % buckets,
+            "keys": pa.ListArray.from_arrays(offsets, keys),
+            "counts": pa.ListArray.from_arrays(offsets, counts.to_numpy(np.int32)),
+        }
+    )
+
+
+def _sum_counts(bucket: pa.Table) -> pa.Table:
+    flat = pa.table({name: pc.list_flatten(bucket[name]) for name in ("keys", "counts")})
+    sums = flat.group_by("keys", use_threads=False).aggregate([("counts", "sum")])
+    return sums.rename_columns({"keys": "set_key", "counts_sum": "n_shared"})
 
 
 def shared_shingle_bounds(docs: DataFrame, width: int, all_shingles: int) -> DataFrame:
@@ -150,7 +168,7 @@ def shared_shingle_bounds(docs: DataFrame, width: int, all_shingles: int) -> Dat
         docs.select(whole_text())
         .mapInArrow(post, _POSTINGS)
         .groupBy("bucket")
-        .applyInArrow(_count_shared, "set_key long, n_shared long")
-        .groupBy("set_key")
-        .agg(F.sum("n_shared").alias("n_shared"))
+        .applyInArrow(lambda bucket: _count_shared(bucket, buckets), _COUNTS)
+        .groupBy("bucket")
+        .applyInArrow(_sum_counts, "set_key long, n_shared long")
     )
