@@ -5,7 +5,7 @@ al., "LES3: Learning-based Exact Set Similarity Search", 2021). A query's overla
 bounds its similarity to every member, so only qualifying groups are opened.
 
 1. Equal sets collapse into one, and sets that share too little with the whole corpus drop out.
-2. The rest are grouped by their least shingle hash. A crowded hash is split into bounded groups.
+2. The rest are grouped by their least shared hash. A crowded hash is split into bounded groups.
 3. The sparse token-group matrix gives each token's number of groups. Only groups that share one of
    their members' rarest tokens can reach the bound, so a common passage pairs nothing by itself.
 4. A pair of groups is bounded member by member, and opened where the bound allows it.
@@ -15,7 +15,7 @@ Grouping affects the work alone, never the result. Shingles are compared by 64-b
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +25,11 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from petrilake.llm.shingles import set_summary, shared_shingle_bounds, shingle_set
 from petrilake.llm.texts import struct_array
-from petrilake.llm.token_groups import GROUP, TokenGroup, every_link, spanning_links
+from petrilake.llm.token_groups import GROUP, TokenGroup
 from petrilake.operators.components import connected_components
 from petrilake.operators.joins import lookup, pinned, with_group_summary
 from petrilake.sources.workspace import checkpoint
 
-Report = Callable[[TokenGroup, TokenGroup, np.ndarray], np.ndarray]
-
 # A set counts as at least this many shingles, which bounds the members of a group as well.
 _LEAST_WEIGHT = 512
 _PREFIX = pa.list_(pa.struct({"token": pa.int64(), "is_short": pa.bool_()}))
@@ -48,6 +46,12 @@ def _meeting(these: DataFrame, those: DataFrame) -> DataFrame:
     return these.join(others, "token").select("group_id", "other_id")
 
 
+def _followed(links: DataFrame, onward: DataFrame) -> DataFrame:
+    """Two-column links, each extended by the ``onward`` link that starts where it ends."""
+    steps = links.toDF("node", "via").join(onward.toDF("via", "other"), "via", "left")
+    return steps.select("node", F.coalesce("other", "via").alias("other"))
+
+
 class TokenGroupIndex:
     """The documents of a table, indexed for links of Jaccard similarity ``percent`` or more.
 
@@ -77,22 +81,33 @@ class TokenGroupIndex:
         """The ``group_id`` of one document per distinct set that may have a link."""
         all_shingles = self._sets.agg(F.sum("n_shingles")).first()[0] or 0
         hopeful = checkpoint(
-            self._linkable.groupBy("set_key", "set_check", "n_shingles", "min_hash")
+            self._linkable.groupBy("set_key", "set_check", "n_shingles", "least")
             .agg(F.min("doc_id").alias("doc_id"))
             .join(shared_shingle_bounds(self._docs, self._width, all_shingles), "set_key")
             .where(100 * F.col("n_shared") >= self._percent * F.col("n_shingles"))
+            .select("doc_id", "n_shingles", F.explode("least").alias("anchor"))
+        )
+        # An edit may give a near copy a least hash of its own, which must not set it apart.
+        alone = (F.count("*") == 1).alias("alone")
+        anchored = checkpoint(
+            with_group_summary(hopeful, ["anchor"], [alone], spread="doc_id")
+            .groupBy("doc_id")
+            .agg(
+                F.min_by("anchor", F.struct("alone", "anchor")).alias("anchor"),
+                F.greatest(F.max("n_shingles"), F.lit(_LEAST_WEIGHT)).alias("weight"),
+            )
         )
-        weight = F.sum(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)))
-        parts = F.ceil(weight / group_shingles).alias("parts")
-        group_id = F.xxhash64("min_hash", F.pmod(F.xxhash64("doc_id"), "parts"))
-        crowded = with_group_summary(hopeful, ["min_hash"], [parts], spread="doc_id")
-        return crowded.groupBy("doc_id").agg(F.min(group_id).alias("group_id"))
+        parts = F.ceil(F.sum("weight") / group_shingles).alias("parts")
+        group_id = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id"), "parts")).alias("group_id")
+        crowds = with_group_summary(anchored, ["anchor"], [parts], spread="doc_id")
+        return crowds.select("doc_id", group_id)
 
     def _built(self, partition: DataFrame) -> DataFrame:
         """One row per group, with its token union and its members."""
+        percent = self._percent
 
         def build(groups: pa.Array) -> pa.Array:
-            return pa.array([vars(TokenGroup.of(members.values)) for members in groups], GROUP)
+            return pa.array([vars(TokenGroup.of(own.values, percent)) for own in groups], GROUP)
 
         members = F.collect_set(F.struct("doc_id", "tokens"))
         return (
@@ -140,18 +155,28 @@ class TokenGroupIndex:
         least_size = F.array_min("own.sizes").alias("least_size")
         return self._meeting_groups.select("group_id", least_size, F.inline("prefix"))
 
-    def _opened(self, pairs: DataFrame | None, report: Report) -> DataFrame:
-        """The links ``node``-``other`` between these pairs of groups, or within every group."""
+    def _opened(self, pairs: DataFrame | None, named_by: str) -> DataFrame:
+        """The links ``node``-``other`` between these pairs of groups, or within every group.
+
+        Members are ``named_by`` their ``ids``, or by their ``roots``, which leaves far fewer links.
+        """
         percent = self._percent
 
+        def links(one: TokenGroup, other: TokenGroup) -> pa.RecordBatch:
+            nodes, node_of = np.unique(getattr(one, named_by), return_inverse=True)
+            others, other_of = np.unique(getattr(other, named_by), return_inverse=True)
+            members, partners = np.nonzero(one.linked(other, percent))
+            tied = np.zeros((len(nodes), len(others)), bool)
+            tied[node_of[members], other_of[partners]] = True
+            rows, columns = np.nonzero(tied)
+            return pa.record_batch({"node": nodes[rows], "other": others[columns]})
+
         def open_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for rows in zip(*batch.columns):
                     groups = [TokenGroup.stored(row) for row in rows]
-                    one, other = groups[0], groups[-1]
-                    linked = one.linked(other, percent)
-                    if linked.any():
-                        yield pa.record_batch([*report(one, other, linked)], ["node", "other"])
+                    if len(found := links(groups[0], groups[-1])):
+                        yield found
 
         sides = self._groups.select("own")
         if pairs is not None:
@@ -173,8 +198,8 @@ class TokenGroupIndex:
         """
         postings = self._postings()
         meeting = _meeting(postings.where("is_short"), postings)
-        across = self._opened(_unordered_pairs(meeting, "group_id", "other_id"), every_link)
-        links = self._opened(None, every_link).union(across).toDF("set_id", "other_set_id")
+        across = self._opened(_unordered_pairs(meeting, "group_id", "other_id"), "ids")
+        links = self._opened(None, "ids").union(across).toDF("set_id", "other_set_id")
         return _unordered_pairs(links, "set_id", "other_set_id")
 
     def _hub_pairs(self) -> DataFrame:
@@ -186,7 +211,7 @@ class TokenGroupIndex:
 
     def _unsettled_pairs(self, roots: DataFrame) -> DataFrame:
         """The groups that meet, except where both lie wholly in their token's main component."""
-        members = self._meeting_groups.select("group_id", F.explode("own.ids").alias("node"))
+        members = self._meeting_groups.select("group_id", F.explode("own.roots").alias("node"))
         root = F.coalesce("root", "node")
         labels = (
             members.join(roots, "node", "left")
@@ -207,10 +232,11 @@ class TokenGroupIndex:
         Groups are first opened against one hub per token, which connects a large family of near
         copies in linear work. Then only pairs that could still join two components are opened.
         """
-        likely = self._opened(checkpoint(self._hub_pairs()), spanning_links)
-        roots = connected_components(self._opened(None, spanning_links).union(likely))
-        rest = self._opened(checkpoint(self._unsettled_pairs(roots)), spanning_links)
-        roots = connected_components(rest.union(roots).union(self.membership()))
+        joined = connected_components(self._opened(checkpoint(self._hub_pairs()), "roots"))
+        rest = self._opened(checkpoint(self._unsettled_pairs(joined)), "roots")
+        in_groups = self._groups.select(F.inline(F.arrays_zip("own.ids", "own.roots")))
+        known = _followed(self.membership(), _followed(in_groups, joined))
+        roots = connected_components(rest.union(known))
         rooted = self._sets.join(roots.toDF("doc_id", "root"), "doc_id", "left")
         component_id = F.coalesce("root", "doc_id").alias("component_id")
         return rooted.select("doc_id", "n_shingles", component_id)

@@ -95,7 +95,7 @@ class QualityModel:
 
 def _with_copies(docs: DataFrame) -> DataFrame:
     """Each ``text`` with ``copies``: the number of texts that have the same least shingle hash."""
-    least_hash = set_summary(_COPY_SHINGLE_WORDS)["min_hash"].alias("min_hash")
+    least_hash = F.get(set_summary(_COPY_SHINGLE_WORDS)["least"], 0).alias("min_hash")
     hashed = checkpoint(docs.select("doc_id", least_hash)).dropna()
     families = with_group_summary(hashed, ["min_hash"], [F.count("*").alias("n")], "doc_id")
     copied = families.where("n > 1").groupBy("doc_id").agg(F.max("n").alias("copies"))

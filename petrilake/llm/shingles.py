@@ -30,6 +30,7 @@ from petrilake.llm.texts import (
     whole_text,
 )
 
+_LEAST_HASHES = 6
 _SHINGLES_PER_BUCKET = 2_000_000
 _POSTINGS = "bucket long, tags array<int>, owners array<long>, run_sizes array<int>"
 _COUNTS = "bucket long, keys array<long>, counts array<int>"
@@ -75,19 +76,19 @@ def shingle_set(width: int) -> Column:
 
 
 def set_summary(width: int) -> Column:
-    """Each set's ``n_shingles``, its ``min_hash``, and ``set_key`` and ``set_check`` to name it."""
+    """Each set's ``n_shingles`` and few ``least`` hashes; ``set_key`` and ``set_check`` name it."""
 
     def summarise(texts: pa.Array) -> pa.Array:
         sets = _sets(texts, width)
         key, check = _fingerprints(sets)
         return struct_array(
             n_shingles=pa.array(map(len, sets), pa.int64()),
-            min_hash=pa.array([tokens[0] if len(tokens) else None for tokens in sets], pa.int64()),
+            least=pa.array([tokens[:_LEAST_HASHES] for tokens in sets], pa.list_(pa.int64())),
             set_key=key,
             set_check=check,
         )
 
-    return per_text(summarise, "n_shingles long, min_hash long, set_key long, set_check long")
+    return per_text(summarise, "n_shingles long, least array<long>, set_key long, set_check long")
 
 
 def _postings(sets: list[np.ndarray], buckets: int) -> pa.RecordBatch:

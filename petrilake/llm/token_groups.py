@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,7 @@ from petrilake.llm.texts import offsets_of, run_sums
 GROUP = pa.struct(
     {
         "ids": pa.list_(pa.int64()),
+        "roots": pa.list_(pa.int64()),
         "sizes": pa.list_(pa.int64()),
         "union": pa.list_(pa.int64()),
         "places": pa.list_(pa.int32()),
@@ -21,22 +22,36 @@ GROUP = pa.struct(
 _CELLS_AT_ONCE = 1 << 21
 
 
+def _first_reachable(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the first row that it is connected with."""
+    labels, earlier = np.arange(len(linked)), None
+    while not np.array_equal(labels, earlier):
+        lowered = np.minimum(np.where(linked, labels, len(labels)).min(axis=1), labels)
+        labels, earlier = lowered[lowered], labels
+    return labels
+
+
 @dataclass(frozen=True)
 class TokenGroup:
-    """The sorted ``union`` of the members' tokens, and each member's ``places`` in it in turn."""
+    """The sorted ``union`` of the members' tokens, and each member's ``places`` in it in turn.
+
+    A member's root is the least id that it reaches by links within the group.
+    """
 
     ids: np.ndarray
+    roots: np.ndarray
     sizes: np.ndarray
     union: np.ndarray
     places: np.ndarray
 
     @classmethod
-    def of(cls, members: pa.StructArray) -> TokenGroup:
+    def of(cls, members: pa.StructArray, percent: int) -> TokenGroup:
         """The group of rows of ``doc_id`` and sorted ``tokens``."""
-        ids, sets = members.flatten()
+        ids, sets = members.sort(by="doc_id").flatten()
         union, places = np.unique(sets.flatten().to_numpy(), return_inverse=True)
         sizes = sets.value_lengths().to_numpy().astype(np.int64)
-        return cls(ids.to_numpy(), sizes, union, places.astype(np.int32))
+        group = cls(ids.to_numpy(), ids.to_numpy(), sizes, union, places.astype(np.int32))
+        return replace(group, roots=group.ids[_first_reachable(group.linked(group, percent))])
 
     @classmethod
     def stored(cls, row: pa.StructScalar) -> TokenGroup:
@@ -94,22 +109,3 @@ class TokenGroup:
             together = self.sizes[queries, None] + other.sizes[targets] - overlap
             linked[np.ix_(queries, targets)] = 100 * overlap >= percent * together
         return linked
-
-
-def every_link(one: TokenGroup, other: TokenGroup, linked: np.ndarray) -> np.ndarray:
-    """The two ids (rows) of each link (columns)."""
-    rows, columns = np.nonzero(linked)
-    return np.array([one.ids[rows], other.ids[columns]])
-
-
-def spanning_links(one: TokenGroup, other: TokenGroup, linked: np.ndarray) -> np.ndarray:
-    """Pairs of ids that connect just what the links connect: about one per member if all link.
-
-    Each member is tied to its first partner, and its other partners are tied to that one too.
-    """
-    rows, columns = np.nonzero(linked)
-    first, partnered = linked.argmax(axis=1), linked.any(axis=1)
-    tied = np.zeros((len(other.ids), len(other.ids)), bool)
-    tied[first[rows], columns] = True
-    to_first = [one.ids[partnered], other.ids[first[partnered]]]
-    return np.hstack([to_first, every_link(other, other, tied)])

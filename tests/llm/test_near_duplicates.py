@@ -82,9 +82,9 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 def test_a_large_family_is_connected_without_opening_all_pairs_of_groups(spark, monkeypatch):
     opened, open_pairs = [], TokenGroupIndex._opened
 
-    def counting(index, pairs, report):
+    def counting(index, pairs, named_by):
         opened.append(0 if pairs is None else pairs.count())
-        return open_pairs(index, pairs, report)
+        return open_pairs(index, pairs, named_by)
 
     monkeypatch.setattr(TokenGroupIndex, "_opened", counting)
     docs = spark.createDataFrame(documents(f"{prose(1, 100)} own{n}" for n in range(3000)))
