@@ -34,6 +34,10 @@ class Sized:
     def renamed(self, old: str, new: str) -> Sized:
         return replace(self, rows=self.rows.withColumnRenamed(old, new))
 
+    def only(self, *columns: str) -> Sized:
+        """Some columns of the table, whose size is then an upper bound."""
+        return replace(self, rows=self.rows.select(*columns))
+
     @property
     def fits_broadcast(self) -> bool:
         limit = self.rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES))

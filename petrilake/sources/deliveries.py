@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from petrilake.functions.text import split_lines
-from petrilake.operators.joins import keep_keys, pinned
+from petrilake.operators.joins import Sized, keep_keys, pinned
 from petrilake.schemas import LONG, TEXT, TIME, schema
 
 # What names a delivery, and what makes one later than another of the same path.
@@ -14,13 +14,15 @@ DELIVERY = schema(file_path=TEXT, landed_at=TIME, drop_id=LONG)
 RECENCY = ("landed_at", "drop_id")
 
 
-def latest_drops(drops: DataFrame) -> DataFrame:
-    """Each path's delivery with the greatest ``landed_at``, then ``drop_id``, which is unique.
-
-    The winners are picked from the small columns, so no text is sorted.
-    """
+def latest_ids(drops: DataFrame) -> Sized:
+    """Each ``file_path`` with its ``drop_id`` of the greatest landing time, then id."""
     latest = F.max(F.struct(*RECENCY))["drop_id"].alias("drop_id")
-    return keep_keys(drops, pinned(drops.groupBy("file_path").agg(latest).select("drop_id")))
+    return pinned(drops.groupBy("file_path").agg(latest))
+
+
+def latest_drops(drops: DataFrame) -> DataFrame:
+    """Each path's latest delivery. It is picked by its unique id, so no text is sorted."""
+    return keep_keys(drops, latest_ids(drops).only("drop_id"))
 
 
 def latest_distinct_drops(drops: DataFrame) -> DataFrame:

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from petrilake.operators.grids import computed_once
-from petrilake.operators.joins import drop_keys, lookup, pinned
+from petrilake.operators.joins import drop_keys, keep_keys, lookup, pinned
 from petrilake.schemas import TABLES, TEXT, schema
 from petrilake.sources import raw_files
-from petrilake.sources.deliveries import drop_lines, latest_drops
+from petrilake.sources.deliveries import drop_lines, latest_ids
 from petrilake.sources.families import Family, family_names, files_of
 from petrilake.sources.storage import Batch, Folder, literal
 from petrilake.sources.workspace import checkpoint, new_location, temporary_folder
@@ -188,12 +188,13 @@ class WithDeliveries(Landing):
 
     def __init__(self, landed: Landing, drops: DataFrame) -> None:
         self.spark, self._landed, self._drops = landed.spark, landed, drops
-        self._delivered_paths = pinned(drops.select("file_path").distinct())
+        self._latest = latest_ids(drops)
 
     def parts(self, *families: Family) -> Iterator[DataFrame]:
-        delivered = drop_lines(latest_drops(files_of(self._drops, *families))).select(_LINES.names)
+        winners = keep_keys(files_of(self._drops, *families), self._latest.only("drop_id"))
+        delivered = drop_lines(winners).select(_LINES.names)
         for number, lines in enumerate(self._landed.parts(*families)):
-            kept = drop_keys(lines, self._delivered_paths)
+            kept = drop_keys(lines, self._latest.only("file_path"))
             yield kept if number else kept.unionByName(delivered)
 
 
