@@ -21,8 +21,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from petrilake.llm.arrays import run_sums, struct_array
 from petrilake.llm.bounds import most_frequent
-from petrilake.llm.texts import per_text, run_sums, slices, struct_array, value_bytes, whole_text
+from petrilake.llm.texts import per_text, slices, value_bytes, whole_text
 
 UNDETERMINED = "und"
 

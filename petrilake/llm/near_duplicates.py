@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from petrilake.llm.arrays import struct_array
 from petrilake.llm.shingles import set_summary, shared_shingle_bounds, shingle_set
-from petrilake.llm.texts import struct_array
 from petrilake.llm.token_groups import GROUP, TokenGroup
 from petrilake.operators.components import connected_components
 from petrilake.operators.joins import lookup, pinned, with_group_summary

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from petrilake.llm.texts import ranges
+from petrilake.llm.arrays import ranges
 
 _HASH_BITS = 48
 _MOST_ROWS_PER_TASK = 32_768

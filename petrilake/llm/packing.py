@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from petrilake.llm.texts import ranges, row_slices, value_bytes, whole_text
+from petrilake.llm.arrays import ranges
+from petrilake.llm.texts import row_slices, value_bytes, whole_text
 from petrilake.llm.tokens import TOKEN, TextEncoder, packed_ids
 from petrilake.operators.ordered import Ordering, running_sums
 from petrilake.sources.workspace import checkpoint

@@ -22,18 +22,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from petrilake.llm.arrays import ranges, run_sums, struct_array
 from petrilake.llm.shingles import set_summary
-from petrilake.llm.texts import (
-    Words,
-    chained,
-    per_text,
-    ranges,
-    row_slices,
-    run_sums,
-    struct_array,
-    value_bytes,
-    whole_text,
-)
+from petrilake.llm.texts import Words, chained, per_text, row_slices, value_bytes, whole_text
 from petrilake.operators.joins import lookup, pinned, with_group_summary
 from petrilake.sources.workspace import checkpoint
 

@@ -16,19 +16,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from petrilake.llm.texts import (
-    Words,
-    chained,
-    offsets_of,
-    per_text,
-    ranges,
-    row_slices,
-    run_sums,
-    struct_array,
-    whole_text,
-)
+
+from petrilake.llm.arrays import offsets_of, ranges, run_starts, run_sums, struct_array
+from petrilake.llm.texts import Words, chained, per_text, row_slices, whole_text
 
 _LEAST_HASHES = 6
 _SHINGLES_PER_BUCKET = 2_000_000
@@ -39,13 +29,6 @@ _COUNTS = "bucket long, keys array<long>, counts array<int>"
 _KNOWN_SHARED = 0
 
 
-def _run_starts(*keys: np.ndarray) -> np.ndarray:
-    """The positions at which any of the keys differs from the one before."""
-    is_start = np.ones(len(keys[0]), bool)
-    is_start[1:] = np.any([key[1:] != key[:-1] for key in keys], axis=0)
-    return np.flatnonzero(is_start)
-
-
 def _sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """Per text, the sorted distinct 64-bit hashes of its shingles."""
     words = Words.of(pc.ascii_lower(texts))
@@ -107,7 +90,7 @@ def _postings(sets: list[np.ndarray], buckets: int) -> pa.RecordBatch:
 
     order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
     bucket, tags, owners = bucket[order], tags[order], owners[order]
-    rows, runs = _run_starts(bucket), _run_starts(bucket, owners)
+    rows, runs = run_starts(bucket), run_starts(bucket, owners)
     row_offsets = np.append(rows, len(tags))
     run_offsets = np.searchsorted(runs, row_offsets)
     run_sizes = np.diff(runs, append=len(tags)).astype(np.int32)
@@ -135,7 +118,7 @@ def _count_shared(bucket: pa.Table, buckets: int) -> pa.Table:
     counts = counts[counts > 0].groupby(level=0, sort=False).max()
     counts = counts.sort_index(key=lambda keys: keys % buckets)
     keys = counts.index.to_numpy()
-    rows = _run_starts(keys % buckets)
+    rows = run_starts(keys % buckets)
     offsets = np.append(rows, len(keys))
     return pa.table(
         {

@@ -1,7 +1,8 @@
 WITH RECURSIVE split AS (
     SELECT doc_id,
         regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            translate(coalesce(text, ''),
+                'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
             '[^\x20\x09-\x0D]+'
         ) AS words
     FROM documents
@@ -21,7 +22,8 @@ WITH RECURSIVE split AS (
     SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS common
     FROM shingles AS a JOIN shingles AS b USING (shingle) GROUP BY ALL
 ), links AS (
-    SELECT one, other FROM shared JOIN sizes AS a ON a.doc_id = one JOIN sizes AS b ON b.doc_id = other
+    SELECT one, other
+    FROM shared JOIN sizes AS a ON a.doc_id = one JOIN sizes AS b ON b.doc_id = other
     WHERE 100 * common >= 75 * (a.n_shingles + b.n_shingles - common)
 ), reachable (doc_id, other) AS (
     SELECT doc_id, doc_id FROM documents

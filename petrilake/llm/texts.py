@@ -13,6 +13,8 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from petrilake.llm.arrays import offsets_of, run_sums
+
 _SLICE_BYTES = 2 << 20
 
 
@@ -49,29 +51,6 @@ def per_text(function: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     return F.arrow_udf(on_slices, returns)(whole_text())
 
 
-def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
-    return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
-
-
-def offsets_of(sizes: np.ndarray) -> np.ndarray:
-    """Where each of the consecutive runs of these sizes starts, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-
-
-def run_sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The sum of each consecutive run of values; 0 for an empty run."""
-    sums = np.zeros(len(sizes), np.result_type(values, np.int64))
-    filled = sizes > 0
-    sums[filled] = np.add.reduceat(values, offsets_of(sizes)[:-1][filled], dtype=sums.dtype)
-    return sums
-
-
-def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The integers of several ranges, one range after the other."""
-    offsets = offsets_of(sizes)
-    return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
-
-
 def value_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings end to end, without a copy, and the offsets of each in them."""
     values = values.cast(pa.large_binary())

@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 
-from petrilake.llm.texts import offsets_of, run_sums
+from petrilake.llm.arrays import offsets_of, run_sums
 
 GROUP = pa.struct(
     {

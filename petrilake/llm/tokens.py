@@ -9,7 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from petrilake.llm.texts import Words, offsets_of, value_bytes
+from petrilake.llm.arrays import offsets_of
+from petrilake.llm.texts import Words, value_bytes
 
 TOKEN = np.dtype("<u4")
 
