@@ -17,9 +17,19 @@ from petrilake.llm.recipes import corpus_table
 from petrilake.llm.secret_scan import redact_secrets
 from petrilake.sources.workspace import new_location
 
+# Python workers outlive their tasks and hold on to the memory of their largest batch.
+_SMALL_BATCHES = ("spark.sql.execution.arrow.maxBytesPerBatch", "2000000")
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Lower Spark's 64 MB for the rest of the session, unless the session has its own choice."""
+    if spark.conf.get(_SMALL_BATCHES[0], None) is None:
+        spark.conf.set(*_SMALL_BATCHES)
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what is short, repetitive, or unlike the documents that were labelled as good."""
+    _prefer_small_batches(spark)
     return keep_good(docs, recipes.quality_model(docs, corpus_table(spark, sf_dir, "labels")))
 
 
