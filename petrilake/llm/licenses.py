@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Collection, Mapping
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
@@ -45,15 +45,15 @@ def _places(sought: Collection[str]) -> Column:
     """The ``start`` and ``words`` of each place in a row's ``words`` where a sought run stands."""
     words = F.col("words")
     openers = sorted({run.split(" ")[0] for run in sought})
+    sizes = sorted({run.count(" ") + 1 for run in sought})
     starts = F.array_compact(F.transform(words, lambda word, at: F.when(word.isin(openers), at)))
 
     def runs(start: Column) -> Column:
-        found = []
-        for size in sorted({run.count(" ") + 1 for run in sought}):
-            run = F.array_join(F.slice(words, start + 1, size), " ")
-            fits = start + size <= F.size(words)
-            found.append({"start": start, "words": F.when(fits, run)})
-        return F.filter(records(found), lambda place: place["words"].isin(sorted(sought)))
+        # Words are fetched one by one, because every call of ``slice`` copies the whole array.
+        following = (F.get(words, start + step) for step in range(max(sizes)))
+        growing = list(accumulate(following, lambda run, word: F.concat(run, F.lit(" "), word)))
+        found = records({"start": start, "words": growing[size - 1]} for size in sizes)
+        return F.filter(found, lambda place: place["words"].isin(sorted(sought)))
 
     return F.flatten(F.transform(starts, runs))
 
