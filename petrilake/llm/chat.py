@@ -4,24 +4,40 @@ A turn is written as ``<turn>role<says>text</turn>``. Inside roles and texts, an
 like one of these markers gets one more backslash after its ``<``. That can be undone exactly, no
 text can forge a turn, and all other text stays as it is.
 
-An example repeats all earlier turns, so a conversation's examples grow with the square of its
-length. A long conversation is therefore cut into stretches of turns, which different tasks expand.
-A task gathers no more of a conversation than the stretch's last example has to hold anyway.
+An example repeats all earlier turns, so examples grow with the square of a conversation's length.
+Conversations are therefore cut into *volumes* of 512 turn numbers, which nearly always means one.
+An example spells out its own volume, and shares the earlier ones with the other examples. No task
+gathers more than a volume, and even a conversation that is a third of the table costs linear work.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from petrilake.llm.texts import whole_text
 from petrilake.operators.joins import lookup, pinned
+from petrilake.schemas import LONG, TEXT, schema
 
 OPEN, SAYS, CLOSE = "<turn>", "<says>", "</turn>"
 
 _MARKER_TAIL = r"(?=\\*+(?:turn|says|/turn)>)"
-_STRETCH_BITS = 5
 _AFTER_ALL_TURNS = 2**63 - 1
+_DIGESTS = schema(
+    conv_id=LONG,
+    n_turns=LONG,
+    turns_sha256=TEXT,
+    loss_chars=LONG,
+    loss_sha256=TEXT,
+    formatted_chars=LONG,
+)
 
 
 def escaped(text: Column) -> Column:
@@ -32,46 +48,32 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, rf"<\\{_MARKER_TAIL}", "<")
 
 
-def _stretches(conversations: DataFrame, trained_role: str) -> DataFrame:
-    """Per stretch of a conversation, its ``turns`` and all earlier ones, rendered and in order."""
-    role, text = whole_text("role"), whole_text()
-    number = F.coalesce(F.col("turn").cast("long"), F.lit(_AFTER_ALL_TURNS))
+def _volumes(conversations: DataFrame, volume_turns: int) -> DataFrame:
+    """Per ``volume``: its ``turns`` in order, and how many ``volumes`` its conversation has."""
+    number = F.coalesce(F.col("turn").cast("long"), F.lit(_AFTER_ALL_TURNS)).alias("number")
     turns = conversations.select(
-        "conv_id",
-        F.shiftright(number, _STRETCH_BITS).alias("own"),
-        F.struct(number.alias("number"), role, text).alias("turn"),
-    )
-    stretches = turns.groupBy("conv_id").agg(F.collect_set("own").alias("stretches"))
-    known = lookup(turns, pinned(stretches.where("size(stretches) > 1")), ["conv_id"])
-    every = F.coalesce("stretches", F.array("own"))
-
-    def rendered(turn: Column) -> Column:
-        return F.struct(
-            F.concat(F.lit(OPEN), escaped(turn["role"]), F.lit(SAYS)).alias("header"),
-            escaped(turn["text"]).alias("body"),
-            (
-                (turn["role"] == trained_role)
-                & (F.shiftright(turn["number"], _STRETCH_BITS) == F.col("stretch"))
-            ).alias("is_target"),
-        )
-
+        F.col("conv_id").cast("long"),
+        F.struct(number, whole_text("role"), whole_text()).alias("turn"),
+    ).withColumn("volume", F.expr(f"turn.number div {volume_turns}"))
+    counts = turns.groupBy("conv_id").agg(F.count_distinct("volume").alias("volumes"))
     return (
-        known.withColumn("last", F.array_max(every))
-        .withColumn("stretch", F.explode(every))
-        .where("stretch >= own")
-        .groupBy("conv_id", "stretch", "last")
+        lookup(turns, pinned(counts.where("volumes > 1")), ["conv_id"])
+        .fillna({"volumes": 1})
+        .groupBy("conv_id", "volume", "volumes")
         .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-        .withColumn("turns", F.transform("turns", rendered))
     )
 
 
-def expand_examples(conversations: DataFrame, trained_role: str = "assistant") -> DataFrame:
+def expand_examples(
+    conversations: DataFrame, trained_role: str = "assistant", volume_turns: int = 512
+) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into training examples.
 
-    An example has ``conv_id``, ``n_turns``, the ``text`` of that many turns, and a loss mask from
-    ``loss_start`` up to ``loss_end``, in code points, over the last reply's text alone.
-    ``is_whole`` marks the example that holds the whole conversation. If that does not end in a
-    reply, its mask is empty: a trainer may skip it, but no turn is lost.
+    An example has ``conv_id``, its ``volume``, the conversation's number of ``volumes``, and the
+    ``text`` of its volume's turns up to a reply. Its loss mask, from ``loss_start`` up to
+    ``loss_end`` in code points, covers that reply's text alone. ``is_whole`` marks the example
+    that holds a whole volume. If that does not end in a reply, its mask is empty: a trainer may
+    skip it, but no turn is lost.
 
     Null roles and texts are empty, and long texts stay whole. Null turn numbers come last, ties
     are ordered by role and text, and repeated rows are all kept. Null ids form one conversation.
@@ -79,25 +81,53 @@ def expand_examples(conversations: DataFrame, trained_role: str = "assistant") -
     """
     turns = F.col("turns")
 
+    def marked(turn: Column) -> Column:
+        role, text = escaped(turn["role"]), escaped(turn["text"])
+        return F.concat(F.lit(OPEN), role, F.lit(SAYS), text, F.lit(CLOSE))
+
     def ending(turn: Column, index: Column) -> Column:
         return F.struct(
             (index + 1).alias("n_turns"),
-            turn["is_target"].alias("is_target"),
-            F.when(turn["is_target"], F.length(turn["body"])).otherwise(0).alias("loss_chars"),
-            ((index + 1 == F.size(turns)) & (F.col("stretch") == F.col("last"))).alias("is_whole"),
+            F.when(turn["role"] == trained_role, F.length(escaped(turn["text"]))).alias("reply"),
+            (index + 1 == F.size(turns)).alias("is_whole"),
         )
 
-    marked = F.transform(turns, lambda turn: F.concat(turn["header"], turn["body"], F.lit(CLOSE)))
-    endings = F.filter(F.transform(turns, ending), lambda end: end["is_target"] | end["is_whole"])
+    endings = F.filter(F.transform(turns, ending), lambda end: end.reply.isNotNull() | end.is_whole)
     return (
-        _stretches(conversations, trained_role)
-        .select("conv_id", marked.alias("marked"), endings.alias("endings"))
-        .select("conv_id", "marked", F.inline_outer("endings"))
-        .where(F.col("n_turns").isNotNull())
+        _volumes(conversations, volume_turns)
+        .withColumn("marked", F.transform(turns, marked))
+        .select("conv_id", "volume", "volumes", "marked", F.inline(endings))
         .withColumn("text", F.array_join(F.slice("marked", 1, F.col("n_turns")), ""))
         .withColumn("loss_end", F.length("text") - len(CLOSE))
-        .withColumn("loss_start", F.col("loss_end") - F.col("loss_chars"))
-        .select("conv_id", "n_turns", "text", "loss_start", "loss_end", "is_whole")
+        .withColumn("loss_start", F.expr("loss_end - coalesce(reply, 0)"))
+        .select("conv_id", "volume", "volumes", "text", "loss_start", "loss_end", "is_whole")
+    )
+
+
+def self_contained(examples: DataFrame) -> DataFrame:
+    """The examples with their earlier volumes spelled out, for a trainer that reads row by row.
+
+    Each is then one string with all preceding turns, so this suits conversations that fit one.
+    """
+    wholes = examples.where("is_whole AND volumes > 1").withColumn("key", F.struct("conv_id"))
+    earlier = F.array_join(F.sort_array(F.collect_list("earlier"))["text"], "")
+    contexts = (
+        wholes.select("key", "volume")
+        .join(wholes.select("key", F.struct("volume", "text").alias("earlier")), "key")
+        .where("earlier.volume < volume")
+        .groupBy("key", "volume")
+        .agg(earlier.alias("context"))
+    )
+    return (
+        examples.withColumn("key", F.struct("conv_id"))
+        .join(contexts, ["key", "volume"], "left")
+        .fillna({"context": ""})
+        .selectExpr(
+            "conv_id",
+            "context || text AS text",
+            "length(context) + loss_start AS loss_start",
+            "length(context) + loss_end AS loss_end",
+        )
     )
 
 
@@ -117,31 +147,57 @@ def trained_text() -> Column:
     return unescaped(F.substr(F.col("text"), start + 1, end - start))
 
 
+def _read_back(examples: DataFrame) -> DataFrame:
+    """Per volume: its ``transcript``, all its ``trained`` text, and the sizes of its examples."""
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    reply = F.struct("loss_end", trained_text().alias("text"))
+    return (
+        examples.withColumn("turns", F.when(F.col("is_whole"), parsed_turns(F.col("text"))))
+        .groupBy("conv_id", "volume", "volumes")
+        .agg(
+            F.max(F.array_size("turns")).cast("long").alias("n_turns"),
+            F.max(F.array_join(lines, "")).alias("transcript"),
+            F.array_join(F.sort_array(F.collect_list(reply))["text"], "").alias("trained"),
+            F.count("*").alias("examples"),
+            F.sum(F.length("text")).alias("chars"),
+            F.max(F.length("text")).alias("whole_chars"),
+        )
+    )
+
+
+def _digest_in_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """SHA-256 cannot be computed in parts, so sorted volumes stream through it one at a time."""
+    rows = (batch[at : at + 1].to_pylist()[0] for batch in batches for at in range(len(batch)))
+    for conv_id, volumes in groupby(rows, itemgetter("conv_id")):
+        turns, loss = hashlib.sha256(), hashlib.sha256()
+        n_turns = loss_chars = chars = context_chars = 0
+        for volume in volumes:
+            turns.update(volume["transcript"].encode())
+            loss.update(volume["trained"].encode())
+            n_turns += volume["n_turns"]
+            loss_chars += len(volume["trained"])
+            chars += volume["chars"] + volume["examples"] * context_chars
+            context_chars += volume["whole_chars"]
+        values = [conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), chars]
+        yield pa.record_batch([[value] for value in values], to_arrow_schema(_DIGESTS))
+
+
 def conversation_digests(examples: DataFrame) -> DataFrame:
     """Read each conversation back from its examples, to prove that nothing was lost or leaked.
 
     ``turns_sha256`` covers role, line feed, text and line feed of every turn. ``loss_chars`` and
-    ``loss_sha256`` cover all trained text in order. ``formatted_chars`` adds up the examples.
+    ``loss_sha256`` cover all trained text in order. ``formatted_chars`` adds up the examples, each
+    with all its context.
     """
-    turns = F.col("turns")
-    lines = F.transform(turns, lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    read = examples.select(
-        "conv_id",
-        F.when(F.col("is_whole"), parsed_turns(F.col("text"))).alias("turns"),
-        F.struct("n_turns", trained_text().alias("text")).alias("reply"),
-        F.length("text").alias("chars"),
-    )
-    gathered = read.groupBy("conv_id").agg(
-        F.max(F.array_size(turns)).cast("long").alias("n_turns"),
-        F.max(F.sha2(F.array_join(lines, ""), 256)).alias("turns_sha256"),
-        F.array_join(F.sort_array(F.collect_list("reply"))["text"], "").alias("trained"),
-        F.sum("chars").alias("formatted_chars"),
-    )
-    return gathered.select(
+    volumes = _read_back(examples)
+    single = volumes.where("volumes = 1").selectExpr(
         "conv_id",
         "n_turns",
-        "turns_sha256",
-        F.length("trained").cast("long").alias("loss_chars"),
-        F.sha2("trained", 256).alias("loss_sha256"),
-        "formatted_chars",
+        "sha2(transcript, 256) AS turns_sha256",
+        "bigint(length(trained)) AS loss_chars",
+        "sha2(trained, 256) AS loss_sha256",
+        "chars AS formatted_chars",
     )
+    several = volumes.where("volumes > 1").repartition("conv_id")
+    in_order = several.sortWithinPartitions("conv_id", "volume")
+    return single.union(in_order.mapInArrow(_digest_in_turn, _DIGESTS))

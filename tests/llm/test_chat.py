@@ -6,8 +6,15 @@ import hashlib
 from random import Random
 
 import pyarrow as pa
-
-from petrilake.llm.chat import conversation_digests, expand_examples, parsed_turns, trained_text
+import pytest
+
+from petrilake.llm.chat import (
+    conversation_digests,
+    expand_examples,
+    parsed_turns,
+    self_contained,
+    trained_text,
+)
 from tests.llm.corpus import prose, with_clashes
 from tests.support import assert_same_rows
 
@@ -33,14 +40,15 @@ def test_each_reply_is_an_example_in_which_only_it_is_trained(spark):
     assert_same_rows(
         examples,
         [
-            (1, 2, first, 46, 54, False),
-            (1, 3, second, 82, 83, False),
-            (1, 4, second + "<turn>user<says>a<b</turn>", 109, 109, True),
+            (1, 0, 1, first, 46, 54, False),
+            (1, 0, 1, second, 82, 83, False),
+            (1, 0, 1, second + "<turn>user<says>a<b</turn>", 109, 109, True),
         ],
     )
 
 
-def test_hostile_turns_of_a_long_conversation_come_back_from_every_example(spark):
+@pytest.mark.parametrize("volume_turns", [512, 20])
+def test_hostile_turns_come_back_from_every_example(spark, volume_turns):
     random = Random(3)
     bits = ["<turn>", "</turn>", "<says>", "<", "\\", "turn>", "/turn>", "\n", "$1", "\U0001f600"]
 
@@ -49,10 +57,15 @@ def test_hostile_turns_of_a_long_conversation_come_back_from_every_example(spark
 
     said = [(random.choice(["assistant", "user", hostile()]), hostile()) for _ in range(150)]
     rows = [(1, 3 * n - 40, *turn) for n, turn in enumerate([*said, ("assistant", "end")])]
-    examples = expand_examples(conversations(spark, random.sample(rows, len(rows))))
-    read = examples.select(parsed_turns(examples.text), trained_text()).collect()
+    shuffled = conversations(spark, random.sample(rows, len(rows)))
+    examples = expand_examples(shuffled, volume_turns=volume_turns)
+    whole = self_contained(examples)
+    read = whole.select(parsed_turns(whole.text), trained_text(), "text").collect()
+    digests = conversation_digests(examples).first()
+    assert digests.turns_sha256 == sha256("".join(f"{role}\n{text}\n" for *_, role, text in rows))
+    assert digests.formatted_chars == sum(len(row.text) for row in read)
     assert_same_rows(
-        [(list(map(tuple, turns)), reply) for turns, reply in read],
+        [([*map(tuple, own)], reply) for own, reply, _ in read if own[-1].role == "assistant"],
         [
             ([row[2:] for row in rows[: n + 1]], text)
             for n, (_, _, role, text) in enumerate(rows)
@@ -87,3 +100,12 @@ def test_digests_of_odd_conversations(spark, without_broadcasts):
 
 def test_no_conversations_give_no_examples(spark):
     assert conversation_digests(expand_examples(conversations(spark, []))).isEmpty()
+
+
+def test_the_examples_of_a_huge_conversation_stay_of_bounded_size(spark):
+    turns = spark.range(20_000).selectExpr(
+        "1 AS conv_id", "id AS turn", "if(id % 2 = 0, 'user', 'assistant') AS role", "'ok' AS text"
+    )
+    examples = expand_examples(turns)
+    assert_same_rows(examples.selectExpr("count(*)", "max(length(text))"), [(10_000, 256 * 55)])
+    assert conversation_digests(examples).first().loss_sha256 == sha256("ok" * 10_000)
