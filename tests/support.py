@@ -79,10 +79,10 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 def run_sql(folder: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
-    """The columns and rows of a DuckDB statement over the input tables in a folder."""
+    """The columns and rows of a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as database:
         for path in Path(folder).glob("*.parquet"):
-            if path.stem in INPUT_TABLES:
+            if path.stem in sql:
                 files = path / "*.parquet" if path.is_dir() else path
                 database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         result = database.sql(sql)
