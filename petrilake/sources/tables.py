@@ -20,6 +20,10 @@ log = logging.getLogger(__name__)
 
 _BATCH_BYTES_PER_CORE = 128 << 20
 
+# The session setting for how long a stream remembers the files that it has read, such as "30d".
+FILE_AGE_SETTING = "spark.petrilake.streamFileAge"
+_FOR_GOOD = "36500d"
+
 # Spark's defaults, which some clusters change and the tables rely on.
 _WRITE_OPTIONS = {
     "partitionOverwriteMode": "static",
@@ -30,10 +34,13 @@ _WRITE_OPTIONS = {
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A reader that works through a backlog in batches that fit the cluster, and skips no file.
 
-    Spark would otherwise ignore a file that is dated a week before the newest one it has seen.
+    Spark would otherwise ignore a file that is dated a week before the newest one it has seen. The
+    price is that every path stays in memory. Where files are known to arrive within some time of
+    their date, :data:`FILE_AGE_SETTING` lets the stream forget, and ignore, all older ones.
     """
     batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    file_age = spark.conf.get(FILE_AGE_SETTING, _FOR_GOOD)
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=file_age)
 
 
 @dataclass(frozen=True)
