@@ -5,7 +5,7 @@ like one of these markers gets one more backslash after its ``<``. That can be u
 text can forge a turn, and all other text stays as it is.
 
 An example repeats all earlier turns, so examples grow with the square of a conversation's length.
-Conversations are therefore cut into *volumes* of 512 turn numbers, which nearly always means one.
+Conversations are therefore cut into *volumes* of at most 512 turns, which nearly always means one.
 An example spells out its own volume, and shares the earlier ones with the other examples. No task
 gathers more than a volume, and even a conversation that is a third of the table costs linear work.
 """
@@ -24,7 +24,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from petrilake.llm.texts import whole_text
 from petrilake.operators.joins import lookup, pinned
+from petrilake.operators.ordered import Ordering, running_sums
 from petrilake.schemas import LONG, TEXT, schema
+from petrilake.sources.workspace import checkpoint
 
 OPEN, SAYS, CLOSE = "<turn>", "<says>", "</turn>"
 
@@ -48,20 +50,55 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, rf"<\\{_MARKER_TAIL}", "<")
 
 
+def _cut_by_position(turns: DataFrame, volume_turns: int) -> DataFrame:
+    """The volumes of conversations whose turn numbers tie too often to cut by.
+
+    Distinct turns are sorted into even ranges and counted. Equal ones travel as one row per volume,
+    so that even a single row that is repeated without end is spread over many tasks.
+    """
+    counted = turns.groupBy("conv_id", "turn").count().orderBy("conv_id", "turn")
+    # Range bounds come from a sample, so a checkpoint keeps them the same on every attempt.
+    ranged = checkpoint(counted.withColumn("part", F.spark_partition_id()))
+    spanned = F.expr(f"sequence((stop - count) div {volume_turns}, (stop - 1) div {volume_turns})")
+    first = F.col("volume") * volume_turns
+    copies = F.least("stop", first + volume_turns) - F.greatest(F.expr("stop - count"), first)
+    runs = F.sort_array(F.collect_list(F.struct("turn", copies.cast("int").alias("copies"))))
+    repeated = F.transform(runs, lambda run: F.array_repeat(run["turn"], run["copies"]))
+    return (
+        running_sums(ranged, Ordering(("conv_id",), "part", "turn"), stop=F.col("count"))
+        .withColumn("volume", F.explode(spanned))
+        .withColumn("volumes", F.expr(f"(stop_total - 1) div {volume_turns} + 1"))
+        .groupBy("conv_id", "volume", "volumes")
+        .agg(F.flatten(repeated).alias("turns"))
+    )
+
+
 def _volumes(conversations: DataFrame, volume_turns: int) -> DataFrame:
-    """Per ``volume``: its ``turns`` in order, and how many ``volumes`` its conversation has."""
+    """Per ``volume``: its ``turns`` in order, and how many ``volumes`` its conversation has.
+
+    Cutting by turn number needs no sort, and serves wherever it leaves no volume overfull.
+    """
     number = F.coalesce(F.col("turn").cast("long"), F.lit(_AFTER_ALL_TURNS)).alias("number")
     turns = conversations.select(
         F.col("conv_id").cast("long"),
         F.struct(number, whole_text("role"), whole_text()).alias("turn"),
     ).withColumn("volume", F.expr(f"turn.number div {volume_turns}"))
-    counts = turns.groupBy("conv_id").agg(F.count_distinct("volume").alias("volumes"))
-    return (
-        lookup(turns, pinned(counts.where("volumes > 1")), ["conv_id"])
-        .fillna({"volumes": 1})
+    long = pinned(
+        turns.groupBy("conv_id", "volume")
+        .count()
+        .groupBy("conv_id")
+        .agg(F.count("*").alias("volumes"), (F.max("count") > volume_turns).alias("overfull"))
+        .where("volumes > 1 OR overfull")
+    )
+    turns = lookup(turns, long, ["conv_id"]).fillna({"volumes": 1, "overfull": False})
+    by_number = (
+        turns.where("NOT overfull")
         .groupBy("conv_id", "volume", "volumes")
         .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     )
+    if long.rows.where("overfull").isEmpty():
+        return by_number
+    return by_number.union(_cut_by_position(turns.where("overfull"), volume_turns))
 
 
 def expand_examples(

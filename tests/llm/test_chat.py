@@ -109,3 +109,33 @@ def test_the_examples_of_a_huge_conversation_stay_of_bounded_size(spark):
     examples = expand_examples(turns)
     assert_same_rows(examples.selectExpr("count(*)", "max(length(text))"), [(10_000, 256 * 55)])
     assert conversation_digests(examples).first().loss_sha256 == sha256("ok" * 10_000)
+
+
+def test_tied_and_repeated_turns_give_the_same_examples_however_they_are_cut(
+    spark, without_broadcasts
+):
+    pick = Random(5).choice
+    rows = [
+        (conv_id, pick([0, 1, None]), pick(["assistant", "user"]), prose(n % 9, 2))
+        for conv_id in (1, None)
+        for n in range(60)
+    ]
+    rows += [(2, 0, "assistant", "again")] * 21 + [(3, n, "assistant", "fine") for n in range(10)]
+    turns = conversations(spark, rows)
+    cut, uncut = expand_examples(turns, volume_turns=7), expand_examples(turns)
+    assert max(len(own) for (own,) in cut.select(parsed_turns(cut.text)).collect()) == 7
+    digests = (conversation_digests(own).drop("formatted_chars") for own in (cut, uncut))
+    assert_same_rows(next(digests), next(digests).collect())
+    replies = (self_contained(own).where("loss_start < loss_end") for own in (cut, uncut))
+    assert_same_rows(next(replies), next(replies).collect())
+
+
+@pytest.mark.parametrize("text", ["'00000'", "lpad(id, 5, '0')"], ids=["repeated", "distinct"])
+def test_a_huge_conversation_without_turn_numbers_stays_of_bounded_size(spark, text):
+    turns = spark.range(20_000).selectExpr(
+        "1 AS conv_id", "bigint(NULL) AS turn", "'assistant' AS role", f"{text} AS text"
+    )
+    examples = expand_examples(turns, volume_turns=64)
+    assert_same_rows(examples.selectExpr("count(*)", "max(length(text))"), [(20_000, 64 * 33)])
+    in_order = "".join(sorted(row.text for row in turns.collect()))
+    assert conversation_digests(examples).first().loss_sha256 == sha256(in_order)
