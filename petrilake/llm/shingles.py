@@ -15,7 +15,8 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from petrilake.llm.arrays import offsets_of, ranges, run_starts, run_sums, struct_array
 from petrilake.llm.texts import Words, chained, per_text, row_slices, whole_text
@@ -24,6 +25,7 @@ _LEAST_HASHES = 6
 _SHINGLES_PER_BUCKET = 2_000_000
 _POSTINGS = "bucket long, tags array<int>, owners array<long>, run_sizes array<int>"
 _COUNTS = "bucket long, keys array<long>, counts array<int>"
+_BOUNDS = "set_key long, n_shared long"
 
 # The tag of a shingle that its own task has already found in other sets.
 _KNOWN_SHARED = 0
@@ -135,6 +137,12 @@ def _sum_counts(bucket: pa.Table) -> pa.Table:
     return sums.rename_columns({"keys": "set_key", "counts_sum": "n_shared"})
 
 
+def _task_per_bucket(rows: DataFrame, buckets: int) -> GroupedData:
+    """Hashing would put several buckets into one task, and ever more as the corpus grows."""
+    numbered = rows.withColumn("bucket", F.col("bucket").cast("int"))
+    return numbered.repartitionById(buckets, "bucket").groupBy("bucket")
+
+
 def shared_shingle_bounds(docs: DataFrame, width: int, all_shingles: int) -> DataFrame:
     """Per ``set_key``, ``n_shared``: at least the number of its shingles that other sets hold.
 
@@ -148,11 +156,6 @@ def shared_shingle_bounds(docs: DataFrame, width: int, all_shingles: int) -> Dat
         for rows in row_slices(batches):
             yield _postings(_sets(rows["text"], width), buckets)
 
-    return (
-        docs.select(whole_text())
-        .mapInArrow(post, _POSTINGS)
-        .groupBy("bucket")
-        .applyInArrow(lambda bucket: _count_shared(bucket, buckets), _COUNTS)
-        .groupBy("bucket")
-        .applyInArrow(_sum_counts, "set_key long, n_shared long")
-    )
+    postings = _task_per_bucket(docs.select(whole_text()).mapInArrow(post, _POSTINGS), buckets)
+    counts = postings.applyInArrow(lambda bucket: _count_shared(bucket, buckets), _COUNTS)
+    return _task_per_bucket(counts, buckets).applyInArrow(_sum_counts, _BOUNDS)

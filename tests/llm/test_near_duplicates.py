@@ -9,6 +9,7 @@ import pytest
 
 from petrilake.llm.near_duplicates import TokenGroupIndex, drop_near_duplicates
 from petrilake.llm.queries import near_duplicate_components
+from petrilake.llm.shingles import shared_shingle_bounds
 from tests.brute_force import groups_of
 from tests.llm.corpus import by_definition, documents, odd_documents, prose, stored
 from tests.support import assert_same_rows
@@ -91,3 +92,11 @@ def test_a_large_family_is_connected_without_opening_all_pairs_of_groups(spark,
     components = TokenGroupIndex(docs, group_shingles=5120).components()
     assert_same_rows(components.groupBy("component_id").count(), [(0, 3000)])
     assert 0 < sum(opened) < 1000
+
+
+def test_a_larger_corpus_counts_its_shared_shingles_in_more_tasks(spark):
+    passage = prose(1, 104)
+    docs = spark.createDataFrame(documents([passage, f"{passage} more", prose(2, 50)]))
+    bounds = shared_shingle_bounds(docs, width=5, all_shingles=40_000_000)
+    assert bounds.rdd.getNumPartitions() == 20
+    assert_same_rows(bounds.select("n_shared"), [(100,), (100,)])
