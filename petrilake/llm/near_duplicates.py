@@ -78,7 +78,7 @@ class TokenGroupIndex:
         self._meeting_groups = checkpoint(self._with_prefixes())
 
     def _partition(self, group_shingles: int) -> DataFrame:
-        """The ``group_id`` of one document per distinct set that may have a link."""
+        """One id per distinct set that may link, with its ``anchor`` and that one's ``parts``."""
         all_shingles = self._sets.agg(F.sum("n_shingles")).first()[0] or 0
         hopeful = checkpoint(
             self._linkable.groupBy("set_key", "set_check", "n_shingles", "least")
@@ -89,18 +89,16 @@ class TokenGroupIndex:
         )
         # An edit may give a near copy a least hash of its own, which must not set it apart.
         alone = (F.count("*") == 1).alias("alone")
+        weight = F.sum(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))).alias("weight")
         anchored = checkpoint(
             with_group_summary(hopeful, ["anchor"], [alone], spread="doc_id")
             .groupBy("doc_id")
-            .agg(
-                F.min_by("anchor", F.struct("alone", "anchor")).alias("anchor"),
-                F.greatest(F.max("n_shingles"), F.lit(_LEAST_WEIGHT)).alias("weight"),
-            )
+            .agg(F.min_by("anchor", F.struct("alone", "anchor")).alias("anchor"))
+            .join(self._linkable.groupBy("doc_id").agg(weight), "doc_id")
         )
         parts = F.ceil(F.sum("weight") / group_shingles).alias("parts")
-        group_id = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id"), "parts")).alias("group_id")
         crowds = with_group_summary(anchored, ["anchor"], [parts], spread="doc_id")
-        return crowds.select("doc_id", group_id)
+        return crowds.select("doc_id", "anchor", "parts")
 
     def _built(self, partition: DataFrame) -> DataFrame:
         """One row per group, with its token union and its members."""
@@ -109,11 +107,13 @@ class TokenGroupIndex:
         def build(groups: pa.Array) -> pa.Array:
             return pa.array([vars(TokenGroup.of(own.values, percent)) for own in groups], GROUP)
 
+        # The text picks the part, so that even the texts of one much-repeated id are spread.
+        group_id = F.xxhash64("anchor", F.pmod(F.xxhash64("text"), "parts")).alias("group_id")
         members = F.collect_set(F.struct("doc_id", "tokens"))
         return (
             lookup(self._docs, pinned(partition), ["doc_id"])
-            .where(F.col("group_id").isNotNull())
-            .select("group_id", "doc_id", shingle_set(self._width).alias("tokens"))
+            .where(F.col("anchor").isNotNull())
+            .select(group_id, "doc_id", shingle_set(self._width).alias("tokens"))
             .groupBy("group_id")
             .agg(F.filter(members, lambda member: F.size(member["tokens"]) > 0).alias("members"))
             .select("group_id", F.arrow_udf(build, from_arrow_type(GROUP))("members").alias("own"))

@@ -100,3 +100,12 @@ def test_a_larger_corpus_counts_its_shared_shingles_in_more_tasks(spark):
     bounds = shared_shingle_bounds(docs, width=5, all_shingles=40_000_000)
     assert bounds.rdd.getNumPartitions() == 20
     assert_same_rows(bounds.select("n_shared"), [(100,), (100,)])
+
+
+def test_an_id_with_a_third_of_all_texts_is_spread_over_groups(spark):
+    table = documents(families_near_the_threshold())
+    ids = pa.array([n if n % 3 else 150 for n in range(len(table))])
+    table = table.set_column(0, "doc_id", ids)
+    index = TokenGroupIndex(spark.createDataFrame(table), group_shingles=5120)
+    assert index._groups.selectExpr("max(size(own.ids))").first()[0] < 30
+    assert_same_rows(index.components(), all_components(table))
