@@ -4,11 +4,12 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from petrilake.operators.joins import BROADCAST_SETTING
 from petrilake.session import start_session
 from tests import awkward_tables
-from tests.support import INPUT_TABLES, settings, write_table
+from tests.support import INPUT_TABLES, plan_of, settings, write_table
 
 
 @pytest.fixture(scope="session")
@@ -58,3 +59,22 @@ def without_broadcasts(spark):
     }
     with settings(spark, large):
         yield
+
+
+@pytest.fixture
+def stored_plans(spark, monkeypatch) -> list[str]:
+    """The physical plan of everything that the test writes as Parquet or checkpoints."""
+    plans = []
+
+    def watch(owner: type, name: str, rows_of) -> None:
+        action = getattr(owner, name)
+
+        def watched(self, *arguments, **options):
+            plans.append(plan_of(rows_of(self)))
+            return action(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, name, watched)
+
+    watch(type(spark.range(0)), "checkpoint", lambda rows: rows)
+    watch(DataFrameWriter, "parquet", lambda writer: writer._df)
+    return plans

@@ -6,7 +6,6 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from petrilake import model
 from petrilake.catalogue import QUERIES
@@ -16,11 +15,7 @@ from petrilake.sources.families import FAMILIES, INDICATORS
 from petrilake.sources.landing import LandingFolder
 from petrilake.sources.tables import Layer
 from tests.sample_exports import land
-
-
-def plan_of(rows) -> str:
-    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
-    return explain(rows._jdf.queryExecution(), "formatted")
+from tests.support import plan_of
 
 
 def steps(plan: str, name: str) -> list[str]:
@@ -29,26 +24,13 @@ def steps(plan: str, name: str) -> list[str]:
 
 
 def test_no_query_pairs_all_rows_windows_a_whole_table_or_calls_python_per_row(
-    spark, datasets, monkeypatch
+    spark, datasets, stored_plans
 ):
     """That goes for what a query writes or checkpoints on its way, as for what it returns."""
-    plans, frame = [], type(spark.range(0))
-
-    def watch(owner: type, name: str, rows_of) -> None:
-        action = getattr(owner, name)
-
-        def watched(self, *arguments, **options):
-            plans.append(plan_of(rows_of(self)))
-            return action(self, *arguments, **options)
-
-        monkeypatch.setattr(owner, name, watched)
-
-    watch(frame, "checkpoint", lambda rows: rows)
-    watch(DataFrameWriter, "parquet", lambda writer: writer._df)
     with ThreadPoolExecutor(max_workers=8) as pool:
         results = list(pool.map(lambda query: query(spark, datasets["tiny"]), QUERIES.values()))
-    assert len(plans) > len(results)
-    for plan in [*plans, *map(plan_of, results)]:
+    assert len(stored_plans) > len(results)
+    for plan in [*stored_plans, *map(plan_of, results)]:
         assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan), plan
         assert not re.search(r"windowspecdefinition\((specified|[^,]* (ASC|DESC) )", plan), plan
 
