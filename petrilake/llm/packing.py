@@ -32,14 +32,17 @@ _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 # The pieces of one length are ranked in this many parts, as most pieces may be full windows.
 _RANKED_PARTS = 4096
 
+# What tells pieces apart. Without the checksum, a retried task could swap two that share an id.
+_IDENTITY = ("doc_id", "start", "ids_crc32")
+
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, window: int) -> DataFrame:
     """Encode each ``text``, append ``end_id``, and cut it into full windows and a rest.
 
-    A piece has ``doc_id``, ``start`` (the document's ids before it), ``length``, ``doc_tokens``
-    and its ``ids`` as little-endian unsigned 32-bit numbers. A null or empty text is ``end_id``
-    alone, and nothing is cut off a long one. Repeated rows and null ids each get their own pieces,
-    other columns are ignored, and an empty table gives none.
+    A piece has ``doc_id``, ``start`` (the document's ids before it), ``length``, ``ids_crc32``,
+    ``doc_tokens`` and its ``ids`` as little-endian unsigned 32-bit numbers. A null or empty text is
+    ``end_id`` alone, and nothing is cut off a long one. Repeated rows and null ids each get their
+    own pieces, other columns are ignored, and an empty table gives none.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     # A worker keeps a broadcast value between tasks, and with it the words it has encoded.
@@ -66,7 +69,9 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, window: int) -
                 }
             )
 
-    return docs.select(F.col("doc_id").cast("long"), whole_text()).mapInArrow(cut, _PIECES)
+    pieces = docs.select(F.col("doc_id").cast("long"), whole_text()).mapInArrow(cut, _PIECES)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
 
 
 class Placement(NamedTuple):
@@ -138,14 +143,15 @@ def place_pieces(pieces: DataFrame, window: int) -> DataFrame:
 
     Pieces need ``doc_id``, ``start`` and ``length``. Other columns are carried along, except that
     the two added ones replace columns of the same name. Pieces that tie in length are ordered by a
-    hash of id and start. Repeated pieces each get a place, and no pieces give no sequences.
+    hash of id, start and, if they have it, ``ids_crc32``, which also spreads the texts of a null or
+    much-repeated id over tasks. Repeated pieces each get a place, and no pieces give no sequences.
     """
     pieces = checkpoint(pieces.drop("sequence_id", "offset"))
     placements = list(plan_best_fit(dict(pieces.groupBy("length").count().collect()), window))
     columns = np.array(placements, np.int64).reshape(-1, len(Placement._fields)).T
     plan = pieces.sparkSession.createDataFrame(pa.table(dict(zip(Placement._fields, columns))))
 
-    identity = F.struct("piece.doc_id", "piece.start")
+    identity = F.struct(*(f"piece.{name}" for name in _IDENTITY if name in pieces.columns))
     in_length = Ordering(("length",), F.pmod(F.xxhash64(identity), F.lit(_RANKED_PARTS)), identity)
     wrapped = pieces.select("length", F.struct("*").alias("piece"))
     ranked = running_sums(wrapped, in_length, rank=F.lit(1))

@@ -47,6 +47,4 @@ def language_mixture(docs: DataFrame, labels: DataFrame) -> Mixture:
 def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents as pieces of token ids, with checksums. ``TOKENIZER_DIR`` is the default."""
     vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
-    pieces = cut_pieces(docs, vocabulary, END_OF_DOCUMENT, WINDOW)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
+    return cut_pieces(docs, vocabulary, END_OF_DOCUMENT, WINDOW)

@@ -97,6 +97,15 @@ def test_placement_ignores_partitioning_and_carries_other_columns(spark):
     assert {(piece.rank, piece.place) for piece in placed} == {("rank", "place")}
 
 
+def test_texts_that_share_an_id_get_the_same_places_in_any_order(spark):
+    def placed(letters: str) -> list:
+        table = documents(letters).set_column(0, "doc_id", pa.nulls(len(letters), pa.int64()))
+        pieces = cut_pieces(spark.createDataFrame(table).coalesce(1), vocabulary(), 1, 4)
+        return place_pieces(pieces, 4).collect()
+
+    assert_same_rows(placed("abcdefgh"), placed("hgfedcba"))
+
+
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     (a,) = Tokenizer.from_file(vocabulary()).encode("a").ids
     docs = spark.createDataFrame(documents(["a " * 7, "a " * 6, "a " * 8, None]))
