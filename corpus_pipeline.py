@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns of the documents.
+All but the last return the columns of the documents, and carry further ones along, whatever their
+names. Every stage reads texts of any length whole, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -28,29 +29,52 @@ def _prefer_small_batches(spark: SparkSession) -> None:
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is short, repetitive, or unlike the documents that were labelled as good."""
+    """Drop what is short, repetitive, or unlike the documents that were labelled as good.
+
+    Null and empty texts go, a null in another column decides nothing, and a score that ties with
+    the threshold stays. Repeated rows stay or go together. As the first stage, this also makes the
+    session prefer small Arrow batches.
+    """
     _prefer_small_batches(spark)
     return keep_good(docs, recipes.quality_model(docs, corpus_table(spark, sf_dir, "labels")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the first document of each group of exact and near copies.
+
+    The first is that of the least id, and a similarity that ties with the threshold makes a copy.
+    Null and empty texts are copies of nothing. Rows with a null id all stay; of rows that repeat
+    any other id, at most one does.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Redact credentials, and bring ``n_chars`` up to date."""
+    """Redact credentials, and bring ``n_chars`` up to date.
+
+    Every row stays, repeated ones too. A null text keeps its ``n_chars``, a null ``source`` counts
+    as empty, and a candidate whose score ties with the threshold is redacted.
+    """
     redacted = redact_secrets(docs, recipes.starter_secret_model(docs), path_column="source")
     return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the large languages and repeat the small ones. A repeat keeps its ``doc_id``."""
+    """Thin out the large languages and repeat the small ones. A repeat keeps its ``doc_id``.
+
+    The text decides a document's languages; ``lang`` only teaches them, where it is not null. Null
+    and empty texts belong to all alike, and documents that tie in their shares get one rate. Rows
+    that share an id, null included, are drawn together. Without labels, every row stays once.
+    """
     return recipes.language_mixture(docs, corpus_table(spark, sf_dir, "labels")).sample(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its token ids and its place in a sequence."""
+    """Give every piece of every document its token ids and its place in a sequence.
+
+    A null or empty text is the end-of-document id alone. Repeated rows and null ids are each packed
+    on their own, pieces that tie in length are ordered by a hash, and other columns are left out.
+    """
     return place_pieces(recipes.training_pieces(docs), recipes.WINDOW)
 
 
