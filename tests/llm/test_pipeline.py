@@ -12,6 +12,18 @@ import pytest
 import corpus_pipeline
 from petrilake.llm.queries import document_sampling_rates
 from tests.llm.corpus import by_definition, documents, odd_documents, stored
+from tests.support import assert_same_rows
+
+ODD_LABELS = pa.table(
+    {"doc_id": [13, 13, 10, None], "quality": [1, 1, None, 1], "toxic": [None, 0, 1, 0]}
+)
+ALL_ODD_IDS = odd_documents()["doc_id"].to_pylist()
+ODD_IDS_KEPT = {
+    "quality": [10, 10, 11, 12, 13, None],
+    "near_duplicates": [0, 1, 2, 3, 4, 6, 7, 8, 9, 10, 13, None, None],
+    "secrets": ALL_ODD_IDS,
+    "mixing": ALL_ODD_IDS,
+}
 
 
 def test_every_stage_takes_effect(spark, datasets, tmp_path, monkeypatch):
@@ -43,9 +55,19 @@ def test_every_stage_takes_effect(spark, datasets, tmp_path, monkeypatch):
 @pytest.mark.parametrize("table", [odd_documents(), documents([])], ids=["odd", "empty"])
 def test_odd_and_empty_tables_pass_through_every_stage(spark, tmp_path, table):
     pq.write_table(table, tmp_path / "documents.parquet")
-    labels = {"doc_id": [13, 13, 10, None], "quality": [1, 1, None, 1], "toxic": [None, 0, 1, 0]}
-    pq.write_table(pa.table(labels), tmp_path / "labels.parquet")
+    pq.write_table(ODD_LABELS, tmp_path / "labels.parquet")
     pieces = corpus_pipeline.run(spark, str(tmp_path)).where("start = 0").collect()
     assert Counter(piece.doc_id for piece in pieces) == Counter([10, 13, None] if table else [])
     rates = document_sampling_rates(spark, str(tmp_path)).collect()
     assert {row.doc_id for row in rates} == set(table["doc_id"].to_pylist())
+
+
+@pytest.mark.parametrize("name", ODD_IDS_KEPT)
+def test_a_stage_takes_odd_rows_that_no_earlier_one_has_removed(spark, tmp_path, name):
+    pq.write_table(ODD_LABELS, tmp_path / "labels.parquet")
+    docs = spark.createDataFrame(odd_documents()).coalesce(2)
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+    assert kept.dtypes == docs.dtypes
+    rows = kept.drop("n_chars").collect()
+    assert_same_rows([(row.doc_id,) for row in rows], zip(ODD_IDS_KEPT[name]))
+    assert set(rows) <= set(docs.drop("n_chars").collect())
