@@ -61,7 +61,9 @@ class TokenGroupIndex:
     share an id are one node with the links of all its texts, and a null id links with nothing.
     Other columns are ignored, and an empty table gives empty results.
 
-    ``group_shingles`` is the size at which a group is split.
+    ``group_shingles`` is the size at which a group is split. ``docs`` is read three times, and a
+    retried task must find its rows in the same order, as in a stored table. Checkpoint the result
+    of a shuffle first.
     """
 
     def __init__(

@@ -1,7 +1,9 @@
 """Sets of word shingles, and a cheap bound on how much of each set occurs in any other.
 
 Most documents share too little with the rest of the corpus to resemble anything. The bound finds
-them with four shuffled bytes per shingle, so that only the others need to be indexed.
+them by shuffling a four-byte tag per shingle, so that only the others need to be indexed. A set's
+tags for one bucket name their owner once. That costs next to nothing while buckets are few, and
+twelve more bytes per shingle once there are far more buckets than a document has shingles.
 """
 
 from __future__ import annotations
