@@ -115,11 +115,15 @@ def files_of(rows: DataFrame, *families: Family) -> DataFrame:
     return rows.where(reduce(operator.or_, map(belongs, families))) if families else rows
 
 
-def family_names(families: Iterable[Family]) -> Column:
-    """The names of those of the families that a row's ``file_path`` belongs to."""
-    name = file_name("file_path")
-    names = (F.when(family.matches(name), family.name).otherwise("") for family in families)
-    return F.array_remove(F.array(*names), "")
+def with_family_number(rows: DataFrame, families: Iterable[Family]) -> DataFrame:
+    """Each row once per family of its ``file_path``, with ``family_no``: that one's place from 0.
+
+    Spark sorts rows by a number much faster than by a name, as a partitioned write has to.
+    """
+    name = F.col("file_name")
+    places = (F.when(family.matches(name), n).otherwise(-1) for n, family in enumerate(families))
+    number = F.explode(F.array_remove(F.array(*places), -1)).alias("family_no")
+    return rows.withColumn("file_name", file_name("file_path")).select(*rows.columns, number)
 
 
 def with_family(lines: DataFrame, traits: Callable[[Family], Record] = lambda _: {}) -> DataFrame:

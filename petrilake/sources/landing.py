@@ -19,10 +19,10 @@ from pyspark.sql.types import StructType
 
 from petrilake.operators.grids import computed_once
 from petrilake.operators.joins import drop_keys, keep_keys, lookup, pinned
-from petrilake.schemas import TABLES, TEXT, schema
+from petrilake.schemas import INT, TABLES, schema
 from petrilake.sources import raw_files
 from petrilake.sources.deliveries import drop_lines, latest_ids
-from petrilake.sources.families import Family, family_names, files_of
+from petrilake.sources.families import Family, files_of, with_family_number
 from petrilake.sources.storage import Batch, Folder, literal
 from petrilake.sources.workspace import checkpoint, new_location, temporary_folder
 
@@ -57,13 +57,13 @@ class Landing(ABC):
         """Each family's lines, from one pass over the zone. They last as long as the block."""
         with temporary_folder(self.spark) as location:
             for lines in self.parts(*families):
-                tagged = lines.withColumn("family", F.explode(family_names(families)))
-                tagged.write.parquet(location, mode="append", partitionBy="family")
-            reader = self.spark.read.schema(StructType([*_LINES, *schema(family=TEXT)]))
+                tagged = with_family_number(lines, families)
+                tagged.write.parquet(location, mode="append", partitionBy="family_no")
+            reader = self.spark.read.schema(StructType([*_LINES, *schema(family_no=INT)]))
             stored = reader.parquet(literal(location))
             yield {
-                family: stored.where(F.col("family") == family.name).drop("family")
-                for family in families
+                family: stored.where(F.col("family_no") == number).drop("family_no")
+                for number, family in enumerate(families)
             }
 
 

@@ -18,7 +18,7 @@ from petrilake.policy import DEFAULT_WINDOW, ReportingWindow
 from petrilake.schemas import GOLD, SILVER
 from petrilake.session import side_by_side
 from petrilake.sources.deliveries import DELIVERY, RECENCY, drop_lines, latest_distinct_drops
-from petrilake.sources.families import FAMILIES, family_names, files_of
+from petrilake.sources.families import FAMILIES, files_of, with_family_number
 from petrilake.sources.landing import Landing, as_landing
 from petrilake.sources.tables import Layer
 from petrilake.sources.versioned import NO_BATCH, KeyedTable
@@ -107,12 +107,12 @@ class LiveLakehouse(StreamJob):
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         winners = checkpoint(latest_distinct_drops(batch))
-        names = winners.select(F.explode(family_names(FAMILIES))).distinct()
-        delivered = {name for (name,) in names.collect()}
+        numbers = with_family_number(winners, FAMILIES).select("family_no").distinct()
+        delivered = {FAMILIES[number] for (number,) in numbers.collect()}
 
         def replace(name: str) -> None:
             family, table = SILVER_FAMILIES[name], self._tables[name]
-            if family.name in delivered and table.last_batch() < batch_id:
+            if family in delivered and table.last_batch() < batch_id:
                 files = files_of(winners, family)
                 table.replace(files, cleanse(drop_lines(files), family), batch_id)
 
