@@ -5,41 +5,25 @@ like one of these markers gets one more backslash after its ``<``. That can be u
 text can forge a turn, and all other text stays as it is.
 
 An example repeats all earlier turns, so examples grow with the square of a conversation's length.
-Conversations are therefore cut into *volumes* of at most 512 turns, which nearly always means one.
-An example spells out its own volume, and shares the earlier ones with the other examples. No task
-gathers more than a volume, and even a conversation that is a third of the table costs linear work.
+The work on a long conversation is therefore dealt out in *volumes* of 512 consecutive turns. Each
+volume gets the text of all earlier ones, so volumes decide where an example is made, never what it
+holds. A volume gathers no more of a conversation than an example at its end has to hold anyway.
 """
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from petrilake.llm.texts import whole_text
-from petrilake.operators.joins import lookup, pinned
+from petrilake.operators.joins import flag_keys, pinned
 from petrilake.operators.ordered import Ordering, running_sums
-from petrilake.schemas import LONG, TEXT, schema
 from petrilake.sources.workspace import checkpoint
 
 OPEN, SAYS, CLOSE = "<turn>", "<says>", "</turn>"
 
 _MARKER_TAIL = r"(?=\\*+(?:turn|says|/turn)>)"
 _AFTER_ALL_TURNS = 2**63 - 1
-_DIGESTS = schema(
-    conv_id=LONG,
-    n_turns=LONG,
-    turns_sha256=TEXT,
-    loss_chars=LONG,
-    loss_sha256=TEXT,
-    formatted_chars=LONG,
-)
 
 
 def escaped(text: Column) -> Column:
@@ -50,8 +34,13 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, rf"<\\{_MARKER_TAIL}", "<")
 
 
+def _marked(turn: Column) -> Column:
+    role, text = escaped(turn["role"]), escaped(turn["text"])
+    return F.concat(F.lit(OPEN), role, F.lit(SAYS), text, F.lit(CLOSE))
+
+
 def _cut_by_position(turns: DataFrame, volume_turns: int) -> DataFrame:
-    """The volumes of conversations whose turn numbers tie too often to cut by.
+    """Per ``volume``: its ``turns`` in order, and how many ``volumes`` its conversation has.
 
     Distinct turns are sorted into even ranges and counted. Equal ones travel as one row per volume,
     so that even a single row that is repeated without end is spread over many tasks.
@@ -73,32 +62,49 @@ def _cut_by_position(turns: DataFrame, volume_turns: int) -> DataFrame:
     )
 
 
-def _volumes(conversations: DataFrame, volume_turns: int) -> DataFrame:
-    """Per ``volume``: its ``turns`` in order, and how many ``volumes`` its conversation has.
+def _with_contexts(volumes: DataFrame, tasks: int) -> DataFrame:
+    """Add each volume's ``context``: the marked text of all earlier volumes of its conversation."""
+    is_own = F.col("volume") == F.col("reader")
+    copies = (
+        volumes.withColumn("text", F.array_join(F.transform("turns", _marked), ""))
+        .withColumn("reader", F.explode(F.sequence("volume", F.col("volumes") - 1)))
+        .select(
+            "conv_id",
+            F.col("reader").alias("volume"),
+            "volumes",
+            F.when(is_own, F.col("turns")).alias("turns"),
+            F.when(~is_own, F.struct("volume", "text")).alias("earlier"),
+        )
+    )
+    context = F.array_join(F.sort_array(F.collect_list("earlier"))["text"], "")
+    # Left to itself, Spark would size the tasks by their input, which is tiny beside their output.
+    return (
+        copies.repartition(tasks, "conv_id", "volume")
+        .groupBy("conv_id", "volume", "volumes")
+        .agg(F.first("turns", ignorenulls=True).alias("turns"), context.alias("context"))
+    )
 
-    Cutting by turn number needs no sort, and serves wherever it leaves no volume overfull.
-    """
+
+def _volumes(conversations: DataFrame, volume_turns: int) -> DataFrame:
+    """The volumes of all conversations, each with its own ``turns`` and its ``context``."""
     number = F.coalesce(F.col("turn").cast("long"), F.lit(_AFTER_ALL_TURNS)).alias("number")
     turns = conversations.select(
         F.col("conv_id").cast("long"),
         F.struct(number, whole_text("role"), whole_text()).alias("turn"),
-    ).withColumn("volume", F.expr(f"turn.number div {volume_turns}"))
-    long = pinned(
-        turns.groupBy("conv_id", "volume")
-        .count()
-        .groupBy("conv_id")
-        .agg(F.count("*").alias("volumes"), (F.max("count") > volume_turns).alias("overfull"))
-        .where("volumes > 1 OR overfull")
     )
-    turns = lookup(turns, long, ["conv_id"]).fillna({"volumes": 1, "overfull": False})
-    by_number = (
-        turns.where("NOT overfull")
-        .groupBy("conv_id", "volume", "volumes")
+    long = pinned(turns.groupBy("conv_id").count().where(F.col("count") > volume_turns))
+    turns = flag_keys(turns, long.only("conv_id"), "is_long")
+    short = (
+        turns.where("NOT is_long")
+        .groupBy("conv_id")
         .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+        .selectExpr("conv_id", "0L AS volume", "1L AS volumes", "turns", "'' AS context")
     )
-    if long.rows.where("overfull").isEmpty():
-        return by_number
-    return by_number.union(_cut_by_position(turns.where("overfull"), volume_turns))
+    if not long.count:
+        return short
+    (tasks,) = long.rows.select(F.sum(F.ceil(F.col("count") / volume_turns))).first()
+    cut = _cut_by_position(turns.where("is_long"), volume_turns)
+    return short.unionByName(_with_contexts(cut, tasks))
 
 
 def expand_examples(
@@ -106,68 +112,38 @@ def expand_examples(
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into training examples.
 
-    An example has ``conv_id``, its ``volume``, the conversation's number of ``volumes``, and the
-    ``text`` of its volume's turns up to a reply. Its loss mask, from ``loss_start`` up to
-    ``loss_end`` in code points, covers that reply's text alone. ``is_whole`` marks the example
-    that holds a whole volume. If that does not end in a reply, its mask is empty: a trainer may
-    skip it, but no turn is lost.
+    An example has ``conv_id``, and the ``text`` of a reply with all the turns before it. Its loss
+    mask, from ``loss_start`` up to ``loss_end`` in code points, covers that reply's text alone.
+    ``is_whole`` marks the example that holds the whole conversation. If that does not end in a
+    reply, its mask is empty: a trainer may skip it, but no turn is lost. ``volume`` says in which
+    of the conversation's ``volumes`` the example ends; ``volume_turns`` changes nothing else.
 
     Null roles and texts are empty, and long texts stay whole. Null turn numbers come last, ties
     are ordered by role and text, and repeated rows are all kept. Null ids form one conversation.
     Other columns are ignored, and an empty table gives an empty result.
     """
-    turns = F.col("turns")
-
-    def marked(turn: Column) -> Column:
-        role, text = escaped(turn["role"]), escaped(turn["text"])
-        return F.concat(F.lit(OPEN), role, F.lit(SAYS), text, F.lit(CLOSE))
+    turns, is_last = F.col("turns"), F.col("volume") + 1 == F.col("volumes")
 
     def ending(turn: Column, index: Column) -> Column:
         return F.struct(
             (index + 1).alias("n_turns"),
             F.when(turn["role"] == trained_role, F.length(escaped(turn["text"]))).alias("reply"),
-            (index + 1 == F.size(turns)).alias("is_whole"),
+            (is_last & (index + 1 == F.size(turns))).alias("is_whole"),
         )
 
     endings = F.filter(F.transform(turns, ending), lambda end: end.reply.isNotNull() | end.is_whole)
     return (
         _volumes(conversations, volume_turns)
-        .withColumn("marked", F.transform(turns, marked))
-        .select("conv_id", "volume", "volumes", "marked", F.inline(endings))
-        .withColumn("text", F.array_join(F.slice("marked", 1, F.col("n_turns")), ""))
-        .withColumn("loss_end", F.length("text") - len(CLOSE))
+        .withColumns({"marked": F.transform(turns, _marked), "offset": F.length("context")})
+        .select("conv_id", "volume", "volumes", "context", "offset", "marked", F.inline(endings))
+        .withColumn("own", F.array_join(F.slice("marked", 1, F.col("n_turns")), ""))
+        .withColumn("text", F.concat("context", "own"))
+        .withColumn("loss_end", F.col("offset") + F.length("own") - len(CLOSE))
         .withColumn("loss_start", F.expr("loss_end - coalesce(reply, 0)"))
         .select("conv_id", "volume", "volumes", "text", "loss_start", "loss_end", "is_whole")
     )
 
 
-def self_contained(examples: DataFrame) -> DataFrame:
-    """The examples with their earlier volumes spelled out, for a trainer that reads row by row.
-
-    Each is then one string with all preceding turns, so this suits conversations that fit one.
-    """
-    wholes = examples.where("is_whole AND volumes > 1").withColumn("key", F.struct("conv_id"))
-    earlier = F.array_join(F.sort_array(F.collect_list("earlier"))["text"], "")
-    contexts = (
-        wholes.select("key", "volume")
-        .join(wholes.select("key", F.struct("volume", "text").alias("earlier")), "key")
-        .where("earlier.volume < volume")
-        .groupBy("key", "volume")
-        .agg(earlier.alias("context"))
-    )
-    return (
-        examples.withColumn("key", F.struct("conv_id"))
-        .join(contexts, ["key", "volume"], "left")
-        .fillna({"context": ""})
-        .selectExpr(
-            "conv_id",
-            "context || text AS text",
-            "length(context) + loss_start AS loss_start",
-            "length(context) + loss_end AS loss_end",
-        )
-    )
-
-
 def parsed_turns(text: Column) -> Column:
     """The original ``role`` and ``text`` of each turn of an example."""
 
@@ -184,57 +160,35 @@ def trained_text() -> Column:
     return unescaped(F.substr(F.col("text"), start + 1, end - start))
 
 
-def _read_back(examples: DataFrame) -> DataFrame:
-    """Per volume: its ``transcript``, all its ``trained`` text, and the sizes of its examples."""
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    reply = F.struct("loss_end", trained_text().alias("text"))
-    return (
-        examples.withColumn("turns", F.when(F.col("is_whole"), parsed_turns(F.col("text"))))
-        .groupBy("conv_id", "volume", "volumes")
-        .agg(
-            F.max(F.array_size("turns")).cast("long").alias("n_turns"),
-            F.max(F.array_join(lines, "")).alias("transcript"),
-            F.array_join(F.sort_array(F.collect_list(reply))["text"], "").alias("trained"),
-            F.count("*").alias("examples"),
-            F.sum(F.length("text")).alias("chars"),
-            F.max(F.length("text")).alias("whole_chars"),
-        )
-    )
-
-
-def _digest_in_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """SHA-256 cannot be computed in parts, so sorted volumes stream through it one at a time."""
-    rows = (batch[at : at + 1].to_pylist()[0] for batch in batches for at in range(len(batch)))
-    for conv_id, volumes in groupby(rows, itemgetter("conv_id")):
-        turns, loss = hashlib.sha256(), hashlib.sha256()
-        n_turns = loss_chars = chars = context_chars = 0
-        for volume in volumes:
-            turns.update(volume["transcript"].encode())
-            loss.update(volume["trained"].encode())
-            n_turns += volume["n_turns"]
-            loss_chars += len(volume["trained"])
-            chars += volume["chars"] + volume["examples"] * context_chars
-            context_chars += volume["whole_chars"]
-        values = [conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), chars]
-        yield pa.record_batch([[value] for value in values], to_arrow_schema(_DIGESTS))
-
-
 def conversation_digests(examples: DataFrame) -> DataFrame:
     """Read each conversation back from its examples, to prove that nothing was lost or leaked.
 
     ``turns_sha256`` covers role, line feed, text and line feed of every turn. ``loss_chars`` and
-    ``loss_sha256`` cover all trained text in order. ``formatted_chars`` adds up the examples, each
-    with all its context.
+    ``loss_sha256`` cover all trained text in order. ``formatted_chars`` adds up the lengths of the
+    examples' texts.
     """
-    volumes = _read_back(examples)
-    single = volumes.where("volumes = 1").selectExpr(
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    # The texts are let go before the aggregation, which may have to sort its input on disk.
+    read = examples.select(
         "conv_id",
-        "n_turns",
-        "sha2(transcript, 256) AS turns_sha256",
-        "bigint(length(trained)) AS loss_chars",
-        "sha2(trained, 256) AS loss_sha256",
-        "chars AS formatted_chars",
+        F.when(F.col("is_whole"), parsed_turns(F.col("text"))).alias("turns"),
+        F.struct("loss_end", trained_text().alias("text")).alias("reply"),
+        F.length("text").alias("chars"),
+    )
+    return (
+        read.groupBy("conv_id")
+        .agg(
+            F.max(F.array_size("turns")).cast("long").alias("n_turns"),
+            F.max(F.sha2(F.array_join(lines, ""), 256)).alias("turns_sha256"),
+            F.array_join(F.sort_array(F.collect_list("reply"))["text"], "").alias("trained"),
+            F.sum("chars").alias("formatted_chars"),
+        )
+        .selectExpr(
+            "conv_id",
+            "n_turns",
+            "turns_sha256",
+            "bigint(length(trained)) AS loss_chars",
+            "sha2(trained, 256) AS loss_sha256",
+            "formatted_chars",
+        )
     )
-    several = volumes.where("volumes > 1").repartition("conv_id")
-    in_order = several.sortWithinPartitions("conv_id", "volume")
-    return single.union(in_order.mapInArrow(_digest_in_turn, _DIGESTS))

@@ -8,13 +8,7 @@ from random import Random
 import pyarrow as pa
 import pytest
 
-from petrilake.llm.chat import (
-    conversation_digests,
-    expand_examples,
-    parsed_turns,
-    self_contained,
-    trained_text,
-)
+from petrilake.llm.chat import conversation_digests, expand_examples, parsed_turns, trained_text
 from tests.llm.corpus import prose, with_clashes
 from tests.support import assert_same_rows
 
@@ -59,8 +53,7 @@ def test_hostile_turns_come_back_from_every_example(spark, volume_turns):
     rows = [(1, 3 * n - 40, *turn) for n, turn in enumerate([*said, ("assistant", "end")])]
     shuffled = conversations(spark, random.sample(rows, len(rows)))
     examples = expand_examples(shuffled, volume_turns=volume_turns)
-    whole = self_contained(examples)
-    read = whole.select(parsed_turns(whole.text), trained_text(), "text").collect()
+    read = examples.select(parsed_turns(examples.text), trained_text(), "text").collect()
     digests = conversation_digests(examples).first()
     assert digests.turns_sha256 == sha256("".join(f"{role}\n{text}\n" for *_, role, text in rows))
     assert digests.formatted_chars == sum(len(row.text) for row in read)
@@ -74,6 +67,24 @@ def test_hostile_turns_come_back_from_every_example(spark, volume_turns):
     )
 
 
+@pytest.mark.parametrize(
+    "numbers", [range(515), [0, 600, 10**12, None]], ids=["long", "sparse_and_null"]
+)
+def test_every_example_holds_all_earlier_turns(spark, numbers):
+    rows = [(1, turn, ["user", "assistant"][n % 2], f"é{n}") for n, turn in enumerate(numbers)]
+    expected, so_far = [], ""
+    for row in rows:
+        *_, role, text = row
+        so_far += f"<turn>{role}<says>{text}</turn>"
+        end, is_reply = len(so_far) - len("</turn>"), role == "assistant"
+        if is_reply or row is rows[-1]:
+            expected.append((so_far, end - len(text) * is_reply, end, row is rows[-1]))
+    examples = expand_examples(conversations(spark, rows))
+    assert_same_rows(examples.select("text", "loss_start", "loss_end", "is_whole"), expected)
+    chars = sum(len(text) for text, *_ in expected)
+    assert conversation_digests(examples).first().formatted_chars == chars
+
+
 def test_digests_of_odd_conversations(spark, without_broadcasts):
     long = prose(1, 100_000)
     rows = [
@@ -102,12 +113,12 @@ def test_no_conversations_give_no_examples(spark):
     assert conversation_digests(expand_examples(conversations(spark, []))).isEmpty()
 
 
-def test_the_examples_of_a_huge_conversation_stay_of_bounded_size(spark):
+def test_the_examples_of_a_huge_conversation_grow_to_its_full_length(spark):
     turns = spark.range(20_000).selectExpr(
         "1 AS conv_id", "id AS turn", "if(id % 2 = 0, 'user', 'assistant') AS role", "'ok' AS text"
     )
     examples = expand_examples(turns)
-    assert_same_rows(examples.selectExpr("count(*)", "max(length(text))"), [(10_000, 256 * 55)])
+    assert_same_rows(examples.selectExpr("count(*)", "max(length(text))"), [(10_000, 550_000)])
     assert conversation_digests(examples).first().loss_sha256 == sha256("ok" * 10_000)
 
 
@@ -123,19 +134,20 @@ def test_tied_and_repeated_turns_give_the_same_examples_however_they_are_cut(
     rows += [(2, 0, "assistant", "again")] * 21 + [(3, n, "assistant", "fine") for n in range(10)]
     turns = conversations(spark, rows)
     cut, uncut = expand_examples(turns, volume_turns=7), expand_examples(turns)
-    assert max(len(own) for (own,) in cut.select(parsed_turns(cut.text)).collect()) == 7
-    digests = (conversation_digests(own).drop("formatted_chars") for own in (cut, uncut))
+    assert max(len(own) for (own,) in cut.select(parsed_turns(cut.text)).collect()) == 60
+    digests = (conversation_digests(own) for own in (cut, uncut))
     assert_same_rows(next(digests), next(digests).collect())
-    replies = (self_contained(own).where("loss_start < loss_end") for own in (cut, uncut))
-    assert_same_rows(next(replies), next(replies).collect())
+    examples = (own.drop("volume", "volumes") for own in (cut, uncut))
+    assert_same_rows(next(examples), next(examples).collect())
+    assert cut.groupBy("conv_id", "volume").count().agg({"count": "max"}).first()[0] == 7
 
 
 @pytest.mark.parametrize("text", ["'00000'", "lpad(id, 5, '0')"], ids=["repeated", "distinct"])
-def test_a_huge_conversation_without_turn_numbers_stays_of_bounded_size(spark, text):
+def test_a_huge_conversation_without_turn_numbers_keeps_all_its_context(spark, text):
     turns = spark.range(20_000).selectExpr(
         "1 AS conv_id", "bigint(NULL) AS turn", "'assistant' AS role", f"{text} AS text"
     )
     examples = expand_examples(turns, volume_turns=64)
-    assert_same_rows(examples.selectExpr("count(*)", "max(length(text))"), [(20_000, 64 * 33)])
+    assert_same_rows(examples.selectExpr("count(*)", "max(length(text))"), [(20_000, 660_000)])
     in_order = "".join(sorted(row.text for row in turns.collect()))
     assert conversation_digests(examples).first().loss_sha256 == sha256(in_order)
