@@ -18,11 +18,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from petrilake.llm.arrays import run_sums, struct_array
-from petrilake.llm.bounds import most_frequent
 from petrilake.llm.texts import per_text, slices, value_bytes, whole_text
 
 UNDETERMINED = "und"
@@ -148,15 +147,21 @@ def _node_counts(docs: DataFrame, order: int) -> DataFrame:
     )
 
 
-def fit_languages(docs: DataFrame, order: int = 3, most_nodes: int = 2_000_000) -> LanguageModel:
+def fit_languages(docs: DataFrame, order: int = 3, most_nodes: int | None = None) -> LanguageModel:
     """Learn contexts of up to ``order`` bytes from every ``text`` that has a ``lang``.
 
-    All texts are counted whole. The trees hold at most ``most_nodes`` nodes together, of up to 32
-    bytes each: beyond that the rarest strings are left to the escapes, which can code any byte.
+    All texts are counted whole and every count is kept, in a node of up to 32 bytes. For a smaller
+    model, ``most_nodes`` limits each tree by itself, so that no language can prune another. Its
+    rarest strings are then left to the escapes, which can code any byte.
     """
     if not 0 <= order <= _GREATEST_ORDER:
         raise ValueError(f"order must lie between 0 and {_GREATEST_ORDER}")
-    kept = most_frequent(_node_counts(docs, order), most_nodes).toArrow().sort_by("node")
+    counts = _node_counts(docs, order)
+    if most_nodes is not None:
+        # A suffix is at least as frequent and has a smaller node, so it is always kept first.
+        rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "node"))
+        counts = counts.withColumn("rank", rank).where(F.col("rank") <= most_nodes).drop("rank")
+    kept = counts.toArrow().sort_by("node")
     trees = {}
     for lang in sorted(pc.unique(kept["lang"]).to_pylist()):
         own = kept.filter(pc.equal(kept["lang"], lang))

@@ -3,6 +3,8 @@ from __future__ import annotations
 import math
 import zlib
 from collections import Counter, defaultdict
+from random import Random
+from string import printable
 
 import pyarrow as pa
 import pytest
@@ -55,6 +57,22 @@ def test_a_pruned_tree_still_spends_exactly_all_probability(spark):
         assert sum(2 ** (before - bits) for bits in after) == pytest.approx(1)
 
 
+def test_no_count_is_dropped_from_a_large_model(spark):
+    varied, small = "".join(Random(1).choices(printable, k=450_000)), "abracadabra"
+    table = pa.concat_tables([documents([varied], "en"), documents([small], "es")])
+    model = fit_languages(spark.createDataFrame(table), order=6)
+    assert len(model.trees["en"].nodes) > 2_000_000
+    expected = coded_byte_by_byte([small], "cadabras", 6)
+    assert model.code_lengths(pa.array(["cadabras"]))[1, 0] == pytest.approx(expected)
+
+
+def test_a_large_language_does_not_prune_a_small_one(spark):
+    small = documents(["abracadabra"], "es")
+    both = pa.concat_tables([documents([prose(1, 2000)] * 20, "en"), small])
+    alone, beside = (fit_languages(spark.createDataFrame(own), 3, 300) for own in (small, both))
+    assert list(beside.trees["es"].nodes) == list(alone.trees["es"].nodes)
+
+
 def test_held_out_documents_are_recognised(spark, datasets):
     given = stored(datasets["usual"], "documents").to_pydict()
     truth = dict(zip(given["doc_id"], given["lang"]))
