@@ -9,7 +9,7 @@ import base64
 import uuid
 from collections.abc import Collection
 from random import Random
-from string import ascii_letters, ascii_uppercase, digits
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +36,7 @@ _SECRET_NAMES = (
     "password passwd pwd secret token api_key apikey accessToken auth_token client_secret "
     "secret_key private_key db_password credential passphrase"
 ).split()
+_PASSWORD_NAMES = "password passwd pwd db_password passphrase secret".split()
 _HARMLESS_NAMES = (
     "commit revision sha checksum digest hash etag integrity id uuid request_id trace build "
     "version order serial name class title file"
@@ -47,6 +48,9 @@ _PLACEHOLDERS = (
     "undefined required"
 ).split()
 
+# What code and settings put after a name without giving it a value of its own.
+_KEYWORDS = "true false True False null None nil yes no str string int 0 1 { [ | - ***".split()
+
 # Live credentials are more usual in the first kind of place, and samples in the second.
 _LIVE_PATHS = [".env", "config/production.yml", "deploy/secrets.json", "app/settings.py"]
 _SAMPLE_PATHS = ["tests/fixtures/sample.json", "docs/example.md", "yarn.lock", "vendor/min.js"]
@@ -74,13 +78,24 @@ class _Inventor:
         memorable = self._some_words(1)[0].title() + self._drawn(digits + "!#$", 5, 7)
         return self._pick(self._drawn(_ALPHANUMERIC + "!#$%*", 8, 20), memorable)
 
+    def _short_password(self) -> str:
+        memorable = self._some_words(1)[0][:5] + self._drawn(digits, 1, 2)
+        return self._pick(self._drawn(_ALPHANUMERIC + digits + "!#$%*", 4, 7), memorable)
+
+    def _phrase(self) -> str:
+        """Plain words, which need not be in a language of the corpus."""
+        words = self._some_words(self._random.randint(2, 7))
+        foreign = [self._drawn(ascii_lowercase, 2, 8) for _ in words]
+        return self._pick(" ".join(words), " ".join(foreign))
+
     def _compound(self) -> str:
         words = self._some_words(self._random.randint(2, 5))
         joined = self._pick("", "", "_", "-", "/", ".").join(words)
         return self._pick(joined, joined.upper(), words[0] + "".join(map(str.title, words[1:])))
 
     def _assigned(self, names: list[str], value: str) -> tuple[str, str, str]:
-        name, quote = self._pick(*names), self._pick("", '"', "'")
+        quotes = ['"', "'"] if " " in value else ["", '"', "'"]
+        name, quote = self._pick(*names), self._pick(*quotes)
         return self._pick(name, name.upper()) + self._pick("=", " = ", ": ") + quote, value, quote
 
     def _secret(self) -> tuple[str, str, str]:
@@ -88,14 +103,19 @@ class _Inventor:
         key = prefix + self._drawn(alphabet, size, size)
         signed = ".".join(start + self._drawn(_ALPHANUMERIC, 24, 60) for start in _WEB_TOKEN_PARTS)
         body = "\n".join(self._drawn(_ALPHANUMERIC + "+/", 64, 64) for _ in range(size // 8))
+        scheme = self._pick("postgres", "mysql", "mongodb", "redis", "amqp", "https")
+        login = f"{scheme}://{self._pick('', *self._some_words(3))}:"
         options = {
             ("", key, ""): 5,
             self._assigned(_SECRET_NAMES + _HARMLESS_NAMES, key): 2,
             self._assigned(_SECRET_NAMES, self._random_value()): 8,
             self._assigned(_SECRET_NAMES, self._password()): 3,
+            self._assigned(_SECRET_NAMES, self._short_password()): 3,
+            self._assigned(_PASSWORD_NAMES, self._phrase()): 2,
             ("Authorization: Bearer ", self._pick(signed, self._random_value()), ""): 1,
             ("", signed, ""): 1,
-            (f"postgres://{self._some_words(1)[0]}:", self._password(), "@db.example.com"): 1,
+            (login, self._password(), "@db.example.com"): 1,
+            (login, self._short_password(), "@db.example.com"): 1,
             ("PRIVATE KEY-----\n", body, "\n-----END"): 1,
         }
         return self._random.choices(list(options), list(options.values()))[0]
@@ -104,14 +124,25 @@ class _Inventor:
         identifier = str(uuid.UUID(int=self._random.getrandbits(128), version=4))
         number = self._pick(self._drawn(digits, 12, 20), identifier)
         prose = self._pick(self._compound(), *self._some_words(1))
+        keyword = self._pick(*_KEYWORDS)
+        # Of an assignment within another, only the inner value can be the credential.
+        name = self._pick(*_SECRET_NAMES, *_HARMLESS_NAMES) + self._pick(":", "=")
+        nested = name + self._pick("", self._password())
+        link = self._pick("com/", "org/") + self._phrase().replace(" ", self._pick("/", "-"))
+        short = self._pick(self._drawn(digits, 1, 7), self._short_password(), keyword)
         options = {
             ("", self._compound(), ""): 4,
+            (f"https://{self._some_words(1)[0]}.", link, ""): 2,
             ("", number, ""): 3,
             ("", self._drawn(_HEX, 32, 64), ""): 1,
             (self._pick(*_HARMLESS_NAMES) + " ", self._random_value(), ""): 1,
             self._assigned(_HARMLESS_NAMES, self._pick(self._random_value(), number)): 5,
             self._assigned(_SECRET_NAMES, self._pick(*_PLACEHOLDERS)): 2,
             self._assigned(self._some_words(3), prose): 3,
+            self._assigned(_SECRET_NAMES, keyword): 1,
+            (f"{self._some_words(1)[0]}: ", nested, ""): 2,
+            self._assigned(_HARMLESS_NAMES + self._some_words(20), short): 2,
+            self._assigned(_HARMLESS_NAMES + self._some_words(20), self._phrase()): 2,
         }
         return self._random.choices(list(options), list(options.values()))[0]
 

@@ -5,22 +5,37 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import pairwise
 
-# Each alternative captures its value in one group: the body of a private key, the password of a
-# URL, an assigned value with or without quotes, and a long run that is more than a plain word.
-_CANDIDATE = re.compile(
-    r"""
-      PRIVATE\ KEY-----\s{0,8}([A-Za-z0-9+/][A-Za-z0-9+/=\s\\]{30,}[A-Za-z0-9+/=])
-    | ://[^\s:/@]{1,64}:([^\s/@]{6,})@
-    | [=:]\ {0,4}["'](?![a-z+]{2,16}://)([^\s"']{8,})["']
-    | [=:]\ {0,4}(?!(?:[a-z+]{2,16}:)?//)([^\s"'&;,<>()]{7,}[^\s"'&;,<>().])
-    | (?<![\w+/-])(?![A-Z]?[a-z-]+(?![\w+/-]))([\w+/-]{16,}(?:\.[\w-]{8,})*={0,2})
-    """,
-    re.ASCII | re.VERBOSE,
-)
+_URL_PASSWORD = r"://[^\s:/@]*:([^\s/@]+)@"
+_UNQUOTED = r"""(?!(?:[a-z+]{2,16}:)?//)([^\s"'&;,<>()]*[^\s"'&;,<>().])"""
+
+# Each alternative captures its value in one group. The patterns search independently, so that a
+# harmless value cannot hide a credential that lies within it.
+_CANDIDATES = [
+    re.compile(pattern, re.ASCII | re.VERBOSE)
+    for pattern in (
+        # A private key, a URL's password, an unquoted value, and a long run that is no plain word.
+        rf"""
+          PRIVATE\ KEY-----\s*([A-Za-z0-9+/][A-Za-z0-9+/=\s\\]{{30,}}[A-Za-z0-9+/=])
+        | {_URL_PASSWORD}
+        | (?<=[=:])(?![=:])[ \t]*{_UNQUOTED}
+        | (?<![\w+/-])(?![A-Z]?[a-z-]+(?![\w+/-]))([\w+/-]{{16,}}(?:\.[\w-]{{8,}})*={{0,2}})
+        """,
+        # A quoted value, up to its closing quote on the same line.
+        r"""
+        [=:][ \t]*(?!["'][a-z+]{2,16}://)
+        (?= "((?:[^"\\\n]|\\.)+\\?)" | '((?:[^'\\\n]|\\.)+\\?)' )
+        """,
+        # An assignment that is itself a value, as in ``env: name=value``.
+        rf"""[=:][ \t]+[^\s"'=:]+[=:](?![=:]){_UNQUOTED}""",
+        _URL_PASSWORD,
+    )
+]
+
+_NESTED_NAME = re.compile(r"[A-Za-z_]+[=:]")
 
 # Every candidate holds or follows one of these, so plain prose is passed over at once.
 MAY_HOLD_CANDIDATE = r"[=:0-9_+/]|[A-Za-z-][A-Z]"
@@ -28,14 +43,27 @@ MAY_HOLD_CANDIDATE = r"[=:0-9_+/]|[A-Za-z-][A-Z]"
 # Splits ``apiKey``, ``API_KEY`` and ``api-key`` alike, in Python and in Spark.
 NAME_PART = r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])"
 
+# A run of these counts as one blank, so that alignment cannot push a name out of the context.
+BLANKS = r"[ \t]+"
+
 CONTEXT_CHARS = 48
 OPENING_CHARS = 4
 SHORTEST_WORD, LONGEST_WORD = 3, 16
 
 
-def candidates(text: str) -> Iterator[tuple[int, int]]:
-    """The start and end, in code points, of each candidate. They never overlap."""
-    return (match.span(match.lastindex) for match in _CANDIDATE.finditer(text))
+def candidates(text: str) -> list[tuple[int, int]]:
+    """The start and end, in code points, of each candidate, in order. They may overlap."""
+    matches = (match for pattern in _CANDIDATES for match in pattern.finditer(text))
+    return sorted({match.span(match.lastindex) for match in matches})
+
+
+def text_before(text: str, start: int) -> str:
+    """The context that ends at ``start``, with each run of blanks and tabs as one blank."""
+    before, reach = "", 0
+    while len(before) < CONTEXT_CHARS and reach < start:
+        reach = min(2 * reach + CONTEXT_CHARS, start)
+        before = re.sub(BLANKS, " ", text[start - reach : start])
+    return before[-CONTEXT_CHARS:]
 
 
 def _kind(character: str) -> str:
@@ -91,6 +119,8 @@ class Featuriser:
             max(in_path, default=0.0),
             float(before.rstrip(" \"'").endswith(("=", ":"))),
             float(after.startswith("@")),
+            float(value.count(" ")),
+            float(bool(_NESTED_NAME.match(value))),
             earlier[-1],
             sum(earlier[-3:]),
             sum(later[:2]),

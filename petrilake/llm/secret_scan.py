@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from petrilake.llm.bounds import hashed_sample, most_frequent
 from petrilake.llm.secret_features import (
+    BLANKS,
     CONTEXT_CHARS,
     LONGEST_WORD,
     MAY_HOLD_CANDIDATE,
@@ -31,6 +32,7 @@ from petrilake.llm.secret_features import (
     SHORTEST_WORD,
     Featuriser,
     candidates,
+    text_before,
 )
 from petrilake.llm.texts import Words, row_slices, whole_text
 from petrilake.operators.grids import records
@@ -40,6 +42,7 @@ from petrilake.sources.workspace import checkpoint, temporary_folder
 REDACTED = "[REDACTED]"
 
 _FINDINGS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "score": pa.float64()}))
+_SCANNED = pa.struct({"n_candidates": pa.int64(), "secrets": _FINDINGS})
 _JUDGED_AT_ONCE = 4096
 _LEAST_CLUE_COUNT = 12
 _MOST_CLUES = 20_000
@@ -92,7 +95,7 @@ class SecretModel:
         for row in suspect.to_pylist():
             text, path = texts[row].as_py(), paths[row].as_py()
             for start, end in candidates(text):
-                before = text[max(start - CONTEXT_CHARS, 0) : start]
+                before = text_before(text, start)
                 value, after = text[start:end], text[end : end + CONTEXT_CHARS]
                 yield row, start, end, self.featuriser.features(path, before, value, after)
 
@@ -160,9 +163,10 @@ def fit_secret_model(
     At most ``most_findings`` distinct ones are used, chosen by hash. One without a label or value
     is left out, and other nulls are empty. Raises ``ValueError`` unless both labels occur.
     """
+    before = F.regexp_replace(whole_text("before"), BLANKS, " ")
     usable = findings.dropna(subset=["value", "is_secret"]).select(
         whole_text("path"),
-        F.right(whole_text("before"), F.lit(CONTEXT_CHARS)).alias("before"),
+        F.right(before, F.lit(CONTEXT_CHARS)).alias("before"),
         whole_text("value"),
         F.left(whole_text("after"), F.lit(CONTEXT_CHARS)).alias("after"),
         F.col("is_secret").cast("boolean"),
@@ -187,27 +191,39 @@ def _text_and_path(path_column: str | None) -> tuple[Column, Column]:
     return whole_text(), whole_text(path_column) if path_column else F.lit("")
 
 
+def _secrets(found: list[tuple[int, int, float]], threshold: float) -> list[tuple[int, int, float]]:
+    """The candidates that reach the threshold. Overlapping ones become one, of their best score."""
+    merged = []
+    for start, end, score in found:
+        if score >= threshold:
+            if merged and start < merged[-1][1]:
+                start, earlier_end, earlier_score = merged.pop()
+                end, score = max(end, earlier_end), max(score, earlier_score)
+            merged.append((start, end, score))
+    return merged
+
+
 def scan_secrets(
     docs: DataFrame, model: SecretModel, path_column: str | None = None, threshold: float = 0.5
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_candidates``, ``n_secrets`` and the ``secrets`` themselves.
 
     A secret is its ``start`` and ``end``, in code points from 0, and its ``score``; a tie with the
-    threshold counts. Its value is never copied into the result. Null texts and paths are empty,
-    and long texts are scanned whole. Repeated rows and null ids each get their own row, other
-    columns are ignored, and an empty table gives an empty result.
+    threshold counts, and overlapping secrets count as one. Its value is never copied into the
+    result. Null texts and paths are empty, and long texts are scanned whole. Repeated rows and null
+    ids each get their own row, other columns are ignored, and an empty table gives an empty result.
     """
 
     def judge(texts: pa.Array, paths: pa.Array) -> pa.Array:
-        return pa.array(model.judge(texts, paths), _FINDINGS)
+        scanned = [(len(found), _secrets(found, threshold)) for found in model.judge(texts, paths)]
+        return pa.array(scanned, _SCANNED)
 
-    judged = F.arrow_udf(judge, from_arrow_type(_FINDINGS))(*_text_and_path(path_column))
-    secrets = F.filter("candidates", lambda candidate: candidate["score"] >= threshold)
-    return docs.select("doc_id", judged.alias("candidates")).select(
+    judged = F.arrow_udf(judge, from_arrow_type(_SCANNED))(*_text_and_path(path_column))
+    return docs.select("doc_id", judged.alias("judged")).select(
         "doc_id",
-        F.size("candidates").cast("long").alias("n_candidates"),
-        F.size(secrets).cast("long").alias("n_secrets"),
-        secrets.alias("secrets"),
+        "judged.n_candidates",
+        F.size("judged.secrets").cast("long").alias("n_secrets"),
+        "judged.secrets",
     )
 
 
@@ -223,8 +239,8 @@ def redact_secrets(
         """Null for a text without secrets, which need not be sent back."""
         redacted = [None] * len(texts)
         for row, found in enumerate(model.judge(texts, paths)):
-            if spans := [(start, end) for start, end, score in found if score >= threshold]:
-                text, (starts, ends) = texts[row].as_py(), zip(*spans)
+            if secrets := _secrets(found, threshold):
+                text, (starts, ends, _) = texts[row].as_py(), zip(*secrets)
                 between = (text[a:b] for a, b in zip([0, *ends], [*starts, len(text)]))
                 redacted[row] = REDACTED.join(between)
         return pa.array(redacted, texts.type)
