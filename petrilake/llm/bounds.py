@@ -11,17 +11,6 @@ from pyspark.sql import functions as F
 from petrilake.sources.workspace import checkpoint
 
 
-def most_frequent(counts: DataFrame, most: int) -> DataFrame:
-    """The rows whose count ``n`` reaches the least power of two that leaves at most ``most``."""
-    counts, rows = checkpoint(counts), 0
-    doublings = counts.groupBy(F.length(F.bin("n"))).count().collect()
-    for binary_digits, count in sorted(doublings, reverse=True):
-        rows += count
-        if rows > most:
-            return counts.where(F.col("n") >= 1 << binary_digits)
-    return counts
-
-
 def hashed_sample(rows: DataFrame, most: int) -> DataFrame:
     """At most ``most`` distinct rows, chosen by their hashes and so the same on every run."""
     rows = checkpoint(rows.distinct())

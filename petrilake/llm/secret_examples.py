@@ -14,6 +14,8 @@ from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from petrilake.llm.secret_features import Dictionary
+
 _HEX = "0123456789abcdef"
 _ALPHANUMERIC = ascii_letters + digits
 
@@ -59,7 +61,7 @@ _NEUTRAL_PATHS = ["", "web", "src/main.py", "notes.txt"]
 
 class _Inventor:
     def __init__(self, words: Collection[str], seed: int) -> None:
-        self._words, self._random = sorted(words) or _HARMLESS_NAMES, Random(seed)
+        self._words, self._random = Dictionary.of(words) or _HARMLESS_NAMES, Random(seed)
 
     def _pick(self, *options: str) -> str:
         return self._random.choice(options)

@@ -5,10 +5,12 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
+import numpy as np
+
 _URL_PASSWORD = r"://[^\s:/@]*:([^\s/@]+)@"
 _UNQUOTED = r"""(?!(?:[a-z+]{2,16}:)?//)([^\s"'&;,<>()]*[^\s"'&;,<>().])"""
 
@@ -87,24 +89,49 @@ def _character_features(value: str) -> list[float]:
     return [len(value), entropy, *(count / size for count in counts)]
 
 
+@dataclass(frozen=True, eq=False)
+class Dictionary(Sequence[str]):
+    """Distinct words as one sorted array of UTF-8 strings, which is far smaller than a set."""
+
+    words: np.ndarray
+
+    @classmethod
+    def of(cls, words: Iterable[str]) -> Dictionary:
+        if isinstance(words, cls):
+            return words
+        return cls(np.unique(np.array([word.encode() for word in words], "S")))
+
+    def __len__(self) -> int:
+        return len(self.words)
+
+    def __getitem__(self, position: int) -> str:
+        return self.words[position].decode()
+
+    def coverage(self, value: str) -> float:
+        """The share of the characters that lie in dictionary words."""
+        if not value or not self:
+            return 0.0
+        # NumPy would take a final NUL for padding.
+        value = value.lower().replace("\0", " ")
+        reach = np.zeros(len(value), int)
+        for size in range(1, min(LONGEST_WORD, len(value)) + 1):
+            ends = range(size, len(value) + 1)
+            parts = np.array([value[end - size : end].encode() for end in ends])
+            places = self.words.searchsorted(parts.astype(self.words.dtype))
+            starts = np.flatnonzero(self.words.take(places, mode="clip") == parts)
+            reach[starts] = starts + size
+        return float(np.mean(np.maximum.accumulate(reach) > np.arange(len(value))))
+
+
 @dataclass(frozen=True)
 class Featuriser:
     """``dictionary`` holds the corpus's common words. ``odds`` holds learned log-odds of a secret,
     by the place of a clue (``before``, ``after``, ``path`` or ``opening``) and the clue itself.
     """
 
-    dictionary: frozenset[str]
+    dictionary: Dictionary
     odds: Mapping[tuple[str, str], float]
 
-    def _coverage(self, value: str) -> float:
-        """The share of the characters that lie in dictionary words."""
-        value, covered, reach = value.lower(), 0, 0
-        for start in range(len(value)):
-            ends = range(min(start + LONGEST_WORD, len(value)), max(reach, start), -1)
-            reach = next((end for end in ends if value[start:end] in self.dictionary), reach)
-            covered += start < reach
-        return covered / max(len(value), 1)
-
     def _clues(self, place: str, text: str) -> list[float]:
         return [self.odds.get((place, word.lower()), 0.0) for word in re.findall(NAME_PART, text)]
 
@@ -113,7 +140,7 @@ class Featuriser:
         later, in_path = self._clues("after", after), self._clues("path", path)
         return [
             *_character_features(value),
-            self._coverage(value),
+            self.dictionary.coverage(value),
             self.odds.get(("opening", value[:OPENING_CHARS]), 0.0),
             min(in_path, default=0.0),
             max(in_path, default=0.0),

@@ -8,7 +8,7 @@ redacted where it lies, without a shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from itertools import islice
 
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from petrilake.llm.bounds import hashed_sample, most_frequent
+from petrilake.llm.bounds import hashed_sample
 from petrilake.llm.secret_features import (
     BLANKS,
     CONTEXT_CHARS,
@@ -30,6 +30,7 @@ from petrilake.llm.secret_features import (
     NAME_PART,
     OPENING_CHARS,
     SHORTEST_WORD,
+    Dictionary,
     Featuriser,
     candidates,
     text_before,
@@ -49,8 +50,8 @@ _MOST_CLUES = 20_000
 _LEAF = -1
 
 
-def common_words(docs: DataFrame, most: int = 50_000) -> frozenset[str]:
-    """Up to ``most`` of the most frequent lower-case words of all texts, in any language."""
+def common_words(docs: DataFrame) -> Dictionary:
+    """Every plain lower-case word that occurs more than once in the texts, in any language."""
     plain = f"^[a-z]{{{SHORTEST_WORD},{LONGEST_WORD}}}$"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,7 +62,9 @@ def common_words(docs: DataFrame, most: int = 50_000) -> frozenset[str]:
 
     counts = docs.select(whole_text()).mapInArrow(count, "word string, n long")
     totals = counts.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")
-    return frozenset(row.word for row in most_frequent(totals, most).collect())
+    chunks, width = totals.select("word").toArrow()["word"].chunks, f"S{LONGEST_WORD}"
+    parts = (np.array(chunk.to_pylist(), width) for chunk in chunks)
+    return Dictionary(np.sort(np.concatenate([np.empty(0, width), *parts])))
 
 
 @dataclass(frozen=True)
@@ -152,7 +155,7 @@ def _clue_odds(findings: DataFrame) -> dict[tuple[str, str], float]:
 
 def fit_secret_model(
     findings: DataFrame,
-    dictionary: frozenset[str],
+    dictionary: Collection[str],
     most_findings: int = 50_000,
     trees: int = 40,
     depth: int = 10,
@@ -174,7 +177,7 @@ def fit_secret_model(
     sample = hashed_sample(usable, most_findings)
     if sample.select("is_secret").distinct().count() < 2:
         raise ValueError("training needs both secrets and false alarms")
-    featuriser = Featuriser(dictionary, _clue_odds(sample))
+    featuriser = Featuriser(Dictionary.of(dictionary), _clue_odds(sample))
 
     def featurise(rows: pa.Array) -> pa.Array:
         features = [featuriser.features(**row) for row in rows.to_pylist()]
