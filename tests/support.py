@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -127,3 +128,18 @@ def assert_matches_definition(result: DataFrame, name: str, folder: str) -> None
     found = [(column, _SQL_TYPES[kind]) for column, kind in result.dtypes]
     assert found == columns, f"{name}: {found} != {columns}"
     assert_same_rows(result, rows, f"{name} on {folder}")
+
+
+@contextmanager
+def stage_sizes(spark: SparkSession) -> Iterator[list[int]]:
+    """After the block, the list holds the number of tasks of each stage that it started."""
+    context, group, sizes = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield sizes
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    for job in tracker.getJobIdsForGroup(group):
+        sizes += [tracker.getStageInfo(n).numTasks for n in tracker.getJobInfo(job).stageIds]
