@@ -3,17 +3,25 @@
 from __future__ import annotations
 
 import atexit
+import itertools
+import os
 import shutil
 import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
+from petrilake.session import one_ahead
+from petrilake.sources.storage import Folder, mounted_path
+
 SETTING = "spark.checkpoint.dir"
 
+_REMOVALS_PER_TASK = 2000
+_REMOVING_TASKS_PER_CORE = 4
+
 _first_use = threading.Lock()
 
 
@@ -42,17 +50,42 @@ def new_location(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def temporary_folder(spark: SparkSession) -> Iterator[str]:
-    """A folder made for one step, and removed when that step ends."""
+    """A folder made for one step, and removed when that step ends.
+
+    A mounted file system removes a tree file by file, so there the executors share a large one.
+    """
     location = new_location(spark, "temporary")
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     files = path.getFileSystem(spark._jsc.hadoopConfiguration())
     files.mkdirs(path)
+    folder = Folder(spark, location)
+    root = mounted_path(folder.location)
+
+    def remove(share: list[str]) -> None:
+        """No link is followed out of the folder. What stays behind goes with the folder itself."""
+        inside = os.path.realpath(root) + os.sep
+        for entry in share:
+            with suppress(OSError):
+                if os.path.realpath(entry).startswith(inside):
+                    (shutil.rmtree if os.path.isdir(entry) else os.remove)(entry)
+
     try:
         yield location
+        if root:
+            for shares in one_ahead(spark, _shares_of(spark, folder)):
+                spark.sparkContext.parallelize(shares, len(shares)).foreach(remove)
     finally:
         files.delete(path, True)
 
 
+def _shares_of(spark: SparkSession, folder: Folder) -> Iterator[list[list[str]]]:
+    """A mounted folder's paths, dealt over the tasks of successive jobs. One task makes no job."""
+    tasks = _REMOVING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    batches = folder.batches(_REMOVALS_PER_TASK)
+    while len(some := list(itertools.islice(batches, tasks))) > 1:
+        yield [list(map(mounted_path, batch.locations)) for batch in some]
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, cutting their lineage."""
     shared_folder(rows.sparkSession)
